@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slotsync.functions.calendar import seconds_between
 from slotsync.functions.cells import plain_id, read_time
+from slotsync.functions.sql import computed_once
 from slotsync.functions.text import blank_to_null, trimmed
 from slotsync.operators.bloom import BloomFilter
 from slotsync.operators.columns import aggregate, derive, pick
@@ -98,10 +99,10 @@ def running_id_counts(summaries: DataFrame) -> DataFrame:
 def probably_all_vanished(extract: DataFrame, mirror: DataFrame, window: Period) -> DataFrame:
     """Vanished appointments, screened against a Bloom filter of the extract's ids.
 
-    Every reported appointment has vanished; about one in a thousand goes unreported.
+    Every reported appointment has vanished; fewer than one in a thousand go unreported.
     """
     fetched = with_key(pick(extract, appt_id=plain_id(KEY)), KEY)
-    summary = BloomFilter.of(fetched, KEY, expected=extract.count())
-    published = pick(mirror, appt_id=plain_id(KEY), start=read_time("start_date"))
-    gone = summary.certainly_absent(with_key(within(published, "start", window), KEY), KEY)
-    return aggregate(gone, [KEY], first_start="min(start)")
+    summary = BloomFilter.of(fetched, KEY, word_count=extract.count() // 2 + 1)
+    published = pick(mirror, appt_id=plain_id(KEY), start=computed_once(read_time("start_date")))
+    screened = summary.probe(with_key(within(published, "start", window), KEY), KEY, "fetched")
+    return aggregate(screened.where("NOT fetched"), [KEY], first_start="min(start)")

@@ -6,7 +6,7 @@ A cell that cannot be read gives null, never an error.
 from collections.abc import Sequence
 
 from slotsync.functions.sql import literal
-from slotsync.functions.text import SPACE_PATTERN, blank_to_null, trimmed
+from slotsync.functions.text import PADDING, UP_TO_PADDING, blank_to_null, trimmed
 
 # How the sheet spells dates. Times add HH:mm:ss.
 SHEET_DATE_FORMAT = "MM/dd/yyyy"
@@ -16,16 +16,17 @@ _ISO_CLOCK = r"[ T](\d\d:\d\d)(?:(:\d\d)(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?"
 _ISO_TIME = rf"{_YEAR}-(\d\d)-(\d\d)(?:{_ISO_CLOCK})?"
 _SHEET_CLOCK = r" (\d\d?:\d\d(?::\d\d)?)| ((?:0?[1-9]|1[0-2]):\d\d:\d\d) [AP]M"
 _SHEET_TIME = rf"(\d\d?)/(\d\d?)/{_YEAR}(?:{_SHEET_CLOCK})?"
-_TIME_OR_JUNK = rf"(?s)\A(?:{SPACE_PATTERN}*+(?:{_ISO_TIME}|{_SHEET_TIME}){SPACE_PATTERN}*+|.*+)\z"
+_TIME_OR_JUNK = rf"(?s)\A(?:{PADDING}(?:{_ISO_TIME}|{_SHEET_TIME}){PADDING}|.*+)\z"
 # Year, month, day and clock from whichever spelling matched; the other one's groups are empty.
 _TIME_PARTS = "$1$8-$2$6-$3$7 $4$5$9$10"
 
-_NUMBER = rf"\A{SPACE_PATTERN}*+([+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?){SPACE_PATTERN}*+\z"
+_ID = rf"\A{PADDING}(-?\d++(?=(?:\.0++)?{PADDING}\z)|{UP_TO_PADDING})"
+_NUMBER = rf"\A{PADDING}([+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?){PADDING}\z"
 
 
 def plain_id(text: str) -> str:
     """An id without padding or the ``.0`` that spreadsheets add. Leading zeros stay."""
-    return blank_to_null(rf"regexp_replace({trimmed(text)}, r'\A(-?\d++)\.0++\z', '$1')")
+    return blank_to_null(f"regexp_extract({text}, r'{_ID}', 1)")
 
 
 def numeric_id_text(number: str) -> str:

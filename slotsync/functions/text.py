@@ -2,8 +2,10 @@
 
 from slotsync.functions.sql import literal
 
-WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
-SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# White space as Python knows it, which includes line breaks and no-break spaces.
+_SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
+PADDING = f"[{_SPACES}]*+"
+UP_TO_PADDING = f"(?s:.*[^{_SPACES}])"
 
 # The acute accent, which some keyboards leave behind in place of an apostrophe.
 STRAY_ACCENT = "´"
@@ -23,12 +25,12 @@ def without_stray_accents(text: str) -> str:
 
 def trimmed(text: str) -> str:
     """The text without outer white space of any kind; Spark's ``trim`` removes only spaces."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return rf"regexp_extract({text}, r'\A{PADDING}({UP_TO_PADDING})', 1)"
 
 
 def has_content(text: str) -> str:
     """Whether the text holds anything but white space. False for null."""
-    return rf"coalesce(NOT {text} RLIKE r'\A{SPACE_PATTERN}*+\z', false)"
+    return rf"coalesce(NOT {text} RLIKE r'\A{PADDING}\z', false)"
 
 
 def folded(text: str) -> str:
@@ -47,7 +49,12 @@ def title_case(text: str) -> str:
     return rf"replace(initcap({marked}), '\uFFFF ', '')"
 
 
+def is_tidy(text: str) -> str:
+    """A cheap test for capitalized Latin words that no rule in this module would change."""
+    word = "[A-Z][a-zß-öø-ÿ]*+"
+    return rf"{text} RLIKE r'\A{word}(?:[.,]?+[ \x27-]{word})*+\z'"
+
+
 def status_text(text: str) -> str:
     """The standard spelling of a status: `` check - out`` gives ``Check-Out``."""
-    hyphen = f"{SPACE_PATTERN}*-{SPACE_PATTERN}*"
-    return title_case(f"regexp_replace({trimmed(text)}, r'{hyphen}', '-')")
+    return title_case(f"regexp_replace({trimmed(text)}, r'{PADDING}-{PADDING}', '-')")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from slotsync.history.sightings import BY_APPOINTMENT, full_runs, sightings
 from slotsync.operators.columns import aggregate, derive, pick
-from slotsync.operators.joins import attach
+from slotsync.operators.joins import attach, broadcast_if_small
 from slotsync.schema import KEY
 from slotsync.settings import SyncSettings
 from slotsync.sources.slices import with_window
@@ -29,7 +29,7 @@ def churn(snapshots: DataFrame, runs: DataFrame, settings: SyncSettings) -> Data
     )
     stays = "seen_again_at <=> following_at"
     fates = aggregate(
-        attach(seen, following, ["run_at"]),
+        attach(seen, broadcast_if_small(following), ["run_at"]),
         ["run_at", "following_at"],
         ids="count(1)",
         kept=f"count_if({stays})",
@@ -47,7 +47,7 @@ def churn(snapshots: DataFrame, runs: DataFrame, settings: SyncSettings) -> Data
 
 def gaps(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Each stretch of full runs that lack an appointment, between two that have it."""
-    numbers = pick(full_runs(snapshots, runs), "run_at", "run_num")
+    numbers = broadcast_if_small(pick(full_runs(snapshots, runs), "run_at", "run_num"))
     steps = pick(
         attach(sightings(snapshots, runs), numbers, ["run_at"], "inner"),
         KEY,

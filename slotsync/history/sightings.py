@@ -6,7 +6,7 @@ from slotsync.functions.cells import plain_id, read_time
 from slotsync.operators.columns import derive, pick
 from slotsync.operators.dedup import last_per_key
 from slotsync.operators.filters import with_key
-from slotsync.operators.joins import attach
+from slotsync.operators.joins import attach, broadcast_if_small
 from slotsync.plans.records import cleaned
 from slotsync.schema import KEY, TIME_COLUMNS
 
@@ -39,9 +39,10 @@ def full_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
 def sightings(snapshots: DataFrame, runs: DataFrame, *fields: str) -> DataFrame:
     """Per completed run and appointment, the named fields of its last fetched row, cleaned."""
     rows = with_key(pick(snapshots, "run_at", "fetch_seq", *fields, appt_id=plain_id(KEY)), KEY)
-    trusted = attach(rows, completed_runs(runs), ["run_at"], "left_semi")
-    if not fields:
-        return pick(trusted, "run_at", KEY).distinct()
-    last = last_per_key(trusted, [KEY, "run_at"], ["fetch_seq"]).drop("fetch_seq")
+    if fields:
+        last = last_per_key(rows, [KEY, "run_at"], ["fetch_seq"]).drop("fetch_seq")
+    else:
+        last = rows.drop("fetch_seq").distinct()
+    trusted = attach(last, broadcast_if_small(completed_runs(runs)), ["run_at"], "inner")
     times = {field: read_time(field) for field in fields if field in TIME_COLUMNS}
-    return derive(last, **{**cleaned(*fields), **times})
+    return derive(trusted, **cleaned(*fields) | times)

@@ -42,10 +42,14 @@ def duplicate_registrations(
         ) AS (evidence, shared)""",
     )
     given = "substring_index(node.name, ' ', 1)"
+    blocked = pick(clues.where("shared IS NOT NULL"), "node", "evidence", block=_digest(given, "shared"))
+    blocked = workspace.save(blocked).rows
+    # Most blocks hold a single registration, and their surnames need no spelling out.
+    blocks = aggregate(blocked, ["block"], several="min(xxhash64(node)) < max(xxhash64(node))")
+    crowded = attach(blocked, blocks.where("several"), ["block"], "left_semi").distinct()
     surnames = with_one_deletion(f"substring(node.name, length({given}) + 2)")
-    spelled = derive(clues.where("shared IS NOT NULL").distinct(), surname=f"explode({surnames})")
-    digest = f"unhex(md5(to_json(struct({given}, surname, shared))))"
-    keyed = pick(spelled, "node", "evidence", key=digest)
+    spelled = derive(crowded, surname=f"explode({surnames})")
+    keyed = workspace.save(pick(spelled, "node", "evidence", key=_digest("block", "surname"))).rows
 
     hubs = aggregate(keyed, ["key"], other="min(node)", holders="count(1)").where("holders > 1")
     links = workspace.save(attach(keyed, hubs, ["key"], "inner").drop("key", "holders").distinct()).rows
@@ -59,3 +63,7 @@ def duplicate_registrations(
     )
     persons = aggregate(members, ["person_id"], patient_ids="count(DISTINCT patient_id)")
     return attach(members, persons.where("patient_ids > 1"), ["person_id"], "inner")
+
+
+def _digest(*values: str) -> str:
+    return f"unhex(md5(to_json(struct({', '.join(values)}))))"

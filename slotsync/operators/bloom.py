@@ -3,39 +3,49 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotsync.functions.sql import quoted
 from slotsync.operators.columns import aggregate, derive
 from slotsync.operators.joins import attach
 
-_BITS_SET = 7
+BROADCAST_WORDS = 1 << 21
+"""The largest filter that is broadcast. A larger one is joined by a shuffle."""
+
+_BITS_SET = 6
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A summary of a set of keys, in rows of 64 ``bits``. All bits of a key lie in one ``word``."""
+    """A summary of a set of keys, in rows of 64 ``bits``.
+
+    All bits of a key lie in one ``word``. Words without keys take no room.
+    """
 
     words: DataFrame
     word_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, expected: int, bits_per_key: int = 32) -> "BloomFilter":
-        """Summarize up to ``expected`` keys. At 32 bits, 1 in 1,000 absent keys looks present."""
-        word_count = expected * bits_per_key // 64 + 1
-        placed = _with_bits(rows, key, word_count)
-        return cls(aggregate(placed, ["word"], bits="bit_or(key_bits)"), word_count)
-
-    def certainly_absent(self, rows: DataFrame, key: str) -> DataFrame:
-        """Rows whose key is not in the set, less the few whose key looks as if it were."""
-        probed = attach(_with_bits(rows, key, self.word_count), self.words, ["word"])
-        return probed.where("coalesce(bits, 0) & key_bits <> key_bits").select(*rows.columns)
-
-
-def _with_bits(rows: DataFrame, key: str, word_count: int) -> DataFrame:
-    hashed = derive(
-        rows,
-        word=f"pmod(xxhash64(1, {quoted(key)}), {word_count})",
-        key_bits=f"xxhash64(2, {quoted(key)})",
-    )
-    bits = (f"shiftleft(1L, int(shiftright(key_bits, {6 * n}) & 63))" for n in range(_BITS_SET))
-    return derive(hashed, key_bits=" | ".join(bits))
+    def of(cls, rows: DataFrame, key: str, word_count: int) -> "BloomFilter":
+        """Summarize a column. At two keys per word, about 1 in 3,000 other keys looks present."""
+        placed = derive(rows, _word=_word(key, word_count))
+        return cls(aggregate(placed, ["_word"], _bits=f"bit_or({_bits(key)})"), word_count)
+
+    def probe(self, rows: DataFrame, key: str, into: str) -> DataFrame:
+        """Add a column that is true for every key of the set, and false for nearly all others."""
+        placed = derive(rows, _word=_word(key, self.word_count))
+        if self.word_count <= BROADCAST_WORDS:
+            probed = placed.join(F.broadcast(self.words), "_word", "left")
+        else:
+            probed = attach(placed, self.words, ["_word"])
+        found = f"_bits IS NOT NULL AND ~_bits & ({_bits(key)}) = 0"
+        return derive(probed, **{into: found}).drop("_word", "_bits")
+
+
+def _word(key: str, word_count: int) -> str:
+    return f"pmod(xxhash64(1, {quoted(key)}), {word_count})"
+
+
+def _bits(key: str) -> str:
+    places = (f"int(shiftright(xxhash64(2, {quoted(key)}), {6 * n}) & 63)" for n in range(_BITS_SET))
+    return " | ".join(f"shiftleft(1L, {place})" for place in places)

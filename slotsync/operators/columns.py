@@ -32,16 +32,21 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, as ``withColumns`` does, from expression text."""
-    return pick(rows, **{name: quoted(name) for name in rows.columns} | expressions)
+    if expressions.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *_named(expressions))
+    return rows.selectExpr(*_named({name: quoted(name) for name in rows.columns} | expressions))
 
 
 def pick(rows: DataFrame, /, *names: str, **expressions: str) -> DataFrame:
     """Select the named columns, followed by new ones from expression text."""
-    computed = (
+    return rows.selectExpr(*map(quoted, names), *_named(expressions))
+
+
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [
         sql if sql in (name, quoted(name)) else f"{sql} AS {quoted(name)}"
         for name, sql in expressions.items()
-    )
-    return rows.selectExpr(*map(quoted, names), *computed)
+    ]
 
 
 def apply_to(rows: DataFrame, names: Iterable[str], rule: Callable[[str], str]) -> DataFrame:
@@ -51,8 +56,7 @@ def apply_to(rows: DataFrame, names: Iterable[str], rule: Callable[[str], str])
 
 def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by the named columns, or by none, and compute aggregates from expression text."""
-    columns = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()]
-    return rows.groupBy(*(F.expr(quoted(name)) for name in by)).agg(*columns)
+    return rows.groupBy(*map(F.expr, map(quoted, by))).agg(*map(F.expr, _named(measures)))
 
 
 def constant_rows(

@@ -9,7 +9,7 @@ from slotsync.settings import Period, SyncSettings
 
 def with_key(rows: DataFrame, key: str) -> DataFrame:
     """Rows whose text key is neither null nor empty."""
-    return rows.where(f"{quoted(key)} <> ''")
+    return rows.where(f"coalesce({quoted(key)}, '') <> ''")
 
 
 def within(rows: DataFrame, column: str, period: Period) -> DataFrame:

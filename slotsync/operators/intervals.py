@@ -25,7 +25,7 @@ def overlapping_pairs(
     identity: str,
     start: str,
     end: str,
-    finest_cell: timedelta = timedelta(minutes=15),
+    finest_cell: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Each pair of a key's intervals that overlap, once, as the structs ``earlier`` and ``later``.
 

@@ -3,9 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotsync.functions.sql import quoted, struct_of
-from slotsync.operators.columns import derive, pick
+from slotsync.operators.columns import derive
+
+BROADCAST_BYTES = 8 << 20
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if the files that it is reduced from are within ``limit`` bytes.
+
+    The check runs no job. A table of unknown size counts as large.
+    """
+    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return F.broadcast(table) if size <= limit else table
 
 
 def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -14,21 +26,35 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     No broadcast is forced: Spark broadcasts ``other`` if its size is under the session's limit.
     Beyond it, adaptive execution splits any oversized partition, but only when both sides come
     straight from a shuffle. A side that was just grouped by the keys would skip its shuffle and
-    prevent that, so the keys are packed into one value, by which neither side is partitioned.
+    prevent that, so its keys are passed through a generator, which hides that grouping.
 
-    Null keys match nothing. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    packed = struct_of(keys)
-    values = [name for name in other.columns if name not in keys]
-    keyed = other.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    left, right = derive(rows, _packed=packed), pick(keyed, *values, _packed=packed)
-    return left.join(right, "_packed", how).drop("_packed")
+    values = [quoted(name) for name in other.columns if name not in keys]
+    return _join(rows, keys, other, keys, values, how)
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, into: str) -> DataFrame:
-    """Add the column ``into`` with the lookup's value for the expression ``key``, else null.
+    """Add the column ``into`` with the lookup's value for a column or expression, else null.
 
-    A lookup has one row per ``lookup_key``, with its ``lookup_value``.
+    A lookup has one row per ``lookup_key``, with its ``lookup_value``. A small one is
+    broadcast and a large one is joined as in ``attach``.
     """
-    entries = pick(lookup, _key="lookup_key", **{into: "lookup_value"})
-    return attach(derive(rows, _key=key), entries, ["_key"]).drop("_key")
+    if key not in rows.columns:
+        return look_up(derive(rows, _sought=key), lookup, "_sought", into).drop("_sought")
+    value = f"lookup_value AS {quoted(into)}"
+    return _join(rows, [key], broadcast_if_small(lookup), ["lookup_key"], [value], "left")
+
+
+def _join(
+    rows: DataFrame,
+    keys: Sequence[str],
+    other: DataFrame,
+    other_keys: Sequence[str],
+    values: Sequence[str],
+    how: str,
+) -> DataFrame:
+    copies = [f"_key_{index}" for index in range(len(keys))]
+    generated = f"inline(array({struct_of(other_keys)})) AS ({', '.join(copies)})"
+    equal = " AND ".join(f"{quoted(key)} = {copy}" for key, copy in zip(keys, copies))
+    return rows.join(other.selectExpr(generated, *values), F.expr(equal), how).drop(*copies)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from slotsync.functions.sql import quoted, struct_of
-from slotsync.operators.columns import aggregate, pick
+from slotsync.operators.columns import aggregate, derive, pick
 from slotsync.operators.joins import attach
 
 
@@ -43,12 +43,16 @@ def pair_versions(
     side only once. Rows without a key are ignored.
     """
 
-    def last_rows(rows: DataFrame, order: str, into: str, **measures: str) -> DataFrame:
-        values = struct_of(name for name in rows.columns if name != key)
-        last = {into: f"max_by({values}, {quoted(order)})"}
-        return aggregate(rows.where(f"{quoted(key)} IS NOT NULL"), [key], **last, **measures)
-
-    old = last_rows(published, published_order, "old", expected=f"bool_or({expected})")
-    pairs = last_rows(fresh, fresh_order, "fresh").join(old, key, "full_outer")
-    impacted = pairs.where("fresh IS NOT NULL OR expected")
+    def last_row(rows: DataFrame, order: str) -> str:
+        return f"max_by({struct_of(name for name in rows.columns if name != key)}, {quoted(order)})"
+
+    has_key = f"{quoted(key)} IS NOT NULL"
+    new = aggregate(fresh.where(has_key), [key], fresh=last_row(fresh, fresh_order))
+    old = aggregate(
+        derive(published.where(has_key), _expected=expected),
+        [key],
+        old=last_row(published, published_order),
+        expected="bool_or(_expected)",
+    )
+    impacted = new.join(old, key, "full_outer").where("fresh IS NOT NULL OR expected")
     return pick(impacted, key, "fresh", "old", vanished="fresh IS NULL")

@@ -46,7 +46,8 @@ def with_service(records: DataFrame, services: DataFrame) -> DataFrame:
 
 def with_completion(records: DataFrame, done_values: DataFrame) -> DataFrame:
     """Set ``done`` and ``time_hours`` from the status, and tell whether it is ``status_known``."""
-    found = look_up(records, done_values, "confirmation_status", "_done")
+    bare = records.drop("done", "time_hours", "status_known")
+    found = look_up(bare, done_values, "confirmation_status", "_done")
     return derive(
         found,
         done="coalesce(_done, 0)",
@@ -77,5 +78,4 @@ def with_payer(records: DataFrame, patient_insurers: DataFrame) -> DataFrame:
 
 def with_payer_code(records: DataFrame, payer_codes: DataFrame) -> DataFrame:
     """Set ``case_name_id`` from the payer. An unlisted payer erases an earlier code."""
-    found = look_up(records, payer_codes, "patient_case_name", "_code")
-    return derive(found, case_name_id="_code").drop("_code")
+    return look_up(records.drop("case_name_id"), payer_codes, "patient_case_name", "case_name_id")

@@ -35,7 +35,7 @@ def reconcile(
     """
     pairs = pair_versions(
         conform(standardized, {"fetch_seq": "bigint", **RECORD}),
-        derive(conform(mirror, MIRROR), appt_id=plain_id(KEY)),
+        derive(conform(mirror, MIRROR), appt_id=computed_once(plain_id(KEY))),
         key=KEY,
         fresh_order="fetch_seq",
         published_order="row_num",

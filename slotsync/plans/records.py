@@ -8,6 +8,7 @@ from slotsync.functions.cells import plain_id, read_time
 from slotsync.functions.compare import fingerprint
 from slotsync.functions.text import (
     blank_to_null,
+    is_tidy,
     status_text,
     title_case,
     trimmed,
@@ -48,7 +49,8 @@ def cleaned(*fields: str) -> dict[str, str]:
             return plain_id(text)
         if field in TIME_COLUMNS:
             return read_time(text)
-        return blank_to_null(TEXT_RULES[field](text))
+        # Most values arrive tidy, and testing for that costs far less than cleaning them.
+        return blank_to_null(f"if({is_tidy(field)}, {field}, {TEXT_RULES[field](text)})")
 
     return {field: expression(field) for field in fields}
 
@@ -64,15 +66,11 @@ def typed_mirror(
     return convert(conform(mirror, MIRROR), {**RECORD_CONVERSIONS, **(conversions or {})})
 
 
-def last_mirror_rows(mirror: DataFrame) -> DataFrame:
-    """Each appointment's last mirror row, still as text, with its plain id as ``plain_id``."""
-    keyed = with_key(derive(mirror, plain_id=plain_id(KEY)), "plain_id")
-    return last_per_key(keyed, ["plain_id"], ["row_num"])
-
-
 def current_records(mirror: DataFrame) -> DataFrame:
-    """Each appointment's last mirror row as a typed record."""
-    return typed_mirror(last_mirror_rows(conform(mirror, MIRROR)))
+    """Each appointment's last mirror row as ``row_num`` and a typed record."""
+    cells = pick(mirror, *(name for name in MIRROR if name in mirror.columns))
+    keyed = with_key(derive(cells, appt_id=plain_id(KEY)), KEY)
+    return typed_mirror(last_per_key(keyed, [KEY], ["row_num"]))
 
 
 def fingerprints(records: DataFrame, position: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from slotsync.functions.cells import cell_text
 from slotsync.functions.compare import differences
-from slotsync.functions.sql import computed_once, quoted, struct_of
-from slotsync.operators.columns import convert, derive, pick
+from slotsync.functions.sql import computed_once, struct_of
+from slotsync.operators.columns import as_text, derive, pick
+from slotsync.operators.merge import patched_rows
 from slotsync.plans import enrich
 from slotsync.plans.lookups import Lookups
-from slotsync.plans.records import RECORD_CONVERSIONS, last_mirror_rows
-from slotsync.schema import KEY, RECORD, SOURCE_FIELDS
+from slotsync.plans.records import current_records
+from slotsync.schema import KEY, MIRROR, RECORD, SOURCE_FIELDS
 from slotsync.sinks.mirror import Mirror
 from slotsync.workspace import Workspace
 
@@ -18,37 +18,43 @@ RECOMPUTED = {
     for name, kind in RECORD.items()
     if name == "patient_case_name" or name not in SOURCE_FIELDS
 }
+_INPUTS = (
+    "confirmation_status",
+    "created_date",
+    "patient_id",
+    "payer_scenario",
+    "start_date",
+    "end_date",
+    "appointment_reason",
+)
 
 
 def corrections(mirror: DataFrame, lookups: Lookups) -> DataFrame:
     """The appointments whose last mirror row has outdated derived columns.
 
-    Each has the new values, the number of ``changed_columns``, and the row's text as ``cells``.
+    Each has that ``row_num``, the new values, and the number of ``changed_columns``.
     """
-    last = derive(last_mirror_rows(mirror), cells=struct_of(mirror.columns))
-    stored = derive(convert(last, RECORD_CONVERSIONS), stored=struct_of(RECOMPUTED))
+    records = current_records(pick(mirror, "row_num", KEY, *_INPUTS, *RECOMPUTED))
     recomputed = (
-        stored.transform(enrich.with_service, lookups.service)
+        derive(records, stored=struct_of(RECOMPUTED))
+        .transform(enrich.with_service, lookups.service)
         .transform(enrich.with_completion, lookups.done)
         .transform(enrich.with_deletions)
-        .transform(enrich.with_calendar)
         .transform(enrich.with_payer, lookups.patient)
         .transform(enrich.with_payer_code, lookups.insurer)
+        .transform(enrich.with_calendar)
     )
     changes = differences("stored.", "", RECOMPUTED).values()
     changed_columns = computed_once(" + ".join(f"int({change})" for change in changes))
-    counted = pick(recomputed, KEY, *RECOMPUTED, "cells", changed_columns=changed_columns)
+    counted = pick(recomputed, "row_num", KEY, *RECOMPUTED, changed_columns=changed_columns)
     return counted.where("changed_columns > 0")
 
 
 def reenrich_mirror(mirror: Mirror, lookups: Lookups, workspace: Workspace) -> DataFrame:
     """Write the corrections into the mirror, leaving all other cells alone, and return them."""
-    rows = mirror.read()
+    mirror.table.widen(MIRROR)
+    rows = mirror.table.read()
     corrected = workspace.save(corrections(rows, lookups)).rows
-    cells = {
-        name: cell_text(name, RECOMPUTED[name]) if name in RECOMPUTED else f"cells.{quoted(name)}"
-        for name in rows.columns
-    }
-    mirror.table.widen(dict(rows.dtypes))
-    mirror.table.upsert(pick(corrected, **cells, action="'updated'"), ["row_num"])
-    return corrected.drop("cells")
+    cells = as_text(pick(corrected, "row_num", *RECOMPUTED), keep=["row_num"])
+    mirror.table.upsert(patched_rows(rows, cells, "row_num"), ["row_num"])
+    return corrected.drop("row_num")

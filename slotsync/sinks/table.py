@@ -2,14 +2,15 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotsync.functions.sql import struct_of
+from slotsync.functions.sql import quoted
 from slotsync.operators.columns import constant_rows, derive, pick
 from slotsync.schema import Columns, ddl
 from slotsync.sinks.versions import Versions
@@ -17,6 +18,9 @@ from slotsync.workspace import write_measured
 
 ACTIONS = ("inserted", "updated", "appended")
 
+BROADCAST_KEYS = 2_000_000
+"""Up to this many patched keys are broadcast, so that reading the table needs no shuffle."""
+
 
 class Batch(NamedTuple):
     """Names one write of a repeating writer, so that a replay of it can be recognized."""
@@ -25,12 +29,31 @@ class Batch(NamedTuple):
     number: int
 
 
+@dataclass(frozen=True)
+class _Part:
+    path: str
+    version: int
+    patched_keys: int = 0
+
+
+@dataclass(frozen=True)
+class _State:
+    version: int
+    columns: dict[str, str] = field(default_factory=dict)
+    parts: Sequence[_Part] = ()
+    key: list[str] | None = None
+    batches: dict[str, int] = field(default_factory=dict)
+
+
 class Table:
     """A list of Parquet folders, called parts, that are read together.
 
     Plain Parquet has no ``MERGE``, and rewriting a large table for a small change is wasteful.
     An upsert therefore adds a patch: a part whose rows hide earlier rows with the same key. Once
     there are more than ``max_patches``, the table is rewritten as a single part.
+
+    Appended and upserted rows may carry an ``action``, one of ``ACTIONS``. It is counted and
+    stored with them, but is not a column of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_patches: int = 16) -> None:
@@ -42,74 +65,72 @@ class Table:
     @property
     def version(self) -> int:
         """How many writes have been published."""
-        return self._versions.latest()["version"]
+        return self._state().version
 
     @property
     def columns(self) -> Columns:
         """The table's columns; none if it does not exist."""
-        return self._versions.latest().get("columns", {})
+        return self._state().columns
 
     def exists(self) -> bool:
         """Whether anything, even just a header, has been published."""
         return self.version > 0
 
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether this batch, or a later one of the same writer, has been published."""
-        applied = self._versions.latest().get("batches", {}).get(batch.writer)
-        return applied is not None and applied >= batch.number
-
     def read(self, since: int | None = None) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame.
 
         Given an earlier version as ``since``, an ``action`` column holds the action with which
-        each row was written after that version, or ``kept``.
+        each row was written after that version, or ``kept``. A rewrite remembers only the actions
+        of the upsert that caused it.
         """
-        state = self._versions.latest()
-        if not state["version"]:
+        state = self._state()
+        if not state.version:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        columns = state["columns"] if since is None else {**state["columns"], "action": "string"}
-        if not state["parts"]:
+        columns = state.columns if since is None else {**state.columns, "action": "string"}
+        if not state.parts:
             return constant_rows(self.spark, columns)
 
-        def scan_group(part: dict[str, Any]) -> tuple[int, bool]:
-            is_old = since is not None and part["version"] <= since
-            return part["version"] if part["patch"] else 0, is_old
+        def read_alike(part: _Part) -> tuple[int, bool]:
+            is_old = since is not None and part.version <= since
+            return part.version if part.patched_keys else 0, is_old
 
+        key = {f"_key_{index}": quoted(name) for index, name in enumerate(state.key or [])}
         scans, patches = [], []
-        for (patch, is_old), group in groupby(state["parts"], scan_group):
+        for (patch, is_old), group in groupby(state.parts, read_alike):
             parts = list(group)
-            files = self.spark.read.schema(ddl(columns)).parquet(*(part["path"] for part in parts))
+            files = self.spark.read.schema(ddl(columns)).parquet(*(part.path for part in parts))
             labels = {"action": "'kept'"} if is_old else {}
-            scans.append(derive(files, _written=str(parts[0]["version"]), **labels))
+            scans.append(derive(files, _written=str(parts[0].version), **labels))
             if patch:
-                patches.append(pick(files, _key=struct_of(state["key"]), _patched=str(patch)))
+                patches.append(pick(files, **key, _patched=str(patch)))
         rows = reduce(DataFrame.union, scans)
         if patches:
-            hidden = F.expr(f"{struct_of(state['key'])} = _key AND _written < _patched")
-            rows = rows.join(reduce(DataFrame.union, patches), hidden, "left_anti")
+            patched = reduce(DataFrame.union, patches)
+            if sum(part.patched_keys for part in state.parts) <= BROADCAST_KEYS:
+                patched = F.broadcast(patched)
+            hidden = ["_written < _patched", *(f"{name} <=> {copy}" for copy, name in key.items())]
+            rows = rows.join(patched, F.expr(" AND ".join(hidden)), "left_anti")
         return rows.drop("_written")
 
     def create(self, columns: Columns, files: str | None = None) -> "Table":
         """Start the table, empty or from Parquet ``files`` that are neither copied nor changed."""
-        parts = [{"path": files, "version": 1, "patch": False}] if files else []
-        self._versions.publish({"version": 1, "columns": dict(columns), "parts": parts})
+        self._publish(_State(0), columns=dict(columns), parts=[_Part(files, 1)] if files else [])
         return self
 
     def widen(self, columns: Columns) -> None:
         """Put ``columns`` first, adding those that are new. Stored rows read null in them."""
-        state = self._versions.latest()
-        stored = state.get("columns", {})
-        self._check_types(stored, {name: columns[name] for name in columns if name in stored})
-        widened = {**columns, **stored}
-        if list(widened) != list(stored):
-            self._publish(state, None, columns=widened, parts=state.get("parts", []))
+        state = self._state()
+        self._check_fit(state.columns, {name: columns[name] for name in columns & state.columns.keys()})
+        widened = {**columns, **state.columns}
+        if list(widened) != list(state.columns):
+            self._publish(state, columns=widened)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may be read from this table, its whole content. Count them."""
-        state = self._versions.latest()
-        part, figures = self._write_part(state, rows, patch=False)
-        self._publish(state, None, columns=dict(rows.dtypes), parts=[part], key=None)
-        return figures["rows"]
+        state = self._state()
+        part, counts = self._write_part(state, rows)
+        self._publish(state, columns=dict(rows.dtypes), parts=[part], key=None)
+        return counts["rows"]
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows without checking keys, and count them. A replayed ``batch`` adds nothing."""
@@ -118,60 +139,61 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> Counter:
         """Store rows, one per key, in place of any with the same key.
 
-        Returns the number of ``rows`` and, if they have an ``action`` column, of each action.
+        Returns the number of ``rows`` and of each action.
         """
         counts = self._add(rows, list(key), batch)
-        if sum(part["patch"] for part in self._versions.latest()["parts"]) > self._max_patches:
-            self._fold_earlier_parts()
+        state = self._state()
+        if sum(part.patched_keys > 0 for part in state.parts) > self._max_patches:
+            part, _ = self._write_part(state, self.read(since=state.version - 1))
+            self._publish(state, parts=[part])
         return counts
 
-    def compact(self) -> None:
-        """Rewrite the table as one plain Parquet folder."""
+    def compact(self) -> str:
+        """Rewrite the table as one plain Parquet folder, and return its path."""
         self.replace(self.read())
+        return self._state().parts[0].path
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention policy to expire."""
-        used = {part["path"] for part in self._versions.latest().get("parts", [])}
+        used = {part.path for part in self._state().parts}
         return [path for path in self._versions.data_paths() if path not in used]
 
+    def _state(self) -> _State:
+        state = _State(**self._versions.latest())
+        return replace(state, parts=[_Part(**part) for part in state.parts])
+
     def _add(self, rows: DataFrame, key: list[str] | None, batch: Batch | None) -> Counter:
-        if batch and self.has_applied(batch):
+        state = self._state()
+        if batch and batch.number <= state.batches.get(batch.writer, -1):
             return Counter()
-        state = self._versions.latest()
         incoming = {name: kind for name, kind in rows.dtypes if name != "action"}
-        columns = state.get("columns", incoming)
-        self._check_types(columns, incoming)
-        if key and state.get("key") not in (None, key):
-            raise ValueError(f"The table at {self.path} is keyed by {state['key']}, not {key}")
-        part, figures = self._write_part(state, rows, patch=key is not None)
-        if figures["rows"] or batch or not state["version"]:
-            parts = state.get("parts", []) + ([part] if figures["rows"] else [])
-            self._publish(state, batch, columns=columns, parts=parts, key=key or state.get("key"))
-        return Counter(figures)
-
-    def _fold_earlier_parts(self) -> None:
-        state = self._versions.latest()
-        with_actions = self.read(since=state["version"] - 1)
-        part, _ = self._write_part(state, with_actions, patch=False)
-        self._publish(state, None, parts=[part])
-
-    def _write_part(
-        self, state: dict[str, Any], rows: DataFrame, patch: bool
-    ) -> tuple[dict[str, Any], dict[str, int]]:
-        path = self._versions.new_data_path()
+        self._check_fit(state.columns or incoming, incoming)
+        if key and state.key not in (None, key):
+            raise ValueError(f"The table at {self.path} is keyed by {state.key}, not by {key}")
+
+        part, counts = self._write_part(state, rows)
+        if key and state.parts:
+            part = replace(part, patched_keys=counts["rows"])
+        if counts["rows"] or batch or not state.version:
+            self._publish(
+                state,
+                columns=state.columns or incoming,
+                parts=[*state.parts, part] if counts["rows"] else state.parts,
+                key=key or state.key,
+                batches=state.batches | dict([batch] if batch else []),
+            )
+        return counts
+
+    def _write_part(self, state: _State, rows: DataFrame) -> tuple[_Part, Counter]:
+        part = _Part(self._versions.new_data_path(), state.version + 1)
         actions = ACTIONS if "action" in rows.columns else ()
         measures = {action: f"count_if(action = '{action}')" for action in actions}
-        figures = write_measured(rows, path, **measures)
-        hides_rows = patch and bool(state.get("parts"))
-        return {"path": path, "version": state["version"] + 1, "patch": hides_rows}, figures
+        return part, Counter(write_measured(rows, part.path, **measures))
 
-    def _publish(self, state: dict[str, Any], batch: Batch | None, **changes: Any) -> None:
-        batches = state.get("batches", {}) | dict([batch] if batch else [])
-        self._versions.publish(
-            {**state, **changes, "batches": batches, "version": state["version"] + 1}
-        )
+    def _publish(self, state: _State, **changes: object) -> None:
+        self._versions.publish(asdict(replace(state, version=state.version + 1, **changes)))
 
-    def _check_types(self, stored: Columns, incoming: Columns) -> None:
+    def _check_fit(self, stored: Columns, incoming: Columns) -> None:
         misfits = [f"{name} {kind}" for name, kind in incoming.items() if stored.get(name) != kind]
         if misfits:
             raise ValueError(f"The table at {self.path} has no columns {', '.join(misfits)}")

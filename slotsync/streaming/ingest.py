@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from slotsync.functions.cells import plain_id
+from slotsync.functions.sql import literal
 from slotsync.operators.columns import aggregate, pick
 from slotsync.plans.lookups import Lookups
 from slotsync.plans.standardize import STANDARD_COLUMNS, clean_rows, enrich_rows
@@ -69,13 +70,12 @@ def land_deliveries(
     """
 
     def land(arrived: DataFrame, batch: Batch) -> None:
-        with Workspace(table.spark, "deliveries") as workspace:
-            rows, bounds = workspace.save(
-                arrived.distinct(), low="coalesce(min(fetch_seq), 0)", high="coalesce(max(fetch_seq), 0)"
-            )
-            stored = table.read().where(f"fetch_seq BETWEEN {bounds['low']} AND {bounds['high']}")
-            unseen = rows.join(pick(stored, "fetch_seq"), "fetch_seq", "left_anti")
-            table.append(pick(enrich_rows(unseen, lookups), *DELIVERY), batch)
+        low, high = arrived.selectExpr("min(fetch_seq)", "max(fetch_seq)").first()
+        stored = table.read().where(f"fetch_seq BETWEEN {literal(low)} AND {literal(high)}")
+        # Copies are equal in every column, so each task can merge its own before the shuffle.
+        deliveries = clean_rows(arrived, "fetch_seq", "run_at").distinct()
+        unseen = deliveries.join(pick(stored, "fetch_seq", seen="true"), "fetch_seq", "left")
+        table.append(pick(enrich_rows(unseen.where("seen IS NULL"), lookups), *DELIVERY), batch)
 
     table.widen(DELIVERY)
-    return for_each_batch(clean_rows(fetched, "fetch_seq", "run_at"), land, options)
+    return for_each_batch(fetched, land, options)

@@ -8,8 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotsync.sinks.table import Batch, Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires here, so by default it lives on disk and only its changes are uploaded.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -31,10 +37,7 @@ def for_each_batch(
     options: StreamOptions,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``handle``, with a name that a replay shares.
-
-    State never expires, so it is kept on disk unless the session has chosen a state store.
-    """
+    """Start a query that hands each micro-batch to ``handle``, with a name that a replay shares."""
     spark = stream.sparkSession
 
     def handle_named(rows: DataFrame, number: int) -> None:
@@ -48,14 +51,15 @@ def for_each_batch(
         .option("checkpointLocation", options.checkpoint)
         .trigger(**trigger)
     )
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    # A query takes a copy of the settings when it starts.
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    # A query copies the settings when it starts, so the session can have its own back at once.
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def append_to(stream: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
