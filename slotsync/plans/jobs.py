@@ -9,14 +9,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from slotsync.operators.columns import constant_rows, derive, pick
+from slotsync.operators.dedup import last_per_key
 from slotsync.plans import enrich
 from slotsync.plans.lookups import Lookups
-from slotsync.plans.reconcile import delta_of, reconcile_folder, vanished
+from slotsync.plans.reconcile import delta_of, impacted_rows, reconcile_folder, vanished
 from slotsync.plans.records import TEXT_RULES, cleaned, fingerprints, typed_mirror
 from slotsync.plans.reenrich import reenrich_mirror
 from slotsync.plans.standardize import standardize_checked
-from slotsync.plans.sync import Destinations, count_stages, run_sync, run_sync_from_responses
-from slotsync.schema import KEY, RECORD, TIME_COLUMNS
+from slotsync.plans.sync import (
+    Destinations,
+    count_stages,
+    held_back,
+    run_sync,
+    run_sync_from_responses,
+)
+from slotsync.schema import KEY, RECORD, TIME_COLUMNS, VERSION_ORDER
 from slotsync.settings import EXTRACT_RUN, RESPONSES_RUN, SyncSettings
 from slotsync.sinks.copies import copy_of_mirror
 from slotsync.sinks.mirror import Mirror
@@ -98,6 +105,27 @@ def change_delta(
     return delta_of(reconcile_folder(spark, data_dir, settings.window)).drop("fetch_seq")
 
 
+def held_back_changes(
+    spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
+) -> DataFrame:
+    """List the changes that would reach the mirror but not the warehouse, with the reason."""
+    return held_back(delta_of(reconcile_folder(spark, data_dir, settings.window)), settings)
+
+
+def impacted_mirror_rows(
+    spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
+) -> DataFrame:
+    """Select, as they are, all mirror rows that a sync may overwrite, for a backup before it."""
+    extract = read_table(spark, data_dir, "appt_extract")
+    return impacted_rows(extract, read_table(spark, data_dir, "appt_mirror"), settings.window)
+
+
+def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the staged backlog to each appointment's newest version, and count its versions."""
+    staged = read_table(spark, data_dir, "appt_staging")
+    return last_per_key(staged, [KEY], [*VERSION_ORDER, "load_seq"], versions="count(1)")
+
+
 def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each staged record compact hashes, so that wide rows compare by one value."""
     return fingerprints(read_table(spark, data_dir, "appt_staging"), "load_seq")

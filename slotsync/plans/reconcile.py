@@ -6,11 +6,17 @@ from slotsync.functions.cells import plain_id, read_time
 from slotsync.functions.compare import differences
 from slotsync.functions.sql import computed_once
 from slotsync.operators.columns import aggregate, conform, converted, derive, pick
-from slotsync.operators.filters import with_key
-from slotsync.operators.snapshots import distinct_keys, pair_versions
+from slotsync.operators.filters import with_key, within
+from slotsync.operators.snapshots import (
+    distinct_keys,
+    impacted_keys,
+    missing_keys,
+    pair_versions,
+    rows_with_keys,
+)
 from slotsync.plans.enrich import with_completion, with_deletions, with_payer, with_payer_code
 from slotsync.plans.lookups import Lookups
-from slotsync.plans.records import RECORD_CONVERSIONS
+from slotsync.plans.records import RECORD_CONVERSIONS, cleaned
 from slotsync.plans.standardize import standardize
 from slotsync.schema import DELETED, KEY, MIRROR, RECORD, VALUES
 from slotsync.settings import Period
@@ -75,6 +81,13 @@ def delta_of(reconciled: DataFrame) -> DataFrame:
     return pick(reconciled.where("change_type IS NOT NULL"), "change_type", "fetch_seq", *RECORD)
 
 
+def impacted_rows(extract: DataFrame, mirror: DataFrame, window: Period) -> DataFrame:
+    """The unchanged mirror rows, repeats included, of all fetched or vanished appointments."""
+    fetched, keyed = pick(extract, id=cleaned(KEY)[KEY]), derive(mirror, id=plain_id(KEY))
+    missing = missing_keys(within(keyed, "start_date", window), fetched, "id")
+    return rows_with_keys(keyed, impacted_keys(fetched, missing, "id"), "id").drop("id")
+
+
 def fetched_ids(extract: DataFrame) -> DataFrame:
     """The distinct plain ids of raw fetched rows."""
     return distinct_keys(pick(extract, appt_id=plain_id(KEY)), KEY)

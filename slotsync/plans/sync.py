@@ -7,14 +7,15 @@ from dataclasses import dataclass, field
 from enum import Enum
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from slotsync.functions.sql import literal
 from slotsync.operators.columns import aggregate, constant_rows, derive, pick
 from slotsync.plans.lookups import Lookups, distinct_catalog
 from slotsync.plans.reconcile import delta_of, reconcile
 from slotsync.plans.records import typed_mirror
 from slotsync.plans.standardize import ExtractFindings, standardize, standardize_checked
-from slotsync.schema import RECORD
+from slotsync.schema import KEY, RECORD
 from slotsync.settings import SyncSettings
 from slotsync.sinks.copies import copy_of_mirror, copy_of_warehouse
 from slotsync.sinks.mirror import Mirror
@@ -38,11 +39,21 @@ class Destinations:
     mirror: Mirror
     warehouse: Warehouse | None = None
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "Destinations":
+        """The destinations in the subfolders ``mirror`` and ``warehouse``."""
+        return cls(Mirror(spark, f"{folder}/mirror"), Warehouse(spark, f"{folder}/warehouse"))
+
     @classmethod
     def copy_of(cls, workspace: Workspace, data_dir: str) -> "Destinations":
         """Private destinations that start as the mirror and the target of a data folder."""
         return cls(copy_of_mirror(workspace, data_dir), copy_of_warehouse(workspace, data_dir))
 
+    def check(self) -> None:
+        """Raise ``FileNotFoundError`` if a warehouse table is missing. The mirror may be."""
+        if self.warehouse:
+            self.warehouse.require_tables()
+
     def read(self) -> DataFrame:
         """Every stored row as a typed record, with its ``sink``: ``target`` or ``mirror``."""
         sinks = {"mirror": typed_mirror(self.mirror.read())}
@@ -109,9 +120,7 @@ def run_sync(
         on_delta: Called with a delta that has rows, before any destination is written.
         stop_requested: Asked between the two destinations, to end the run there.
     """
-    if destinations.warehouse:
-        destinations.warehouse.require_tables()
-
+    destinations.check()
     standardized, findings = standardize_checked(extract, lookups, workspace)
     if not findings.rows and not settings.allow_empty_extract:
         log.warning("The extract has no appointments; nothing is published")
@@ -149,6 +158,7 @@ def run_sync_from_responses(
         IncompleteFetch: A slice or request went unanswered, or no record has an id. Neither
             destination has been written.
     """
+    destinations.check()
     fetch = assemble_fetch(responses, settings.slice_dates, workspace)
     quarantine.append(fetch.unusable)
     fetch.require_complete()
@@ -158,6 +168,19 @@ def run_sync_from_responses(
     return result
 
 
+def held_back(delta: DataFrame, settings: SyncSettings) -> DataFrame:
+    """The changes that the look-back days keep from the warehouse, with the ``reason``.
+
+    No later sync brings them over, because they are in the mirror by then; a backfill does.
+    """
+    reason = f"""CASE
+        WHEN last_modified_date IS NULL THEN 'no_stamp'
+        WHEN last_modified_date > {literal(settings.clock)} THEN 'in_future'
+        ELSE 'too_old' END"""
+    skipped = delta.where(f"NOT {settings.is_recent()}")
+    return pick(skipped, KEY, "change_type", "last_modified_date", reason=reason)
+
+
 def count_stages(
     extract: DataFrame,
     mirror: DataFrame,

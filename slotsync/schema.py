@@ -111,3 +111,29 @@ TABLES: dict[str, Columns] = {
     "patients": {"row_num": "bigint", **text_columns(["patient_id", "primary_insurer"])},
     "insurers": {"row_num": "bigint", **text_columns(["case_name", "insurance_id"])},
 }
+
+# The headers that staff see in each sheet, with the column that each one stands for.
+SHEET_HEADERS = {
+    "appt_mirror": {
+        **{element: name for name, element in SOURCE_ELEMENTS.items() if name != "provider"},
+        "Provider": "provider",
+        "Service": "service",
+        "Done": "done",
+        "StartOnlyDate": "start_only_date",
+        "WeekDate": "week_date",
+        "MonthDate": "month_date",
+        "Month": "month_num",
+        "Week": "week_num",
+        "Time": "time_hours",
+        "CreationWeekDate": "creation_week_date",
+        "CaseNameID": "case_name_id",
+    },
+    "master_catalog": {
+        "Reason": "reason",
+        "Service": "service",
+        "Status": "status",
+        "Active": "active",
+    },
+    "patients": {"ID": "patient_id", "PrimaryInsurancePolicyCompanyName": "primary_insurer"},
+    "insurers": {"CaseName": "case_name", "InsuranceID": "insurance_id"},
+}

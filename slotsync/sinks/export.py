@@ -32,10 +32,12 @@ class TextExport:
         """Export the rows, one file per partition, each with a header unless turned off."""
         self._publish(_csv(as_text(rows)).option("header", header), rows.columns, header, None)
 
-    def write_ordered(self, rows: DataFrame, order: str, files: int, header: bool = True) -> None:
+    def write_ordered(
+        self, rows: DataFrame, order: str, files: int | None = None, header: bool = True
+    ) -> None:
         """Export the rows sorted by ``order``, which is left out, in files whose names sort."""
-        ordered = rows.repartitionByRange(files, order).sortWithinPartitions(order)
-        self.write(ordered.drop(order), header)
+        ranges = rows.repartitionByRange(files, order) if files else rows.repartitionByRange(order)
+        self.write(ranges.sortWithinPartitions(order).drop(order), header)
 
     def write_chunks(
         self, rows: DataFrame, order: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, header: bool = True

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotsync.operators.columns import aggregate, as_text, derive, pick
 from slotsync.plans.records import current_records, typed_mirror
-from slotsync.schema import KEY, RECORD, TABLES, VALUES
+from slotsync.schema import DELETED, KEY, RECORD, TABLES, VALUES
 from slotsync.settings import EXTRACT_RUN, SyncSettings
 from slotsync.sinks.copies import copy_of_mirror, copy_of_warehouse
 from slotsync.sinks.export import TextExport
@@ -47,6 +47,15 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.target.read(since=before).where("action <> 'kept'")
 
 
+def warehouse_mark_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring only the mirror's deletions over to the warehouse, and list the new tombstones."""
+    warehouse = copy_of_warehouse(Workspace(spark, "deletions"), data_dir)
+    before = warehouse.target.version
+    statuses = pick(read_table(spark, data_dir, "appt_mirror"), "row_num", KEY, "confirmation_status")
+    warehouse.mark_deleted(current_records(statuses).where(f"confirmation_status = '{DELETED}'"))
+    return warehouse.target.read(since=before).where("action <> 'kept'")
+
+
 def write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one table in the modes fail, append and replace, and describe it after each load."""
     warehouse = Warehouse(spark, Workspace(spark, "loads").path("warehouse"))
@@ -90,6 +99,13 @@ def column_update(
     return pick(target.read(since=before), *RECORD, patched="action <> 'kept'")
 
 
+def upsert_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, without writing, which staged appointments the mirror would update or insert."""
+    mirror = copy_of_mirror(Workspace(spark, "split"), data_dir)
+    staged = pick(read_table(spark, data_dir, "appt_staging"), KEY, "load_seq")
+    return mirror.split(staged, order="load_seq")
+
+
 def mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert changed appointments into the mirror, replacing rows in place and appending others."""
     mirror = copy_of_mirror(Workspace(spark, "upsert"), data_dir)

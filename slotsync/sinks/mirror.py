@@ -44,17 +44,20 @@ class Mirror:
             return constant_rows(self.spark, MIRROR)
         return conform(self.table.read(), {**MIRROR, **self.table.columns})
 
+    def split(self, records: DataFrame, order: str) -> DataFrame:
+        """Each appointment's last record, with the ``action`` ``updated`` or ``inserted``."""
+        require_columns(records, [KEY, order], "The batch for the mirror")
+        last = last_per_key(records.where(f"{KEY} IS NOT NULL"), [KEY], [order])
+        return split_upsert(pick(self.read(), appt_id=plain_id(KEY)), last, KEY)
+
     def upsert(self, records: DataFrame, order: str) -> Counter:
         """Overwrite every row of a known appointment in place, and append the others.
 
         Of several records for one appointment the last by the numeric column ``order`` counts,
         and new rows follow that order. Returns how many rows were ``updated`` and ``appended``.
         """
-        require_columns(records, [KEY, order], "The batch for the mirror")
-        last = last_per_key(records.where(f"{KEY} IS NOT NULL"), [KEY], [order])
-        known_ids = pick(self.read(), appt_id=plain_id(KEY))
         with Workspace(self.spark, "mirror") as workspace:
-            split = workspace.save(split_upsert(known_ids, last, KEY)).rows
+            split = workspace.save(self.split(records, order)).rows
             return self.apply(split, "action = 'inserted'", order)
 
     def apply(

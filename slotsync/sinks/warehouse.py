@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotsync.operators.columns import pick
+from slotsync.operators.columns import derive, pick
 from slotsync.operators.dedup import last_per_key
 from slotsync.operators.filters import recently_modified
 from slotsync.operators.merge import changed_rows, patched_rows
-from slotsync.schema import KEY, MERGE_GUARD, RECORD, VALUES, VERSION_ORDER
+from slotsync.operators.snapshots import rows_with_keys
+from slotsync.plans.enrich import with_deletions
+from slotsync.schema import DELETED, KEY, MERGE_GUARD, RECORD, VALUES, VERSION_ORDER
 from slotsync.settings import SyncSettings
 from slotsync.sinks.table import Table
 
@@ -111,6 +113,13 @@ class Warehouse:
         """Merge records, one per appointment, however old they are and whichever column differs."""
         return self._write_changes(records, tuple(VALUES))
 
+    def mark_deleted(self, ids: DataFrame) -> Counter:
+        """Turn the listed appointments into tombstones, leaving their other columns alone."""
+        target = self.target
+        settled = f"confirmation_status <=> '{DELETED}' AND done <=> 0 AND time_hours <=> 0"
+        listed = rows_with_keys(target.read().where(f"NOT ({settled})"), ids, KEY)
+        return target.upsert(derive(with_deletions(listed, "true"), action="'updated'"), [KEY])
+
     def _write_changes(self, records: DataFrame, compare: Sequence[str]) -> Counter:
         target = self.target
         changes = changed_rows(target.read(), pick(records, *RECORD), KEY, compare)

@@ -13,7 +13,7 @@ from slotsync.plans.sync import Destinations
 from slotsync.settings import EXTRACT_RUN, SyncSettings
 from slotsync.sinks.copies import copy_of_mirror, copy_of_warehouse
 from slotsync.sinks.table import Table
-from slotsync.sources.tables import read_table, stream_table
+from slotsync.sources.tables import stream_table
 from slotsync.streaming import changes, ingest, monitors
 from slotsync.streaming.queries import StreamOptions, append_to, upsert_to
 from slotsync.streaming.runs import IncrementalSync
@@ -42,16 +42,10 @@ def _apply_runs(
     settings: SyncSettings,
     feed: Table | None = None,
 ) -> None:
-    spark = workspace.spark
-    sync = IncrementalSync(
-        read_snapshots=lambda: read_table(spark, data_dir, "appt_snapshots"),
-        read_lookups=lambda: Lookups.read(spark, data_dir),
-        destinations=destinations,
-        settings=settings,
-        run_log=_table(workspace, "run_log"),
-        feed=feed,
-    )
-    sync.start(stream_table(spark, data_dir, "sync_runs"), _options(workspace)).awaitTermination()
+    run_log = _table(workspace, "run_log")
+    sync = IncrementalSync.over_folder(data_dir, destinations, settings, run_log, feed)
+    manifests = stream_table(workspace.spark, data_dir, "sync_runs")
+    sync.start(manifests, _options(workspace)).awaitTermination()
 
 
 def incremental_sync(

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ from slotsync.plans.sync import Destinations, Outcome, run_sync
 from slotsync.schema import RECORD
 from slotsync.settings import SyncSettings
 from slotsync.sinks.table import Batch, Table
+from slotsync.sources.tables import read_table
 from slotsync.streaming.queries import StreamOptions, for_each_batch
 from slotsync.workspace import Workspace
 
@@ -52,8 +54,23 @@ class IncrementalSync:
     run_log: Table
     feed: Table | None = None
 
+    @classmethod
+    def over_folder(
+        cls,
+        data_dir: str,
+        destinations: Destinations,
+        settings: SyncSettings,
+        run_log: Table,
+        feed: Table | None = None,
+    ) -> "IncrementalSync":
+        """A sync that takes its snapshots and lookups from a data folder."""
+        snapshots = partial(read_table, run_log.spark, data_dir, "appt_snapshots")
+        lookups = partial(Lookups.read, run_log.spark, data_dir)
+        return cls(snapshots, lookups, destinations, settings, run_log, feed)
+
     def start(self, manifests: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Start applying the runs of a stream of manifests, in the order in which they landed."""
+        self.destinations.check()
         self.run_log.widen(RUN_LOG)
         if self.feed:
             self.feed.widen(FEED)

@@ -1,4 +1,4 @@
--- uses: newest_staged_versions
-SELECT * FROM appt_target ANTI JOIN newest_staged_versions USING (appt_id)
+-- uses: latest_version
+SELECT * FROM appt_target ANTI JOIN latest_version USING (appt_id)
 UNION ALL BY NAME
-SELECT * FROM newest_staged_versions
+SELECT * EXCLUDE versions FROM latest_version

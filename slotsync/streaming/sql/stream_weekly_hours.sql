@@ -1,7 +1,7 @@
--- uses: newest_staged_versions
+-- uses: latest_version
 SELECT
     location_name, week_date, count(*) AS appointments, count(*) FILTER (done > 0) AS completed,
     coalesce(sum(time_hours), 0) AS hours
-FROM newest_staged_versions
+FROM latest_version
 WHERE confirmation_status IS DISTINCT FROM 'Deleted'
 GROUP BY location_name, week_date
