@@ -33,7 +33,7 @@ def time_warnings(extract: DataFrame) -> DataFrame:
 
 
 def conflicting_versions(extract: DataFrame) -> DataFrame:
-    """Appointments fetched in several versions, and whether the last to arrive is not the newest."""
+    """Appointments fetched in several versions, and whether the last to arrive is stale."""
     varies = {
         name: f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(1))"
         for name in SOURCE_FIELDS

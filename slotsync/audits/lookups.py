@@ -89,6 +89,5 @@ def patient_sheet_faults(records: DataFrame, patients: DataFrame) -> DataFrame:
         other_payer_rows=f"sum(if(payer <> {folded('current_insurer')}, bills, 0))",
     )
     faulty = audited.where("sheet_rows <> 1 OR other_payer_rows > 0")
-    return pick(
-        faulty, "patient_number", "appointments", "sheet_rows", "current_insurer", "other_payer_rows"
-    )
+    counts = ("appointments", "sheet_rows")
+    return pick(faulty, "patient_number", *counts, "current_insurer", "other_payer_rows")

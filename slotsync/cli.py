@@ -71,8 +71,8 @@ def _import_sheet(spark: SparkSession, options: argparse.Namespace) -> None:
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the mirror and the warehouse, empty or from existing Parquet files."""
     destinations = Destinations.at(spark, options.state)
-    columns = TABLES["appt_mirror"] if options.mirror_files else MIRROR
-    destinations.mirror.table.create(columns, options.mirror_files)
+    stored = dict(spark.read.parquet(options.mirror_files).dtypes) if options.mirror_files else {}
+    destinations.mirror.table.create({**MIRROR, **stored}, options.mirror_files)
     destinations.warehouse.create(options.target_files)
 
 

@@ -15,7 +15,7 @@ _PACKAGE = Path(__file__).parent
 def statement(name: str) -> str:
     """The named file as one self-contained statement."""
     tables = ",\n".join(f"{used} AS MATERIALIZED (\n{_text(used)}\n)" for used in _needed(name))
-    return _with_rules(f"WITH {tables}\nSELECT * FROM {name}")
+    return with_rules(f"WITH {tables}\nSELECT * FROM {name}")
 
 
 def has_statement(name: str) -> bool:
@@ -34,8 +34,10 @@ def _needed(name: str) -> list[str]:
     return list(dict.fromkeys([*(table for used in direct for table in _needed(used)), name]))
 
 
-def _with_rules(sql: str) -> str:
+def with_rules(sql: str) -> str:
+    """The statement with every ``@rule(column)`` spelled out."""
+
     def spelled_out(call: re.Match) -> str:
-        return "(" + _with_rules(_text(call[1]).replace("$cell", call[2])) + ")"
+        return "(" + with_rules(_text(call[1]).replace("$cell", call[2])) + ")"
 
     return re.sub(r"@(\w+)\(([\w.]+)\)", spelled_out, sql)

@@ -45,4 +45,4 @@ def fingerprint(columns: Mapping[str, str]) -> str:
         for name, kind in zip(map(quoted, columns), columns.values())
     )
     halves = (f"lpad(hex(xxhash64({seed}, {values})), 16, '0')" for seed in (1, 2))
-    return f"concat({', '.join(halves)})"
+    return f"translate(concat({', '.join(halves)}), 'ABCDEF', 'abcdef')"

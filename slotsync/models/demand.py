@@ -38,7 +38,9 @@ def weekly_forecast(records: DataFrame, first_week: date, weeks: int = 4) -> Dat
     def over_history(term: str) -> str:
         return f"aggregate(sequence(opened, -1), 0D, (total, week) -> total + {weight} * {term})"
 
-    sums = derive(locations, w=over_history("1"), x=over_history("week"), xx=over_history("week * week"))
+    sums = derive(
+        locations, w=over_history("1"), x=over_history("week"), xx=over_history("week * week")
+    )
     lines = derive(sums, slope=f"(xy - x * y / w) / (xx - x * x / w + {TREND_RIDGE})")
     return pick(
         lines.selectExpr("*", "posexplode(actuals) AS (ahead, actual)"),

@@ -42,7 +42,9 @@ def duplicate_registrations(
         ) AS (evidence, shared)""",
     )
     given = "substring_index(node.name, ' ', 1)"
-    blocked = pick(clues.where("shared IS NOT NULL"), "node", "evidence", block=_digest(given, "shared"))
+    blocked = pick(
+        clues.where("shared IS NOT NULL"), "node", "evidence", block=_digest(given, "shared")
+    )
     blocked = workspace.save(blocked).rows
     # Most blocks hold a single registration, and their surnames need no spelling out.
     blocks = aggregate(blocked, ["block"], several="min(xxhash64(node)) < max(xxhash64(node))")
@@ -52,8 +54,12 @@ def duplicate_registrations(
     keyed = workspace.save(pick(spelled, "node", "evidence", key=_digest("block", "surname"))).rows
 
     hubs = aggregate(keyed, ["key"], other="min(node)", holders="count(1)").where("holders > 1")
-    links = workspace.save(attach(keyed, hubs, ["key"], "inner").drop("key", "holders").distinct()).rows
-    matched = aggregate(links, ["node"], matched_on="array_join(sort_array(collect_set(evidence)), ',')")
+    links = workspace.save(
+        attach(keyed, hubs, ["key"], "inner").drop("key", "holders").distinct()
+    ).rows
+    matched = aggregate(
+        links, ["node"], matched_on="array_join(sort_array(collect_set(evidence)), ',')"
+    )
     members = pick(
         matched.join(connected_components(links, workspace), "node", "left"),
         person_id="coalesce(root, node).patient_id",

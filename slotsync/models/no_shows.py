@@ -59,8 +59,9 @@ def no_show_scores(records: DataFrame, cut_off: datetime, workspace: Workspace)
         tol=1e-4,
     ).fit(hasher.transform(workspace.save(examples).rows))
     # A freshly fitted model holds on to its session, which cannot always be sent to executors.
-    fitted.save(workspace.path("model"))
-    model = LogisticRegressionModel.load(workspace.path("model"))
+    model_path = workspace.path()
+    fitted.save(model_path)
+    model = LogisticRegressionModel.load(model_path)
     predicted = model.transform(hasher.transform(_with_features(scored, patients, base_rate)))
     return predicted.select(KEY, "missed", vector_to_array("probability")[1].alias("risk"))
 

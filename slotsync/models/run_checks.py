@@ -42,7 +42,9 @@ def judged_runs(
     profiles = workspace.save(run_profiles(snapshots, runs, settings, workspace)).rows
     values = profiles.unpivot(["run_at", "is_full", "sample"], list(_METRICS), "metric", "value")
     earlier = f"""collect_list(if(is_full, value, NULL)) OVER (
-        PARTITION BY metric ORDER BY run_at ROWS BETWEEN {BASELINE_RUNS} PRECEDING AND 1 PRECEDING)"""
+        PARTITION BY metric ORDER BY run_at ROWS BETWEEN {
+            BASELINE_RUNS
+        } PRECEDING AND 1 PRECEDING)"""
     centred = derive(derive(values, earlier=earlier), usual=_median("earlier"))
 
     # A short or very steady history understates the spread, so allow for drift and for chance.
@@ -51,11 +53,11 @@ def judged_runs(
     spread = f"1.4826 * {_median('transform(earlier, one -> abs(one - usual))')}"
     distances = derive(centred, distance=f"abs(value - usual) / greatest({spread}, {least_spread})")
     verdicts = aggregate(
-        distances,
+        derive(distances, reason=f"if(distance > {THRESHOLD}, metric, NULL)"),
         ["run_at"],
         score="max(distance)",
-        abnormal=f"count_if(distance > {THRESHOLD}) > 0",
-        reasons=f"array_join(sort_array(collect_list(if(distance > {THRESHOLD}, metric, NULL))), ',')",
+        abnormal="count(reason) > 0",
+        reasons="array_join(sort_array(collect_list(reason)), ',')",
     )
     return pick(profiles, "run_at", "outcome", *_METRICS).join(verdicts, "run_at")
 
@@ -99,7 +101,9 @@ def run_profiles(
         OVER (PARTITION BY {KEY} ORDER BY run_at {before})"""
     traced = derive(attach(seen, pick(listed, "run_at", "is_full"), ["run_at"]), last=last_seen)
     moves = aggregate(traced, ["run_at", "day", "last"], ids="count(1)")
-    expected = aggregate(derive(moves, previous_at="run_at"), ["previous_at", "day"], expected="sum(ids)")
+    expected = aggregate(
+        derive(moves, previous_at="run_at"), ["previous_at", "day"], expected="sum(ids)"
+    )
     found = aggregate(
         derive(moves, previous_at="last.run_at", day="last.day"),
         ["run_at", "previous_at", "day"],

@@ -23,7 +23,8 @@ def segmented_patients(
     """Each patient's habits, and their ``segment`` by k-means on the standardized habits.
 
     Patients with equal habits are clustered as one weighted point. The tightest of several
-    ``attempts`` is kept, since one may spend a whole cluster on an outlier such as the walk-in id.
+    ``attempts`` from random points is kept; starting from far-apart points would spend a whole
+    cluster on an outlier such as the walk-in id.
     """
     habits = aggregate(
         records.where(f"{terms.IS_LIVE} AND {terms.HAS_PATIENT}"),
@@ -35,17 +36,21 @@ def segmented_patients(
     patients, spreads = workspace.save(
         habits, **{name: f"stddev_pop({feature})" for name, feature in _FEATURES.items()}
     )
-    if not spreads["rows"]:
+    points, distinct = workspace.save(aggregate(patients, list(_FEATURES), weight="count(1)"))
+    if distinct["rows"] < 2:
         return derive(patients, segment="0")
 
     # Shifting a feature does not move the clusters, so it is enough to scale it.
     scaled = (f"{feature} / {literal(spreads[name] or 1.0)}" for name, feature in _FEATURES.items())
     features = array_to_vector(F.expr(f"array({', '.join(scaled)})"))
-    points = workspace.save(aggregate(patients, list(_FEATURES), weight="count(1)")).rows
     points = points.withColumn("features", features)
-    fits = (
-        KMeans(k=segments, weightCol="weight", predictionCol="segment", seed=seed, tol=0.02).fit(points)
-        for seed in range(attempts)
+    k_means = KMeans(
+        k=min(segments, distinct["rows"]),
+        initMode="random",
+        weightCol="weight",
+        predictionCol="segment",
+        tol=0.03,
     )
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
     return tightest.transform(patients.withColumn("features", features)).drop("features")

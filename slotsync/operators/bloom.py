@@ -47,5 +47,7 @@ def _word(key: str, word_count: int) -> str:
 
 
 def _bits(key: str) -> str:
-    places = (f"int(shiftright(xxhash64(2, {quoted(key)}), {6 * n}) & 63)" for n in range(_BITS_SET))
+    places = (
+        f"int(shiftright(xxhash64(2, {quoted(key)}), {6 * n}) & 63)" for n in range(_BITS_SET)
+    )
     return " | ".join(f"shiftleft(1L, {place})" for place in places)

@@ -71,7 +71,10 @@ def chain_ends(links: DataFrame, workspace: Workspace) -> DataFrame:
             last="coalesce(onward.last, last)",
             hops="hops + coalesce(onward.hops, 0)",
             open="coalesce(onward.open, false)",
-            **{name: f"if(onward IS NULL, {quoted(name)}, onward.{quoted(name)})" for name in details},
+            **{
+                name: f"if(onward IS NULL, {quoted(name)}, onward.{quoted(name)})"
+                for name in details
+            },
         )
         chains, figures = workspace.save(
             jumped.drop("onward").unionByName(chains.where("NOT open")),

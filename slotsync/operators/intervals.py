@@ -44,7 +44,9 @@ def overlapping_pairs(
     sizes = spans.selectExpr("collect_set(_size)").first()[0] or [finest]
     covered = f"sequence({cell_of('_from', '_size')}, {cell_of('(_to - 1)', '_size')})"
     covers = pick(spans, *keys, "_size", earlier="_row", _cell=f"explode({covered})")
-    starts = derive(spans, _size=f"explode(cast(array({literals(sorted(sizes))}) AS array<bigint>))")
+    starts = derive(
+        spans, _size=f"explode(cast(array({literals(sorted(sizes))}) AS array<bigint>))"
+    )
     starts = pick(starts, *keys, "_size", later="_row", _cell=cell_of("_from", "_size"))
 
     def rank(side: str) -> str:

@@ -32,7 +32,9 @@ def distinct_catalog(catalog: DataFrame) -> DataFrame:
 
 def service_lookup(catalog: DataFrame) -> DataFrame:
     """From appointment reason to service."""
-    entries = pick(distinct_catalog(catalog), "row_num", lookup_key="reason", lookup_value="service")
+    entries = pick(
+        distinct_catalog(catalog), "row_num", lookup_key="reason", lookup_value="service"
+    )
     return _last_entries(entries)
 
 
@@ -71,7 +73,9 @@ def patient_lookup(patients: DataFrame) -> DataFrame:
 
 
 def _last_entries(entries: DataFrame) -> DataFrame:
-    return last_per_key(with_key(entries, "lookup_key"), ["lookup_key"], ["row_num"]).drop("row_num")
+    return last_per_key(
+        with_key(entries, "lookup_key"), ["lookup_key"], ["row_num"]
+    ).drop("row_num")
 
 
 @dataclass(frozen=True)

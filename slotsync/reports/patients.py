@@ -33,7 +33,9 @@ def episodes(records: DataFrame, max_gap_days: int = 60) -> DataFrame:
         pick(seen, "patient_id", "day").distinct(),
         after_break=f"date_diff(day, lag(day) {by_day}) > {max_gap_days}",
     )
-    numbered = pick(days, "patient_id", "day", episode_num=f"int(count_if(after_break) {by_day}) + 1")
+    numbered = pick(
+        days, "patient_id", "day", episode_num=f"int(count_if(after_break) {by_day}) + 1"
+    )
     return aggregate(
         attach(seen, numbered, ["patient_id", "day"], "inner"),
         ["patient_id", "episode_num"],
@@ -62,7 +64,7 @@ def retention(records: DataFrame) -> DataFrame:
 def due_for_recall(
     records: DataFrame, patient_insurers: DataFrame, clock: datetime, after_days: int = 90
 ) -> DataFrame:
-    """Patients with nothing booked whose last visit is more than ``after_days`` before the clock."""
+    """Patients with nothing booked whose last visit is over ``after_days`` before the clock."""
     now = literal(clock)
     is_visit = f"{terms.IS_COMPLETED} AND start_date < {now}"
     is_booking = f"{terms.HOLDS_SLOT} AND start_date >= {now}"

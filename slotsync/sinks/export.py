@@ -51,7 +51,9 @@ class TextExport:
             raise ValueError(f"chunk_rows must be at least 1, not {chunk_rows}")
         lines = as_text(number_rows(rows, order, "_line", start=0), keep=["_line"])
         if header:
-            lines = lines.union(constant_rows(self.spark, dict(lines.dtypes), [[*rows.columns, -1]]))
+            lines = lines.union(
+                constant_rows(self.spark, dict(lines.dtypes), [[*rows.columns, -1]])
+            )
         chunks = (
             derive(lines, chunk_num=f"greatest(_line, 0) DIV {chunk_rows} + 1")
             .repartition("chunk_num")
@@ -78,7 +80,10 @@ class TextExport:
         """Per written piece: the sheet row where it starts, its size and its range of ``order``."""
         export = self._current()
         first_data_row = 2 if export["header"] else 1
-        bounds = {f"first_{order}": f"min(bigint({order}))", f"last_{order}": f"max(bigint({order}))"}
+        bounds = {
+            f"first_{order}": f"min(bigint({order}))",
+            f"last_{order}": f"max(bigint({order}))",
+        }
         chunks = aggregate(self.read(), ["chunk_num"], row_count="count(1)", **bounds)
         start = f"if(chunk_num = 1, 1, (chunk_num - 1) * {export['chunk_rows']} + {first_data_row})"
         return pick(derive(chunks, start_row=start), "chunk_num", "start_row", "row_count", *bounds)

@@ -51,7 +51,9 @@ def warehouse_mark_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring only the mirror's deletions over to the warehouse, and list the new tombstones."""
     warehouse = copy_of_warehouse(Workspace(spark, "deletions"), data_dir)
     before = warehouse.target.version
-    statuses = pick(read_table(spark, data_dir, "appt_mirror"), "row_num", KEY, "confirmation_status")
+    statuses = pick(
+        read_table(spark, data_dir, "appt_mirror"), "row_num", KEY, "confirmation_status"
+    )
     warehouse.mark_deleted(current_records(statuses).where(f"confirmation_status = '{DELETED}'"))
     return warehouse.target.read(since=before).where("action <> 'kept'")
 
@@ -88,7 +90,13 @@ def write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_update(
     spark: SparkSession,
     data_dir: str,
-    include: tuple[str, ...] = ("confirmation_status", "done", "time_hours", "provider", "load_seq"),
+    include: tuple[str, ...] = (
+        "confirmation_status",
+        "done",
+        "time_hours",
+        "provider",
+        "load_seq",
+    ),
     exclude: tuple[str, ...] = ("provider",),
 ) -> DataFrame:
     """Overwrite only chosen columns of the warehouse table from a batch of corrections."""

@@ -76,6 +76,10 @@ class Table:
         """Whether anything, even just a header, has been published."""
         return self.version > 0
 
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether this batch, or a later one of the same writer, has been published."""
+        return batch.number <= self._state().batches.get(batch.writer, -1)
+
     def read(self, since: int | None = None) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame.
 
@@ -120,7 +124,9 @@ class Table:
     def widen(self, columns: Columns) -> None:
         """Put ``columns`` first, adding those that are new. Stored rows read null in them."""
         state = self._state()
-        self._check_fit(state.columns, {name: columns[name] for name in columns & state.columns.keys()})
+        self._check_fit(
+            state.columns, {name: columns[name] for name in columns & state.columns.keys()}
+        )
         widened = {**columns, **state.columns}
         if list(widened) != list(state.columns):
             self._publish(state, columns=widened)
@@ -163,9 +169,9 @@ class Table:
         return replace(state, parts=[_Part(**part) for part in state.parts])
 
     def _add(self, rows: DataFrame, key: list[str] | None, batch: Batch | None) -> Counter:
-        state = self._state()
-        if batch and batch.number <= state.batches.get(batch.writer, -1):
+        if batch and self.has_applied(batch):
             return Counter()
+        state = self._state()
         incoming = {name: kind for name, kind in rows.dtypes if name != "action"}
         self._check_fit(state.columns or incoming, incoming)
         if key and state.key not in (None, key):

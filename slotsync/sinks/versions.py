@@ -45,7 +45,9 @@ class Versions:
 
     def data_paths(self) -> list[str]:
         """The paths of all writes so far, published or not."""
-        return [f"{self._data_path}/{name}" for name in Folder(self._spark, self._data_path).names()]
+        return [
+            f"{self._data_path}/{name}" for name in Folder(self._spark, self._data_path).names()
+        ]
 
 
 def _file_name(version: int) -> str:

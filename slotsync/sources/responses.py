@@ -34,6 +34,11 @@ _XML_OPTIONS = {
 }
 _PROLOG = r"\A\uFEFF?(?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE\s[^>\[]*(?:\[[^\]]*\]\s*)?>)?"
 
+# Spark matches element names in any case, so a miscased name is doubled into an unknown one.
+_NAMES = "|".join(["Response", "Appointments", "AppointmentData", *SOURCE_ELEMENTS.values()])
+_MISCASED_TAG = rf"(</?+)(?!(?:{_NAMES})[\s/>])((?i:{_NAMES}))(?=[\s/>])"
+_CDATA = r"(?s)(<!\[CDATA\[.*?\]\]>)"
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``records`` and its ``problem``, which is null if it is usable.
@@ -42,9 +47,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``malformed`` or ``wrong_root``, has no records, and is the only kind whose ``body`` is kept.
     Save the result before filtering it, or Spark parses the bodies again for the filter.
     """
-    enveloped = F.expr(
-        f"concat('<_envelope>', regexp_replace(body, r'{_PROLOG}', ''), '</_envelope>')"
-    )
+    content = f"regexp_replace(body, r'{_PROLOG}', '')"
+    content = f"regexp_replace({content}, r'(?=<)(?:{_CDATA}|{_MISCASED_TAG})', '$1$2$3$3')"
+    enveloped = F.expr(f"concat('<_envelope>', {content}, '</_envelope>')")
     parsed = responses.withColumn("_xml", F.from_xml(enveloped, _ENVELOPE_SCHEMA, _XML_OPTIONS))
     roots = "coalesce(array_size(_xml.Response), 0) + coalesce(array_size(_xml._other), 0)"
     judged = derive(

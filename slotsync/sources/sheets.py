@@ -20,16 +20,13 @@ CSV_DIALECT = {
 
 
 def read_sheet(
-    spark: SparkSession,
-    path: str,
-    rename: Mapping[str, str] | None = None,
-    line_end: str = "\n",
+    spark: SparkSession, path: str, rename: Mapping[str, str] | None = None
 ) -> DataFrame:
     """All cells of a file or folder as text, named by the header. Empty cells are ``''``.
 
     Every file starts with the same header; a file with another one fails the read.
     """
-    cells = _scan(spark, path, line_end)
+    cells = _scan(spark, path)
     return as_text(cells).withColumnsRenamed(dict(rename or {})) if cells.columns else cells
 
 
@@ -38,7 +35,6 @@ def read_positioned_sheet(
     path: str,
     position: str = "row_num",
     rename: Mapping[str, str] | None = None,
-    line_end: str = "\n",
 ) -> DataFrame:
     """Like ``read_sheet``, with each row's sheet position across the files in name order.
 
@@ -46,7 +42,7 @@ def read_positioned_sheet(
     taken during that read are saved once and then shifted by the sizes of the earlier files.
     Only the list of files is sorted; the rows are not.
     """
-    cells = _scan(workspace.spark, path, line_end)
+    cells = _scan(workspace.spark, path)
     if not cells.columns:
         return constant_rows(workspace.spark, {position: "bigint"})
     tagged = derive(cells, _file="_metadata.file_path", _id="monotonically_increasing_id()")
@@ -59,6 +55,5 @@ def read_positioned_sheet(
     return texts.withColumnsRenamed(dict(rename or {}))
 
 
-def _scan(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False, lineSep=line_end)
-    return reader.csv(path)
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.options(**CSV_DIALECT).csv(path, header=True, enforceSchema=False)

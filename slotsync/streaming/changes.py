@@ -1,4 +1,4 @@
-"""Applying out-of-order appointment changes, so that each appointment ends at its newest version."""
+"""Applying out-of-order changes, so that each appointment ends at its newest version."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery

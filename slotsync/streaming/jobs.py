@@ -82,7 +82,9 @@ def stream_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich fetched rows continuously, writing each delivery exactly once."""
     workspace = Workspace(spark, "deliveries")
     table = _table(workspace, "deliveries")
-    fetched, lookups = stream_table(spark, data_dir, "appt_snapshots"), Lookups.read(spark, data_dir)
+    fetched, lookups = stream_table(
+        spark, data_dir, "appt_snapshots"
+    ), Lookups.read(spark, data_dir)
     ingest.land_deliveries(fetched, lookups, table, _options(workspace)).awaitTermination()
     return table.read()
 

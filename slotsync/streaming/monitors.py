@@ -108,7 +108,9 @@ def slot_refills(
     )
     period = cell_of(microseconds("last_modified_date"), reach)
     cancellations = pick(
-        slotted.where(f"confirmation_status = '{terms.CANCELLED}' AND last_modified_date IS NOT NULL"),
+        slotted.where(
+            f"confirmation_status = '{terms.CANCELLED}' AND last_modified_date IS NOT NULL"
+        ),
         *slot,
         cancelled_id=KEY,
         cancelled_at="last_modified_date",

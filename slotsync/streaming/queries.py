@@ -64,8 +64,16 @@ def for_each_batch(
 
 def append_to(stream: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
     """Start appending a stream's rows to a table, each exactly once."""
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        if table.has_applied(batch):
+            # The stream's own state moves on only if the replayed rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, batch)
+
     table.widen(dict(stream.dtypes))
-    return for_each_batch(stream, table.append, options)
+    return for_each_batch(stream, append, options)
 
 
 def upsert_to(

@@ -53,13 +53,13 @@ class Workspace:
         self.spark = spark
         self._folder = ScratchFolder(spark, shared_folder(spark), f"slotsync-{label}")
 
-    def path(self, name: str) -> str:
-        """A path inside the workspace."""
-        return f"{self._folder.path}/{name}"
+    def path(self, name: str | None = None) -> str:
+        """A path inside the workspace; without a name, one that is still unused."""
+        return f"{self._folder.path}/{name or uuid4().hex}"
 
     def save(self, rows: DataFrame, **measures: str) -> Saved:
         """Compute ``rows`` once and cut their lineage, for results that are read repeatedly."""
-        path = self.path(uuid4().hex)
+        path = self.path()
         figures = write_measured(rows, path, **measures)
         return Saved(self.spark.read.schema(rows.schema).parquet(path), figures)
 

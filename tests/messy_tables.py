@@ -16,13 +16,43 @@ NOTE = 'pasted "note", with\nline breaks,\r\na \\ and <tags> & more\r'
 TEXTS = {
     "confirmation_status": [
         *["Check-Out", "Cancelled", "No-Show"] * 3,
-        *["Scheduled", "Confirmed", "Deleted", "deleted", " check - OUT\n", "Double", "Half", "Huge"],
+        *[
+            "Scheduled",
+            "Confirmed",
+            "Deleted",
+            "deleted",
+            " check - OUT\n",
+            "Double",
+            "Half",
+            "Huge",
+        ],
     ],
     "location_name": ["North", "North", "north", " North ", "Sü´d", "None"],
-    "patient_id": ["100001"] * 5 + ["10", "010", "10.0", " 11 ", "0", "000", "-5", "x", "1.50", "12"],
+    "patient_id": ["100001"] * 5 + [
+        "10",
+        "010",
+        "10.0",
+        " 11 ",
+        "0",
+        "000",
+        "-5",
+        "x",
+        "1.50",
+        "12",
+    ],
     "patient_full_name": ["o'neil  mcX", " josé ßeta", "ÉVA élan", "Ann Lee", "ゾ ab", "Иван ПЁТР"],
     "patient_case_id": ["500", "500.00", "501", "502", "9" * 45 + ".0", "None"],
-    "patient_case_name": ["Acme", "acme ", "Acmee", "Ácme", "-", " - ", "Selfpay", "Bo", "Zenith Plan"],
+    "patient_case_name": [
+        "Acme",
+        "acme ",
+        "Acmee",
+        "Ácme",
+        "-",
+        " - ",
+        "Selfpay",
+        "Bo",
+        "Zenith Plan",
+    ],
     "payer_scenario": ["Insurance", "Insurance", "self pay", "Himself", "uninsured/self-funded"],
     "appointment_reason": ["Intake", "Intake", "intake", "2ND opinion", "Follow Up", "Gap", NOTE],
     "provider": ["Dr. Who", "Dr. Who", "Dr. Who", "dr. who", "D´Arcy, NP", "None"],
@@ -34,7 +64,14 @@ TEXTS = {
 }
 NUMBERS = ["0", "1", "1.0", " 12 ", "2", "-1", "0.5", "-0.9", "13", "1e1", "+1", "3000000000"]
 NOT_NUMBERS = ["yes", "1,5", "NaN", "10d", ".5", "1.", "0x1", "Infinity"]
-NOT_TIMES = ["TBD", "13/5/2024", "2/30/2024", "2024-12-16 24:00", "2024-1-5", "12/16/2024 13:00:00 PM"]
+NOT_TIMES = [
+    "TBD",
+    "13/5/2024",
+    "2/30/2024",
+    "2024-12-16 24:00",
+    "2024-1-5",
+    "12/16/2024 13:00:00 PM",
+]
 MOMENTS = [
     at(moment)
     for moment in (
@@ -53,7 +90,15 @@ RUNS = [
     ("2024-12-26 00:00", "2024-12-26 01:00", "complete", 0),
     ("2024-12-31 06:00", "2024-12-27 19:00", "complete", 120),
 ]
-BROKEN_BODIES = [None, "", " \n", "timed out", "<Fault/>", "<Response><Appointments>", "<Response/>x"]
+BROKEN_BODIES = [
+    None,
+    "",
+    " \n",
+    "timed out",
+    "<Fault/>",
+    "<Response><Appointments>",
+    "<Response/>x",
+]
 
 
 def messy_tables(seed: int = 7) -> dict[str, list]:
@@ -63,7 +108,8 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
     snapshots = draw.snapshots(originals[20:130])
     return {
         "appt_target": [draw.edited(record) for record in originals[:140]]
-        + [draw.record(odd_id) for odd_id in ("", " 7", "007", "É")],
+        + [draw.record(odd_id) for odd_id in ("", " 7", "007", "É")]
+        + [draw.rebooking(f"r{number}") for number in range(30)],
         "appt_staging": [
             draw.edited(draw.choice(originals[90:])) | {"load_seq": 3 * place - 50}
             for place in range(150)
@@ -139,6 +185,15 @@ class _Draw(random.Random):
             record["end_date"] = record["start_date"] + timedelta(minutes=self.choice([0, 30, 60]))
         return record
 
+    def rebooking(self, appt_id: str) -> dict:
+        def week_mark() -> datetime:
+            return at("2024-10-01") + timedelta(weeks=self.randrange(7), seconds=self.randrange(2))
+
+        same_slot = {"provider": "Dr. Who", "start_date": at("2024-12-20")}
+        same_need = {"patient_id": "12", "appointment_reason": "Intake"}
+        times = {"created_date": week_mark(), "last_modified_date": week_mark()}
+        return self.record(appt_id) | same_slot | same_need | times
+
     def edited(self, record: dict) -> dict:
         names = self.sample(list(RECORD)[1:], self.choice([0, 0, 1, 1, 3]))
         return record | {name: self.value(name) for name in names}
@@ -176,7 +231,9 @@ class _Draw(random.Random):
         rows.append({"run_at": at("2024-12-21"), "appt_id": " "})
         for place, row in enumerate(rows):
             row["fetch_seq"] = place
-            row["fetched_at"] = row["run_at"] + timedelta(seconds=self.choice([0, 599.5, 600, 1300]))
+            row["fetched_at"] = row["run_at"] + timedelta(
+                seconds=self.choice([0, 599.5, 600, 1300])
+            )
             row["slice_date"] = self.choice([date(2024, 11, 16), date(2024, 11, 30)])
         return rows
 
