@@ -28,7 +28,7 @@ def approx_run_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct appointments per run and over all runs so far, from stored summaries."""
     summaries = Table(spark, Workspace(spark, "summaries").path("runs"))
     snapshots = read_table(spark, data_dir, "appt_snapshots")
-    summaries.upsert(sketches.run_summaries(snapshots), ["run_at"])
+    summaries.upsert(sketches.run_summaries(snapshots), "run_at")
     return sketches.running_id_counts(summaries.read())
 
 

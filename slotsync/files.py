@@ -9,10 +9,10 @@ class Folder:
     """A folder on HDFS, an object store or the local disk, reached with Spark's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
+        self._root = self._hadoop_path(str(path))
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(self._root).toString()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from slotsync.functions.sql import literal, quoted
 
-# Hours pass through a sheet that rounds them, so closer values than this count as equal.
+# Hours lose decimals on their way through a sheet, so values this close count as equal.
 TOLERANCE = 0.000001
 
 

@@ -34,10 +34,10 @@ def proposed_services(records: DataFrame, cut_off: datetime, workspace: Workspac
     tie_strength = "pow(reasons / sum(reasons) OVER (PARTITION BY piece), 2)"
     voters = pick(ties, "piece", "service", vote=tie_strength)
     voted = attach(_with_pieces(unseen), voters, ["piece"], "inner")
-    ballots = uses.union(aggregate(voted, [_REASON, "service"], votes="sum(vote)"))
+    ballots = uses.union(aggregate(voted, [_REASON, "service"], votes="round(sum(vote), 9)"))
     winners = last_per_key(ballots, [_REASON], ["votes", "service"], turnout="sum(votes)")
 
-    best = pick(winners, _REASON, best="service", share="least(votes / turnout, 1)")
+    best = pick(winners, _REASON, best="service", share="try_divide(votes, turnout)")
     usual, usual_share = (None, 0.0)
     if commonest:
         usual, usual_share = commonest.service, commonest.votes / totals["votes"]

@@ -47,4 +47,5 @@ def length_estimates(records: DataFrame, cut_off: datetime) -> DataFrame:
 
 
 def _median(value: str) -> str:
-    return f"approx_percentile({value}, 0.5, 1000)"
+    """The median to two decimals, which bounds the distinct values that a group has to count."""
+    return f"percentile(ceil({value} * 100), 0.5) / 100"

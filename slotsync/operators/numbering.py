@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from slotsync.functions.sql import quoted
 from slotsync.operators.columns import aggregate, derive
 
+MAX_BLOCKS = 10_000
+
 
 def number_rows(rows: DataFrame, order: str, into: str, start: int = 1) -> DataFrame:
     """Add ``into``, counting from ``start`` without gaps along a unique numeric column.
@@ -18,7 +20,8 @@ def number_rows(rows: DataFrame, order: str, into: str, start: int = 1) -> DataF
     repeated task gives the same numbers. ``order`` is read twice beforehand: save ``rows`` first
     if they are costly to compute.
     """
-    block_count = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_count = min(max(partitions, 2), MAX_BLOCKS)
     shares = [block / block_count for block in range(1, block_count)]
     cuts = sorted(set(rows.approxQuantile(order, shares, 0.25 / block_count))) or [0.0]
     bucketizer = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol="_block")

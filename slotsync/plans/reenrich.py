@@ -56,5 +56,5 @@ def reenrich_mirror(mirror: Mirror, lookups: Lookups, workspace: Workspace) -> D
     rows = mirror.table.read()
     corrected = workspace.save(corrections(rows, lookups)).rows
     cells = as_text(pick(corrected, "row_num", *RECOMPUTED), keep=["row_num"])
-    mirror.table.upsert(patched_rows(rows, cells, "row_num"), ["row_num"])
+    mirror.table.upsert(patched_rows(rows, cells, "row_num"), "row_num")
     return corrected.drop("row_num")

@@ -198,9 +198,10 @@ def count_stages(
         "insurer_rows": insurers,
         "mirror_rows": mirror,
         "extract_rows": extract,
-        "standardized": standardized,
     }
     totals = [aggregate(rows, [], **{metric: "count(1)"}) for metric, rows in tables.items()]
+    # Counting a column that the reconciliation needs too lets both share one cleaning pass.
+    totals.append(aggregate(standardized, [], standardized="count(fetch_seq)"))
     totals.append(
         aggregate(
             reconcile(standardized, mirror, lookups, settings.window),

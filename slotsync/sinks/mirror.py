@@ -70,7 +70,7 @@ class Mirror:
         updated = attach(places, _record_cells(records.where(f"NOT ({is_new})")), [KEY], "inner")
         appended = self._numbered(records.where(is_new), order)
         rows = derive(updated, action="'updated'").unionByName(appended, allowMissingColumns=True)
-        counts = self.table.upsert(rows, ["row_num"], batch)
+        counts = self.table.upsert(rows, "row_num", batch)
         log.info("Mirror: %d updated, %d appended", counts["updated"], counts["appended"])
         return counts
 

@@ -10,17 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotsync.files import Folder
 from slotsync.functions.sql import quoted
 from slotsync.operators.columns import constant_rows, derive, pick
 from slotsync.schema import Columns, ddl
+from slotsync.sinks.buckets import read_bucketed, write_bucketed
 from slotsync.sinks.versions import Versions
-from slotsync.workspace import write_measured
+from slotsync.workspace import measured
 
 ACTIONS = ("inserted", "updated", "appended")
 
-BROADCAST_KEYS = 2_000_000
-"""Up to this many patched keys are broadcast, so that reading the table needs no shuffle."""
-
 
 class Batch(NamedTuple):
     """Names one write of a repeating writer, so that a replay of it can be recognized."""
@@ -41,7 +40,8 @@ class _State:
     version: int
     columns: dict[str, str] = field(default_factory=dict)
     parts: Sequence[_Part] = ()
-    key: list[str] | None = None
+    key: str | None = None
+    buckets: int | None = None
     batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -49,17 +49,24 @@ class Table:
     """A list of Parquet folders, called parts, that are read together.
 
     Plain Parquet has no ``MERGE``, and rewriting a large table for a small change is wasteful.
-    An upsert therefore adds a patch: a part whose rows hide earlier rows with the same key. Once
-    there are more than ``max_patches``, the table is rewritten as a single part.
+    An upsert therefore adds a patch: a part whose rows hide earlier rows with the same key.
+
+    Hiding them does not shuffle the table. Up to ``broadcast_keys`` patched keys are broadcast.
+    Beyond that, the table is rewritten once in buckets of the key, one per shuffle partition, and
+    all later parts are bucketed alike; merges then need not shuffle it either. It is also
+    rewritten whenever it has more than ``max_patches``.
 
     Appended and upserted rows may carry an ``action``, one of ``ACTIONS``. It is counted and
     stored with them, but is not a column of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_patches: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, max_patches: int = 16, broadcast_keys: int = 4_000_000
+    ) -> None:
         self.spark = spark
         self.path = str(path)
         self._max_patches = max_patches
+        self._broadcast_keys = broadcast_keys
         self._versions = Versions(spark, self.path)
 
     @property
@@ -85,7 +92,7 @@ class Table:
 
         Given an earlier version as ``since``, an ``action`` column holds the action with which
         each row was written after that version, or ``kept``. A rewrite remembers only the actions
-        of the upsert that caused it.
+        of the write before it.
         """
         state = self._state()
         if not state.version:
@@ -96,29 +103,33 @@ class Table:
 
         def read_alike(part: _Part) -> tuple[int, bool]:
             is_old = since is not None and part.version <= since
-            return part.version if part.patched_keys else 0, is_old
+            return part.version if part.patched_keys or state.buckets else 0, is_old
 
-        key = {f"_key_{index}": quoted(name) for index, name in enumerate(state.key or [])}
         scans, patches = [], []
-        for (patch, is_old), group in groupby(state.parts, read_alike):
-            parts = list(group)
-            files = self.spark.read.schema(ddl(columns)).parquet(*(part.path for part in parts))
+        for (_, is_old), group in groupby(state.parts, read_alike):
+            first, *others = group
+            if state.buckets:
+                files = read_bucketed(self.spark, first.path, columns, state.key, state.buckets)
+            else:
+                paths = (part.path for part in (first, *others))
+                files = self.spark.read.schema(ddl(columns)).parquet(*paths)
             labels = {"action": "'kept'"} if is_old else {}
-            scans.append(derive(files, _written=str(parts[0].version), **labels))
-            if patch:
-                patches.append(pick(files, **key, _patched=str(patch)))
+            scans.append(derive(files, _written=str(first.version), **labels))
+            if first.patched_keys:
+                patches.append(pick(files, _key=quoted(state.key), _patched=str(first.version)))
         rows = reduce(DataFrame.union, scans)
         if patches:
             patched = reduce(DataFrame.union, patches)
-            if sum(part.patched_keys for part in state.parts) <= BROADCAST_KEYS:
+            if self._fits_broadcast(state):
                 patched = F.broadcast(patched)
-            hidden = ["_written < _patched", *(f"{name} <=> {copy}" for copy, name in key.items())]
-            rows = rows.join(patched, F.expr(" AND ".join(hidden)), "left_anti")
+            hidden = F.expr(f"{quoted(state.key)} = _key AND _written < _patched")
+            rows = rows.join(patched, hidden, "left_anti")
         return rows.drop("_written")
 
     def create(self, columns: Columns, files: str | None = None) -> "Table":
         """Start the table, empty or from Parquet ``files`` that are neither copied nor changed."""
-        self._publish(_State(0), columns=dict(columns), parts=[_Part(files, 1)] if files else [])
+        parts = [_Part(Folder(self.spark, files).path, version=1)] if files else []
+        self._publish(_State(version=0), columns=dict(columns), parts=parts)
         return self
 
     def widen(self, columns: Columns) -> None:
@@ -133,31 +144,40 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may be read from this table, its whole content. Count them."""
-        state = self._state()
+        state = replace(self._state(), columns=dict(rows.dtypes), key=None, buckets=None)
         part, counts = self._write_part(state, rows)
-        self._publish(state, columns=dict(rows.dtypes), parts=[part], key=None)
+        self._publish(state, parts=[part])
         return counts["rows"]
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows without checking keys, and count them. A replayed ``batch`` adds nothing."""
         return self._add(rows, None, batch)["rows"]
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> Counter:
-        """Store rows, one per key, in place of any with the same key.
+    def upsert(self, rows: DataFrame, key: str, batch: Batch | None = None) -> Counter:
+        """Store rows, one per non-null key, in place of any with the same key.
 
         Returns the number of ``rows`` and of each action.
         """
-        counts = self._add(rows, list(key), batch)
+        counts = self._add(rows, key, batch)
         state = self._state()
-        if sum(part.patched_keys > 0 for part in state.parts) > self._max_patches:
-            part, _ = self._write_part(state, self.read(since=state.version - 1))
-            self._publish(state, parts=[part])
+        if not state.buckets and not self._fits_broadcast(state):
+            self.compact(buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        elif sum(part.patched_keys > 0 for part in state.parts) > self._max_patches:
+            self.compact()
         return counts
 
-    def compact(self) -> str:
-        """Rewrite the table as one plain Parquet folder, and return its path."""
-        self.replace(self.read())
-        return self._state().parts[0].path
+    def compact(self, buckets: int | None = None) -> str:
+        """Rewrite the table as one plain Parquet folder, and return its path.
+
+        ``buckets`` sets the number of buckets of a table that has been upserted.
+        """
+        state = self._state()
+        if buckets and not state.key:
+            raise ValueError(f"The table at {self.path} has no key to be bucketed by")
+        state = replace(state, buckets=buckets or state.buckets)
+        part, _ = self._write_part(state, self.read(since=state.version - 1))
+        self._publish(state, parts=[part])
+        return part.path
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention policy to expire."""
@@ -168,7 +188,7 @@ class Table:
         state = _State(**self._versions.latest())
         return replace(state, parts=[_Part(**part) for part in state.parts])
 
-    def _add(self, rows: DataFrame, key: list[str] | None, batch: Batch | None) -> Counter:
+    def _add(self, rows: DataFrame, key: str | None, batch: Batch | None) -> Counter:
         if batch and self.has_applied(batch):
             return Counter()
         state = self._state()
@@ -194,7 +214,16 @@ class Table:
         part = _Part(self._versions.new_data_path(), state.version + 1)
         actions = ACTIONS if "action" in rows.columns else ()
         measures = {action: f"count_if(action = '{action}')" for action in actions}
-        return part, Counter(write_measured(rows, part.path, **measures))
+        if state.buckets:
+            rows, observation = measured(rows.repartition(state.buckets, state.key), **measures)
+            write_bucketed(rows, part.path, state.key, state.buckets)
+        else:
+            rows, observation = measured(rows, **measures)
+            rows.write.parquet(part.path)
+        return part, Counter(observation.get)
+
+    def _fits_broadcast(self, state: _State) -> bool:
+        return sum(part.patched_keys for part in state.parts) <= self._broadcast_keys
 
     def _publish(self, state: _State, **changes: object) -> None:
         self._versions.publish(asdict(replace(state, version=state.version + 1, **changes)))

@@ -17,13 +17,13 @@ class Versions:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._data_path = f"{path}/data"
+        self._data = Folder(spark, f"{path}/data")
         self._manifests = Folder(spark, f"{path}/versions")
         self._latest: dict[str, Any] = {"version": 0}
 
     def latest(self) -> dict[str, Any]:
         """The last manifest. Its ``version`` is 0 if nothing has been published."""
+        # Probing in growing steps finds it without listing a folder that grows with every write.
         version, step = self._latest["version"], 1
         while step:
             if self._manifests.has(_file_name(version + step)):
@@ -41,13 +41,11 @@ class Versions:
 
     def new_data_path(self) -> str:
         """An unused path for the files of one write."""
-        return f"{self._data_path}/{uuid4().hex}"
+        return f"{self._data.path}/{uuid4().hex}"
 
     def data_paths(self) -> list[str]:
         """The paths of all writes so far, published or not."""
-        return [
-            f"{self._data_path}/{name}" for name in Folder(self._spark, self._data_path).names()
-        ]
+        return [f"{self._data.path}/{name}" for name in self._data.names()]
 
 
 def _file_name(version: int) -> str:

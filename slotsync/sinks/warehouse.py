@@ -118,12 +118,12 @@ class Warehouse:
         target = self.target
         settled = f"confirmation_status <=> '{DELETED}' AND done <=> 0 AND time_hours <=> 0"
         listed = rows_with_keys(target.read().where(f"NOT ({settled})"), ids, KEY)
-        return target.upsert(derive(with_deletions(listed, "true"), action="'updated'"), [KEY])
+        return target.upsert(derive(with_deletions(listed, "true"), action="'updated'"), KEY)
 
     def _write_changes(self, records: DataFrame, compare: Sequence[str]) -> Counter:
         target = self.target
         changes = changed_rows(target.read(), pick(records, *RECORD), KEY, compare)
-        counts = target.upsert(changes, [KEY])
+        counts = target.upsert(changes, KEY)
         log.info("Warehouse: %d inserted, %d updated", counts["inserted"], counts["updated"])
         return counts
 
@@ -139,4 +139,4 @@ def update_columns(
     """Overwrite chosen columns from each key's last patch, and count the patched rows."""
     wanted = [name for name in patches.columns if include is None or name in (key, order, *include)]
     last = last_per_key(pick(patches, *wanted), [key], [order])
-    return table.upsert(patched_rows(table.read(), last, key, include, exclude), [key])["rows"]
+    return table.upsert(patched_rows(table.read(), last, key, include, exclude), key)["rows"]

@@ -34,7 +34,7 @@ def merge_newest(changes: DataFrame, target: Table, options: StreamOptions) -> S
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
         streamed = pick(target.read().where("load_seq IS NOT NULL"), KEY, *_NEWEST)
-        target.upsert(_winners(arrived, streamed).drop("replaced"), [KEY], batch)
+        target.upsert(_winners(arrived, streamed).drop("replaced"), KEY, batch)
 
     target.widen({**RECORD, "load_seq": "bigint"})
     return for_each_batch(pick(changes, *RECORD, "load_seq"), merge, options)
@@ -64,7 +64,7 @@ def track_weekly_totals(
                 hours=f"sum(try_cast(sign * time_hours AS {_LEDGER['hours']}))",
             )
             ledger.append(entries, batch)
-            current.upsert(winners.drop("replaced"), [KEY], batch)
+            current.upsert(winners.drop("replaced"), KEY, batch)
 
     current.widen(dict(versions.dtypes))
     ledger.widen(_LEDGER)

@@ -32,7 +32,7 @@ def _caught_up(totals: DataFrame, key: Sequence[str]) -> DataFrame:
     workspace = Workspace(totals.sparkSession, "totals")
     table = _table(workspace, "totals")
     upsert_to(totals, table, key, _options(workspace)).awaitTermination()
-    return table.read()
+    return table.read().drop("group_key")
 
 
 def _apply_runs(

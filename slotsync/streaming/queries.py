@@ -1,12 +1,17 @@
 """Starting streaming queries that write to stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from slotsync.functions.sql import quoted
+from slotsync.operators.columns import derive
 from slotsync.sinks.table import Batch, Table
+from slotsync.workspace import is_single_machine
 
 # State never expires here, so by default it lives on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -16,6 +21,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -51,15 +57,8 @@ def for_each_batch(
         .option("checkpointLocation", options.checkpoint)
         .trigger(**trigger)
     )
-    # A query copies the settings when it starts, so the session can have its own back at once.
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
+    with _stream_defaults(spark):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def append_to(stream: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
@@ -79,6 +78,29 @@ def append_to(stream: DataFrame, table: Table, options: StreamOptions) -> Stream
 def upsert_to(
     totals: DataFrame, table: Table, key: Sequence[str], options: StreamOptions
 ) -> StreamingQuery:
-    """Start keeping a table equal to a streaming aggregation, writing only changed groups."""
-    table.widen(dict(totals.dtypes))
-    return for_each_batch(totals, lambda rows, _: table.upsert(rows, key), options, "update")
+    """Start keeping a table equal to a streaming aggregation, writing only changed groups.
+
+    The table is keyed by ``group_key``, which spells out the ``key`` columns, null or not.
+    """
+    group_key = f"to_json(array({', '.join(f'string({quoted(name)})' for name in key)}))"
+    keyed = derive(totals, group_key=group_key)
+    table.widen(dict(keyed.dtypes))
+    return for_each_batch(keyed, lambda rows, _: table.upsert(rows, "group_key"), options, "update")
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a query copies them."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every shuffle partition opens its own state stores, and Spark's default is 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -17,6 +17,12 @@ class Saved(NamedTuple):
     figures: dict[str, Any]
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
@@ -27,19 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="slotsync-"))
     return context.getCheckpointDir()
 
 
-def write_measured(rows: DataFrame, path: str, **measures: str) -> dict[str, Any]:
-    """Write Parquet to a new folder; return ``rows`` and other aggregates from the same pass."""
+def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that has ``rows`` and other aggregates once they are written."""
     observation = Observation()
     figures = {"rows": "count(1)", **measures}
     columns = [F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
-    rows.observe(observation, *columns).write.parquet(path)
-    return observation.get
+    return rows.observe(observation, *columns), observation
 
 
 class Workspace:
@@ -60,8 +65,9 @@ class Workspace:
     def save(self, rows: DataFrame, **measures: str) -> Saved:
         """Compute ``rows`` once and cut their lineage, for results that are read repeatedly."""
         path = self.path()
-        figures = write_measured(rows, path, **measures)
-        return Saved(self.spark.read.schema(rows.schema).parquet(path), figures)
+        observed, observation = measured(rows, **measures)
+        observed.write.parquet(path)
+        return Saved(self.spark.read.schema(rows.schema).parquet(path), observation.get)
 
     def __enter__(self) -> "Workspace":
         return self

@@ -50,7 +50,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(found) == len(wanted), f"{len(found)} rows found, {len(wanted)} wanted"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, rows: list | None = None
+) -> None:
     """The result has the columns, types and rows that the statement gives on the data folder."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
@@ -58,4 +60,4 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert result.dtypes == list(zip(expected.columns, types)), (
             f"{result.dtypes} is not {list(zip(expected.columns, types))}"
         )
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_rows(result.collect() if rows is None else rows, expected.fetchall())

@@ -10,16 +10,21 @@ from slotsync.workspace import Workspace
 from tests.messy_tables import messy_tables
 from tests.rows import write_tables
 
+# The tables are tiny, so the JVM is tuned for many short queries.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose zone has daylight saving, which no result may depend on."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },

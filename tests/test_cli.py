@@ -53,7 +53,7 @@ def test_from_sheets_through_a_sync_to_an_export(spark, tmp_path, capsys):
     assert values(Destinations.at(spark, state[1]).warehouse.target.read(), "appt_id") == ["7", "8"]
 
     assert main(["export", *state, "--to", str(tmp_path / "export"), "--files", "1"]) == 0
-    (file,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    (file,) = Path(capsys.readouterr().out.strip().removeprefix("file:")).glob("*.csv")
     shown = ("ID", "ConfirmationStatus", "Service", "Done", "CaseNameID", "Remark")
     assert [
         [row[name] for name in shown] for row in csv.DictReader(file.read_text().splitlines())

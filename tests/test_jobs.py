@@ -1,5 +1,7 @@
 """Every ready-made job: against its DuckDB statement, on empty tables, and in its plan."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slotsync.catalog import all_jobs
@@ -17,16 +19,37 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Per selected job and folder, its result. They share one session, four at a time."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return result, result.collect()
+
+    selected = (
+        item.callspec.params for item in request.session.items if item.module is request.module
+    )
+    cases = [(params["name"], request.getfixturevalue(params["folder"])) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_matches_its_statement(spark, data_dir, name, capsys):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, statement(name), data_dir)
+def test_job_matches_its_statement(results, name, folder, request, capsys):
+    data_dir = request.getfixturevalue(folder)
+    result, rows = results[name, data_dir].result()
+    assert_matches_sql(result, statement(name), data_dir, rows)
 
     result.explain()
     plan = capsys.readouterr().out
     assert not [node for node in ("EvalPython", "Cartesian", "NestedLoop") if node in plan]
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_runs_on_empty_tables(results, name, folder, request):
+    _, rows = results[name, request.getfixturevalue(folder)].result()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)

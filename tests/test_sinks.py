@@ -149,7 +149,7 @@ def test_chunks_are_ordered_files_with_one_header(spark, tmp_path):
     export.write_chunks(frame(spark, "seq bigint, note string", rows), "seq", chunk_rows=3)
 
     def first_cells(number):
-        (file,) = Path(export.folder).glob(f"chunk_num={number}/*.csv")
+        (file,) = Path(export.folder.removeprefix("file:")).glob(f"chunk_num={number}/*.csv")
         with file.open(newline="") as lines:
             return [line[0] for line in csv.reader(lines)]
 

@@ -93,7 +93,7 @@ def feed_roughly(spark, messy_dir, tmp_path, crash_after):
 )
 def test_running_totals(feed_roughly, table, messy_dir, source, totals, key, finish, job):
     feed_roughly(source, lambda rows, options: upsert_to(totals(rows), table("out"), key, options))
-    stored = table("out").read()
+    stored = table("out").read().drop("group_key")
     assert_matches_sql(finish(stored) if finish else stored, statement(job), messy_dir)
 
 

@@ -1,7 +1,6 @@
 """The stored table: what readers see while it is written, and what a replay does."""
 
 import random
-from pathlib import Path
 
 import pytest
 
@@ -18,23 +17,33 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_any_series_of_writes_gives_the_rows_that_a_list_would(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, 2, 100])
+def test_any_series_of_writes_gives_the_rows_that_a_list_would(spark, tmp_path, broadcast_keys):
     draw, expected = random.Random(5), []
     for step in range(14):
-        table = Table(spark, tmp_path, max_patches=3)
+        table = Table(spark, tmp_path, max_patches=3, broadcast_keys=broadcast_keys)
         rows = [(key, step) for key in draw.sample([None, 1, 2, 3, 4, 5], draw.randrange(4))]
         if step % 3:
-            table.upsert(frame(spark, COLUMNS, rows), ["k"])
-            expected = [row for row in expected if row[0] not in dict(rows)]
+            table.upsert(frame(spark, COLUMNS, rows), "k")
+            expected = [row for row in expected if row[0] is None or row[0] not in dict(rows)]
         else:
             table.append(frame(spark, COLUMNS, rows))
         expected += rows
         assert sorted(values(table.read()), key=repr) == sorted(expected, key=repr)
 
 
+def test_rows_appended_to_a_bucketed_table_group_with_the_stored_ones(spark, table):
+    with pytest.raises(ValueError, match="no key"):
+        table.compact(buckets=4)
+    table.upsert(frame(spark, COLUMNS, [(1, 11)]), "k")
+    table.compact(buckets=4)
+    table.append(frame(spark, COLUMNS, [(1, 1), (2, 2)]))
+    assert values(table.read().groupBy("k").sum("v")) == [(1, 12), (2, 22)]
+
+
 def test_a_reader_keeps_seeing_the_version_that_it_opened(spark, table):
     opened = table.read()
-    table.upsert(frame(spark, COLUMNS, [(1, 11)]), ["k"])
+    table.upsert(frame(spark, COLUMNS, [(1, 11)]), "k")
     table.replace(table.read().selectExpr("k", "v + 1 AS v"))
     assert values(opened) == [(1, 10), (2, 20)]
     assert values(table.read()) == [(1, 12), (2, 21)]
@@ -59,10 +68,10 @@ def test_a_replayed_batch_adds_nothing(spark, table):
 @pytest.mark.parametrize("max_patches", [1, 16])
 def test_actions_are_counted_and_can_be_read_back(spark, table, max_patches):
     table = Table(spark, table.path, max_patches)
-    table.upsert(frame(spark, COLUMNS + ", action string", [(2, 21, "updated")]), ["k"])
+    table.upsert(frame(spark, COLUMNS + ", action string", [(2, 21, "updated")]), "k")
     before = table.version
     changes = frame(spark, COLUMNS + ", action string", [(1, 11, "updated"), (3, 30, "inserted")])
-    assert +table.upsert(changes, ["k"]) == {"rows": 2, "updated": 1, "inserted": 1}
+    assert +table.upsert(changes, "k") == {"rows": 2, "updated": 1, "inserted": 1}
     assert values(table.read(since=before)) == [
         (1, 11, "updated"),
         (2, 21, "kept"),
@@ -72,7 +81,7 @@ def test_actions_are_counted_and_can_be_read_back(spark, table, max_patches):
 
 
 def test_an_empty_upsert_publishes_nothing(spark, table):
-    table.upsert(frame(spark, COLUMNS), ["k"])
+    table.upsert(frame(spark, COLUMNS), "k")
     assert table.version == 1
 
 
@@ -80,9 +89,9 @@ def test_rows_that_do_not_fit_are_refused(spark, table):
     for columns in ("k int, v string", "k int, other int"):
         with pytest.raises(ValueError, match="has no columns"):
             table.append(frame(spark, columns))
-    table.upsert(frame(spark, COLUMNS, [(1, 11)]), ["k"])
+    table.upsert(frame(spark, COLUMNS, [(1, 11)]), "k")
     with pytest.raises(ValueError, match="keyed by"):
-        table.upsert(frame(spark, COLUMNS), ["v"])
+        table.upsert(frame(spark, COLUMNS), "v")
 
 
 def test_a_table_is_created_once_and_must_exist_to_be_read(spark, table, tmp_path):
@@ -96,8 +105,8 @@ def test_compaction_gives_plain_parquet_and_leaves_other_files_alone(spark, tmp_
     source = str(tmp_path / "source")
     frame(spark, COLUMNS, [(1, 10), (2, 20)]).write.parquet(source)
     table = Table(spark, tmp_path / "table").create({"k": "int", "v": "int"}, source)
-    table.upsert(frame(spark, COLUMNS, [(1, 11)]), ["k"])
-    assert values(spark.read.parquet(table.compact())) == [(1, 11), (2, 20)]
+    table.upsert(frame(spark, COLUMNS, [(1, 11)]), "k")
+    assert values(spark.read.parquet(table.compact()), "k", "v") == [(1, 11), (2, 20)]
     assert values(spark.read.parquet(source)) == [(1, 10), (2, 20)]
     (patch,) = table.unused_paths()
-    assert Path(patch).is_relative_to(table.path) and Path(patch).exists()
+    assert table.path in patch and values(spark.read.parquet(patch)) == [(1, 11)]
