@@ -63,7 +63,7 @@ def unstamped_changes(snapshots: DataFrame, runs: DataFrame, look_back_days: int
         previous_modified_date=f"lag(last_modified_date) {BY_APPOINTMENT}",
     )
     oldest = f"cast(date_sub(cast(run_at AS date), {look_back_days}) AS timestamp_ntz)"
-    judged = pick(
+    classified = pick(
         steps.where("changed"),
         KEY,
         "run_at",
@@ -74,7 +74,7 @@ def unstamped_changes(snapshots: DataFrame, runs: DataFrame, look_back_days: int
             WHEN last_modified_date < {oldest} THEN 'too_old'
             WHEN last_modified_date <= previous_modified_date THEN 'not_advanced' END""",
     )
-    return judged.where("problem IS NOT NULL")
+    return classified.where("problem IS NOT NULL")
 
 
 def known_before_start(

@@ -7,9 +7,13 @@ from slotsync.operators.columns import aggregate, derive, pick
 from slotsync.operators.graph import connected_components
 from slotsync.operators.joins import attach, look_up
 from slotsync.operators.similarity import with_one_deletion
+from slotsync.plans.enrich import NO_PAYER
 from slotsync.reports import terms
 from slotsync.workspace import Workspace
 
+# Ids are issued in sequence, so ids this close were registered at about the same time.
+NEARBY_IDS = 5
+
 
 def duplicate_registrations(
     records: DataFrame, patient_insurers: DataFrame, workspace: Workspace
@@ -17,49 +21,16 @@ def duplicate_registrations(
     """One row per id and name that seems to belong to a person with several ids.
 
     Two registrations match if they have the same given name, surnames within one slip of each
-    other, and something else in common: an insurance case, or both an insurer and a provider.
-    Relatives share cases and surnames, which is why given names must agree.
+    other, and some evidence that they are not just namesakes: a shared insurance ``case``, a
+    shared ``insurer_and_provider``, or ``nearby_ids``. Relatives have all of that in common too,
+    which is why given names must agree.
 
-    Matching registrations share a key, so no pairs are compared. They are joined up into persons,
-    named by their smallest id as ``person_id``. ``matched_on`` lists the kinds of evidence.
+    Matches are joined up into persons, named by their smallest id as ``person_id``.
+    ``matched_on`` lists a registration's kinds of evidence.
     """
-    words = r"trim(regexp_replace(lower(patient_full_name), r'[^\pL\pM\pN]+', ' '))"
-    columns = ("patient_id", "patient_full_name", "patient_case_id", "provider")
-    named = derive(pick(records.where(terms.HAS_PATIENT), *columns).distinct(), name=words)
-    insured = look_up(
-        named.where("name NOT IN ('', 'none')"),
-        patient_insurers,
-        patient_number(plain_id("patient_id")),
-        "insurer",
-    )
-    # The name is part of a registration, so that a stand-in id cannot chain strangers together.
-    clues = insured.selectExpr(
-        "struct(patient_id, name) AS node",
-        """stack(2,
-            'case', if(patient_case_id NOT IN ('', 'None'), array(patient_case_id), NULL),
-            'insurer_and_provider',
-            if(insurer <> '-' AND provider NOT IN ('', 'None'), array(insurer, provider), NULL)
-        ) AS (evidence, shared)""",
-    )
-    given = "substring_index(node.name, ' ', 1)"
-    blocked = pick(
-        clues.where("shared IS NOT NULL"), "node", "evidence", block=_digest(given, "shared")
-    )
-    blocked = workspace.save(blocked).rows
-    # Most blocks hold a single registration, and their surnames need no spelling out.
-    blocks = aggregate(blocked, ["block"], several="min(xxhash64(node)) < max(xxhash64(node))")
-    crowded = attach(blocked, blocks.where("several"), ["block"], "left_semi").distinct()
-    surnames = with_one_deletion(f"substring(node.name, length({given}) + 2)")
-    spelled = derive(crowded, surname=f"explode({surnames})")
-    keyed = workspace.save(pick(spelled, "node", "evidence", key=_digest("block", "surname"))).rows
-
-    hubs = aggregate(keyed, ["key"], other="min(node)", holders="count(1)").where("holders > 1")
-    links = workspace.save(
-        attach(keyed, hubs, ["key"], "inner").drop("key", "holders").distinct()
-    ).rows
-    matched = aggregate(
-        links, ["node"], matched_on="array_join(sort_array(collect_set(evidence)), ',')"
-    )
+    links = _matches(_clues(records, patient_insurers), workspace)
+    evidence = "array_join(sort_array(collect_set(evidence)), ',')"
+    matched = aggregate(links, ["node"], matched_on=evidence)
     members = pick(
         matched.join(connected_components(links, workspace), "node", "left"),
         person_id="coalesce(root, node).patient_id",
@@ -71,5 +42,59 @@ def duplicate_registrations(
     return attach(members, persons.where("patient_ids > 1"), ["person_id"], "inner")
 
 
+def _clues(records: DataFrame, patient_insurers: DataFrame) -> DataFrame:
+    """Each registration, as ``node``, in one ``block`` per given name and piece of evidence.
+
+    The name is part of a registration, so that a stand-in id cannot chain strangers together.
+    """
+    columns = ("patient_id", "patient_full_name", "patient_case_id", "provider")
+    named = derive(
+        pick(records.where(terms.HAS_PATIENT), *columns).distinct(),
+        name=r"trim(regexp_replace(lower(patient_full_name), r'[^\pL\pM\pN]+', ' '))",
+        number=patient_number(plain_id("patient_id")),
+    )
+    insured = look_up(
+        named.where("name NOT IN ('', 'none')"), patient_insurers, "number", "insurer"
+    )
+    shared = [
+        ("case", "patient_case_id NOT IN ('', 'None')", "patient_case_id"),
+        (
+            "insurer_and_provider",
+            f"insurer <> '{NO_PAYER}' AND provider NOT IN ('', 'None')",
+            "insurer, provider",
+        ),
+    ]
+    # Two staggered grids, so that nearby ids share a cell in at least one of them.
+    for shift in (0, NEARBY_IDS):
+        cell = f"(try_cast(number AS decimal(18, 0)) + {shift}) DIV {2 * NEARBY_IDS}"
+        shared.append(("nearby_ids", f"{cell} IS NOT NULL", f"{shift}, {cell}"))
+    given = "substring_index(name, ' ', 1)"
+    blocks = ", ".join(
+        f"'{evidence}', if({known}, {_digest(given, value)}, NULL)"
+        for evidence, known, value in shared
+    )
+    return insured.selectExpr(
+        "struct(patient_id, name) AS node", f"stack({len(shared)}, {blocks}) AS (evidence, block)"
+    ).where("block IS NOT NULL")
+
+
+def _matches(clues: DataFrame, workspace: Workspace) -> DataFrame:
+    """Link each registration to the first one of its block whose surname is nearly the same.
+
+    Such surnames share a key, so no pairs are compared. Most blocks hold a single registration
+    and are left out before surnames are spelled out.
+    """
+    clues = workspace.save(clues.distinct()).rows
+    blocks = aggregate(clues, ["block"], members="count(1)")
+    crowded = attach(clues, blocks.where("members > 1"), ["block"], "left_semi")
+    named = derive(crowded, surname="regexp_extract(node.name, ' (.*)', 1)")
+    spelled = derive(named, spelling=f"explode({with_one_deletion('surname')})")
+    keyed = workspace.save(pick(spelled, "node", "evidence", key=_digest("block", "spelling"))).rows
+
+    hubs = aggregate(keyed, ["key"], other="min(node)", holders="count(1)").where("holders > 1")
+    linked = attach(keyed, hubs, ["key"], "inner")
+    return workspace.save(pick(linked, "node", "other", "evidence").distinct()).rows
+
+
 def _digest(*values: str) -> str:
     return f"unhex(md5(to_json(struct({', '.join(values)}))))"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotsync.models.demand import weekly_forecast
 from slotsync.models.duplicates import duplicate_registrations
 from slotsync.models.no_shows import no_show_scores
-from slotsync.models.run_checks import judged_runs
+from slotsync.models.run_checks import scored_runs
 from slotsync.models.segments import segmented_patients
 from slotsync.models.services import proposed_services
 from slotsync.models.visit_lengths import length_estimates
@@ -69,4 +69,4 @@ def abnormal_run_detection(
     """Flag runs whose volume, churn or value mix is unlike that of the runs before them."""
     snapshots = read_table(spark, data_dir, "appt_snapshots")
     runs = read_table(spark, data_dir, "sync_runs")
-    return judged_runs(snapshots, runs, settings, Workspace(spark, "run-checks"))
+    return scored_runs(snapshots, runs, settings, Workspace(spark, "run-checks"))

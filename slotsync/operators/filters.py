@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from slotsync.functions.sql import quoted
-from slotsync.operators.columns import converted, require_columns
+from slotsync.functions.cells import read_time
+from slotsync.functions.sql import computed_once, quoted
+from slotsync.operators.columns import derive, require_columns
 from slotsync.settings import Period, SyncSettings
 
 
@@ -17,7 +18,10 @@ def within(rows: DataFrame, column: str, period: Period) -> DataFrame:
     kind = dict(rows.dtypes).get(column)
     if kind is None:
         return rows.limit(0)
-    return rows.where(period.holds(converted(quoted(column), kind, "timestamp_ntz")))
+    if kind != "string":
+        return rows.where(period.holds(quoted(column)))
+    timed = derive(rows, _time=computed_once(read_time(quoted(column))))
+    return timed.where(period.holds("_time")).drop("_time")
 
 
 def recently_modified(

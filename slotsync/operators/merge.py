@@ -41,9 +41,8 @@ def changed_rows(
         "NOT (_stored._hash <=> _incoming._hash)",
         *(differs(f"_stored.{name}", f"_incoming.{name}", "double") for name in doubles),
     ]
-    pairs = derive(incoming, _incoming=summary).join(
-        pick(stored, key, _stored=summary), key, "left"
-    )
+    summaries = pick(stored, key, _stored=summary)
+    pairs = derive(incoming, _incoming=summary).join(summaries, key, "left")
     return pick(pairs.where(" OR ".join(changes)), *incoming.columns, action=_ACTION)
 
 

@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame
 from slotsync.functions.sql import quoted
 from slotsync.operators.columns import aggregate, derive
 
+MIN_BLOCKS = 32
 MAX_BLOCKS = 10_000
 
 
 def number_rows(rows: DataFrame, order: str, into: str, start: int = 1) -> DataFrame:
     """Add ``into``, counting from ``start`` without gaps along a unique numeric column.
 
-    Quantiles cut the column's range into one block per shuffle partition. Each block is numbered
+    Quantiles cut the column's range into blocks of about equal size. Each block is numbered
     on its own, after the sizes of the blocks before it. The cuts are fixed in the plan, so a
     repeated task gives the same numbers. ``order`` is read twice beforehand: save ``rows`` first
     if they are costly to compute.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_count = min(max(partitions, 2), MAX_BLOCKS)
+    block_count = min(max(partitions, MIN_BLOCKS), MAX_BLOCKS)
     shares = [block / block_count for block in range(1, block_count)]
     cuts = sorted(set(rows.approxQuantile(order, shares, 0.25 / block_count))) or [0.0]
     bucketizer = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol="_block")

@@ -73,9 +73,8 @@ def patient_lookup(patients: DataFrame) -> DataFrame:
 
 
 def _last_entries(entries: DataFrame) -> DataFrame:
-    return last_per_key(
-        with_key(entries, "lookup_key"), ["lookup_key"], ["row_num"]
-    ).drop("row_num")
+    keyed = with_key(entries, "lookup_key")
+    return last_per_key(keyed, ["lookup_key"], ["row_num"]).drop("row_num")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from slotsync.operators.columns import aggregate, as_text, derive, pick
-from slotsync.plans.records import current_records, typed_mirror
+from slotsync.plans.records import current_records
 from slotsync.schema import DELETED, KEY, RECORD, TABLES, VALUES
 from slotsync.settings import EXTRACT_RUN, SyncSettings
 from slotsync.sinks.copies import copy_of_mirror, copy_of_warehouse
@@ -22,11 +22,10 @@ from slotsync.workspace import Workspace
 def warehouse_publish(
     spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
 ) -> DataFrame:
-    """Publish the mirror's recently modified rows to the warehouse: cast, filter, stage, merge."""
+    """Publish the mirror's recently modified rows to the warehouse: filter, cast, stage, merge."""
     warehouse = copy_of_warehouse(Workspace(spark, "publish"), data_dir)
     before = warehouse.target.version
-    records = typed_mirror(read_table(spark, data_dir, "appt_mirror"))
-    warehouse.publish(records, settings, tie_break="row_num")
+    warehouse.publish(read_table(spark, data_dir, "appt_mirror"), settings, tie_break="row_num")
     return warehouse.target.read(since=before)
 
 

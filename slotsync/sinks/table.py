@@ -61,7 +61,7 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, max_patches: int = 16, broadcast_keys: int = 4_000_000
+        self, spark: SparkSession, path: str, max_patches: int = 16, broadcast_keys: int = 2_000_000
     ) -> None:
         self.spark = spark
         self.path = str(path)
@@ -135,10 +135,8 @@ class Table:
     def widen(self, columns: Columns) -> None:
         """Put ``columns`` first, adding those that are new. Stored rows read null in them."""
         state = self._state()
-        self._check_fit(
-            state.columns, {name: columns[name] for name in columns & state.columns.keys()}
-        )
         widened = {**columns, **state.columns}
+        self._check_fit(widened, columns)
         if list(widened) != list(state.columns):
             self._publish(state, columns=widened)
 
@@ -226,7 +224,10 @@ class Table:
         return sum(part.patched_keys for part in state.parts) <= self._broadcast_keys
 
     def _publish(self, state: _State, **changes: object) -> None:
-        self._versions.publish(asdict(replace(state, version=state.version + 1, **changes)))
+        published = replace(state, version=state.version + 1, **changes)
+        if "action" in published.columns:
+            raise ValueError("A table cannot have a column named action")
+        self._versions.publish(asdict(published))
 
     def _check_fit(self, stored: Columns, incoming: Columns) -> None:
         misfits = [f"{name} {kind}" for name, kind in incoming.items() if stored.get(name) != kind]

@@ -52,7 +52,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     enveloped = F.expr(f"concat('<_envelope>', {content}, '</_envelope>')")
     parsed = responses.withColumn("_xml", F.from_xml(enveloped, _ENVELOPE_SCHEMA, _XML_OPTIONS))
     roots = "coalesce(array_size(_xml.Response), 0) + coalesce(array_size(_xml._other), 0)"
-    judged = derive(
+    classified = derive(
         parsed,
         problem=rf"""CASE
             WHEN NOT {has_content("body")} THEN 'empty'
@@ -62,7 +62,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     containers = "array_compact(get(_xml.Response, 0).Appointments.AppointmentData)"
     return derive(
-        judged,
+        classified,
         records=f"if(problem IS NULL, flatten({containers}), NULL)",
         body="if(problem IS NULL, NULL, body)",
     ).drop("_xml")

@@ -53,7 +53,7 @@ ODD_BODIES = [
 ]
 
 
-def test_odd_bodies_are_judged_and_flattened_like_a_strict_parser_would(spark):
+def test_odd_bodies_are_classified_and_flattened_like_a_strict_parser_would(spark):
     parsed = parse_responses(frame(spark, "api_responses", [{"body": body} for body in ODD_BODIES]))
     problems = [problem for _, problem in values(parsed, "response_id", "problem")]
     assert dict(zip(ODD_BODIES, problems)) == {body: plain.problem_of(body) for body in ODD_BODIES}

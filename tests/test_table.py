@@ -89,6 +89,8 @@ def test_rows_that_do_not_fit_are_refused(spark, table):
     for columns in ("k int, v string", "k int, other int"):
         with pytest.raises(ValueError, match="has no columns"):
             table.append(frame(spark, columns))
+    with pytest.raises(ValueError, match="named action"):
+        table.replace(frame(spark, "action string"))
     table.upsert(frame(spark, COLUMNS, [(1, 11)]), "k")
     with pytest.raises(ValueError, match="keyed by"):
         table.upsert(frame(spark, COLUMNS), "v")
