@@ -32,7 +32,8 @@ def visit_length_estimate(
     spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF
 ) -> DataFrame:
     """Learn how long visits are booked for, to fill in missing or impossible end times."""
-    return length_estimates(read_table(spark, data_dir, "appt_target"), cut_off)
+    target = read_table(spark, data_dir, "appt_target")
+    return length_estimates(target, cut_off, Workspace(spark, "visit-lengths"))
 
 
 def weekly_demand_forecast(

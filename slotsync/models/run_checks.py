@@ -6,7 +6,7 @@ from slotsync.functions.cells import plain_id, read_date
 from slotsync.history.sightings import COMPLETE
 from slotsync.operators.columns import aggregate, derive, pick
 from slotsync.operators.filters import with_key
-from slotsync.operators.joins import attach
+from slotsync.operators.joins import attach, broadcast_if_small
 from slotsync.plans.records import cleaned
 from slotsync.reports import terms
 from slotsync.schema import KEY
@@ -98,7 +98,8 @@ def run_profiles(
     seen = aggregate(with_key(rows, KEY), [KEY, "run_at"], day="max_by(day, fetch_seq)")
     last_seen = f"""max(if(is_full, struct(run_at, day), NULL))
         OVER (PARTITION BY {KEY} ORDER BY run_at {before})"""
-    traced = derive(attach(seen, pick(listed, "run_at", "is_full"), ["run_at"]), last=last_seen)
+    fullness = broadcast_if_small(pick(listed, "run_at", "is_full"))
+    traced = derive(attach(seen, fullness, ["run_at"]), last=last_seen)
     moves = aggregate(traced, ["run_at", "day", "last"], ids="count(1)")
     expected = aggregate(
         derive(moves, previous_at="run_at"), ["previous_at", "day"], expected="sum(ids)"

@@ -8,7 +8,7 @@ from slotsync.functions.sql import literal
 from slotsync.functions.text import folded
 from slotsync.operators.columns import aggregate, derive, pick
 from slotsync.operators.dedup import last_per_key
-from slotsync.operators.joins import attach
+from slotsync.operators.joins import attach, broadcast_if_small
 from slotsync.schema import KEY
 from slotsync.workspace import Workspace
 
@@ -42,7 +42,7 @@ def proposed_services(records: DataFrame, cut_off: datetime, workspace: Workspac
     if commonest:
         usual, usual_share = commonest.service, commonest.votes / totals["votes"]
     return pick(
-        attach(wanted, best, [_REASON]),
+        attach(wanted, broadcast_if_small(workspace.save(best).rows), [_REASON]),
         KEY,
         known_service="nullif(service, '')",
         proposed_service=f"coalesce(best, {literal(usual)})",

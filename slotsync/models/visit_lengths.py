@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from slotsync.functions.calendar import seconds_between
 from slotsync.functions.sql import literal
 from slotsync.operators.columns import aggregate, derive, pick
-from slotsync.operators.joins import attach
+from slotsync.operators.joins import look_up
 from slotsync.reports import terms
 from slotsync.schema import KEY
+from slotsync.workspace import Workspace
 
 MAX_MINUTES = 480
 DEFAULT_MINUTES = 30.0
 
 
-def length_estimates(records: DataFrame, cut_off: datetime) -> DataFrame:
+def length_estimates(records: DataFrame, cut_off: datetime, workspace: Workspace) -> DataFrame:
     """Estimated minutes for appointments from the cut-off on and those without a credible end.
 
     The estimate is the reason's median length times the provider's pace, which is the median
@@ -28,18 +29,21 @@ def length_estimates(records: DataFrame, cut_off: datetime) -> DataFrame:
         actual_minutes=f"if(end_date > start_date AND {minutes} <= {MAX_MINUTES}, {minutes}, NULL)",
     )
     is_example = f"start_date < {literal(cut_off)} AND actual_minutes IS NOT NULL"
-    examples = timed.where(is_example)
+    kinds = ["appointment_reason", "provider", "actual_minutes"]
+    examples = workspace.save(aggregate(timed.where(is_example), kinds, bookings="count(1)")).rows
+
+    def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+        keyed = derive(rows, lookup_key=key)
+        return workspace.save(aggregate(keyed, ["lookup_key"], lookup_value=_median(value))).rows
 
     overall = examples.selectExpr(_median("actual_minutes")).first()[0] or DEFAULT_MINUTES
-    reasons = aggregate(examples, ["appointment_reason"], usual=_median("actual_minutes"))
-    paces = aggregate(
-        attach(examples, reasons, ["appointment_reason"], "inner"),
-        ["provider"],
-        pace=_median("actual_minutes / usual"),
-    )
-    wanted = attach(timed.where(f"NOT ({is_example})"), reasons, ["appointment_reason"])
+    lengths = medians(examples, "appointment_reason", "actual_minutes")
+    compared = look_up(examples, lengths, "appointment_reason", "usual")
+    paces = medians(compared, "provider", "actual_minutes / usual")
+
+    wanted = look_up(timed.where(f"NOT ({is_example})"), lengths, "appointment_reason", "usual")
     return pick(
-        attach(wanted, paces, ["provider"]),
+        look_up(wanted, paces, "provider", "pace"),
         KEY,
         "actual_minutes",
         estimated_minutes=f"coalesce(usual, {literal(overall)}) * coalesce(pace, 1)",
@@ -48,4 +52,4 @@ def length_estimates(records: DataFrame, cut_off: datetime) -> DataFrame:
 
 def _median(value: str) -> str:
     """The median to two decimals, which bounds the distinct values that a group has to count."""
-    return f"percentile(ceil({value} * 100), 0.5) / 100"
+    return f"percentile(ceil({value} * 100), 0.5, bookings) / 100"

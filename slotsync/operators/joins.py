@@ -26,7 +26,8 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     No broadcast is forced: Spark broadcasts ``other`` if its size is under the session's limit.
     Beyond it, adaptive execution splits any oversized partition, but only when both sides come
     straight from a shuffle. A side that was just grouped by the keys would skip its shuffle and
-    prevent that, so its keys are passed through a generator, which hides that grouping.
+    prevent that, so its keys are passed through a generator, which hides that grouping. Do not
+    group the result by the same keys; reduce ``rows`` before the join instead.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """

@@ -89,17 +89,19 @@ def shared_coverage(records: DataFrame, workspace: Workspace) -> DataFrame:
     )
     holdings = workspace.save(holdings.distinct()).rows
     roots = connected_components(links_through(holdings, "patient_id", "case_id"), workspace)
-    grouped = derive(
-        attach(holdings, roots.withColumnRenamed("node", "patient_id"), ["patient_id"]),
-        group_id="coalesce(root, patient_id)",
-    )
+    roots = roots.withColumnRenamed("node", "patient_id")
+
+    def with_group(patients: DataFrame) -> DataFrame:
+        rooted = attach(patients, roots, ["patient_id"])
+        return derive(rooted, group_id="coalesce(root, patient_id)").drop("root")
+
     sizes = aggregate(
-        grouped,
+        with_group(holdings),
         ["group_id"],
         group_patients="count(DISTINCT patient_id)",
         group_cases="count(DISTINCT case_id)",
     )
-    return attach(pick(grouped, "patient_id", "group_id").distinct(), sizes, ["group_id"])
+    return attach(with_group(pick(holdings, "patient_id").distinct()), sizes, ["group_id"])
 
 
 def rebookings(records: DataFrame, workspace: Workspace, within_days: int = 14) -> DataFrame:
