@@ -51,7 +51,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder."""
     job = all_jobs()[options.job]
     default = inspect.signature(job).parameters.get("settings")
-    settings = {"settings": _settings(options, default.default)} if default else {}
+    if not default and _given_settings(options):
+        raise ValueError(f"{options.job} does not depend on the clock or the window")
+    settings = {"settings": replace(default.default, **_given_settings(options))} if default else {}
     result = job(spark, options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
@@ -78,7 +80,7 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one sync from a data folder's extract or raw responses."""
-    settings = _settings(options, SyncSettings(options.clock))
+    settings = SyncSettings(**_given_settings(options))
     destinations = Destinations.at(spark, options.state)
     destinations.check()
     lookups = Lookups.read(spark, options.data_dir)
@@ -102,7 +104,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     sync = IncrementalSync.over_folder(
         options.data_dir,
         Destinations.at(spark, options.state),
-        _settings(options, EXTRACT_RUN),
+        replace(EXTRACT_RUN, **_given_settings(options)),
         run_log=Table(spark, f"{options.state}/run_log"),
         feed=Table(spark, f"{options.state}/feed"),
     )
@@ -122,9 +124,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     print(export.folder)
 
 
-def _settings(options: argparse.Namespace, defaults: SyncSettings) -> SyncSettings:
-    given = vars(options).keys() & {field.name for field in fields(SyncSettings)}
-    return replace(defaults, **{name: getattr(options, name) for name in given})
+def _given_settings(options: argparse.Namespace) -> dict[str, object]:
+    names = {field.name for field in fields(SyncSettings)}
+    return {name: value for name, value in vars(options).items() if name in names}
 
 
 def _days_or_all(text: str) -> int | None:

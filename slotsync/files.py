@@ -1,8 +1,20 @@
 """Small-file access on whichever file system Spark itself uses for a path."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def first_file_has(table: DataFrame, columns: Iterable[str]) -> bool:
+    """Whether a Parquet table's first file, if any, has all of the columns. No job is run."""
+    files = table._jdf.inputFiles()
+    if not len(files):
+        return True
+    jvm, settings = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
+    return all(map(footer.getFileMetaData().getSchema().containsField, columns))
 
 
 class Folder:

@@ -20,7 +20,7 @@ from slotsync.operators.joins import attach
 from slotsync.operators.merge import split_upsert
 from slotsync.operators.numbering import number_rows
 from slotsync.schema import KEY, MIRROR, RECORD, VALUES, text_columns
-from slotsync.sinks.table import Batch, Table
+from slotsync.sinks.table import Table
 from slotsync.sources.sheets import FIRST_DATA_ROW
 from slotsync.workspace import Workspace
 
@@ -60,9 +60,7 @@ class Mirror:
             split = workspace.save(self.split(records, order)).rows
             return self.apply(split, "action = 'inserted'", order)
 
-    def apply(
-        self, records: DataFrame, is_new: str, order: str, batch: Batch | None = None
-    ) -> Counter:
+    def apply(self, records: DataFrame, is_new: str, order: str) -> Counter:
         """Upsert saved records, one per appointment, that already tell whether they are new."""
         self.table.widen(MIRROR)
         extras = [name for name in self.table.columns if name not in MIRROR]
@@ -70,7 +68,7 @@ class Mirror:
         updated = attach(places, _record_cells(records.where(f"NOT ({is_new})")), [KEY], "inner")
         appended = self._numbered(records.where(is_new), order)
         rows = derive(updated, action="'updated'").unionByName(appended, allowMissingColumns=True)
-        counts = self.table.upsert(rows, "row_num", batch)
+        counts = self.table.upsert(rows, "row_num")
         log.info("Mirror: %d updated, %d appended", counts["updated"], counts["appended"])
         return counts
 

@@ -5,6 +5,7 @@ Table ``name`` lies at ``<data_dir>/<name>.parquet``, as one file or as a folder
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotsync.files import first_file_has
 from slotsync.schema import TABLES, ddl
 
 
@@ -14,8 +15,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """The whole table.
+
+    A declared column that no file has is left out, where Spark would silently read nulls, so that
+    a job that needs it refuses the table.
+    """
+    path, declared = table_path(data_dir, name), TABLES[name]
+    rows = spark.read.schema(ddl(declared)).parquet(path)
+    if first_file_has(rows, declared):
+        return rows
+    stored = spark.read.parquet(path, mergeSchema=True).columns
+    return rows.drop(*(column for column in declared if column not in stored))
 
 
 def stream_table(

@@ -39,6 +39,10 @@ def test_a_job_runs_with_other_settings(spark, small_dir, tmp_path):
     assert spark.read.parquet(output).where("slice_date <> date(run_at)").isEmpty()
 
 
+def test_settings_that_a_job_would_ignore_are_refused(spark, small_dir):
+    assert main(["run", "payer_mix", "--data-dir", small_dir, "--clock", "2024-01-01"]) == 1
+
+
 def test_from_sheets_through_a_sync_to_an_export(spark, tmp_path, capsys):
     data, state = ["--data-dir", str(tmp_path / "data")], ["--state", str(tmp_path / "state")]
     for name, content in SHEETS.items():

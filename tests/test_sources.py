@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark import TaskContext
 
+from slotsync.plans.lookups import insurer_lookup
 from slotsync.settings import RESPONSES_RUN
 from slotsync.sources import jobs
 from slotsync.sources.responses import (
@@ -17,9 +18,10 @@ from slotsync.sources.responses import (
 )
 from slotsync.sources.service import fetch_pages, fetch_window
 from slotsync.sources.sheets import read_positioned_sheet, read_sheet
+from slotsync.sources.tables import read_table
 from tests import plain
 from tests.comparison import assert_same_rows
-from tests.rows import frame, stored_rows, values
+from tests.rows import add_file, frame, stored_rows, values
 
 DAY, NEXT_DAY = date(2024, 11, 16), date(2024, 11, 24)
 
@@ -140,6 +142,23 @@ def test_a_failing_slice_fails_the_live_fetch(workspace):
         fetch_window(workspace, lambda day: ["<Response/>", "<Fault/>"], two_slices)
 
 
+def test_a_column_is_left_out_only_if_no_file_has_it(spark, tmp_path):
+    folder = tmp_path / "odd name" / "insurers.parquet"
+    frame(spark, "row_num bigint, case_name string", [(2, "Acme")]).write.parquet(str(folder))
+    with pytest.raises(KeyError, match="insurance_id"):
+        insurer_lookup(read_table(spark, str(folder.parent), "insurers"))
+    add_file(folder.parent, "insurers", [(3, "Bo", "7")])
+    stored = read_table(spark, str(folder.parent), "insurers")
+    assert values(stored) == [(2, "Acme", None), (3, "Bo", "7")]
+
+
+def test_a_table_may_be_partitioned_into_folders(spark, tmp_path):
+    extract = frame(spark, "appt_extract", [{"slice_date": DAY, "appt_id": "1"}])
+    extract.write.partitionBy("slice_date").parquet(str(tmp_path / "appt_extract.parquet"))
+    stored = read_table(spark, str(tmp_path), "appt_extract")
+    assert values(stored, "slice_date", "appt_id") == [(DAY, "1")]
+
+
 def test_positions_run_across_files_in_name_order(workspace, tmp_path):
     files = {
         "0 empty.csv": "",
