@@ -44,17 +44,21 @@ class _State:
     buckets: int | None = None
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def patched_keys(self) -> int:
+        return sum(part.patched_keys for part in self.parts)
+
 
 class Table:
     """A list of Parquet folders, called parts, that are read together.
 
     Plain Parquet has no ``MERGE``, and rewriting a large table for a small change is wasteful.
-    An upsert therefore adds a patch: a part whose rows hide earlier rows with the same key.
+    An upsert therefore adds a patch: a part whose rows hide earlier rows with the same key. More
+    than ``max_patches`` are merged into one, or into the table once they are a quarter of its size.
 
-    Hiding them does not shuffle the table. Up to ``broadcast_keys`` patched keys are broadcast.
+    Hiding rows does not shuffle the table. Up to ``broadcast_keys`` patched keys are broadcast.
     Beyond that, the table is rewritten once in buckets of the key, one per shuffle partition, and
-    all later parts are bucketed alike; merges then need not shuffle it either. It is also
-    rewritten whenever it has more than ``max_patches``.
+    all later parts are bucketed alike; merges then need not shuffle it either.
 
     Appended and upserted rows may carry an ``action``, one of ``ACTIONS``. It is counted and
     stored with them, but is not a column of the table.
@@ -97,34 +101,7 @@ class Table:
         state = self._state()
         if not state.version:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        columns = state.columns if since is None else {**state.columns, "action": "string"}
-        if not state.parts:
-            return constant_rows(self.spark, columns)
-
-        def read_alike(part: _Part) -> tuple[int, bool]:
-            is_old = since is not None and part.version <= since
-            return part.version if part.patched_keys or state.buckets else 0, is_old
-
-        scans, patches = [], []
-        for (_, is_old), group in groupby(state.parts, read_alike):
-            first, *others = group
-            if state.buckets:
-                files = read_bucketed(self.spark, first.path, columns, state.key, state.buckets)
-            else:
-                paths = (part.path for part in (first, *others))
-                files = self.spark.read.schema(ddl(columns)).parquet(*paths)
-            labels = {"action": "'kept'"} if is_old else {}
-            scans.append(derive(files, _written=str(first.version), **labels))
-            if first.patched_keys:
-                patches.append(pick(files, _key=quoted(state.key), _patched=str(first.version)))
-        rows = reduce(DataFrame.union, scans)
-        if patches:
-            patched = reduce(DataFrame.union, patches)
-            if self._fits_broadcast(state):
-                patched = F.broadcast(patched)
-            hidden = F.expr(f"{quoted(state.key)} = _key AND _written < _patched")
-            rows = rows.join(patched, hidden, "left_anti")
-        return rows.drop("_written")
+        return self._rows(state, since)
 
     def create(self, columns: Columns, files: str | None = None) -> "Table":
         """Start the table, empty or from Parquet ``files`` that are neither copied nor changed."""
@@ -158,10 +135,10 @@ class Table:
         """
         counts = self._add(rows, key, batch)
         state = self._state()
-        if not state.buckets and not self._fits_broadcast(state):
+        if not state.buckets and state.patched_keys > self._broadcast_keys:
             self.compact(buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         elif sum(part.patched_keys > 0 for part in state.parts) > self._max_patches:
-            self.compact()
+            self._reduce_patches(state)
         return counts
 
     def compact(self, buckets: int | None = None) -> str:
@@ -186,6 +163,36 @@ class Table:
         state = _State(**self._versions.latest())
         return replace(state, parts=[_Part(**part) for part in state.parts])
 
+    def _rows(self, state: _State, since: int | None = None) -> DataFrame:
+        columns = state.columns if since is None else {**state.columns, "action": "string"}
+        if not state.parts:
+            return constant_rows(self.spark, columns)
+
+        def read_alike(part: _Part) -> tuple[int, bool]:
+            is_old = since is not None and part.version <= since
+            return part.version if part.patched_keys or state.buckets else 0, is_old
+
+        scans, patches = [], []
+        for (_, is_old), group in groupby(state.parts, read_alike):
+            first, *others = group
+            if state.buckets:
+                files = read_bucketed(self.spark, first.path, columns, state.key, state.buckets)
+            else:
+                paths = (part.path for part in (first, *others))
+                files = self.spark.read.schema(ddl(columns)).parquet(*paths)
+            labels = {"action": "'kept'"} if is_old else {}
+            scans.append(derive(files, _written=str(first.version), **labels))
+            if first.patched_keys:
+                patches.append(pick(files, _key=quoted(state.key), _patched=str(first.version)))
+        rows = reduce(DataFrame.union, scans)
+        if patches:
+            patched = reduce(DataFrame.union, patches)
+            if state.patched_keys <= self._broadcast_keys:
+                patched = F.broadcast(patched)
+            hidden = F.expr(f"{quoted(state.key)} = _key AND _written < _patched")
+            rows = rows.join(patched, hidden, "left_anti")
+        return rows.drop("_written")
+
     def _add(self, rows: DataFrame, key: str | None, batch: Batch | None) -> Counter:
         if batch and self.has_applied(batch):
             return Counter()
@@ -208,6 +215,17 @@ class Table:
             )
         return counts
 
+    def _reduce_patches(self, state: _State) -> None:
+        """Merge the latest patches into one, or rewrite the table if that would gain little."""
+        split = 1 + max(index for index, part in enumerate(state.parts) if not part.patched_keys)
+        earlier = replace(state, parts=state.parts[:split])
+        latest = replace(state, parts=state.parts[split:])
+        if len(latest.parts) < 2 or 4 * latest.patched_keys > self._rows(earlier).count():
+            self.compact()
+        else:
+            part, counts = self._write_part(state, self._rows(latest, since=state.version - 1))
+            self._publish(state, parts=[*earlier.parts, replace(part, patched_keys=counts["rows"])])
+
     def _write_part(self, state: _State, rows: DataFrame) -> tuple[_Part, Counter]:
         part = _Part(self._versions.new_data_path(), state.version + 1)
         actions = ACTIONS if "action" in rows.columns else ()
@@ -220,9 +238,6 @@ class Table:
             rows.write.parquet(part.path)
         return part, Counter(observation.get)
 
-    def _fits_broadcast(self, state: _State) -> bool:
-        return sum(part.patched_keys for part in state.parts) <= self._broadcast_keys
-
     def _publish(self, state: _State, **changes: object) -> None:
         published = replace(state, version=state.version + 1, **changes)
         if "action" in published.columns:

@@ -32,6 +32,27 @@ def test_any_series_of_writes_gives_the_rows_that_a_list_would(spark, tmp_path,
         assert sorted(values(table.read()), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_small_patches_are_merged_without_rewriting_the_table(spark, tmp_path, broadcast_keys):
+    table = Table(spark, tmp_path, max_patches=2, broadcast_keys=broadcast_keys)
+    expected = {}
+
+    def upsert(keys, value):
+        expected.update(dict.fromkeys(keys, value))
+        table.upsert(frame(spark, COLUMNS, [(key, value) for key in keys]), "k")
+        assert values(table.read()) == sorted(expected.items())
+        return set(table.read().inputFiles())
+
+    upsert(range(40), 0)
+    upsert([0], 1)
+    table.compact()
+    base = set(table.read().inputFiles())
+    for step in range(2, 7):
+        assert base < upsert([1, 37 + step], step)
+    upsert(range(20), 7)
+    assert not base & upsert([2], 8)
+
+
 def test_rows_appended_to_a_bucketed_table_group_with_the_stored_ones(spark, table):
     with pytest.raises(ValueError, match="no key"):
         table.compact(buckets=4)
