@@ -49,6 +49,15 @@ def _named(expressions: Mapping[str, str]) -> list[str]:
     ]
 
 
+def code_break(rows: DataFrame) -> DataFrame:
+    """The same rows, with the work on them so far compiled apart from the work that follows.
+
+    Spark generates one method for a whole stage, and the JVM interprets any method longer than
+    8,000 bytes, which the rules for a whole record exceed. A generator starts a new method.
+    """
+    return rows.selectExpr("*", "explode(array(0)) AS _break").drop("_break")
+
+
 def apply_to(rows: DataFrame, names: Iterable[str], rule: Callable[[str], str]) -> DataFrame:
     """Apply one rule from ``slotsync.functions`` to those of the named columns that exist."""
     return derive(rows, **{name: rule(quoted(name)) for name in names if name in rows.columns})
@@ -82,7 +91,7 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     return pick(rows, **selection)
 
 
-def converted(value: str, kind: str, wanted: str) -> str:
+def _converted(value: str, kind: str, wanted: str) -> str:
     """The expression that turns a value of type ``kind`` into ``wanted``, or into null."""
     if kind == "string" and wanted in _READERS:
         return _READERS[wanted](value)
@@ -102,7 +111,7 @@ def convert(rows: DataFrame, conversions: Mapping[str, Conversion]) -> DataFrame
     kinds = dict(rows.dtypes)
     present = {name: conversion for name, conversion in conversions.items() if name in kinds}
     by_type = {
-        name: converted(quoted(name), kinds[name], wanted)
+        name: _converted(quoted(name), kinds[name], wanted)
         for name, wanted in present.items()
         if isinstance(wanted, str)
     }

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotsync.functions.cells import plain_id, read_time
 from slotsync.functions.compare import differences
 from slotsync.functions.sql import computed_once
-from slotsync.operators.columns import aggregate, conform, converted, derive, pick
+from slotsync.operators.columns import aggregate, code_break, conform, derive, pick
 from slotsync.operators.filters import with_key, within
 from slotsync.operators.snapshots import (
     distinct_keys,
@@ -16,7 +16,7 @@ from slotsync.operators.snapshots import (
 )
 from slotsync.plans.enrich import with_completion, with_deletions, with_payer, with_payer_code
 from slotsync.plans.lookups import Lookups
-from slotsync.plans.records import RECORD_CONVERSIONS, cleaned
+from slotsync.plans.records import cleaned, typed_cells
 from slotsync.plans.standardize import standardize
 from slotsync.schema import DELETED, KEY, MIRROR, RECORD, VALUES
 from slotsync.settings import Period
@@ -47,16 +47,17 @@ def reconcile(
         published_order="row_num",
         expected=window.holds(read_time("start_date")),
     )
-    old_values = {
-        f"old_{name}": converted(f"old.{name}", "string", RECORD_CONVERSIONS[name])
-        for name in VALUES
-    }
-    typed = pick(pairs, KEY, "fresh", "vanished", is_new="old IS NULL", **old_values)
-    combined = derive(
-        typed,
+    cells = pairs.selectExpr(f"{KEY} AS id", "fresh", "vanished", "old IS NULL AS is_new", "old.*")
+    old_values = {f"old_{name}": name for name in VALUES}
+    combined = pick(
+        code_break(typed_cells(cells)),
+        "vanished",
+        "is_new",
+        appt_id="id",
         fetch_seq="fresh.fetch_seq",
-        **{name: f"coalesce(fresh.{name}, old_{name})" for name in VALUES},
-    ).drop("fresh")
+        **{name: f"coalesce(fresh.{name}, {name})" for name in VALUES},
+        **old_values,
+    )
     settled = (
         combined.transform(with_completion, lookups.done)
         .transform(with_deletions, "vanished")

@@ -14,7 +14,15 @@ from slotsync.functions.text import (
     trimmed,
     without_stray_accents,
 )
-from slotsync.operators.columns import Conversion, aggregate, conform, convert, derive, pick
+from slotsync.operators.columns import (
+    Conversion,
+    aggregate,
+    code_break,
+    conform,
+    convert,
+    derive,
+    pick,
+)
 from slotsync.operators.dedup import last_per_key
 from slotsync.operators.filters import with_key
 from slotsync.operators.joins import attach
@@ -55,6 +63,15 @@ def cleaned(*fields: str) -> dict[str, str]:
     return {field: expression(field) for field in fields}
 
 
+def typed_cells(
+    cells: DataFrame, conversions: Mapping[str, Conversion] = RECORD_CONVERSIONS
+) -> DataFrame:
+    """The rows with their record columns read from text. Other columns stay as they are."""
+    times = {name: conversions[name] for name in TIME_COLUMNS}
+    others = {name: conversions[name] for name in conversions if name not in times}
+    return convert(code_break(convert(cells, times)), others)
+
+
 def typed_mirror(
     mirror: DataFrame, conversions: Mapping[str, Conversion] | None = None
 ) -> DataFrame:
@@ -63,7 +80,7 @@ def typed_mirror(
     Columns are matched by name: absent ones are null and extra ones are dropped.
     ``conversions`` replaces the usual conversion of the columns that it names.
     """
-    return convert(conform(mirror, MIRROR), {**RECORD_CONVERSIONS, **(conversions or {})})
+    return typed_cells(conform(mirror, MIRROR), {**RECORD_CONVERSIONS, **(conversions or {})})
 
 
 def current_records(mirror: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from slotsync.operators.columns import pick, require_columns
+from slotsync.operators.columns import code_break, derive, pick, require_columns
 from slotsync.operators.dedup import first_copies
 from slotsync.operators.filters import with_key
 from slotsync.plans.enrich import with_calendar, with_completion, with_service
 from slotsync.plans.lookups import Lookups
 from slotsync.plans.quality import applicable_rules
-from slotsync.plans.records import cleaned
+from slotsync.plans.records import TEXT_RULES, cleaned
 from slotsync.schema import KEY, RECORD, SOURCE_FIELDS, TIME_COLUMNS
 from slotsync.workspace import Workspace
 
@@ -26,7 +26,9 @@ NAMED_STATUSES = 50
 def clean_rows(fetched: DataFrame, *keep: str) -> DataFrame:
     """The columns in ``keep`` and the clean source fields of every row that has an id."""
     require_columns(fetched, [*keep, *SOURCE_FIELDS], "The extract")
-    return with_key(pick(fetched, *keep, **cleaned(*SOURCE_FIELDS)), KEY)
+    ids_and_times = cleaned(*(name for name in SOURCE_FIELDS if name not in TEXT_RULES))
+    parsed = with_key(pick(fetched, *keep, *TEXT_RULES, **ids_and_times), KEY)
+    return code_break(derive(code_break(parsed), **cleaned(*TEXT_RULES)))
 
 
 def enrich_rows(clean: DataFrame, lookups: Lookups) -> DataFrame:

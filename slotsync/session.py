@@ -9,9 +9,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The code for a whole record is longer than the JVM compiles by default.
-    "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
-    "spark.executor.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
     # Lets successive syncs reuse each other's generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",

@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotsync.operators.columns import convert, derive, pick
+from slotsync.operators.columns import derive, pick
 from slotsync.operators.dedup import last_per_key
 from slotsync.operators.filters import recently_modified
 from slotsync.operators.merge import changed_rows, patched_rows
 from slotsync.operators.snapshots import rows_with_keys
 from slotsync.plans.enrich import with_deletions
-from slotsync.plans.records import RECORD_CONVERSIONS
+from slotsync.plans.records import typed_cells
 from slotsync.schema import DELETED, KEY, MERGE_GUARD, RECORD, VALUES, VERSION_ORDER
 from slotsync.settings import SyncSettings
 from slotsync.sinks.table import Table
@@ -106,7 +106,7 @@ class Warehouse:
         self.require_tables()
         recent = recently_modified(records, settings)
         if ("last_modified_date", "string") in records.dtypes:
-            recent = convert(recent, RECORD_CONVERSIONS)
+            recent = typed_cells(recent)
         recent = recent.where(f"{KEY} IS NOT NULL")
         if recent.isEmpty():
             log.info("No recent rows for the warehouse")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotsync.functions.sql import literals
 from slotsync.functions.text import has_content
-from slotsync.operators.columns import aggregate, derive, pick
+from slotsync.operators.columns import aggregate, code_break, derive, pick
 from slotsync.operators.joins import attach
 from slotsync.schema import SOURCE_ELEMENTS, ddl, text_columns
 from slotsync.workspace import Workspace
@@ -137,7 +137,7 @@ class Fetch:
     def as_extract(self) -> DataFrame:
         """The records with a ``fetch_seq`` that rises by response, then by record."""
         position = "cast(response_id AS decimal(19, 0)) * 10000000000 + record_num"
-        return derive(self.records, fetch_seq=position)
+        return code_break(derive(self.records, fetch_seq=position))
 
 
 def assemble_fetch(
