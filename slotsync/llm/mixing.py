@@ -41,7 +41,7 @@ class Mix(NamedTuple):
         return copies.select("whole.*")
 
     def _with_repeats(self, rows: DataFrame) -> DataFrame:
-        drawn = "draw < first_undrawn OR array_contains(extra_draws, draw)"
+        drawn = "draw < drawn_below OR array_contains(extra_draws, draw)"
         return derive(_per_source(rows, self.quotas), repeats=f"int(epochs) + if({drawn}, 1, 0)")
 
 
@@ -117,9 +117,9 @@ def _per_source(rows: DataFrame, facts: DataFrame, *more_keys: str) -> DataFrame
 def _quotas(sizes: DataFrame, targets: DataFrame, workspace: Workspace) -> DataFrame:
     """Per source its whole ``epochs``, and the draws that make up the remaining fraction.
 
-    Those are all below ``first_undrawn``, and the ``extra_draws`` that close the gap which is left
-    there. The point is found first among strata of the draws and then inside one stratum, so no
-    task orders a whole source.
+    Those are all below ``drawn_below``, and ``extra_draws`` from around the draw at which the
+    fraction is full. That draw is found first among strata and then inside one stratum, so no task
+    orders a whole source.
     """
     goal, whole = "bigint(round(target))", "greatest(source_size, 1)"
     split = derive(targets, epochs=f"{goal} div {whole}", room=f"{goal} % {whole}")
@@ -128,10 +128,10 @@ def _quotas(sizes: DataFrame, targets: DataFrame, workspace: Workspace) -> DataF
     layered = derive(sizes, stratum=f"shiftright(draw, {64 - STRATUM_BITS})")
     strata = _first_overflow(_per_source(layered, fractions), "stratum")
     edge = _per_source(layered, settle(strata, workspace).rows, "stratum")
-    cuts = _first_overflow(edge, "draw").withColumnRenamed("draw", "first_undrawn")
-    undrawn = _per_source(sizes, settle(cuts, workspace).rows).where("draw >= first_undrawn")
+    cuts = _first_overflow(edge, "draw").withColumnRenamed("draw", "cut")
+    reserves = _reserves(_per_source(sizes.where("size > 0"), settle(cuts, workspace).rows))
     quotas = split.select("source_key", "source_size", "target", "epochs")
-    return attach(quotas, _close_gaps(undrawn), ["source_key"])
+    return attach(quotas, _fill_room(reserves), ["source_key"])
 
 
 def _first_overflow(rows: DataFrame, position: str) -> DataFrame:
@@ -142,14 +142,35 @@ def _first_overflow(rows: DataFrame, position: str) -> DataFrame:
     return running.where("room >= 0 AND room < size").drop("size")
 
 
-def _close_gaps(undrawn: DataFrame) -> DataFrame:
-    """Of each source's next draws, take all that fit, then the smallest other one if it helps."""
-    next_up = derive(
-        undrawn.where("size > 0"), turn="dense_rank() OVER (PARTITION BY source_key ORDER BY draw)"
-    ).where(f"turn <= {RESERVE}")
-    source = ["source_key", "first_undrawn", "room"]
-    units = aggregate(next_up, [*source, "draw"], size="sum(size)")
-    reserves = aggregate(units, source, reserve="sort_array(collect_list(struct(draw, size)))")
+def _reserves(rows: DataFrame) -> DataFrame:
+    """Per source, the draws on both sides of the ``cut`` in order, and the room that they share.
+
+    The draw at the cut goes first if half of it would have fitted, or if the later ones are too
+    few to fill its place.
+    """
+    nearness = """dense_rank() OVER (
+        PARTITION BY source_key, draw < cut ORDER BY if(draw < cut, ~draw, draw))"""
+    near = derive(rows, nearness=nearness).where(f"nearness <= {RESERVE}")
+    source = ["source_key", "cut", "room"]
+    reserves = aggregate(
+        aggregate(near, [*source, "draw"], size="sum(size)"),
+        source,
+        units="sort_array(collect_list(struct(draw, size)))",
+        shared_room="room + sum(if(draw < cut, size, 0))",
+        leads="2 * room >= sum(if(draw = cut, size, 0)) OR sum(if(draw > cut, size, 0)) < room",
+    )
+    return pick(
+        reserves,
+        "source_key",
+        drawn_below="units[0].draw",
+        room="shared_room",
+        reserve="""concat(filter(units, unit -> leads AND unit.draw = cut),
+            filter(units, unit -> NOT leads OR unit.draw <> cut))""",
+    )
+
+
+def _fill_room(reserves: DataFrame) -> DataFrame:
+    """Take each draw of the reserve that still fits, then the smallest other one if it helps."""
     extra_draws = """aggregate(
         reserve,
         named_struct('gap', room, 'draws', cast(array() AS array<long>)),
@@ -158,4 +179,4 @@ def _close_gaps(undrawn: DataFrame) -> DataFrame:
         taken -> array_compact(array_append(taken.draws, array_min(transform(reserve, unit -> if(
             unit.size < 2 * taken.gap AND NOT array_contains(taken.draws, unit.draw),
             named_struct('size', unit.size, 'draw', unit.draw), NULL))).draw)))"""
-    return pick(reserves, "source_key", "first_undrawn", extra_draws=extra_draws)
+    return pick(reserves, "source_key", "drawn_below", extra_draws=extra_draws)
