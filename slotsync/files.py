@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Subfolders that this process named and filled. No other path is ever removed.
+_OWN_PATHS: set[str] = set()
+
 
 def first_file_has(table: DataFrame, columns: Iterable[str]) -> bool:
     """Whether a Parquet table's first file, if any, has all of the columns. No job is run."""
@@ -36,6 +39,26 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        if not self._fs.exists(self._root):
+            raise FileNotFoundError(f"There is nothing at {self.path}")
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def new_path(self) -> str:
+        """An unused path inside the folder, which ``remove_own`` may remove again."""
+        path = f"{self.path}/{uuid4().hex}"
+        _OWN_PATHS.add(path)
+        return path
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a path if ``new_path`` gave it out in this process, and tell whether it did."""
+        if path not in _OWN_PATHS:
+            return False
+        removed = self._fs.delete(self._hadoop_path(path), True)
+        _OWN_PATHS.discard(path)
+        return removed
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

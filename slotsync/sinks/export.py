@@ -15,7 +15,8 @@ class TextExport:
     """A destination that holds one export at a time.
 
     Each export is written to a new folder and then takes the place of the earlier one as a
-    whole, so readers never see a mix of the two or an unfinished file.
+    whole, so readers never see a mix of the two or an unfinished file. Earlier exports that this
+    process wrote are then removed. Those of earlier runs are left in ``unused_paths``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -89,7 +90,7 @@ class TextExport:
         return pick(derive(chunks, start_row=start), "chunk_num", "start_row", "row_count", *bounds)
 
     def unused_paths(self) -> list[str]:
-        """Folders of earlier or unfinished exports, for a retention policy to expire."""
+        """Folders of earlier or unfinished exports, for a retention policy to remove."""
         current = self._versions.latest().get("folder")
         return [path for path in self._versions.data_paths() if path != current]
 
@@ -106,6 +107,7 @@ class TextExport:
         writer.csv(folder)
         layout = {"columns": columns, "header": header, "chunk_rows": chunk_rows}
         self._versions.publish({"version": version, "folder": folder, **layout})
+        self._versions.remove_own(self.unused_paths())
 
 
 def _csv(cells: DataFrame) -> DataFrameWriter:

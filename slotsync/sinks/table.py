@@ -4,7 +4,6 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,9 @@ from slotsync.workspace import measured
 
 ACTIONS = ("inserted", "updated", "appended")
 
+# Stored with each row: the version that wrote it, how, and whether it hides older rows of its key.
+_BOOKKEEPING = {"_written": "int", "action": "string", "_hides": "boolean"}
+
 
 class Batch(NamedTuple):
     """Names one write of a repeating writer, so that a replay of it can be recognized."""
@@ -31,8 +33,8 @@ class Batch(NamedTuple):
 @dataclass(frozen=True)
 class _Part:
     path: str
-    version: int
-    patched_keys: int = 0
+    size: int
+    hiding_key_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -44,33 +46,35 @@ class _State:
     buckets: int | None = None
     batches: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def patched_keys(self) -> int:
-        return sum(part.patched_keys for part in self.parts)
-
 
 class Table:
     """A list of Parquet folders, called parts, that are read together.
 
     Plain Parquet has no ``MERGE``, and rewriting a large table for a small change is wasteful.
-    An upsert therefore adds a patch: a part whose rows hide earlier rows with the same key. More
-    than ``max_patches`` are merged into one, or into the table once they are a quarter of its size.
+    An upsert therefore adds a part whose rows hide earlier rows with the same key. Beyond
+    ``max_parts``, the newest parts of similar size are merged. That never changes what is read.
 
-    Hiding rows does not shuffle the table. Up to ``broadcast_keys`` patched keys are broadcast.
-    Beyond that, the table is rewritten once in buckets of the key, one per shuffle partition, and
-    all later parts are bucketed alike; merges then need not shuffle it either.
+    The hiding keys are broadcast up to ``broadcast_bytes``. Beyond that, reading shuffles the
+    table, unless ``bucket_by`` has laid it out by its key. Either way there is one task for every
+    ``task_bytes`` that are stored.
 
     Appended and upserted rows may carry an ``action``, one of ``ACTIONS``. It is counted and
     stored with them, but is not a column of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, max_patches: int = 16, broadcast_keys: int = 2_000_000
+        self,
+        spark: SparkSession,
+        path: str,
+        max_parts: int = 16,
+        broadcast_bytes: int = 64 << 20,
+        task_bytes: int = 128 << 20,
     ) -> None:
         self.spark = spark
         self.path = str(path)
-        self._max_patches = max_patches
-        self._broadcast_keys = broadcast_keys
+        self._max_parts = max_parts
+        self._broadcast_bytes = broadcast_bytes
+        self._task_bytes = task_bytes
         self._versions = Versions(spark, self.path)
 
     @property
@@ -92,20 +96,19 @@ class Table:
         return batch.number <= self._state().batches.get(batch.writer, -1)
 
     def read(self, since: int | None = None) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame.
+        """The current rows. Later writes do not affect the returned DataFrame, until ``expire``.
 
         Given an earlier version as ``since``, an ``action`` column holds the action with which
-        each row was written after that version, or ``kept``. A rewrite remembers only the actions
-        of the write before it.
+        each row was written after that version, or ``kept``.
         """
-        state = self._state()
-        if not state.version:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return self._rows(state, since)
+        state = self._existing_state()
+        labels = {} if since is None else {"action": f"if(_written > {since}, action, 'kept')"}
+        return pick(self._visible(state, state.parts), *state.columns, **labels)
 
     def create(self, columns: Columns, files: str | None = None) -> "Table":
         """Start the table, empty or from Parquet ``files`` that are neither copied nor changed."""
-        parts = [_Part(Folder(self.spark, files).path, version=1)] if files else []
+        given = [Folder(self.spark, files)] if files else []
+        parts = [_Part(folder.path, folder.size()) for folder in given]
         self._publish(_State(version=0), columns=dict(columns), parts=parts)
         return self
 
@@ -118,9 +121,14 @@ class Table:
             self._publish(state, columns=widened)
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows``, which may be read from this table, its whole content. Count them."""
-        state = replace(self._state(), columns=dict(rows.dtypes), key=None, buckets=None)
-        part, counts = self._write_part(state, rows)
+        """Make ``rows``, which may be read from this table, its whole content. Count them.
+
+        A bucketed table stays so if the rows still have its key.
+        """
+        state = replace(self._state(), columns=_unreserved(dict(rows.dtypes)))
+        if not state.buckets or state.key not in state.columns:
+            state = replace(state, key=None, buckets=None)
+        part, counts = self._write_part(state, rows, hides=False)
         self._publish(state, parts=[part])
         return counts["rows"]
 
@@ -133,118 +141,156 @@ class Table:
 
         Returns the number of ``rows`` and of each action.
         """
-        counts = self._add(rows, key, batch)
-        state = self._state()
-        if not state.buckets and state.patched_keys > self._broadcast_keys:
-            self.compact(buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        elif sum(part.patched_keys > 0 for part in state.parts) > self._max_patches:
-            self._reduce_patches(state)
-        return counts
+        return self._add(rows, key, batch)
 
-    def compact(self, buckets: int | None = None) -> str:
-        """Rewrite the table as one plain Parquet folder, and return its path.
+    def bucket_by(self, key: str) -> None:
+        """Rewrite the table in buckets of its key, so that reads and merges need not shuffle it.
 
-        ``buckets`` sets the number of buckets of a table that has been upserted.
+        Later parts are bucketed alike. Every rewrite of the whole table counts the buckets anew.
         """
-        state = self._state()
-        if buckets and not state.key:
-            raise ValueError(f"The table at {self.path} has no key to be bucketed by")
-        state = replace(state, buckets=buckets or state.buckets)
-        part, _ = self._write_part(state, self.read(since=state.version - 1))
-        self._publish(state, parts=[part])
-        return part.path
+        state = self._existing_state()
+        self._check_key(state, key)
+        self._merge_parts(state, 0, key=key, buckets=1)
+
+    def compact(self) -> None:
+        """Merge all parts into one, which leaves out the hidden rows."""
+        state = self._existing_state()
+        if len(state.parts) > 1:
+            self._merge_parts(state, 0)
 
     def unused_paths(self) -> list[str]:
-        """Folders of superseded or unfinished writes, for a retention policy to expire."""
+        """Folders of superseded or unfinished writes."""
         used = {part.path for part in self._state().parts}
         return [path for path in self._versions.data_paths() if path not in used]
 
+    def expire(self) -> list[str]:
+        """Remove those unused folders that this process wrote, and list them.
+
+        Folders from earlier runs stay in ``unused_paths``, for a retention policy to remove.
+        """
+        return self._versions.remove_own(self.unused_paths())
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of all the table's files, hidden and superseded ones too."""
+        state = self._existing_state()
+        paths = {*self._versions.data_paths(), *(part.path for part in state.parts)}
+        return self.spark.read.schema(ddl(state.columns)).parquet(*paths)
+
     def _state(self) -> _State:
         state = _State(**self._versions.latest())
         return replace(state, parts=[_Part(**part) for part in state.parts])
 
-    def _rows(self, state: _State, since: int | None = None) -> DataFrame:
-        columns = state.columns if since is None else {**state.columns, "action": "string"}
-        if not state.parts:
-            return constant_rows(self.spark, columns)
+    def _existing_state(self) -> _State:
+        state = self._state()
+        if not state.version:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return state
 
-        def read_alike(part: _Part) -> tuple[int, bool]:
-            is_old = since is not None and part.version <= since
-            return part.version if part.patched_keys or state.buckets else 0, is_old
-
-        scans, patches = [], []
-        for (_, is_old), group in groupby(state.parts, read_alike):
-            first, *others = group
-            if state.buckets:
-                files = read_bucketed(self.spark, first.path, columns, state.key, state.buckets)
-            else:
-                paths = (part.path for part in (first, *others))
-                files = self.spark.read.schema(ddl(columns)).parquet(*paths)
-            labels = {"action": "'kept'"} if is_old else {}
-            scans.append(derive(files, _written=str(first.version), **labels))
-            if first.patched_keys:
-                patches.append(pick(files, _key=quoted(state.key), _patched=str(first.version)))
-        rows = reduce(DataFrame.union, scans)
-        if patches:
-            patched = reduce(DataFrame.union, patches)
-            if state.patched_keys <= self._broadcast_keys:
-                patched = F.broadcast(patched)
-            hidden = F.expr(f"{quoted(state.key)} = _key AND _written < _patched")
-            rows = rows.join(patched, hidden, "left_anti")
-        return rows.drop("_written")
+    def _tasks(self, parts: Sequence[_Part]) -> int:
+        return sum(part.size for part in parts) // self._task_bytes + 1
+
+    def _scan(self, state: _State, parts: Sequence[_Part]) -> DataFrame:
+        columns, paths = {**state.columns, **_BOOKKEEPING}, [part.path for part in parts]
+        if not parts:
+            return constant_rows(self.spark, columns)
+        if not state.buckets:
+            return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        layout = (columns, state.key, state.buckets)
+        return reduce(DataFrame.union, (read_bucketed(self.spark, path, *layout) for path in paths))
+
+    def _visible(self, state: _State, parts: Sequence[_Part]) -> DataFrame:
+        """The rows of consecutive parts that no later row among them hides."""
+        rows, patches = self._scan(state, parts), [p for p in parts[1:] if p.hiding_key_bytes]
+        if not patches:
+            return rows
+        key = quoted(state.key)
+        hiding = pick(self._scan(state, patches).where("_hides"), _key=key, _patched="_written")
+        if sum(part.hiding_key_bytes for part in patches) <= self._broadcast_bytes:
+            hiding = F.broadcast(hiding)
+        elif not state.buckets:
+            tasks = self._tasks(parts)
+            rows, hiding = rows.repartition(tasks, key), hiding.repartition(tasks, "_key")
+        hidden = F.expr(f"{key} = _key AND coalesce(_written, 0) < _patched")
+        return rows.join(hiding, hidden, "left_anti")
 
     def _add(self, rows: DataFrame, key: str | None, batch: Batch | None) -> Counter:
         if batch and self.has_applied(batch):
             return Counter()
         state = self._state()
-        incoming = {name: kind for name, kind in rows.dtypes if name != "action"}
+        incoming = _unreserved({name: kind for name, kind in rows.dtypes if name != "action"})
         self._check_fit(state.columns or incoming, incoming)
-        if key and state.key not in (None, key):
-            raise ValueError(f"The table at {self.path} is keyed by {state.key}, not by {key}")
+        self._check_key(state, key)
+        state = replace(state, columns=state.columns or incoming, key=key or state.key)
 
-        part, counts = self._write_part(state, rows)
-        if key and state.parts:
-            part = replace(part, patched_keys=counts["rows"])
+        stamped = derive(rows, _written=str(state.version + 1), _hides=str(bool(key)))
+        part, counts = self._write_part(state, stamped, hides=bool(key and state.parts))
         if counts["rows"] or batch or not state.version:
-            self._publish(
+            state = self._publish(
                 state,
-                columns=state.columns or incoming,
                 parts=[*state.parts, part] if counts["rows"] else state.parts,
-                key=key or state.key,
                 batches=state.batches | dict([batch] if batch else []),
             )
+        if not counts["rows"]:
+            self._versions.remove_own([part.path])
+        if len(state.parts) > self._max_parts:
+            self._merge_parts(state, _start_of_small_parts(state.parts))
         return counts
 
-    def _reduce_patches(self, state: _State) -> None:
-        """Merge the latest patches into one, or rewrite the table if that would gain little."""
-        split = 1 + max(index for index, part in enumerate(state.parts) if not part.patched_keys)
-        earlier = replace(state, parts=state.parts[:split])
-        latest = replace(state, parts=state.parts[split:])
-        if len(latest.parts) < 2 or 4 * latest.patched_keys > self._rows(earlier).count():
-            self.compact()
-        else:
-            part, counts = self._write_part(state, self._rows(latest, since=state.version - 1))
-            self._publish(state, parts=[*earlier.parts, replace(part, patched_keys=counts["rows"])])
-
-    def _write_part(self, state: _State, rows: DataFrame) -> tuple[_Part, Counter]:
-        part = _Part(self._versions.new_data_path(), state.version + 1)
+    def _merge_parts(self, state: _State, start: int, **layout: object) -> None:
+        """Make one part of those from ``start`` on. Rows keep their version and action."""
+        rows = self._visible(state, state.parts[start:])
+        state = replace(state, **layout)
+        if state.buckets and not start:
+            state = replace(state, buckets=self._tasks(state.parts))
+        elif not state.buckets:
+            rows = rows.coalesce(self._tasks(state.parts[start:]))
+        part, _ = self._write_part(state, rows, hides=bool(state.key and start))
+        self._publish(state, parts=[*state.parts[:start], part])
+
+    def _write_part(self, state: _State, rows: DataFrame, hides: bool) -> tuple[_Part, Counter]:
+        path = self._versions.new_data_path()
         actions = ACTIONS if "action" in rows.columns else ()
         measures = {action: f"count_if(action = '{action}')" for action in actions}
+        if hides:
+            # A broadcast row takes about 32 bytes besides its key.
+            measures["keys"] = f"sum(if(_hides, 32 + octet_length(string({quoted(state.key)})), 0))"
         if state.buckets:
             rows, observation = measured(rows.repartition(state.buckets, state.key), **measures)
-            write_bucketed(rows, part.path, state.key, state.buckets)
+            write_bucketed(rows, path, state.key, state.buckets)
         else:
             rows, observation = measured(rows, **measures)
-            rows.write.parquet(part.path)
-        return part, Counter(observation.get)
+            rows.write.parquet(path)
+        counts = Counter(observation.get)
+        return _Part(path, Folder(self.spark, path).size(), counts.pop("keys", 0) or 0), counts
 
-    def _publish(self, state: _State, **changes: object) -> None:
+    def _publish(self, state: _State, **changes: object) -> _State:
         published = replace(state, version=state.version + 1, **changes)
-        if "action" in published.columns:
-            raise ValueError("A table cannot have a column named action")
+        _unreserved(published.columns)
         self._versions.publish(asdict(published))
+        return published
 
     def _check_fit(self, stored: Columns, incoming: Columns) -> None:
         misfits = [f"{name} {kind}" for name, kind in incoming.items() if stored.get(name) != kind]
         if misfits:
             raise ValueError(f"The table at {self.path} has no columns {', '.join(misfits)}")
+
+    def _check_key(self, state: _State, key: str | None) -> None:
+        if key and state.key not in (None, key):
+            raise ValueError(f"The table at {self.path} is keyed by {state.key}, not by {key}")
+
+
+def _unreserved(columns: dict[str, str]) -> dict[str, str]:
+    for name in _BOOKKEEPING.keys() & columns.keys():
+        raise ValueError(f"A table cannot have a column named {name}")
+    return columns
+
+
+def _start_of_small_parts(parts: Sequence[_Part]) -> int:
+    """Where the parts to merge begin: the last two, and any before that is not twice their size.
+
+    A row is thus rewritten a number of times that grows with the logarithm of the table's size.
+    """
+    start = len(parts) - 2
+    while start and parts[start - 1].size <= 2 * sum(part.size for part in parts[start:]):
+        start -= 1
+    return start

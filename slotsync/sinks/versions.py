@@ -1,8 +1,8 @@
 """Switching the readers of a destination from one set of files to the next in one step."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -41,12 +41,16 @@ class Versions:
 
     def new_data_path(self) -> str:
         """An unused path for the files of one write."""
-        return f"{self._data.path}/{uuid4().hex}"
+        return self._data.new_path()
 
     def data_paths(self) -> list[str]:
         """The paths of all writes so far, published or not."""
         return [f"{self._data.path}/{name}" for name in self._data.names()]
 
+    def remove_own(self, paths: Iterable[str]) -> list[str]:
+        """Remove those of the data paths that this process wrote, and list them."""
+        return [path for path in paths if self._data.remove_own(path)]
+
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

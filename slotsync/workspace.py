@@ -26,8 +26,8 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
-    A single-machine session without that setting is given a temporary folder. A cluster is
-    refused, because its executors would not see each other's local files.
+    A single-machine session without that setting uses the machine's temporary folder. A cluster
+    is refused, because its executors would not see each other's local files.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -35,8 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="slotsync-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:

@@ -1,6 +1,7 @@
 """The stored table: what readers see while it is written, and what a replay does."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,11 @@ from tests.rows import frame, values
 COLUMNS = "k int, v int"
 
 
+def scattered(spark, keys, seed):
+    """Rows for the first keys, with values that do not compress."""
+    return spark.range(keys, numPartitions=1).selectExpr("int(id) AS k", f"hash(id, {seed}) AS v")
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = Table(spark, tmp_path / "table")
@@ -17,47 +23,77 @@ def table(spark, tmp_path):
     return stored
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 2, 100])
-def test_any_series_of_writes_gives_the_rows_that_a_list_would(spark, tmp_path, broadcast_keys):
+@pytest.mark.parametrize("layout", ["broadcast", "shuffled", "bucketed"])
+def test_any_series_of_writes_gives_the_rows_that_a_list_would(spark, tmp_path, layout):
     draw, expected = random.Random(5), []
     for step in range(14):
-        table = Table(spark, tmp_path, max_patches=3, broadcast_keys=broadcast_keys)
+        table = Table(spark, tmp_path, max_parts=3, broadcast_bytes=1000 * (layout == "broadcast"))
         rows = [(key, step) for key in draw.sample([None, 1, 2, 3, 4, 5], draw.randrange(4))]
         if step % 3:
             table.upsert(frame(spark, COLUMNS, rows), "k")
             expected = [row for row in expected if row[0] is None or row[0] not in dict(rows)]
         else:
             table.append(frame(spark, COLUMNS, rows))
+        if layout == "bucketed" and step == 2:
+            table.bucket_by("k")
         expected += rows
         assert sorted(values(table.read()), key=repr) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_small_patches_are_merged_without_rewriting_the_table(spark, tmp_path, broadcast_keys):
-    table = Table(spark, tmp_path, max_patches=2, broadcast_keys=broadcast_keys)
-    expected = {}
+def test_small_patches_are_merged_without_rewriting_the_table(spark, tmp_path):
+    table = Table(spark, tmp_path, max_parts=3)
 
-    def upsert(keys, value):
-        expected.update(dict.fromkeys(keys, value))
-        table.upsert(frame(spark, COLUMNS, [(key, value) for key in keys]), "k")
-        assert values(table.read()) == sorted(expected.items())
+    def upsert(keys, seed):
+        table.upsert(scattered(spark, keys, seed), "k")
         return set(table.read().inputFiles())
 
-    upsert(range(40), 0)
-    upsert([0], 1)
+    base = upsert(20_000, 0)
+    for step in range(1, 6):
+        assert base < upsert(step, step)
+    upsert(15_000, 6)
+    assert not base & upsert(1, 6)
+    expected = scattered(spark, 15_000, 6).union(scattered(spark, 20_000, 0).where("k >= 15000"))
+    assert values(table.read()) == values(expected)
+
+
+def test_a_hundred_batches_leave_a_bounded_number_of_parts(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for number in range(100):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("stream", number))
+    table.expire()
+    assert len(list((tmp_path / "data").iterdir())) <= 16
+    assert values(table.read(), "id") == list(range(100))
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_table_ten_times_larger_gets_more_tasks_and_the_same_answers(spark, tmp_path, bucketed):
+    tasks, answers = [], []
+    for keys in (3_000, 30_000):
+        table = Table(spark, tmp_path / str(keys), broadcast_bytes=0, task_bytes=16_000)
+        table.replace(scattered(spark, keys, 0))
+        if bucketed:
+            table.bucket_by("k")
+        before = set(table.read().inputFiles())
+        table.upsert(scattered(spark, 100, 1), "k")
+        assert before < set(table.read().inputFiles())
+        tasks.append(len(before) if bucketed else table.read().rdd.getNumPartitions())
+        answers.append(values(table.read().where("k < 3000")))
+    assert tasks[1] >= 7 * tasks[0] and answers[0] == answers[1]
+
+
+def test_compaction_counts_the_buckets_anew(spark, table):
+    table = Table(spark, table.path, task_bytes=16_000)
+    table.bucket_by("k")
+    table.append(scattered(spark, 10_000, 0))
     table.compact()
-    base = set(table.read().inputFiles())
-    for step in range(2, 7):
-        assert base < upsert([1, 37 + step], step)
-    upsert(range(20), 7)
-    assert not base & upsert([2], 8)
+    assert len(table.read().inputFiles()) > 4
 
 
 def test_rows_appended_to_a_bucketed_table_group_with_the_stored_ones(spark, table):
-    with pytest.raises(ValueError, match="no key"):
-        table.compact(buckets=4)
     table.upsert(frame(spark, COLUMNS, [(1, 11)]), "k")
-    table.compact(buckets=4)
+    with pytest.raises(ValueError, match="keyed by"):
+        table.bucket_by("v")
+    Table(spark, table.path, task_bytes=500).bucket_by("k")
     table.append(frame(spark, COLUMNS, [(1, 1), (2, 2)]))
     assert values(table.read().groupBy("k").sum("v")) == [(1, 12), (2, 22)]
 
@@ -86,9 +122,9 @@ def test_a_replayed_batch_adds_nothing(spark, table):
     assert [Table(spark, table.path).append(rows, batch) for batch in batches] == [1, 0, 1, 1, 0]
 
 
-@pytest.mark.parametrize("max_patches", [1, 16])
-def test_actions_are_counted_and_can_be_read_back(spark, table, max_patches):
-    table = Table(spark, table.path, max_patches)
+@pytest.mark.parametrize("max_parts", [1, 16])
+def test_actions_are_counted_and_can_be_read_back(spark, table, max_parts):
+    table = Table(spark, table.path, max_parts)
     table.upsert(frame(spark, COLUMNS + ", action string", [(2, 21, "updated")]), "k")
     before = table.version
     changes = frame(spark, COLUMNS + ", action string", [(1, 11, "updated"), (3, 30, "inserted")])
@@ -101,6 +137,22 @@ def test_actions_are_counted_and_can_be_read_back(spark, table, max_patches):
     assert table.read().columns == ["k", "v"]
 
 
+@pytest.mark.parametrize(
+    "limits", [{}, {"max_parts": 1}, {"max_parts": 2}, {"broadcast_bytes": 99}]
+)
+def test_no_limit_or_rewrite_changes_the_actions_since_a_version(spark, table, limits):
+    table = Table(spark, table.path, **limits)
+    versions = []
+    for keys in [(1, 3), (4, 5)]:
+        versions.append(table.version)
+        rows = [(key, 0, "updated") for key in keys]
+        table.upsert(frame(spark, COLUMNS + ", action string", rows), "k")
+    for rewrite in (lambda: None, table.compact, lambda: table.bucket_by("k")):
+        rewrite()
+        written = [values(table.read(since=v).where("action = 'updated'"), "k") for v in versions]
+        assert written == [[1, 3, 4, 5], [4, 5]]
+
+
 def test_an_empty_upsert_publishes_nothing(spark, table):
     table.upsert(frame(spark, COLUMNS), "k")
     assert table.version == 1
@@ -129,7 +181,15 @@ def test_compaction_gives_plain_parquet_and_leaves_other_files_alone(spark, tmp_
     frame(spark, COLUMNS, [(1, 10), (2, 20)]).write.parquet(source)
     table = Table(spark, tmp_path / "table").create({"k": "int", "v": "int"}, source)
     table.upsert(frame(spark, COLUMNS, [(1, 11)]), "k")
-    assert values(spark.read.parquet(table.compact()), "k", "v") == [(1, 11), (2, 20)]
-    assert values(spark.read.parquet(source)) == [(1, 10), (2, 20)]
+    table.compact()
     (patch,) = table.unused_paths()
-    assert table.path in patch and values(spark.read.parquet(patch)) == [(1, 11)]
+    assert table.path in patch and values(spark.read.parquet(patch), "k", "v") == [(1, 11)]
+    assert (table.expire(), table.expire()) == ([patch], [])
+    assert values(spark.read.parquet(f"{table.path}/data/*"), "k", "v") == [(1, 11), (2, 20)]
+    assert values(spark.read.parquet(source)) == [(1, 10), (2, 20)]
+
+
+def test_folders_that_this_process_did_not_write_are_listed_but_never_removed(table):
+    (foreign := Path(table.path, "data", "from-an-earlier-run")).mkdir()
+    assert table.expire() == [] and foreign.exists()
+    assert table.unused_paths() == [f"file:{foreign}"]
