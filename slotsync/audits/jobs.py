@@ -66,4 +66,4 @@ def delta_cell_changes(
     spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
 ) -> DataFrame:
     """Explain a sync's delta cell by cell, with old and new values."""
-    return cell_changes(reconcile_folder(spark, data_dir, settings.window))
+    return cell_changes(reconcile_folder(spark, data_dir, settings))

@@ -51,16 +51,20 @@ def read_time(text: str, extra_formats: Sequence[str] = ()) -> str:
         WHEN contains({text}, ' PM') AND NOT contains({text}, ' 12:') THEN INTERVAL '12' HOUR
         WHEN contains({text}, ' AM') AND contains({text}, ' 12:') THEN INTERVAL '-12' HOUR
         ELSE INTERVAL '0' HOUR END"""
-    attempts = [f"try_cast({parts} AS timestamp_ntz) + {half_day}"] + [
-        f"cast(try_to_timestamp({trimmed(text)}, {literal(pattern)}) AS timestamp_ntz)"
-        for pattern in extra_formats
-    ]
-    return f"coalesce({', '.join(attempts)})"
+    usual = f"try_cast({parts} AS timestamp_ntz) + {half_day}"
+    extras = (_read_as(text, pattern) for pattern in extra_formats)
+    return f"coalesce({', '.join([usual, *extras])})"
 
 
-def read_date(text: str) -> str:
+def _read_as(text: str, pattern: str) -> str:
+    # Read as UTC, since the session's zone would shift times that it skips for daylight saving.
+    instant = f"try_to_timestamp(concat({trimmed(text)}, ' Z'), {literal(f'{pattern} X')})"
+    return f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ'1970-01-01')"
+
+
+def read_date(text: str, extra_formats: Sequence[str] = ()) -> str:
     """The date of a cell that ``read_time`` can read."""
-    return f"cast({read_time(text)} AS date)"
+    return f"cast({read_time(text, extra_formats)} AS date)"
 
 
 def read_number(text: str) -> str:

@@ -18,9 +18,8 @@ _READERS = {
     "string": blank_to_null,
     "int": cells.read_integer,
     "double": cells.read_number,
-    "date": cells.read_date,
-    "timestamp_ntz": cells.read_time,
 }
+_TIME_READERS = {"date": cells.read_date, "timestamp_ntz": cells.read_time}
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
@@ -91,10 +90,12 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     return pick(rows, **selection)
 
 
-def _converted(value: str, kind: str, wanted: str) -> str:
+def _converted(value: str, kind: str, wanted: str, time_formats: Sequence[str]) -> str:
     """The expression that turns a value of type ``kind`` into ``wanted``, or into null."""
     if kind == "string" and wanted in _READERS:
         return _READERS[wanted](value)
+    if kind == "string" and wanted in _TIME_READERS:
+        return _TIME_READERS[wanted](value, time_formats)
     if kind in ("float", "double"):
         value = f"nanvl({value}, NULL)"
     if wanted == "id":
@@ -102,16 +103,20 @@ def _converted(value: str, kind: str, wanted: str) -> str:
     return f"try_cast({value} AS {wanted})"
 
 
-def convert(rows: DataFrame, conversions: Mapping[str, Conversion]) -> DataFrame:
+def convert(
+    rows: DataFrame, conversions: Mapping[str, Conversion], time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Convert columns. Unreadable values become null and absent columns are skipped.
 
+    ``time_formats`` are further spellings to try on text that is read as a date or time.
+
     Raises:
         ValueError: A custom conversion cannot be applied to its column.
     """
     kinds = dict(rows.dtypes)
     present = {name: conversion for name, conversion in conversions.items() if name in kinds}
     by_type = {
-        name: _converted(quoted(name), kinds[name], wanted)
+        name: _converted(quoted(name), kinds[name], wanted, time_formats)
         for name, wanted in present.items()
         if isinstance(wanted, str)
     }

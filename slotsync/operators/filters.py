@@ -1,5 +1,7 @@
 """Selecting rows by key and by time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from slotsync.functions.cells import read_time
@@ -13,14 +15,16 @@ def with_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(f"coalesce({quoted(key)}, '') <> ''")
 
 
-def within(rows: DataFrame, column: str, period: Period) -> DataFrame:
+def within(
+    rows: DataFrame, column: str, period: Period, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Rows whose time, typed or as text, lies in the period. Without the column there are none."""
     kind = dict(rows.dtypes).get(column)
     if kind is None:
         return rows.limit(0)
     if kind != "string":
         return rows.where(period.holds(quoted(column)))
-    timed = derive(rows, _time=computed_once(read_time(quoted(column))))
+    timed = derive(rows, _time=computed_once(read_time(quoted(column), time_formats)))
     return timed.where(period.holds("_time")).drop("_time")
 
 
@@ -29,4 +33,6 @@ def recently_modified(
 ) -> DataFrame:
     """Rows modified within the look-back days. A missing column raises ``KeyError``."""
     require_columns(rows, [column], "The table to filter by modification time")
-    return within(rows, column, settings.recency) if settings.recency else rows
+    if not settings.recency:
+        return rows
+    return within(rows, column, settings.recency, settings.time_formats)

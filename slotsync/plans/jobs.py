@@ -5,6 +5,8 @@ tables of the data folder never change.
 """
 
 import logging
+from calendar import MONDAY
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,10 @@ from slotsync.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+DAY_FIRST_RUN = replace(EXTRACT_RUN, time_formats=("d/M/yyyy H:mm",), week_start_day=MONDAY)
+
+_PUBLISHED_CHANGE = {"change_type": "string", "target_action": "string", **RECORD}
+
 
 def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the catalog, patient and insurer sheets into four lookups with one value per key."""
@@ -75,11 +81,13 @@ def payer_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(coded, "fetch_seq", "patient_case_name", "case_name_id")
 
 
-def standardize_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_extract(
+    spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
+) -> DataFrame:
     """Clean the extract, derive its columns, drop repeats, and log what is wrong with it."""
-    extract = read_table(spark, data_dir, "appt_extract")
+    extract, lookups = read_table(spark, data_dir, "appt_extract"), Lookups.read(spark, data_dir)
     workspace = Workspace(spark, "standardize")
-    standardized, _ = standardize_checked(extract, Lookups.read(spark, data_dir), workspace)
+    standardized, _ = standardize_checked(extract, lookups, settings, workspace)
     return standardized
 
 
@@ -95,21 +103,21 @@ def reconcile_snapshot(
     spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
 ) -> DataFrame:
     """Combine the extract with the mirror, turning vanished appointments into tombstones."""
-    return pick(reconcile_folder(spark, data_dir, settings.window), *RECORD)
+    return pick(reconcile_folder(spark, data_dir, settings), *RECORD)
 
 
 def change_delta(
     spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
 ) -> DataFrame:
     """Find the appointments that are new, changed or deleted since the mirror was published."""
-    return delta_of(reconcile_folder(spark, data_dir, settings.window)).drop("fetch_seq")
+    return delta_of(reconcile_folder(spark, data_dir, settings)).drop("fetch_seq")
 
 
 def held_back_changes(
     spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
 ) -> DataFrame:
     """List the changes that would reach the mirror but not the warehouse, with the reason."""
-    return held_back(delta_of(reconcile_folder(spark, data_dir, settings.window)), settings)
+    return held_back(delta_of(reconcile_folder(spark, data_dir, settings)), settings)
 
 
 def impacted_mirror_rows(
@@ -152,7 +160,7 @@ def sync_run(spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRAC
     destinations = Destinations.copy_of(workspace, data_dir)
     extract = read_table(spark, data_dir, "appt_extract")
     run_sync(extract, Lookups.read(spark, data_dir), destinations, settings, workspace)
-    return destinations.read()
+    return destinations.read(settings.time_formats)
 
 
 def sync_first_load(
@@ -177,7 +185,6 @@ def sync_from_responses(
     destinations = Destinations.copy_of(workspace, data_dir)
     target = destinations.warehouse.target
     before = target.version
-    columns = {"change_type": "string", "target_action": "string", **RECORD}
     try:
         result = run_sync_from_responses(
             read_table(spark, data_dir, "api_responses"),
@@ -189,10 +196,27 @@ def sync_from_responses(
         )
     except IncompleteFetch as gaps:
         log.error("The run failed and published nothing: %s", gaps)
-        return constant_rows(spark, columns)
-    merged = pick(target.read(since=before), KEY, "action").where("action <> 'kept'")
+        return constant_rows(spark, _PUBLISHED_CHANGE)
+    return _with_target_action(result.delta, target.read(since=before), settings)
+
+
+def sync_local_conventions(
+    spark: SparkSession, data_dir: str, settings: SyncSettings = DAY_FIRST_RUN
+) -> DataFrame:
+    """Sync for clinics that write days first and start weeks on Monday, and list the changes."""
+    workspace = Workspace(spark, "sync")
+    destinations = Destinations.copy_of(workspace, data_dir)
+    target = destinations.warehouse.target
+    before = target.version
+    extract = read_table(spark, data_dir, "appt_extract")
+    result = run_sync(extract, Lookups.read(spark, data_dir), destinations, settings, workspace)
+    return _with_target_action(result.delta, target.read(since=before), settings)
+
+
+def _with_target_action(delta: DataFrame, target: DataFrame, settings: SyncSettings) -> DataFrame:
+    merged = pick(target, KEY, "action").where("action <> 'kept'")
     action = f"if({settings.is_recent()}, coalesce(action, 'kept'), 'not_staged')"
-    return pick(derive(result.delta.join(merged, KEY, "left"), target_action=action), *columns)
+    return pick(derive(delta.join(merged, KEY, "left"), target_action=action), *_PUBLISHED_CHANGE)
 
 
 def sync_restart_after_stop(

@@ -19,7 +19,7 @@ from slotsync.plans.lookups import Lookups
 from slotsync.plans.records import cleaned, typed_cells
 from slotsync.plans.standardize import standardize
 from slotsync.schema import DELETED, KEY, MIRROR, RECORD, VALUES
-from slotsync.settings import Period
+from slotsync.settings import Period, SyncSettings
 from slotsync.sources.tables import read_table
 
 CELL_CHANGES = differences("old_", "", VALUES)
@@ -27,7 +27,7 @@ CELL_CHANGES = differences("old_", "", VALUES)
 
 
 def reconcile(
-    standardized: DataFrame, mirror: DataFrame, lookups: Lookups, window: Period
+    standardized: DataFrame, mirror: DataFrame, lookups: Lookups, settings: SyncSettings
 ) -> DataFrame:
     """One record per appointment that was fetched or has vanished from the window.
 
@@ -45,12 +45,12 @@ def reconcile(
         key=KEY,
         fresh_order="fetch_seq",
         published_order="row_num",
-        expected=window.holds(read_time("start_date")),
+        expected=settings.window.holds(read_time("start_date", settings.time_formats)),
     )
     cells = pairs.selectExpr(f"{KEY} AS id", "fresh", "vanished", "old IS NULL AS is_new", "old.*")
     old_values = {f"old_{name}": name for name in VALUES}
     combined = pick(
-        code_break(typed_cells(cells)),
+        code_break(typed_cells(cells, time_formats=settings.time_formats)),
         "vanished",
         "is_new",
         appt_id="id",
@@ -70,11 +70,11 @@ def reconcile(
     return pick(settled, *RECORD, "fetch_seq", *old_values, change_type=computed_once(change_type))
 
 
-def reconcile_folder(spark: SparkSession, data_dir: str, window: Period) -> DataFrame:
+def reconcile_folder(spark: SparkSession, data_dir: str, settings: SyncSettings) -> DataFrame:
     """Standardize a data folder's extract and reconcile it with the folder's mirror."""
     lookups = Lookups.read(spark, data_dir)
-    standardized = standardize(read_table(spark, data_dir, "appt_extract"), lookups)
-    return reconcile(standardized, read_table(spark, data_dir, "appt_mirror"), lookups, window)
+    standardized = standardize(read_table(spark, data_dir, "appt_extract"), lookups, settings)
+    return reconcile(standardized, read_table(spark, data_dir, "appt_mirror"), lookups, settings)
 
 
 def delta_of(reconciled: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading fetched rows and mirror rows as typed records."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -48,7 +48,7 @@ TEXT_RULES: dict[str, Callable[[str], str]] = {
 }
 
 
-def cleaned(*fields: str) -> dict[str, str]:
+def cleaned(*fields: str, time_formats: Sequence[str] = ()) -> dict[str, str]:
     """For each named source field, the expression for its clean, typed value. Blanks are null."""
 
     def expression(field: str) -> str:
@@ -56,7 +56,7 @@ def cleaned(*fields: str) -> dict[str, str]:
         if field in ID_COLUMNS:
             return plain_id(text)
         if field in TIME_COLUMNS:
-            return read_time(text)
+            return read_time(text, time_formats)
         # Most values arrive tidy, and testing for that costs far less than cleaning them.
         return blank_to_null(f"if({is_tidy(field)}, {field}, {TEXT_RULES[field](text)})")
 
@@ -64,30 +64,38 @@ def cleaned(*fields: str) -> dict[str, str]:
 
 
 def typed_cells(
-    cells: DataFrame, conversions: Mapping[str, Conversion] = RECORD_CONVERSIONS
+    cells: DataFrame,
+    conversions: Mapping[str, Conversion] = RECORD_CONVERSIONS,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The rows with their record columns read from text. Other columns stay as they are."""
     times = {name: conversions[name] for name in TIME_COLUMNS}
     others = {name: conversions[name] for name in conversions if name not in times}
-    return convert(code_break(convert(cells, times)), others)
+    return convert(code_break(convert(cells, times, time_formats)), others, time_formats)
 
 
 def typed_mirror(
-    mirror: DataFrame, conversions: Mapping[str, Conversion] | None = None
+    mirror: DataFrame,
+    conversions: Mapping[str, Conversion] | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Every mirror row as ``row_num`` and a typed record; nothing is cleaned or recomputed.
 
     Columns are matched by name: absent ones are null and extra ones are dropped.
     ``conversions`` replaces the usual conversion of the columns that it names.
     """
-    return typed_cells(conform(mirror, MIRROR), {**RECORD_CONVERSIONS, **(conversions or {})})
+    chosen = {**RECORD_CONVERSIONS, **(conversions or {})}
+    return typed_cells(conform(mirror, MIRROR), chosen, time_formats)
 
 
 def current_records(mirror: DataFrame) -> DataFrame:
-    """Each appointment's last mirror row as ``row_num`` and a typed record."""
+    """Each appointment's last mirror row as ``row_num`` and a typed record.
+
+    The id is not touched after grouping, so a later join on it needs no second shuffle.
+    """
     cells = pick(mirror, *(name for name in MIRROR if name in mirror.columns))
     keyed = with_key(derive(cells, appt_id=plain_id(KEY)), KEY)
-    return typed_mirror(last_per_key(keyed, [KEY], ["row_num"]))
+    return typed_mirror(last_per_key(keyed, [KEY], ["row_num"]), {KEY: lambda key: key})
 
 
 def fingerprints(records: DataFrame, position: str) -> DataFrame:

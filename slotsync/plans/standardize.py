@@ -1,11 +1,13 @@
 """From raw fetched rows to clean records with their derived columns."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from slotsync.operators.columns import code_break, derive, pick, require_columns
+from slotsync.functions.calendar import WEEK_START_DAY
+from slotsync.operators.columns import aggregate, code_break, derive, pick, require_columns
 from slotsync.operators.dedup import first_copies
 from slotsync.operators.filters import with_key
 from slotsync.plans.enrich import with_calendar, with_completion, with_service
@@ -13,6 +15,7 @@ from slotsync.plans.lookups import Lookups
 from slotsync.plans.quality import applicable_rules
 from slotsync.plans.records import TEXT_RULES, cleaned
 from slotsync.schema import KEY, RECORD, SOURCE_FIELDS, TIME_COLUMNS
+from slotsync.settings import SyncSettings
 from slotsync.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -20,30 +23,35 @@ log = logging.getLogger(__name__)
 # The payer code is settled only after the mirror has filled the gaps.
 STANDARD_COLUMNS = tuple(name for name in RECORD if name != "case_name_id")
 
-NAMED_STATUSES = 50
 
-
-def clean_rows(fetched: DataFrame, *keep: str) -> DataFrame:
+def clean_rows(fetched: DataFrame, *keep: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep`` and the clean source fields of every row that has an id."""
     require_columns(fetched, [*keep, *SOURCE_FIELDS], "The extract")
-    ids_and_times = cleaned(*(name for name in SOURCE_FIELDS if name not in TEXT_RULES))
+    parsed_fields = (name for name in SOURCE_FIELDS if name not in TEXT_RULES)
+    ids_and_times = cleaned(*parsed_fields, time_formats=time_formats)
     parsed = with_key(pick(fetched, *keep, *TEXT_RULES, **ids_and_times), KEY)
     return code_break(derive(code_break(parsed), **cleaned(*TEXT_RULES)))
 
 
-def enrich_rows(clean: DataFrame, lookups: Lookups) -> DataFrame:
+def enrich_rows(clean: DataFrame, lookups: Lookups, first_day: int = WEEK_START_DAY) -> DataFrame:
     """Add service, completion, hours and the calendar columns to clean rows."""
-    return with_calendar(with_completion(with_service(clean, lookups.service), lookups.done))
+    completed = with_completion(with_service(clean, lookups.service), lookups.done)
+    return with_calendar(completed, first_day)
 
 
-def distinct_versions(extract: DataFrame) -> DataFrame:
+def distinct_versions(extract: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """The clean source fields without repeats, each with the first ``fetch_seq`` it came at."""
-    return first_copies(clean_rows(extract, "fetch_seq"), "fetch_seq")
+    return first_copies(clean_rows(extract, "fetch_seq", time_formats=time_formats), "fetch_seq")
 
 
-def standardize(extract: DataFrame, lookups: Lookups) -> DataFrame:
+def standardize(extract: DataFrame, lookups: Lookups, settings: SyncSettings) -> DataFrame:
     """Clean the extract, drop repeats and derive columns. Differing versions of an id all stay."""
-    return pick(enrich_rows(distinct_versions(extract), lookups), "fetch_seq", *STANDARD_COLUMNS)
+    return pick(_enriched_versions(extract, lookups, settings), "fetch_seq", *STANDARD_COLUMNS)
+
+
+def _enriched_versions(extract: DataFrame, lookups: Lookups, settings: SyncSettings) -> DataFrame:
+    versions = distinct_versions(extract, settings.time_formats)
+    return enrich_rows(versions, lookups, settings.week_start_day)
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,8 @@ class ExtractFindings:
         null_times: Per time column, the rows in which it is missing or unreadable.
         negative_durations: Rows that end before they start.
         unmapped_status_rows: Rows whose status the catalog lacks.
-        unmapped_statuses: The most frequent of those statuses.
+        unmapped_statuses: Every such ``status`` with its ``row_count``; readable for as long as
+            the workspace exists.
         rule_violations: Per broken output rule, the rows that break it.
     """
 
@@ -63,7 +72,7 @@ class ExtractFindings:
     null_times: dict[str, int]
     negative_durations: int
     unmapped_status_rows: int
-    unmapped_statuses: list[str]
+    unmapped_statuses: DataFrame
     rule_violations: dict[str, int]
 
     def warnings(self) -> list[str]:
@@ -71,36 +80,37 @@ class ExtractFindings:
         counts = {
             **{f"have no readable {name}": rows for name, rows in self.null_times.items()},
             "end before they start": self.negative_durations,
-            f"have a status that the catalog lacks: {self.unmapped_statuses}": (
-                self.unmapped_status_rows
-            ),
+            "have a status that the catalog lacks": self.unmapped_status_rows,
             **{f"break the rule {name}": rows for name, rows in self.rule_violations.items()},
         }
         return [f"{rows} rows {finding}" for finding, rows in counts.items() if rows]
 
 
 def standardize_checked(
-    extract: DataFrame, lookups: Lookups, workspace: Workspace
+    extract: DataFrame, lookups: Lookups, settings: SyncSettings, workspace: Workspace
 ) -> tuple[DataFrame, ExtractFindings]:
     """Standardize and save the extract, and log the faults counted during that same pass."""
     rules = applicable_rules(STANDARD_COLUMNS)
     unmapped = "if(status_known, NULL, confirmation_status)"
     rows, figures = workspace.save(
-        enrich_rows(distinct_versions(extract), lookups),
+        _enriched_versions(extract, lookups, settings),
         negative_durations="count_if(end_date < start_date)",
         unmapped_rows=f"count({unmapped})",
-        unmapped=f"approx_top_k({unmapped}, {NAMED_STATUSES + 1}, 1000).item",
         **{name: f"count_if({name} IS NULL)" for name in TIME_COLUMNS},
         **{name: f"count_if({broken})" for name, broken in rules.items()},
     )
+    statuses = pick(rows, status=unmapped).where("status IS NOT NULL")
     findings = ExtractFindings(
         rows=figures["rows"],
         null_times={name: figures[name] for name in TIME_COLUMNS},
         negative_durations=figures["negative_durations"],
         unmapped_status_rows=figures["unmapped_rows"],
-        unmapped_statuses=[status for status in figures["unmapped"] if status][:NAMED_STATUSES],
+        unmapped_statuses=aggregate(statuses, ["status"], row_count="count(1)"),
         rule_violations={name: figures[name] for name in rules if figures[name]},
     )
     for warning in findings.warnings():
         log.warning("Extract: %s", warning)
+    if findings.unmapped_status_rows:
+        for status, row_count in findings.unmapped_statuses.toLocalIterator():
+            log.warning("Extract: the catalog lacks the status %r of %d rows", status, row_count)
     return pick(rows, "fetch_seq", *STANDARD_COLUMNS), findings

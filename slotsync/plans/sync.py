@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
 from functools import reduce
@@ -54,9 +54,15 @@ class Destinations:
         if self.warehouse:
             self.warehouse.require_tables()
 
-    def read(self) -> DataFrame:
+    def expire(self) -> None:
+        """Free the files that this process wrote and has since superseded."""
+        self.mirror.table.expire()
+        if self.warehouse:
+            self.warehouse.target.expire()
+
+    def read(self, time_formats: Sequence[str] = ()) -> DataFrame:
         """Every stored row as a typed record, with its ``sink``: ``target`` or ``mirror``."""
-        sinks = {"mirror": typed_mirror(self.mirror.read())}
+        sinks = {"mirror": typed_mirror(self.mirror.read(), time_formats=time_formats)}
         if self.warehouse:
             sinks["target"] = self.warehouse.target.read()
         labelled = (derive(rows, sink=f"'{sink}'") for sink, rows in sinks.items())
@@ -115,18 +121,18 @@ def run_sync(
         extract: The raw source fields with their arrival order, ``fetch_seq``.
         lookups: The catalog, patient and insurer lookups.
         destinations: Where to publish. They are checked before anything is read.
-        settings: The clock, the window and the look-back days.
+        settings: The clock, the window, the look-back days and the local conventions.
         workspace: Where intermediate results are saved.
         on_delta: Called with a delta that has rows, before any destination is written.
         stop_requested: Asked between the two destinations, to end the run there.
     """
     destinations.check()
-    standardized, findings = standardize_checked(extract, lookups, workspace)
+    standardized, findings = standardize_checked(extract, lookups, settings, workspace)
     if not findings.rows and not settings.allow_empty_extract:
         log.warning("The extract has no appointments; nothing is published")
         return SyncResult(Outcome.EMPTY_EXTRACT, findings, constant_rows(workspace.spark, DELTA))
 
-    reconciled = reconcile(standardized, destinations.mirror.read(), lookups, settings.window)
+    reconciled = reconcile(standardized, destinations.mirror.read(), lookups, settings)
     delta, figures = workspace.save(delta_of(reconciled), **_COUNT_CHANGES)
     changes = Counter({change: figures[change] for change in CHANGE_TYPES})
     log.info("Delta: %s", dict(changes))
@@ -191,7 +197,7 @@ def count_stages(
 ) -> DataFrame:
     """A dry run: the ``row_count`` of each input and stage of a sync, by ``metric``."""
     lookups = Lookups.from_sheets(catalog, patients, insurers)
-    standardized = standardize(extract, lookups)
+    standardized = standardize(extract, lookups, settings)
     tables = {
         "catalog_rows": distinct_catalog(catalog),
         "patient_rows": patients,
@@ -204,7 +210,7 @@ def count_stages(
     totals.append(aggregate(standardized, [], standardized="count(fetch_seq)"))
     totals.append(
         aggregate(
-            reconcile(standardized, mirror, lookups, settings.window),
+            reconcile(standardized, mirror, lookups, settings),
             [],
             reconciled="count(1)",
             **_COUNT_CHANGES,

@@ -1,9 +1,11 @@
 """The clock and the date ranges that decide what a sync fetches, deletes and publishes."""
 
 from calendar import monthrange
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
+from slotsync.functions.calendar import WEEK_START_DAY
 from slotsync.functions.sql import literal
 
 
@@ -32,6 +34,9 @@ class SyncSettings:
             every change, which also keeps old deletions from being held back.
         allow_empty_extract: Publish even when the source returned nothing, which deletes every
             appointment in the window.
+        time_formats: Spark datetime patterns without a zone, such as ``d/M/yyyy H:mm``. They are
+            tried in order on extract and mirror times that the usual spellings cannot read.
+        week_start_day: The first day of the business week, from Monday as 0.
     """
 
     clock: datetime
@@ -40,6 +45,8 @@ class SyncSettings:
     slice_days: int = 8
     look_back_days: int | None = 10
     allow_empty_extract: bool = False
+    time_formats: Sequence[str] = ()
+    week_start_day: int = WEEK_START_DAY
 
     def __post_init__(self) -> None:
         if not isinstance(self.clock, datetime) or self.clock.tzinfo is not None:
@@ -51,6 +58,10 @@ class SyncSettings:
             value = getattr(self, name)
             if not isinstance(value, int) or value < minimum:
                 raise ValueError(f"{name} must be a whole number from {minimum}, not {value!r}")
+        if self.week_start_day not in range(7):
+            raise ValueError(f"week_start_day must be from 0 to 6, not {self.week_start_day!r}")
+        if isinstance(self.time_formats, str):
+            raise ValueError(f"time_formats must be a list of patterns, not {self.time_formats!r}")
 
     @property
     def window(self) -> Period:

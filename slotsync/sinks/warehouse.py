@@ -106,12 +106,13 @@ class Warehouse:
         self.require_tables()
         recent = recently_modified(records, settings)
         if ("last_modified_date", "string") in records.dtypes:
-            recent = typed_cells(recent)
+            recent = typed_cells(recent, time_formats=settings.time_formats)
         recent = recent.where(f"{KEY} IS NOT NULL")
         if recent.isEmpty():
             log.info("No recent rows for the warehouse")
             return Counter()
         staged = self.load(self.staging_name, pick(recent, tie_break, *RECORD), "replace")
+        self.staging.expire()
         return Counter(staged=staged, **self.merge(tie_break))
 
     def backfill(self, records: DataFrame) -> Counter:

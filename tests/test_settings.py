@@ -39,6 +39,8 @@ def test_recency_ends_at_the_first_midnight_from_the_clock(clock, end):
         {"months_forward": 1.5},
         {"slice_days": 0},
         {"look_back_days": -1},
+        {"week_start_day": 7},
+        {"time_formats": "d/M/yyyy"},
     ],
 )
 def test_impossible_settings_are_refused(fault):
