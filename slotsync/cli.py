@@ -17,6 +17,8 @@ from slotsync.schema import KEY, MIRROR, SHEET_HEADERS, TABLES
 from slotsync.session import build_session
 from slotsync.settings import EXTRACT_RUN, SyncSettings
 from slotsync.sinks.export import TextExport
+from slotsync.sinks.plain_table import PlainTable
+from slotsync.sinks.retention import clean_up
 from slotsync.sinks.table import Table
 from slotsync.sources.responses import IncompleteFetch
 from slotsync.sources.sheets import read_positioned_sheet
@@ -27,6 +29,8 @@ from slotsync.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -124,6 +128,27 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     print(export.folder)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the warehouse as an ordinary table in the session's catalog."""
+    target = Destinations.at(spark, options.state).warehouse.target
+    published = PlainTable(spark, options.table, f"{options.state}/published/{options.table}")
+    published.publish(target.read())
+    for path in published.unused_paths():
+        print(path)
+
+
+def _clean_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact the mirror and the warehouse, and list the folders that can now be removed."""
+    destinations = Destinations.at(spark, options.state)
+    warehouse = destinations.warehouse
+    if options.bucket_target:
+        warehouse.target.bucket_by(KEY)
+    for table in (warehouse.staging, warehouse.target, destinations.mirror.table):
+        clean_up(table)
+        for path in table.unused_paths():
+            print(path)
+
+
 def _given_settings(options: argparse.Namespace) -> dict[str, object]:
     names = {field.name for field in fields(SyncSettings)}
     return {name: value for name, value in vars(options).items() if name in names}
@@ -133,6 +158,10 @@ def _days_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _weekday(name: str) -> int:
+    return WEEKDAYS.index(name.lower())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slotsync", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
@@ -150,6 +179,15 @@ def _parser() -> argparse.ArgumentParser:
     window.add_argument("--look-back-days", type=_days_or_all, help="a number of days, or 'all'")
     window.add_argument("--allow-empty-extract", action="store_true")
 
+    local = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+    local.add_argument(
+        "--time-format",
+        dest="time_formats",
+        action="append",
+        help="a further spelling of times, such as 'd/M/yyyy H:mm'; may be repeated",
+    )
+    local.add_argument("--week-start-day", type=_weekday, help="such as monday; by default friday")
+
     def command(name: str, action: Command, *shared: argparse.ArgumentParser):
         added = commands.add_parser(name, help=action.__doc__, parents=shared)
         added.set_defaults(action=action)
@@ -168,15 +206,23 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--mirror-files", help="Parquet files that hold the mirror so far")
     init.add_argument("--target-files", help="Parquet files that hold the warehouse table so far")
 
-    sync = command("sync", _sync, data, state, window)
+    sync = command("sync", _sync, data, state, window, local)
     sync.add_argument("--clock", type=datetime.fromisoformat, required=True, help="fetch time")
     sync.add_argument("--from-responses", action="store_true", help="start from raw XML answers")
 
-    follow = command("follow", _follow, data, state, window)
+    follow = command("follow", _follow, data, state, window, local)
     follow.add_argument("--interval", help="keep running and look this often, such as '6 hours'")
 
     export = command("export", _export, state)
     export.add_argument("--to", required=True, help="destination of the export")
     export.add_argument("--files", type=int, help="number of files; by default, by size")
     export.add_argument("--chunk-rows", type=int, help="cut into pieces of this many rows")
+
+    publish = command("publish", _publish, state)
+    publish.add_argument("--table", required=True, help="the name that other tools query")
+
+    cleaning = command("clean-up", _clean_up, state)
+    cleaning.add_argument(
+        "--bucket-target", action="store_true", help="lay a large target out by appointment id"
+    )
     return parser

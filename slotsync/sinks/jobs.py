@@ -4,7 +4,9 @@ Each job works on its own copy of the destination, inside a new workspace, and r
 reads back. The tables of the data folder never change.
 """
 
+from datetime import datetime
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +14,25 @@ from slotsync.operators.columns import aggregate, as_text, derive, pick
 from slotsync.plans.records import current_records
 from slotsync.schema import DELETED, KEY, RECORD, TABLES, VALUES
 from slotsync.settings import EXTRACT_RUN, SyncSettings
+from slotsync.sinks import retention
 from slotsync.sinks.copies import copy_of_mirror, copy_of_warehouse
 from slotsync.sinks.export import TextExport
+from slotsync.sinks.mirror import Mirror
+from slotsync.sinks.plain_table import PlainTable
+from slotsync.sinks.table import Table
 from slotsync.sinks.warehouse import Warehouse, update_columns
 from slotsync.sources.tables import read_table, table_path
 from slotsync.workspace import Workspace
 
+DEFAULT_PURGE_CUTOFF = datetime(2024, 7, 1)
+
+
+def _with_backlog(workspace: Workspace, data_dir: str) -> Warehouse:
+    warehouse = Warehouse(workspace.spark, workspace.path("warehouse"))
+    warehouse.staging.create(TABLES["appt_staging"], table_path(data_dir, "appt_staging"))
+    warehouse.target.create(RECORD, table_path(data_dir, "appt_target"))
+    return warehouse
+
 
 def warehouse_publish(
     spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
@@ -31,9 +46,8 @@ def warehouse_publish(
 
 def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a backlog with several versions per appointment, rewriting only rows that differ."""
-    warehouse = Warehouse(spark, Workspace(spark, "merge").path("warehouse"))
-    warehouse.staging.create(TABLES["appt_staging"], table_path(data_dir, "appt_staging"))
-    before = warehouse.target.create(RECORD, table_path(data_dir, "appt_target")).version
+    warehouse = _with_backlog(Workspace(spark, "merge"), data_dir)
+    before = warehouse.target.version
     warehouse.merge(tie_break="load_seq")
     return warehouse.target.read(since=before)
 
@@ -134,9 +148,10 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the mirror with one row per appointment, keeping the last copy and the order."""
-    mirror = copy_of_mirror(Workspace(spark, "compaction"), data_dir)
-    mirror.compact()
-    stored = mirror.table.read().withColumnRenamed("row_num", "new_row_num")
+    workspace = Workspace(spark, "compaction")
+    mirror = copy_of_mirror(workspace, data_dir)
+    origins = mirror.compact(workspace)
+    stored = mirror.read().join(origins, "row_num").withColumnRenamed("row_num", "new_row_num")
     return pick(stored, KEY, "old_row_num", "new_row_num", "copies", *VALUES)
 
 
@@ -145,3 +160,51 @@ def chunked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export = TextExport(spark, Workspace(spark, "chunks").path("export"))
     export.write_chunks(read_table(spark, data_dir, "appt_staging"), order="load_seq")
     return export.describe_chunks("load_seq")
+
+
+def warehouse_plain_table(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Publish the warehouse as an ordinary catalog table, before and after merging the backlog."""
+    workspace, name = Workspace(spark, "plain"), name or f"appointments_{uuid4().hex}"
+    warehouse = _with_backlog(workspace, data_dir)
+    published = PlainTable(spark, name, workspace.path("published"))
+    published.publish(warehouse.target.read())
+    warehouse.merge(tie_break="load_seq")
+    published.publish(warehouse.target.read())
+    return spark.table(name)
+
+
+def storage_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace, merge and upsert, free the superseded data, and count what the files still hold."""
+    workspace = Workspace(spark, "cleanup")
+    warehouse = Warehouse(spark, workspace.path("warehouse"))
+    mirror = Mirror(spark, workspace.path("mirror"))
+    tables = {"staging": warehouse.staging, "target": warehouse.target, "mirror": mirror.table}
+    for table, source in zip(tables.values(), ("appt_target", "appt_target", "appt_mirror")):
+        table.replace(read_table(spark, data_dir, source))
+
+    backlog = read_table(spark, data_dir, "appt_staging")
+    warehouse.staging.replace(backlog)
+    warehouse.merge(tie_break="load_seq")
+    mirror.upsert(backlog, order="load_seq")
+    for table in tables.values():
+        retention.clean_up(table)
+    return retention.storage_report(tables)
+
+
+def inactive_patient_purge(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_PURGE_CUTOFF
+) -> DataFrame:
+    """Erase the patients last booked before a cutoff from all four tables, and give a receipt."""
+    workspace = Workspace(spark, "purge")
+    sources = {
+        "target": "appt_target",
+        "staging": "appt_staging",
+        "mirror": "appt_mirror",
+        "sheet": "patients",
+    }
+    tables = {name: Table(spark, workspace.path(name)) for name in sources}
+    for name, source in sources.items():
+        tables[name].replace(read_table(spark, data_dir, source))
+    receipt = workspace.save(retention.inactive_patients(tables, cutoff)).rows
+    retention.erase_patients(tables, receipt)
+    return receipt

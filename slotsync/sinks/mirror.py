@@ -77,20 +77,18 @@ class Mirror:
         self.table.widen(MIRROR)
         return self.table.append(self._numbered(records, order))
 
-    def compact(self) -> int:
-        """Keep only the last row of each appointment, close the gaps, and count what is left.
+    def compact(self, workspace: Workspace) -> DataFrame:
+        """Keep only the last row of each appointment, and close the gaps.
 
-        Rows without an id and extra columns are dropped. The columns ``old_row_num`` and
-        ``copies`` record where each row came from.
+        Rows without an id and extra columns are dropped. Returns, per new ``row_num``, the row's
+        ``old_row_num`` and how many ``copies`` there were.
         """
         keyed = with_key(pick(self.read(), "row_num", *VALUES, appt_id=plain_id(KEY)), KEY)
         last = last_per_key(keyed, [KEY], ["row_num"], copies="count(1)")
-        with Workspace(self.spark, "compaction") as workspace:
-            kept = workspace.save(last.withColumnRenamed("row_num", "old_row_num")).rows
-            numbered = number_rows(kept, "old_row_num", "row_num", FIRST_DATA_ROW)
-            numbers = ["row_num", "old_row_num", "copies"]
-            rows = pick(numbered, *MIRROR, "old_row_num", "copies")
-            return self.table.replace(as_text(rows, keep=numbers))
+        kept = workspace.save(last.withColumnRenamed("row_num", "old_row_num")).rows
+        numbered = number_rows(kept, "old_row_num", "row_num", FIRST_DATA_ROW)
+        self.table.replace(as_text(pick(numbered, *MIRROR), keep=["row_num"]))
+        return pick(numbered, "row_num", "old_row_num", "copies")
 
     def _numbered(self, records: DataFrame, order: str) -> DataFrame:
         last_row = self.table.read().selectExpr("max(row_num)").first()[0]

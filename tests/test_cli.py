@@ -20,6 +20,7 @@ FETCHED = {
     "confirmation_status": "seen",
     "patient_id": "10",
     "appointment_reason": "intake",
+    "start_date": "27.12.2024",
 }
 
 
@@ -51,11 +52,19 @@ def test_from_sheets_through_a_sync_to_an_export(spark, tmp_path, capsys):
     add_file(data[1], "appt_extract", [FETCHED])
 
     sync = ["sync", *data, *state, "--clock", "2024-12-16T06:00", "--look-back-days", "all"]
+    sync += ["--time-format", "d.M.yyyy", "--week-start-day", "Monday"]
     assert main(sync) == 1
     assert main(["init", *state, "--mirror-files", f"{data[1]}/appt_mirror.parquet"]) == 0
     assert main(sync) == 0
     assert values(Destinations.at(spark, state[1]).warehouse.target.read(), "appt_id") == ["7", "8"]
 
+    assert main(["clean-up", *state, "--bucket-target"]) == 0
+    assert main(["publish", *state, "--table", "appointments"]) == 0
+    assert values(spark.table("appointments"), "appt_id", "week_date") == [
+        ("7", None),
+        ("8", "12/23-12/29/24"),
+    ]
+
     assert main(["export", *state, "--to", str(tmp_path / "export"), "--files", "1"]) == 0
     (file,) = Path(capsys.readouterr().out.strip().removeprefix("file:")).glob("*.csv")
     shown = ("ID", "ConfirmationStatus", "Service", "Done", "CaseNameID", "Remark")

@@ -13,6 +13,7 @@ JOBS = all_jobs()
 ROWS_WITHOUT_INPUT = {
     "declared_type_check": 25,
     "load_lookups": 2,
+    "storage_cleanup": 3,
     "sync_restart_after_stop": 3,
     "sync_run_report": 12,
     "write_modes": 4,

@@ -7,9 +7,10 @@ import pytest
 
 from slotsync.schema import MIRROR, RECORD, text_columns
 from slotsync.settings import EXTRACT_RUN
-from slotsync.sinks import jobs
+from slotsync.sinks import jobs, retention
 from slotsync.sinks.export import TextExport
 from slotsync.sinks.mirror import Mirror, append_widening
+from slotsync.sinks.plain_table import PlainTable
 from slotsync.sinks.table import Table
 from slotsync.sinks.warehouse import Warehouse
 from slotsync.sources.sheets import read_positioned_sheet
@@ -132,7 +133,84 @@ def test_any_text_survives_an_export_and_nothing_earlier_does(spark, tmp_path, h
     rows = [(cell, cell) for cell in AWKWARD_CELLS]
     export.write(frame(spark, "a string, b string", [*rows, (None, None)]).repartition(20), header)
     assert values(TextExport(spark, tmp_path).read()) == sorted([*rows, ("", "")])
-    assert export.unused_paths() == [earlier]
+    assert not export.unused_paths() and not Path(earlier.removeprefix("file:")).exists()
+
+
+@pytest.mark.parametrize("chunked", [False, True])
+def test_a_shorter_export_clears_the_earlier_one_but_no_foreign_file(spark, tmp_path, chunked):
+    def write(rows):
+        export = TextExport(spark, tmp_path)
+        export.write_chunks(rows, "id", 2, header=False) if chunked else export.write(rows, False)
+
+    def lines_on_storage():
+        return sorted(line for file in tmp_path.rglob("*.csv") for line in file.read_text().split())
+
+    write(spark.range(10, 17))
+    (tmp_path / "data" / "notes.csv").write_text("foreign")
+    with pytest.raises(Exception, match="lost task"):
+        write(spark.range(8).selectExpr("id", "if(id = 7, raise_error('lost task'), 1) AS n"))
+    assert values(TextExport(spark, tmp_path).read(), "id") == [str(n) for n in range(10, 17)]
+    write(spark.range(3))
+    assert lines_on_storage() == ['"0"', '"1"', '"2"', "foreign"]
+
+
+def test_a_plain_table_keeps_its_name_and_survives_a_failed_write(spark, tmp_path):
+    published = PlainTable(spark, "default.visits", tmp_path)
+    published.publish(spark.range(0))
+    assert spark.table("visits").columns == ["id"]
+    published.publish(spark.range(2))
+    with pytest.raises(Exception, match="lost task"):
+        published.publish(spark.range(8).selectExpr("if(id = 7, raise_error('lost task'), id) id"))
+    assert values(spark.newSession().sql("SELECT * FROM visits")) == [(0,), (1,)]
+
+    published.publish(spark.range(5, 6))
+    assert values(spark.table("visits")) == [(5,)]
+    assert len(list((tmp_path / "data").iterdir())) == 1
+    with pytest.raises(ValueError, match="other columns"):
+        published.publish(frame(spark, "name string"))
+    with pytest.raises(ValueError, match="not published from"):
+        PlainTable(spark, "visits", tmp_path / "elsewhere").publish(spark.range(1))
+
+
+def test_cleaning_up_changes_no_row_and_frees_nothing_the_second_time(spark, warehouse):
+    for provider in ("Dr. A", "Dr. B"):
+        staged = frame(spark, "appt_staging", [RECENT | {"provider": provider}])
+        warehouse.publish(staged, EXTRACT_RUN, "load_seq")
+    tables = {"staging": warehouse.staging, "target": warehouse.target}
+    assert values(retention.storage_report(tables), "live_rows", "stored_rows") == [(1, 1), (1, 2)]
+    assert len(retention.clean_up(warehouse.target)) == 2
+    assert retention.clean_up(warehouse.target) == []
+    assert values(warehouse.target.stored_rows(), "provider") == ["Dr. B"]
+
+
+def test_a_purge_leaves_no_trace_of_inactive_patients(spark, workspace, tmp_path):
+    contents = {
+        "appt_target": [{"patient_id": "7", "start_date": at("2024-06-30 23:59")}],
+        "appt_mirror": [
+            {"patient_id": "007.0", "start_date": "soon"},
+            {"patient_id": "8", "start_date": "1/1/2024"},
+            {"patient_id": "8", "start_date": "7/1/2024"},
+            {"patient_id": "9"},
+            {"patient_id": "x7", "start_date": "1/1/2020"},
+        ],
+        "patients": [{"patient_id": " 7"}, {"patient_id": "10"}],
+    }
+    tables = {name: Table(spark, tmp_path / name) for name in contents}
+    for name, rows in contents.items():
+        tables[name].replace(frame(spark, name, rows))
+    receipt = workspace.save(retention.inactive_patients(tables, at("2024-07-01"))).rows
+    assert values(receipt) == [("7", at("2024-06-30 23:59"), 1, 1, 1)]
+    assert retention.erase_patients(tables, receipt) == []
+    on_storage = spark.read.schema("patient_id string").parquet(f"{tmp_path}/*/data/*")
+    assert values(on_storage, "patient_id") == ["10", "8", "8", "9", "x7"]
+    assert retention.inactive_patients(tables, at("2024-07-01")).isEmpty()
+
+
+def test_a_compacted_mirror_has_only_its_usual_columns(spark, workspace, tmp_path):
+    mirror = Mirror(spark, tmp_path)
+    mirror.table.replace(frame(spark, "appt_mirror", [{"appt_id": "7"}, {"appt_id": "7.0"}]))
+    assert values(mirror.compact(workspace)) == [(2, 3, 2)]
+    assert mirror.table.columns == MIRROR
 
 
 def test_an_ordered_export_reads_back_in_position(spark, workspace, tmp_path):
