@@ -18,8 +18,8 @@ def sliced_extract(
     responses = read_table(spark, data_dir, "api_responses")
     fetch = assemble_fetch(responses, settings.slice_dates, workspace)
     extract = Table(spark, workspace.path("extract"))
-    extract.replace(fetch.records.selectExpr("*", f"{fetch.complete} AS fetch_complete"))
-    return extract.read().drop("fetch_complete")
+    fetch.store(extract, statuses=Table(spark, workspace.path("extract_status")))
+    return extract.read()
 
 
 def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from slotsync.functions.sql import literals
 from slotsync.functions.text import has_content
-from slotsync.operators.columns import aggregate, code_break, derive, pick
+from slotsync.operators.columns import aggregate, code_break, constant_rows, derive, pick
 from slotsync.operators.joins import attach
 from slotsync.schema import SOURCE_ELEMENTS, ddl, text_columns
+from slotsync.sinks.table import Table
 from slotsync.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+FETCH_STATUS = {
+    "extract_version": "int",
+    "complete": "boolean",
+    "missing_slices": "string",
+    "unanswered_requests": "bigint",
+}
+
 _APPOINTMENT = f"struct<{ddl(text_columns(SOURCE_ELEMENTS.values()))}>"
 _RESPONSE = f"struct<Appointments array<struct<AppointmentData array<{_APPOINTMENT}>>>>"
 
@@ -34,9 +42,10 @@ _XML_OPTIONS = {
 }
 _PROLOG = r"\A\uFEFF?(?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE\s[^>\[]*(?:\[[^\]]*\]\s*)?>)?"
 
-# Spark matches element names in any case, so a miscased name is doubled into an unknown one.
+# Spark matches element names in any case, so a miscased name is doubled into an unknown one. So is
+# the envelope's name, lest a body close it.
 _NAMES = "|".join(["Response", "Appointments", "AppointmentData", *SOURCE_ELEMENTS.values()])
-_MISCASED_TAG = rf"(</?+)(?!(?:{_NAMES})[\s/>])((?i:{_NAMES}))(?=[\s/>])"
+_MISCASED_TAG = rf"(</?+)(?!(?:{_NAMES})[\s/>])((?i:{_NAMES}|_envelope))(?=[\s/>])"
 _CDATA = r"(?s)(<!\[CDATA\[.*?\]\]>)"
 
 
@@ -134,6 +143,17 @@ class Fetch:
         if not self.complete:
             raise IncompleteFetch(self.gaps)
 
+    def store(self, extract: Table, statuses: Table) -> None:
+        """Replace ``extract`` with the records, and add a row about them to ``statuses``.
+
+        The row names the ``extract_version`` that it describes. It is written first, so no stored
+        extract lacks one, not even an extract without records.
+        """
+        missing = ",".join(map(str, self.missing_slices))
+        status = (extract.version + 1, self.complete, missing, self.unanswered_requests)
+        statuses.upsert(constant_rows(extract.spark, FETCH_STATUS, [status]), "extract_version")
+        extract.replace(self.records)
+
     def as_extract(self) -> DataFrame:
         """The records with a ``fetch_seq`` that rises by response, then by record."""
         position = "cast(response_id AS decimal(19, 0)) * 10000000000 + record_num"

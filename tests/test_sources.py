@@ -9,6 +9,7 @@ from pyspark import TaskContext
 
 from slotsync.plans.lookups import insurer_lookup
 from slotsync.settings import RESPONSES_RUN
+from slotsync.sinks.table import Table
 from slotsync.sources import jobs
 from slotsync.sources.responses import (
     IncompleteFetch,
@@ -34,6 +35,7 @@ def answer(*records):
 ODD_BODIES = [
     *(None, "", " \u00a0\n", "timed out", "<", "<!-- nothing -->", "<?xml version='1.0'?>"),
     *("<Response/>", " <Response></Response>\n", "<Response><Appointments/></Response>"),
+    *("<Response/></_envelope>junk", "<Response><_envelope/></Response>"),
     *("<Response>text</Response>", "<Response a='1'><Other><ID>1</ID></Other></Response>"),
     *("<response/>", "<Fault><Response/></Fault>", "<!DOCTYPE html><html><p>x</p></html>"),
     *("<Fault>", "<Fault/>", "<Fault></Fault>x", "<Fault/><Fault/>", "<Fault> </Fault>"),
@@ -96,6 +98,7 @@ def test_the_quarantine_holds_every_unusable_answer(spark, data_dir):
     [
         ([(1, DAY, "<Fault/>"), (1, DAY, answer()), (2, NEXT_DAY, answer())], [], 0),
         ([(1, DAY, answer())], [NEXT_DAY], 0),
+        ([(1, DAY, "<Fault/>"), (2, NEXT_DAY, "<Fault/>")], [DAY, NEXT_DAY], 2),
         ([(1, DAY, answer()), (2, NEXT_DAY, answer()), (3, DAY, " cut <")], [], 1),
     ],
 )
@@ -108,6 +111,11 @@ def test_a_fetch_is_complete_only_if_everything_was_answered(
     assert fetch.complete == (not missing_slices and not unanswered)
     assert values(fetch.unusable, "body") == [body for *_, body in responses if body != answer()]
 
+    extract, statuses = (Table(spark, workspace.path()) for _ in range(2))
+    fetch.store(extract, statuses)
+    listed = ",".join(map(str, missing_slices))
+    assert values(statuses.read()) == [(extract.version, fetch.complete, listed, unanswered)]
+
 
 def test_a_live_fetch_asks_once_for_every_slice(workspace, tmp_path):
     page = answer("<ID>{}</ID>")
