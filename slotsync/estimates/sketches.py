@@ -99,10 +99,10 @@ def running_id_counts(summaries: DataFrame) -> DataFrame:
 def probably_all_vanished(extract: DataFrame, mirror: DataFrame, window: Period) -> DataFrame:
     """Vanished appointments, screened against a Bloom filter of the extract's ids.
 
-    Every reported appointment has vanished; fewer than one in a thousand go unreported.
+    Every reported appointment has vanished; about one in 250 goes unreported.
     """
     fetched = with_key(pick(extract, appt_id=plain_id(KEY)), KEY)
-    summary = BloomFilter.of(fetched, KEY, word_count=extract.count() // 2 + 1)
+    summary = BloomFilter.of(fetched, KEY, capacity=extract.count())
     published = pick(mirror, appt_id=plain_id(KEY), start=computed_once(read_time("start_date")))
     screened = summary.probe(with_key(within(published, "start", window), KEY), KEY, "fetched")
     return aggregate(screened.where("NOT fetched"), [KEY], first_start="min(start)")

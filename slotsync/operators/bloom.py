@@ -6,44 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotsync.functions.sql import quoted
-from slotsync.operators.columns import aggregate, derive
+from slotsync.operators.columns import aggregate, derive, pick
 from slotsync.operators.joins import attach
 
-BROADCAST_WORDS = 1 << 21
-"""The largest filter that is broadcast. A larger one is joined by a shuffle."""
+BROADCAST_KEYS = 1 << 25
+"""The largest filter that is broadcast, at two bytes a key. A larger one is joined by a shuffle."""
 
+_KEYS_PER_WORD = 4
+_PAGE_WORDS = 64
 _BITS_SET = 6
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A summary of a set of keys, in rows of 64 ``bits``.
+    """A summary of a set of keys, in rows of 64 words. All bits of a key lie in one word."""
 
-    All bits of a key lie in one ``word``. Words without keys take no room.
-    """
-
-    words: DataFrame
-    word_count: int
+    pages: DataFrame
+    capacity: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, word_count: int) -> "BloomFilter":
-        """Summarize a column. At two keys per word, about 1 in 3,000 other keys looks present."""
-        placed = derive(rows, _word=_word(key, word_count))
-        return cls(aggregate(placed, ["_word"], _bits=f"bit_or({_bits(key)})"), word_count)
+    def of(cls, rows: DataFrame, key: str, capacity: int) -> "BloomFilter":
+        """Summarize a column. With ``capacity`` keys, about 1 in 250 others looks present."""
+        placed = derive(rows, **_place(key, capacity))
+        words = aggregate(placed, ["_page", "_slot"], bits=f"bit_or({_bits(key)})")
+        pages = aggregate(
+            words, ["_page"], used="map_from_entries(collect_list(struct(_slot, bits)))"
+        )
+        filled = f"transform(sequence(0, {_PAGE_WORDS - 1}), slot -> coalesce(used[slot], 0))"
+        return cls(pick(pages, "_page", _words=filled), capacity)
 
     def probe(self, rows: DataFrame, key: str, into: str) -> DataFrame:
         """Add a column that is true for every key of the set, and false for nearly all others."""
-        placed = derive(rows, _word=_word(key, self.word_count))
-        if self.word_count <= BROADCAST_WORDS:
-            probed = placed.join(F.broadcast(self.words), "_word", "left")
+        placed = derive(rows, **_place(key, self.capacity))
+        if self.capacity <= BROADCAST_KEYS:
+            probed = placed.join(F.broadcast(self.pages), "_page", "left")
         else:
-            probed = attach(placed, self.words, ["_word"])
-        found = f"_bits IS NOT NULL AND ~_bits & ({_bits(key)}) = 0"
-        return derive(probed, **{into: found}).drop("_word", "_bits")
+            probed = attach(placed, self.pages, ["_page"])
+        found = f"_words IS NOT NULL AND ~_words[_slot] & ({_bits(key)}) = 0"
+        return derive(probed, **{into: found}).drop("_page", "_slot", "_words")
 
 
-def _word(key: str, word_count: int) -> str:
-    return f"pmod(xxhash64(1, {quoted(key)}), {word_count})"
+def _place(key: str, capacity: int) -> dict[str, str]:
+    pages = capacity // (_KEYS_PER_WORD * _PAGE_WORDS) + 1
+    return {
+        "_page": f"pmod(xxhash64(1, {quoted(key)}), {pages})",
+        "_slot": f"int(pmod(xxhash64(3, {quoted(key)}), {_PAGE_WORDS}))",
+    }
 
 
 def _bits(key: str) -> str:

@@ -9,7 +9,7 @@ from slotsync.operators.merge import newer_rows
 from slotsync.reports import terms
 from slotsync.schema import KEY, RECORD, VERSION_ORDER
 from slotsync.sinks.table import Batch, Table
-from slotsync.streaming.queries import StreamOptions, for_each_batch
+from slotsync.streaming.queries import StreamOptions, for_each_batch, with_group_key
 from slotsync.workspace import Workspace
 
 _NEWEST = (*VERSION_ORDER, "load_seq")
@@ -22,7 +22,9 @@ _LEDGER = {
     "appointments": "bigint",
     "completed": "bigint",
     "hours": "decimal(38,18)",
+    "group_key": "string",
 }
+_AMOUNTS = ("appointments", "completed", "hours")
 
 
 def merge_newest(changes: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
@@ -46,8 +48,8 @@ def track_weekly_totals(
     """Start booking each change's effect on the weekly totals per location into ``ledger``.
 
     A new version adds its own contribution and withdraws that of the version it replaces, which
-    ``current`` remembers. The ledger is written first: until ``current`` follows, a replay finds
-    the same winners and the ledger recognizes the batch.
+    ``current`` remembers. The ledger holds one balance per location and week. It is written first:
+    until ``current`` follows, a replay finds the same winners and the ledger recognizes the batch.
     """
     versions = pick(changes, KEY, *_NEWEST, *_WEEK, "confirmation_status", "done", "time_hours")
 
@@ -63,7 +65,7 @@ def track_weekly_totals(
                 completed=f"sum(if({terms.IS_COMPLETED}, sign, 0))",
                 hours=f"sum(try_cast(sign * time_hours AS {_LEDGER['hours']}))",
             )
-            ledger.append(entries, batch)
+            ledger.upsert(_new_balances(entries, ledger.read()), "group_key", batch)
             current.upsert(winners.drop("replaced"), KEY, batch)
 
     current.widen(dict(versions.dtypes))
@@ -73,14 +75,14 @@ def track_weekly_totals(
 
 def weekly_totals(ledger: DataFrame) -> DataFrame:
     """The ledger's balance for every location and week that still has an appointment."""
-    balances = aggregate(
-        ledger,
-        _WEEK,
-        appointments="sum(appointments)",
-        completed="sum(completed)",
-        hours="coalesce(sum(hours), 0)",
-    )
-    return derive(balances.where("appointments > 0"), hours="double(hours)")
+    return derive(ledger.where("appointments > 0"), hours="double(hours)").drop("group_key")
+
+
+def _new_balances(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    keyed = with_group_key(entries, _WEEK)
+    booked = keyed.unionByName(ledger.join(keyed, "group_key", "left_semi"))
+    sums = {name: f"coalesce(sum({name}), 0)" for name in _AMOUNTS}
+    return aggregate(booked, [*_WEEK, "group_key"], **sums)
 
 
 def _winners(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from slotsync.sinks.copies import copy_of_mirror, copy_of_warehouse
 from slotsync.sinks.table import Table
 from slotsync.sources.tables import stream_table
 from slotsync.streaming import changes, ingest, monitors
-from slotsync.streaming.queries import StreamOptions, append_to, upsert_to
+from slotsync.streaming.queries import StreamOptions, upsert_to
+from slotsync.streaming.refills import track_refills
 from slotsync.streaming.runs import IncrementalSync
 from slotsync.workspace import Workspace
 
@@ -55,7 +56,7 @@ def incremental_sync(
     workspace = Workspace(spark, "incremental")
     destinations = Destinations.copy_of(workspace, data_dir)
     _apply_runs(workspace, data_dir, destinations, settings)
-    return destinations.read()
+    return destinations.read(settings.time_formats)
 
 
 def incremental_change_feed(
@@ -109,10 +110,10 @@ def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_slot_refills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match cancellations with the new bookings that take over their slots, as both arrive."""
     workspace = Workspace(spark, "refills")
-    table = _table(workspace, "refills")
-    refills = monitors.slot_refills(stream_table(spark, data_dir, "appt_target"))
-    append_to(refills, table, _options(workspace)).awaitTermination()
-    return table.read()
+    bookings, refills = _table(workspace, "bookings"), _table(workspace, "refills")
+    records = stream_table(spark, data_dir, "appt_target")
+    track_refills(records, bookings, refills, _options(workspace)).awaitTermination()
+    return refills.read()
 
 
 def stream_warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:

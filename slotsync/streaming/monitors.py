@@ -1,10 +1,8 @@
 """Running totals and matches over streams. Each function also works on a batch table."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
-from slotsync.functions.calendar import floor_to_minutes, microseconds, seconds_between
+from slotsync.functions.calendar import floor_to_minutes, microseconds
 from slotsync.functions.cells import plain_id, read_time
 from slotsync.operators.columns import aggregate, derive, pick
 from slotsync.operators.filters import with_key
@@ -85,40 +83,3 @@ def edit_sessions(bursts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
         edits="sum(edits)",
         cancellations="sum(cancellations)",
     ).drop("session")
-
-
-def slot_refills(
-    records: DataFrame, within: timedelta = timedelta(days=7), salts: int = 4
-) -> DataFrame:
-    """Each cancellation with every booking of its slot that was made soon after it.
-
-    A slot's bookings are spread by when they were made and over ``salts`` groups. Cancellations,
-    the smaller side, are copied to each group of the two periods that can hold their refills.
-    """
-    reach = within // timedelta(microseconds=1)
-    slot = ["provider", "start_date"]
-    slotted = records.where(f"provider <> '' AND {terms.HAS_START}")
-    bookings = pick(
-        slotted.where("created_date IS NOT NULL"),
-        *slot,
-        refill_id=KEY,
-        booked_at="created_date",
-        period=cell_of(microseconds("created_date"), reach),
-        salt=f"pmod(hash({KEY}), {salts})",
-    )
-    period = cell_of(microseconds("last_modified_date"), reach)
-    cancellations = pick(
-        slotted.where(
-            f"confirmation_status = '{terms.CANCELLED}' AND last_modified_date IS NOT NULL"
-        ),
-        *slot,
-        cancelled_id=KEY,
-        cancelled_at="last_modified_date",
-        period=f"explode(array({period}, {period} + 1))",
-    )
-    cancellations = derive(cancellations, salt=f"explode(sequence(0, {salts - 1}))")
-    wait = seconds_between("cancelled_at", "booked_at")
-    pairs = cancellations.join(bookings, [*slot, "period", "salt"]).where(
-        f"refill_id <> cancelled_id AND {wait} > 0 AND {wait} <= {within.total_seconds()}"
-    )
-    return pick(pairs, "cancelled_id", "refill_id", *slot, wait_hours=f"{wait} / 3600")

@@ -61,18 +61,10 @@ def for_each_batch(
         return writer.start()
 
 
-def append_to(stream: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
-    """Start appending a stream's rows to a table, each exactly once."""
-
-    def append(rows: DataFrame, batch: Batch) -> None:
-        if table.has_applied(batch):
-            # The stream's own state moves on only if the replayed rows are computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.append(rows, batch)
-
-    table.widen(dict(stream.dtypes))
-    return for_each_batch(stream, append, options)
+def with_group_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``group_key``, which spells out the ``key`` columns, null or not."""
+    texts = ", ".join(f"string({quoted(name)})" for name in key)
+    return derive(rows, group_key=f"to_json(array({texts}))")
 
 
 def upsert_to(
@@ -80,10 +72,9 @@ def upsert_to(
 ) -> StreamingQuery:
     """Start keeping a table equal to a streaming aggregation, writing only changed groups.
 
-    The table is keyed by ``group_key``, which spells out the ``key`` columns, null or not.
+    The table is keyed by ``group_key``.
     """
-    group_key = f"to_json(array({', '.join(f'string({quoted(name)})' for name in key)}))"
-    keyed = derive(totals, group_key=group_key)
+    keyed = with_group_key(totals, key)
     table.widen(dict(keyed.dtypes))
     return for_each_batch(keyed, lambda rows, _: table.upsert(rows, "group_key"), options, "update")
 

@@ -98,6 +98,7 @@ class IncrementalSync:
             return "failed"
         if newest is not None and manifest.run_at <= newest:
             return "overtaken"
+        self.destinations.expire()
         with Workspace(self.run_log.spark, "run") as workspace:
             result = run_sync(
                 self.read_snapshots().where(f"run_at = {literal(manifest.run_at)}"),

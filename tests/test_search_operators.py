@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from slotsync.operators.bloom import BROADCAST_WORDS, BloomFilter
+from slotsync.operators.bloom import BROADCAST_KEYS, BloomFilter
 from slotsync.operators.graph import chain_ends, connected_components, links_through
 from slotsync.operators.intervals import coverage, first_after, overlapping_pairs
 from slotsync.operators.similarity import within_edit_distance
@@ -135,9 +135,16 @@ def test_no_text_within_the_edit_distance_is_missed(spark, limit):
     assert set(values(found)) == {match for match in distances if match[2] <= limit}
 
 
-@pytest.mark.parametrize("word_count", [10_000, BROADCAST_WORDS + 1])
-def test_a_bloom_filter_knows_its_keys_and_few_others(spark, word_count):
-    summary = BloomFilter.of(spark.range(20_000), "id", word_count)
+@pytest.mark.parametrize(
+    ("capacity", "mistakes"), [(20_000, 500), (40_000, 100), (BROADCAST_KEYS + 1, 100)]
+)
+def test_a_bloom_filter_knows_its_keys_and_few_others(spark, capacity, mistakes):
+    summary = BloomFilter.of(spark.range(20_000), "id", capacity)
     present = summary.probe(spark.range(120_000), "id", "present").where("present")
     assert present.where("id < 20000").count() == 20_000
-    assert present.where("id >= 20000").count() < 100
+    assert present.where("id >= 20000").count() < mistakes
+
+
+def test_a_full_bloom_filter_takes_about_two_bytes_a_key(spark):
+    pages = BloomFilter.of(spark.range(20_000), "id", 20_000).pages.collect()
+    assert sum(8 * (1 + len(words)) for _, words in pages) < 2.1 * 20_000

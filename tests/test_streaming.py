@@ -16,7 +16,8 @@ from slotsync.sinks.table import Table
 from slotsync.sinks.versions import Versions
 from slotsync.sources.tables import stream_table
 from slotsync.streaming import changes, ingest, jobs, monitors
-from slotsync.streaming.queries import StreamOptions, append_to, upsert_to
+from slotsync.streaming.queries import StreamOptions, upsert_to
+from slotsync.streaming.refills import track_refills
 from slotsync.streaming.runs import IncrementalSync
 from tests import plain
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
@@ -97,12 +98,10 @@ def test_running_totals(feed_roughly, table, messy_dir, source, totals, key, fin
     assert_matches_sql(finish(stored) if finish else stored, statement(job), messy_dir)
 
 
-def test_slot_refills(feed_roughly, table, messy_dir):
-    feed_roughly(
-        "appt_target",
-        lambda rows,
-        options: append_to(monitors.slot_refills(rows), table("out"), options),
-    )
+def test_slot_refills_need_no_stream_state(feed_roughly, table, messy_dir, tmp_path):
+    tables = table("bookings"), table("out")
+    feed_roughly("appt_target", lambda rows, options: track_refills(rows, *tables, options))
+    assert not (tmp_path / "checkpoint" / "state").exists()
     assert not table("out").read().isEmpty()
     assert_matches_sql(table("out").read(), statement("stream_slot_refills"), messy_dir)
 
