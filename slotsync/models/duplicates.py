@@ -1,97 +1,177 @@
 """People who are registered under more than one patient id."""
 
+from itertools import combinations, product
+
 from pyspark.sql import DataFrame
 
 from slotsync.functions.cells import patient_number, plain_id
-from slotsync.operators.columns import aggregate, derive, pick
+from slotsync.functions.sql import literals
+from slotsync.functions.text import without_stray_accents
+from slotsync.operators.columns import aggregate, code_break, derive, pick
 from slotsync.operators.graph import connected_components
 from slotsync.operators.joins import attach, look_up
 from slotsync.operators.similarity import with_one_deletion
-from slotsync.plans.enrich import NO_PAYER
-from slotsync.reports import terms
 from slotsync.workspace import Workspace
 
-# Ids are issued in sequence, so ids this close were registered at about the same time.
+# What it counts for when two registrations with like names have something in common. Insurers and
+# providers are shared by many strangers. Ids issued at about the same time can only add support.
+WEIGHTS = {"case": 5, "insurer": 2, "provider": 2, "nearby_ids": 1}
+ENOUGH = 4
+STRONG = 5
+
 NEARBY_IDS = 5
 
+# Relatives share everything but the given name, and short ones often differ by just a letter.
+SHORTEST_MISTYPED_GIVEN_NAME = 5
+
+_DETAILS = ("patient_id", "patient_full_name", "patient_case_id", "provider")
+
 
 def duplicate_registrations(
     records: DataFrame, patient_insurers: DataFrame, workspace: Workspace
 ) -> DataFrame:
     """One row per id and name that seems to belong to a person with several ids.
 
-    Two registrations match if they have the same given name, surnames within one slip of each
-    other, and some evidence that they are not just namesakes: a shared insurance ``case``, a
-    shared ``insurer_and_provider``, or ``nearby_ids``. Relatives have all of that in common too,
-    which is why given names must agree.
+    Two registrations match if their names agree, in either order, up to one slip in the surname,
+    and what they have in common weighs ``ENOUGH``. If it is ``STRONG``, the slip may be in the
+    given name instead.
 
-    Matches are joined up into persons, named by their smallest id as ``person_id``.
-    ``matched_on`` lists a registration's kinds of evidence.
+    Matches are joined up into persons. A person is known by their smallest registration, as
+    ``person_id`` and ``person_name``. ``matched_on`` lists a registration's kinds of evidence.
     """
-    links = _matches(_clues(records, patient_insurers), workspace)
-    evidence = "array_join(sort_array(collect_set(evidence)), ',')"
-    matched = aggregate(links, ["node"], matched_on=evidence)
-    members = pick(
-        matched.join(connected_components(links, workspace), "node", "left"),
-        person_id="coalesce(root, node).patient_id",
+    members = _persons(_registrations(records, patient_insurers), workspace)
+    persons = aggregate(members, ["root"], patient_ids="count(DISTINCT node.patient_id)")
+    return pick(
+        attach(members, persons.where("patient_ids > 1"), ["root"], "inner"),
+        person_id="root.patient_id",
+        person_name="root.name",
         patient_id="node.patient_id",
         name="node.name",
         matched_on="matched_on",
+        patient_ids="patient_ids",
     )
-    persons = aggregate(members, ["person_id"], patient_ids="count(DISTINCT patient_id)")
-    return attach(members, persons.where("patient_ids > 1"), ["person_id"], "inner")
 
 
-def _clues(records: DataFrame, patient_insurers: DataFrame) -> DataFrame:
-    """Each registration, as ``node``, in one ``block`` per given name and piece of evidence.
+def returning_signups(
+    signups: DataFrame, records: DataFrame, patient_insurers: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """The front-desk registrations of people whom the records already know under another id.
 
-    The name is part of a registration, so that a stand-in id cannot chain strangers together.
+    They are matched as in ``duplicate_registrations``, with the payer that was given at the desk
+    as the insurer. ``known_id`` and ``known_name`` are the person's smallest earlier registration.
     """
-    columns = ("patient_id", "patient_full_name", "patient_case_id", "provider")
-    named = derive(
-        pick(records.where(terms.HAS_PATIENT), *columns).distinct(),
-        name=r"trim(regexp_replace(lower(patient_full_name), r'[^\pL\pM\pN]+', ' '))",
-        number=patient_number(plain_id("patient_id")),
+    known = workspace.save(_registrations(records, patient_insurers)).rows
+    entered = _normalized(derive(signups, insurer="patient_case_name"), "signup_seq")
+    members = _persons(known.unionByName(entered.drop("signup_seq")), workspace)
+    earlier = aggregate(members.join(known, "node", "left_semi"), ["root"], known="min(node)")
+    matched = attach(attach(entered, members, ["node"], "inner"), earlier, ["root"], "inner")
+    return pick(
+        matched.where("known.patient_id <> node.patient_id"),
+        "signup_seq",
+        patient_id="node.patient_id",
+        name="node.name",
+        known_id="known.patient_id",
+        known_name="known.name",
+        matched_on="matched_on",
     )
-    insured = look_up(
-        named.where("name NOT IN ('', 'none')"), patient_insurers, "number", "insurer"
+
+
+def _registrations(records: DataFrame, patient_insurers: DataFrame) -> DataFrame:
+    details = pick(records, *_DETAILS).distinct()
+    number = patient_number(plain_id("patient_id"))
+    return _normalized(look_up(details, patient_insurers, number, "insurer"))
+
+
+def _normalized(details: DataFrame, *keep: str) -> DataFrame:
+    """Each registration as a ``node``, with its evidence. Blanks and stand-in values are null.
+
+    The name is part of the node, so that an id shared by walk-ins cannot chain strangers together.
+    """
+
+    def letters(text: str) -> str:
+        spaced = rf"regexp_replace(lower({without_stray_accents(text)}), r'[^\pL\pM\pN]+', ' ')"
+        return rf"nullif(regexp_replace({spaced}, r'\A ?none ?\z|\A | \z', ''), '')"
+
+    given_first = r"regexp_replace(patient_full_name, r'\A([^,]+),([^,]+)\z', '$2 $1')"
+    registrations = pick(
+        details,
+        *keep,
+        node=f"struct({plain_id('patient_id')} AS patient_id, {letters(given_first)} AS name)",
+        case=f"nullif({plain_id('patient_case_id')}, 'None')",
+        insurer=letters("insurer"),
+        provider=letters("provider"),
     )
-    shared = [
-        ("case", "patient_case_id NOT IN ('', 'None')", "patient_case_id"),
-        (
-            "insurer_and_provider",
-            f"insurer <> '{NO_PAYER}' AND provider NOT IN ('', 'None')",
-            "insurer, provider",
-        ),
+    return code_break(registrations).where("node.patient_id <> 'None' AND node.name IS NOT NULL")
+
+
+def _persons(registrations: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each matched ``node`` with the ``root`` of its person, and what it was ``matched_on``."""
+    links = _matches(_clues(registrations), workspace)
+    kinds = "array_join(sort_array(array_distinct(flatten(collect_set(evidence)))), ',')"
+    matched = aggregate(links, ["node"], matched_on=kinds)
+    rooted = matched.join(connected_components(links, workspace), "node", "left")
+    return derive(rooted, root="coalesce(root, node)")
+
+
+def _sufficient(threshold: int) -> list[tuple[str, ...]]:
+    """The combinations of evidence that reach the threshold, and would not with any part less."""
+    every = (kinds for size in range(len(WEIGHTS)) for kinds in combinations(WEIGHTS, size + 1))
+    return [
+        kinds
+        for kinds in every
+        if 0 <= sum(map(WEIGHTS.get, kinds)) - threshold < min(map(WEIGHTS.get, kinds))
     ]
+
+
+def _clues(registrations: DataFrame) -> DataFrame:
+    """Each registration in one ``block`` per sufficient evidence and part of the name.
+
+    That part must be spelled alike. The other part is ``loose``; it may have a slip where
+    ``may_slip`` says so.
+    """
+    number = f"try_cast({patient_number('node.patient_id')} AS decimal(18, 0))"
     # Two staggered grids, so that nearby ids share a cell in at least one of them.
-    for shift in (0, NEARBY_IDS):
-        cell = f"(try_cast(number AS decimal(18, 0)) + {shift}) DIV {2 * NEARBY_IDS}"
-        shared.append(("nearby_ids", f"{cell} IS NOT NULL", f"{shift}, {cell}"))
-    given = "substring_index(name, ' ', 1)"
-    blocks = ", ".join(
-        f"'{evidence}', if({known}, {_digest(given, value)}, NULL)"
-        for evidence, known, value in shared
+    grids = [f"({number} + {shift}) DIV {2 * NEARBY_IDS}" for shift in (0, NEARBY_IDS)]
+    values = {kind: [f"`{kind}`"] for kind in WEIGHTS} | {"nearby_ids": grids}
+    shared = [
+        (kinds, cells)
+        for kinds in dict.fromkeys(_sufficient(ENOUGH) + _sufficient(STRONG))
+        for cells in product(*map(values.get, kinds))
+    ]
+    rows = ", ".join(
+        f"""array({literals(kinds)}), {sum(map(WEIGHTS.get, kinds)) >= STRONG},
+        concat({place}, '|', {", '|', ".join(cells)})"""
+        for place, (kinds, cells) in enumerate(shared)
+    )
+    evidence = registrations.selectExpr(
+        "node",
+        "substring_index(node.name, ' ', 1) AS given",
+        "regexp_extract(node.name, ' (.*)', 1) AS surname",
+        f"stack({len(shared)}, {rows}) AS (evidence, strong, common)",
+    ).where("common IS NOT NULL")
+    parts = evidence.selectExpr(
+        "*",
+        f"""stack(2, given, surname, true,
+            surname, given, strong AND length(given) >= {SHORTEST_MISTYPED_GIVEN_NAME})
+        AS (fixed, loose, may_slip)""",
     )
-    return insured.selectExpr(
-        "struct(patient_id, name) AS node", f"stack({len(shared)}, {blocks}) AS (evidence, block)"
-    ).where("block IS NOT NULL")
+    return pick(parts, "node", "evidence", "loose", "may_slip", block=_digest("common", "fixed"))
 
 
 def _matches(clues: DataFrame, workspace: Workspace) -> DataFrame:
-    """Link each registration to the first one of its block whose surname is nearly the same.
+    """Link each registration to the first one of its block whose name is nearly the same.
 
-    Such surnames share a key, so no pairs are compared. Most blocks hold a single registration
-    and are left out before surnames are spelled out.
+    Such names share a key, so no pairs are compared. Most blocks hold a single registration and
+    are left out before names are spelled out.
     """
     clues = workspace.save(clues.distinct()).rows
     blocks = aggregate(clues, ["block"], members="count(1)")
     crowded = attach(clues, blocks.where("members > 1"), ["block"], "left_semi")
-    named = derive(crowded, surname="regexp_extract(node.name, ' (.*)', 1)")
-    spelled = derive(named, spelling=f"explode({with_one_deletion('surname')})")
+    spellings = f"explode(if(may_slip, {with_one_deletion('loose')}, array(loose)))"
+    spelled = derive(crowded, spelling=spellings)
     keyed = workspace.save(pick(spelled, "node", "evidence", key=_digest("block", "spelling"))).rows
 
-    hubs = aggregate(keyed, ["key"], other="min(node)", holders="count(1)").where("holders > 1")
+    hubs = aggregate(keyed, ["key"], other="min(node)", last="max(node)").where("other <> last")
     linked = attach(keyed, hubs, ["key"], "inner")
     return workspace.save(pick(linked, "node", "other", "evidence").distinct()).rows
 

@@ -4,13 +4,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotsync.history.sightings import COMPLETE
 from slotsync.models.demand import weekly_forecast
-from slotsync.models.duplicates import duplicate_registrations
+from slotsync.models.duplicates import duplicate_registrations, returning_signups
 from slotsync.models.no_shows import no_show_scores
 from slotsync.models.run_checks import scored_runs
 from slotsync.models.segments import segmented_patients
 from slotsync.models.services import proposed_services
 from slotsync.models.visit_lengths import length_estimates
+from slotsync.operators.columns import pick
 from slotsync.plans.lookups import patient_lookup
 from slotsync.settings import EXTRACT_RUN, SyncSettings
 from slotsync.sources.tables import read_table
@@ -64,6 +66,14 @@ def duplicate_patient_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_registrations(target, insurers, Workspace(spark, "duplicates"))
 
 
+def returning_patient_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the front-desk registrations of people who already have a patient id."""
+    signups = read_table(spark, data_dir, "patient_signups")
+    target = read_table(spark, data_dir, "appt_target")
+    insurers = patient_lookup(read_table(spark, data_dir, "patients"))
+    return returning_signups(signups, target, insurers, Workspace(spark, "signups"))
+
+
 def abnormal_run_detection(
     spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
 ) -> DataFrame:
@@ -71,3 +81,12 @@ def abnormal_run_detection(
     snapshots = read_table(spark, data_dir, "appt_snapshots")
     runs = read_table(spark, data_dir, "sync_runs")
     return scored_runs(snapshots, runs, settings, Workspace(spark, "run-checks"))
+
+
+def archived_run_check(
+    spark: SparkSession, data_dir: str, settings: SyncSettings = EXTRACT_RUN
+) -> DataFrame:
+    """Find the archived runs in which the service answered wrongly without failing."""
+    archive = read_table(spark, data_dir, "appt_archive")
+    runs = pick(archive, "run_at", outcome=f"'{COMPLETE}'").distinct()
+    return scored_runs(archive, runs, settings, Workspace(spark, "archive-checks")).drop("outcome")

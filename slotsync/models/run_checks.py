@@ -14,7 +14,6 @@ from slotsync.settings import SyncSettings
 from slotsync.sources.slices import with_window
 from slotsync.workspace import Workspace
 
-BASELINE_RUNS = 28
 THRESHOLD = 3.5
 
 # The value mix: the share of a run's rows that meet each condition.
@@ -34,16 +33,16 @@ def scored_runs(
 ) -> DataFrame:
     """Every run's volume, churn and value mix, and whether they are ``abnormal``.
 
-    A measure is compared with its median over the full runs among the ``BASELINE_RUNS`` before
-    it, in units of their median deviation, so a run can be scored as soon as it has landed.
+    A measure is compared with its median over all full runs before it, in units of their median
+    deviation, so a run can be scored as soon as it has landed.
     ``score`` is the largest such distance and ``reasons`` names the measures beyond
     ``THRESHOLD``. A run with no full run before it has no score. Its own ``outcome`` never counts.
     """
     profiles = workspace.save(run_profiles(snapshots, runs, settings, workspace)).rows
     values = profiles.unpivot(["run_at", "is_full", "sample"], list(_METRICS), "metric", "value")
-    earlier = f"""collect_list(if(is_full, value, NULL)) OVER (
+    earlier = """collect_list(if(is_full, value, NULL)) OVER (
         PARTITION BY metric ORDER BY run_at
-        ROWS BETWEEN {BASELINE_RUNS} PRECEDING AND 1 PRECEDING)"""
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     centred = derive(derive(values, earlier=earlier), usual=_median("earlier"))
 
     # A short or very steady history understates the spread, so allow for drift and for chance.

@@ -110,6 +110,18 @@ TABLES: dict[str, Columns] = {
     },
     "patients": {"row_num": "bigint", **text_columns(["patient_id", "primary_insurer"])},
     "insurers": {"row_num": "bigint", **text_columns(["case_name", "insurance_id"])},
+    "appt_archive": {
+        "fetch_seq": "bigint",
+        "run_at": "timestamp_ntz",
+        "slice_date": "date",
+        **text_columns(["appt_id", "confirmation_status", "start_date"]),
+    },
+    "patient_signups": {
+        "signup_seq": "bigint",
+        **text_columns(
+            ["patient_id", "patient_full_name", "patient_case_id", "patient_case_name", "provider"]
+        ),
+    },
 }
 
 # The headers that staff see in each sheet, with the column that each one stands for.
