@@ -38,11 +38,11 @@ def full_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
 
 def sightings(snapshots: DataFrame, runs: DataFrame, *fields: str) -> DataFrame:
     """Per completed run and appointment, the named fields of its last fetched row, cleaned."""
-    rows = with_key(pick(snapshots, "run_at", "fetch_seq", *fields, appt_id=plain_id(KEY)), KEY)
+    trusted = attach(snapshots, broadcast_if_small(completed_runs(runs)), ["run_at"], "left_semi")
+    rows = with_key(pick(trusted, "run_at", "fetch_seq", *fields, appt_id=plain_id(KEY)), KEY)
     if fields:
         last = last_per_key(rows, [KEY, "run_at"], ["fetch_seq"]).drop("fetch_seq")
     else:
         last = rows.drop("fetch_seq").distinct()
-    trusted = attach(last, broadcast_if_small(completed_runs(runs)), ["run_at"], "inner")
     times = {field: read_time(field) for field in fields if field in TIME_COLUMNS}
-    return derive(trusted, **cleaned(*fields) | times)
+    return derive(last, **cleaned(*fields) | times)
