@@ -17,10 +17,12 @@ from slotsync.operators.columns import aggregate, pick
 
 BUCKETS = 1 << 14
 MAX_TRUSTED = 200_000
-THRESHOLD = -0.25
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+# In nats per n-gram. Good text scores about 0, and a little less when little text is trusted.
+THRESHOLD = -0.35
+
 # Weights are whole numbers of this fraction of a nat, so that their sums are exact.
 WEIGHT_SCALE = 10_000
 
