@@ -79,10 +79,11 @@ def find_secrets(
     """One row per secret in a document, without the secret's value.
 
     ``owner`` and ``repository`` are columns or expressions of ``docs``. The result has ``doc_id``,
-    ``text_key``, ``kind``, ``start`` and ``end`` in code points, ``byte_start`` and ``byte_end``,
-    the value's ``digest``, its corpus-wide ``owners`` and ``repositories``, and the ``verdict``:
-    ``example`` if widely copied, ``placeholder`` if it does not look generated, else ``live``.
-    Matches are leftmost and do not overlap within a kind; different kinds may overlap.
+    ``text_key``, ``kind``, and the match's ``start`` and ``end`` in code points. Matches are
+    leftmost and do not overlap within a kind; different kinds may overlap. Of the value in the
+    match it has ``byte_start``, ``byte_end``, ``digest``, the corpus-wide ``owners`` and
+    ``repositories``, and the ``verdict``: ``example`` if widely copied, ``placeholder`` if it does
+    not look generated, else ``live``.
 
     Null and empty texts and empty tables have no secrets. A null owner or repository counts as
     one more of them. Rows with the same id and text are one document. Other columns are ignored.
@@ -111,7 +112,7 @@ def with_secrets(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, found: DataFrame, marker: str = "[SECRET]") -> DataFrame:
-    """The same rows and columns, with ``marker`` for each stretch of text that secrets cover.
+    """The same rows and columns, with ``marker`` for each stretch that secret values cover.
 
     A null text stays null.
     """
@@ -143,7 +144,7 @@ def _candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
         "owner",
         "repository",
         "kind",
-        start="end - length(value)",
+        start="end - width",
         end="end",
         byte_start="byte_end - octet_length(value)",
         byte_end="byte_end",
@@ -161,6 +162,7 @@ def _matches(kind: Kind) -> str:
     described = let(
         f"""transform(found, (value, i) -> named_struct(
             'kind', '{kind.name}', 'shortest', {kind.shortest}, 'number', i, 'value', value,
+            'width', length(whole[i]),
             'advance', length(gaps[i]) + length(whole[i]),
             'byte_advance', octet_length(gaps[i]) + octet_length(whole[i])))""",
         gaps=f"split(text, {pattern})",

@@ -71,7 +71,7 @@ def without_repeated_words(docs, length):
 def secret_spans(text):
     """``(kind, start, end)`` of the always reported kinds, by start and then kind."""
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in SECRET_PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
