@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotsync.functions.cells import plain_id, read_time
 from slotsync.functions.compare import differences
 from slotsync.functions.sql import computed_once
+from slotsync.operators.bloom import BloomFilter
 from slotsync.operators.columns import aggregate, code_break, conform, derive, pick
 from slotsync.operators.filters import with_key, within
 from slotsync.operators.snapshots import (
@@ -70,11 +71,27 @@ def reconcile(
     return pick(settled, *RECORD, "fetch_seq", *old_values, change_type=computed_once(change_type))
 
 
+def screened_mirror(
+    mirror: DataFrame, fetched: DataFrame, fetched_rows: int, settings: SyncSettings
+) -> DataFrame:
+    """The mirror rows that can matter to a reconciliation, and a few more.
+
+    Those are all copies of the ids that were fetched or start inside the window. A Bloom filter of
+    these ids, built from two narrow columns, drops the rest of the history before it is shuffled.
+    """
+    keyed = derive(conform(mirror, MIRROR), id=computed_once(plain_id(KEY)))
+    expected = within(keyed, "start_date", settings.window, settings.time_formats)
+    impacted = pick(fetched, id=cleaned(KEY)[KEY]).union(pick(expected, "id"))
+    probed = BloomFilter.of(impacted, "id", fetched_rows).probe(keyed, "id", "impacted")
+    return pick(probed.where("impacted"), *MIRROR)
+
+
 def reconcile_folder(spark: SparkSession, data_dir: str, settings: SyncSettings) -> DataFrame:
     """Standardize a data folder's extract and reconcile it with the folder's mirror."""
-    lookups = Lookups.read(spark, data_dir)
-    standardized = standardize(read_table(spark, data_dir, "appt_extract"), lookups, settings)
-    return reconcile(standardized, read_table(spark, data_dir, "appt_mirror"), lookups, settings)
+    extract, lookups = read_table(spark, data_dir, "appt_extract"), Lookups.read(spark, data_dir)
+    mirror = read_table(spark, data_dir, "appt_mirror")
+    screened = screened_mirror(mirror, extract, extract.count(), settings)
+    return reconcile(standardize(extract, lookups, settings), screened, lookups, settings)
 
 
 def delta_of(reconciled: DataFrame) -> DataFrame:

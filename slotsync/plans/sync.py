@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotsync.functions.sql import literal
 from slotsync.operators.columns import aggregate, constant_rows, derive, pick
 from slotsync.plans.lookups import Lookups, distinct_catalog
-from slotsync.plans.reconcile import delta_of, reconcile
+from slotsync.plans.reconcile import delta_of, reconcile, screened_mirror
 from slotsync.plans.records import typed_mirror
 from slotsync.plans.standardize import ExtractFindings, standardize, standardize_checked
 from slotsync.schema import KEY, RECORD
@@ -132,7 +132,8 @@ def run_sync(
         log.warning("The extract has no appointments; nothing is published")
         return SyncResult(Outcome.EMPTY_EXTRACT, findings, constant_rows(workspace.spark, DELTA))
 
-    reconciled = reconcile(standardized, destinations.mirror.read(), lookups, settings)
+    screened = screened_mirror(destinations.mirror.read(), standardized, findings.rows, settings)
+    reconciled = reconcile(standardized, screened, lookups, settings)
     delta, figures = workspace.save(delta_of(reconciled), **_COUNT_CHANGES)
     changes = Counter({change: figures[change] for change in CHANGE_TYPES})
     log.info("Delta: %s", dict(changes))
