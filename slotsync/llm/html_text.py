@@ -44,6 +44,8 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe""".split()
 )
+# Words that make a header the article's own.
+ARTICLE_WORDS = frozenset(["article", "content", "entry", "post", "story"])
 
 # A further subtree must reach this share of the densest one's sum to count as article text.
 LEAST_SHARE = 0.3
@@ -84,8 +86,9 @@ def with_main_text(pages: DataFrame, html: str = "html", into: str = "text") ->
 class Element:
     """A node of the page. Its counts cover its whole subtree, without furniture."""
 
-    def __init__(self, tag: str, parent: "Element | None", number: int) -> None:
+    def __init__(self, tag: str, attributes: str, parent: "Element | None", number: int) -> None:
         self.tag, self.parent = tag, parent
+        self.attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         self.first = self.last = number
         self.block = self if parent is None or tag in BLOCK_TAGS else parent.block
         self.in_link = tag == "a" or parent is not None and parent.in_link
@@ -100,6 +103,11 @@ class Element:
         """Whether ``other`` is this element or lies inside it."""
         return self.first <= other.first <= self.last
 
+    def resembles(self, other: "Element") -> bool:
+        """Whether both have the same tag and class."""
+        same_class = self.attributes.get("class") == other.attributes.get("class")
+        return self.tag == other.tag and same_class
+
 
 Line = list[tuple[Element, str]]
 """The pieces of text between two block boundaries, each with the element that holds it."""
@@ -132,7 +140,7 @@ def composite_density(
 
 def _parse(html: str) -> tuple[list[Element], list[Line]]:
     """The elements in page order, the body first, and the lines of text."""
-    current = Element("body", None, 0)
+    current = Element("body", "", None, 0)
     elements, lines, open_tags = [current], [[]], Counter()
 
     def close(element: Element) -> None:
@@ -160,8 +168,8 @@ def _parse(html: str) -> tuple[list[Element], list[Line]]:
             while current.block.tag == "p" or not end and current.block.tag in ENDS.get(tag, ()):
                 close(current.block)
         if tag and not end and tag not in VOID_TAGS and not _closes_itself(attributes):
-            current = Element(tag, current, len(elements))
-            current.is_furniture = _declares_furniture(current, attributes)
+            current = Element(tag, attributes, current, len(elements))
+            current.is_furniture = _declares_furniture(current)
             elements.append(current)
             open_tags[tag] += 1
     return elements, list(filter(None, lines))
@@ -171,18 +179,18 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _declares_furniture(element: Element, attributes: str) -> bool:
+def _declares_furniture(element: Element) -> bool:
     is_headline = element.article is not None or element.parent.tag == "main"
     if element.tag in FURNITURE_TAGS:
         return not (element.tag == "header" and is_headline)
-    if not attributes:
+    if not (values := element.attributes):
         return False
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return True
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     named = {word.lower() for word in _NAME_WORD.findall(labels)}
-    return not named.isdisjoint(FURNITURE_WORDS) or "header" in named and not is_headline
+    is_page_header = "header" in named and not is_headline and named.isdisjoint(ARTICLE_WORDS)
+    return is_page_header or not named.isdisjoint(FURNITURE_WORDS)
 
 
 def _settle_furniture(elements: list[Element]) -> None:
@@ -235,6 +243,7 @@ def _dense_subtrees(elements: list[Element]) -> list[Element]:
     """The maximum-sum subtree under each element that is reached without dropping too low.
 
     The threshold is the lowest density on the path from the page's densest subtree to the body.
+    Readers' comments can be as dense as the article, so what follows that subtree must resemble it.
     """
     body = elements[0]
     core = ancestor = body.densest
@@ -245,8 +254,12 @@ def _dense_subtrees(elements: list[Element]) -> list[Element]:
     for element in elements[1:]:
         if element.parent in reached and element.density >= threshold:
             reached.add(element)
-    subtrees = {element.densest for element in reached}
-    return [part for part in subtrees if part.density_sum >= LEAST_SHARE * core.density_sum]
+    return [
+        part
+        for part in {element.densest for element in reached}
+        if part.density_sum >= LEAST_SHARE * core.density_sum
+        and (part.first < core.first or part.resembles(core))
+    ]
 
 
 def _mark_content(elements: list[Element]) -> None:
@@ -256,7 +269,8 @@ def _mark_content(elements: list[Element]) -> None:
     """
     subtrees = _dense_subtrees(elements)
     core = elements[0].densest
-    titles = [element for element in elements if element.tag == "h1"]
+    # A heading that is all link is a logo or a teaser.
+    titles = [one for one in elements if one.tag == "h1" and one.link_chars < one.chars]
     titled = (title.article for title in titles if title.article)
     if article := next(titled, core.article):
         kept = [part.article for part in subtrees if part.article and part.article.has_title]

@@ -26,6 +26,9 @@ LAYOUTS = {
         <div class=comments><article><p>{prose(5, 90)}</article></div></div>""",
     "anonymous": f"""<div>{LINKS}</div><div>{ASIDE}</div><div><div>{TITLE}<div>{START}{LINKS}{REST}
         </div></div><div>{LINKS}<p>{ASIDE}</div></div><div>{ASIDE}</div>""",
+    "coded names": f"""<div class=c1><h1><a href=/>Site</a></h1>{ASIDE}</div><div class=c2>
+        <div class=post-header>{TITLE}</div><div class=c3>{START}{REST}</div>
+        <div class=c4><p>{prose(6, 60)}<p>{prose(7, 60)}</div></div>""",
     "sections": f"<div>{LINKS}</div><div><div>{TITLE}{START}</div><div>{REST}</div></div>{LINKS}",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{START}{REST}<tr><td>{ASIDE}</table>",
     "one form": f"<form>{LINKS}<div>{TITLE}{START}{REST}<form><label>Search</form></div></form>",
