@@ -52,7 +52,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"bigint(size(filter(secrets, s -> s.{field} = '{value}')))"
 
     def listed(secrets: str) -> str:
-        return f"concat_ws(',', transform({secrets}, s -> concat(s.kind, ':', s.start, ':', s.end)))"
+        spans = f"transform({secrets}, s -> concat(s.kind, ':', s.start, ':', s.end))"
+        return f"concat_ws(',', {spans})"
 
     certain = f"filter(secrets, s -> s.kind IN ({literals(secret_scan.CERTAIN_KINDS)}))"
     return pick(

@@ -240,7 +240,8 @@ def _route_shared_anchors(reports: pa.Table) -> pa.Table:
 
 def _cut_fragments(windows: Windows, buckets: int, docs: pa.Table, replies: pa.Table) -> pa.Table:
     block = _Block(docs, windows, buckets)
-    anchors, routes = (flat_bytes(replies[name])[0].view(np.int64) for name in ("anchors", "routes"))
+    anchors = flat_bytes(replies["anchors"])[0].view(np.int64)
+    routes = flat_bytes(replies["routes"])[0].view(np.int64)
     reply = pc.index_in(block.anchors, pa.array(anchors)).fill_null(-1).to_numpy()
     shared = np.flatnonzero(reply >= 0)
     starts, ends, routes = block.starts[shared], block.ends[shared], routes[reply[shared]]

@@ -28,7 +28,7 @@ def odd_docs():
         (0, None),
         (1, ""),
         (2, " \t\n\x0b\x0c\r"),
-        (3, "Ünï code 😀 İK \x00\x1c <|endoftext|> it's  \n\n x"),
+        (3, "Ünï\u00a0code 😀 İK \x00\x1c <|endoftext|> it's  \n\n x"),
         (-4, f"{prose(4, 30)} {passage}"),
         (5, f"{passage}\n{prose(5, 30)}"),
         (5, f"{passage}\n{prose(5, 30)}"),

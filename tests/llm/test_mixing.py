@@ -48,7 +48,7 @@ def test_whole_documents_come_near_each_target_and_only_the_seed_changes_them(sp
 
 @pytest.mark.parametrize("docs", [odd_docs(), []], ids=["odd", "empty"])
 def test_sources_weigh_by_code_point_and_every_odd_row_is_planned(spark, docs):
-    names = ["", "B", "a", "￿", "😀", None]
+    names = ["", "B", "a", "\uffff", "😀", None]
     rows = [(*doc, names[place % 6]) for place, doc in enumerate(docs * 2)]
     sizes = Counter(dict.fromkeys(names, 0))
     for _, text, source in rows:

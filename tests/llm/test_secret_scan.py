@@ -11,7 +11,7 @@ HEX = "0123456789abcdef01234567"
 TEXTS = [
     f'😀é token = "{HEX}" and {HEX[:-1]} and X{HEX}{HEX}',
     "PassWord':hunter22 API_KEY=short apikey: 'abc.def' secret\t= tabbed1",
-    "token=token: swallowed ſecret=notascii toKen=kelvin1",
+    "token=token: swallowed ſecret=notascii to\u212aen=kelvin1",
     "AKIA" + "A" * 15 + " AKIAAKIA" + "1" * 24 + " passwd=AKIA" + "B" * 16,
     "token=a1b2c3d4 " * 3_000,
 ]
@@ -49,7 +49,8 @@ def test_ownership_separates_examples_from_live_credentials(spark, workspace):
 
 def test_redaction_replaces_nested_spans_once_and_keeps_all_else(spark, workspace):
     nested = f"é😀 token=Z{HEX}Z{HEX}Z, {HEX}"
-    docs = corpus(spark, [(1, nested), (1, nested), (None, nested), (1, "fine"), (2, None)], COLUMNS)
+    rows = [(1, nested), (1, nested), (None, nested), (1, "fine"), (2, None)]
+    docs = corpus(spark, rows, COLUMNS)
     redacted = redact(docs, find_secrets(docs, workspace))
     assert redacted.dtypes == docs.dtypes
     assert values(redacted, "text") == [None, "fine", *["é😀 token=[SECRET], [SECRET]"] * 3]
