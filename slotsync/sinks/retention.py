@@ -53,7 +53,7 @@ def inactive_patients(tables: Mapping[str, Table], cutoff: datetime) -> DataFram
     def visits(name: str, table: Table) -> DataFrame:
         columns = conform(table.read(), {"patient_id": "string", "start_date": "timestamp_ntz"})
         typed = convert(columns, {"start_date": "timestamp_ntz"})
-        return pick(typed, "start_date", origin=literal(name), patient_number=computed_once(_PATIENT))
+        return derive(typed, origin=literal(name), patient_number=computed_once(_PATIENT))
 
     rows = reduce(DataFrame.union, (visits(*named) for named in tables.items()))
     patients = aggregate(

@@ -150,7 +150,11 @@ def test_warehouse_mirror_drift(run):
         ("m", None, None, None),
     )
     records = table(
-        columns, ("a", "", "", 1.0), ("b", None, "", None), ("c", None, "None", 1.0), ("t", "", "", 0)
+        columns,
+        ("a", "", "", 1.0),
+        ("b", None, "", None),
+        ("c", None, "None", 1.0),
+        ("t", None, None, None),
     )
     assert_same_rows(
         run("warehouse_mirror_drift", appt_mirror=mirror, appt_target=records),
@@ -447,9 +451,10 @@ def test_patients_are_due_for_recall_after_more_than_90_days(run):
 
 def test_coverage_groups(run):
     links = [("9", "x"), ("10", "x"), ("10", "y"), ("2", "y"), ("3", ""), ("4", ""), ("", "x")]
+    family = [(member, "10", 3, 2) for member in ("9", "10", "2")]
     assert_same_rows(
         run("coverage_groups", appt_target=target("patient_id patient_case_id", *links)),
-        [*((member, "10", 3, 2) for member in ("9", "10", "2")), ("3", "3", 1, 0), ("4", "4", 1, 0)],
+        [*family, ("3", "3", 1, 0), ("4", "4", 1, 0)],
     )
 
 
