@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from slotsync.llm.arrays import binary_column, bounds_of, flat_bytes, places_in, text_slices
 from slotsync.llm.corpus import TEXT, parts_for, spread
-from slotsync.llm.tokens import encode_texts
+from slotsync.llm.tokens import WordwiseTokenizer
 from slotsync.operators.columns import aggregate, derive, pick
 
 SHARD_DOCUMENTS = 1 << 19
@@ -88,7 +88,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    texts = pick(docs, doc_id="bigint(doc_id)", text=TEXT)
+    texts = pick(docs, doc_id="bigint(doc_id)", text=f"make_valid_utf8({TEXT})")
     total = aggregate(texts, [], rows="count(1)", size="sum(octet_length(text))").first()
     shards = max(parts_for(total.rows, shard_documents), parts_for(total.size, SHARD_TEXT_BYTES))
     # Ids cross the shuffle in the narrowest type that holds them.
@@ -111,11 +111,9 @@ def _cut_pieces(
     id_type: np.dtype,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = WordwiseTokenizer(tokenizer_file)
     for docs in text_slices(batches, SLICE_BYTES):
-        ids, bounds = encode_texts(tokenizer, docs["text"])
+        ids, bounds = tokenizer.encode(docs["text"])
         ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
         sizes = np.diff(bounds) + 1
         counts = -(-sizes // capacity)

@@ -1,56 +1,81 @@
 """Tokenizing batches of texts, with each distinct word going through the tokenizer only once."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from slotsync.llm.arrays import binary_column, bounds_of, flat_bytes
 
-CHUNKS_PER_CALL = 2_000
+CHUNKS_PER_CALL = 500
 
 # The first UTF-8 byte of every white space character.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, without added special tokens, and each text's bounds."""
-    data, bounds = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _splits_at_spaces(tokenizer):
-        is_cut[:-2] = (data[:-1] == 0x20) & _word_leads(tokenizer)[data[1:]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    chunks = binary_column(data, cuts).dictionary_encode()
-    encoded = _encode_chunks(tokenizer, chunks.dictionary).take(chunks.indices)
-    text_bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-    return encoded.values.to_numpy(), text_bounds.astype(np.int64)
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space before a word always starts a new token, whatever precedes it."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-    )
-
-
-def _word_leads(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether it cannot begin white space or a special token."""
-    special = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
-    return ~np.isin(np.arange(256), [*SPACE_LEADS, *special])
-
-
-def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array) -> pa.ListArray:
-    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for first in range(0, len(chunks), CHUNKS_PER_CALL):
-        some = chunks[first : first + CHUNKS_PER_CALL].to_pylist()
-        texts = [chunk.decode(errors="replace") for chunk in some]
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts)))
-    bounds = pa.array(bounds_of(np.concatenate(lengths)), pa.int32())
-    return pa.ListArray.from_arrays(bounds, np.concatenate(ids))
+class WordwiseTokenizer:
+    """A byte-level tokenizer that gives the ids of whole texts, without added special tokens.
+
+    Such a tokenizer always starts a new token at the space before a word, so texts can be cut into
+    chunks there and equal chunks have equal ids. Any other kind is given the texts uncut.
+    """
+
+    def __init__(self, file: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_file(file)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        self._is_byte_level = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(t.lstrip or t.rstrip or " " in t.content for t in added.values())
+        )
+        added = {number: token.content.encode() for number, token in added.items()}
+        leads = [*SPACE_LEADS, *(content[0] for content in added.values())]
+        self._begins_word = ~np.isin(np.arange(256), leads)
+
+        # The vocabulary spells each byte as one character.
+        spellings = {number: text for text, number in self._tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.zeros(max(spellings) + 1, np.int32)
+        self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each text's bounds."""
+        data, bounds = flat_bytes(texts)
+        if not self._is_byte_level:
+            return self._encode_parts(data, bounds)
+        is_cut = self._word_starts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = binary_column(data, cuts).dictionary_encode()
+        encoded = self._encode_chunks(chunks.dictionary).take(chunks.indices)
+        text_bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return encoded.values.to_numpy(), text_bounds.astype(np.int64)
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-2] = (data[:-1] == 0x20) & self._begins_word[data[1:]]
+        return starts
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """Tokenize chunks in long runs, which is faster, and part the ids again by their bytes."""
+        data, bounds = flat_bytes(chunks)
+        continues = self._word_starts(data)[bounds]
+        continues[:-1] &= np.diff(bounds) > 1
+        continues[::CHUNKS_PER_CALL] = False
+        ids, _ = self._encode_parts(data, bounds[~continues])
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(id_bounds.astype(np.int32), ids)
+
+    def _encode_parts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids = []
+        for start, end in zip(bounds, bounds[1:]):
+            text = data[start:end].tobytes().decode()
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.uint32))
+        return np.concatenate([np.empty(0, np.uint32), *ids]), bounds_of(list(map(len, ids)))

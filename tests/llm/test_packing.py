@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from slotsync.llm.packing import OpenBins, pack_documents
-from slotsync.llm.tokens import encode_texts
+from slotsync.llm.tokens import WordwiseTokenizer
 from tests.comparison import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import corpus, odd_docs, prose
@@ -21,15 +21,16 @@ BYTE_BPE, WORD_BPE = (
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json")
 )
 TOKENIZERS = [Tokenizer.from_file(file) for file in (BYTE_BPE, WORD_BPE)]
+WORDWISE = [WordwiseTokenizer(file) for file in (BYTE_BPE, WORD_BPE)]
 BITS = st.sampled_from([*" \n\t  \x85\x1c'<é1.😀", " ", " ", "s", "the", "<|endoftext|>"])
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(BITS).map("".join), min_size=1), st.sampled_from(TOKENIZERS))
-def test_tokenizing_by_words_equals_tokenizing_whole_texts(texts, tokenizer):
-    ids, bounds = encode_texts(tokenizer, pa.array(texts))
+@given(st.lists(st.lists(BITS).map("".join), min_size=1), st.sampled_from([0, 1]))
+def test_tokenizing_by_words_equals_tokenizing_whole_texts(texts, kind):
+    ids, bounds = WORDWISE[kind].encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
-        tokenizer.encode(text, add_special_tokens=False).ids for text in texts
+        TOKENIZERS[kind].encode(text, add_special_tokens=False).ids for text in texts
     ]
 
 
