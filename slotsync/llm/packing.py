@@ -10,16 +10,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from slotsync.llm.arrays import binary_column, bounds_of, flat_bytes, places_in, text_slices
-from slotsync.llm.corpus import TEXT, parts_for, spread
+from slotsync.llm.arrays import binary_column, bounds_of, places_in, text_slices
+from slotsync.llm.corpus import TEXT, parts_for, settle, spread
 from slotsync.llm.tokens import WordwiseTokenizer
-from slotsync.operators.columns import aggregate, derive, pick
+from slotsync.operators.columns import derive, pick
+from slotsync.workspace import Workspace
 
-SHARD_DOCUMENTS = 1 << 19
-SHARD_TEXT_BYTES = 160 << 20
-SLICE_BYTES = 24 << 20
+SHARD_PIECES = 1 << 17
+SLICE_BYTES = 16 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -68,10 +67,11 @@ class OpenBins:
 
 def pack_documents(
     docs: DataFrame,
+    workspace: Workspace,
     tokenizer_file: str,
     capacity: int,
     end_id: int,
-    shard_documents: int = SHARD_DOCUMENTS,
+    shard_pieces: int = SHARD_PIECES,
 ) -> DataFrame:
     """Tokenize ``text``, add ``end_id``, and pack the pieces into sequences of ``capacity`` ids.
 
@@ -79,8 +79,9 @@ def pack_documents(
     ``length``, ``ids`` (little-endian 32-bit), ``sequence_id`` and its ``offset`` there. A cut
     document's first piece takes the remainder and the others are full.
 
-    Pieces are dealt by hash into shards of bounded size, which therefore share one mix of lengths
-    and are packed independently. The result does not depend on how the input is partitioned.
+    A full piece is a sequence of its own and is never shuffled. The lengths of the others are dealt
+    by hash into shards of bounded size, which therefore share one mix of lengths and are packed
+    independently. Which pieces share a sequence does not depend on how the input is partitioned.
     ``tokenizer_file`` must be readable on every executor.
 
     A null or empty text is the end id alone. Every row is packed, also if its id is null or
@@ -88,33 +89,31 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    texts = pick(docs, doc_id="bigint(doc_id)", text=f"make_valid_utf8({TEXT})")
-    total = aggregate(texts, [], rows="count(1)", size="sum(octet_length(text))").first()
-    shards = max(parts_for(total.rows, shard_documents), parts_for(total.size, SHARD_TEXT_BYTES))
-    # Ids cross the shuffle in the narrowest type that holds them.
-    narrow = np.min_scalar_type(max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id))
-
-    cut = partial(_cut_pieces, tokenizer_file, capacity, end_id, narrow)
-    pieces = spread(texts).mapInArrow(cut, PIECES)
-    dealt = derive(pieces, shard=f"pmod(xxhash64(doc_id, piece, ids), {shards})")
-    longest_first = dealt.repartitionById(shards, dealt.shard.cast("int")).sortWithinPartitions(
-        "shard", -dealt.length, "doc_id", "piece", "start", "ids"
+    texts = spread(pick(docs, doc_id="bigint(doc_id)", text=f"make_valid_utf8({TEXT})"))
+    cut = texts.mapInArrow(partial(_cut_pieces, tokenizer_file, capacity, end_id), PIECES)
+    pieces, figures = settle(
+        derive(cut, number="monotonically_increasing_id()", checksum="crc32(ids)"),
+        workspace,
+        short=f"count_if(length < {capacity})",
     )
-    placed = f"{PIECES}, sequence_id long, offset long"
-    return longest_first.mapInArrow(partial(_place_pieces, capacity, narrow), placed)
+
+    short = pieces.where(f"length < {capacity}")
+    shards = parts_for(figures["short"], shard_pieces)
+    lengths = derive(short.drop("ids"), shard=f"pmod(xxhash64(doc_id, checksum), {shards})")
+    places = lengths.groupBy("shard").applyInArrow(
+        lambda shard: _place_pieces(capacity, shard), "number long, sequence_id long, offset long"
+    )
+    full = derive(pieces.where(f"length = {capacity}"), sequence_id="2 * number + 1", offset="0L")
+    return short.join(places, "number").unionByName(full).drop("number", "checksum")
 
 
 def _cut_pieces(
-    tokenizer_file: str,
-    capacity: int,
-    end_id: int,
-    id_type: np.dtype,
-    batches: Iterable[pa.RecordBatch],
+    tokenizer_file: str, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = WordwiseTokenizer(tokenizer_file)
     for docs in text_slices(batches, SLICE_BYTES):
         ids, bounds = tokenizer.encode(docs["text"])
-        ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
+        ids = np.insert(ids.astype("<u4", copy=False), bounds[1:], end_id)
         sizes = np.diff(bounds) + 1
         counts = -(-sizes // capacity)
         owner, piece = np.repeat(np.arange(len(docs)), counts), places_in(counts)
@@ -131,25 +130,10 @@ def _cut_pieces(
         )
 
 
-def _place_pieces(
-    capacity: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Place sorted pieces as they stream past; only the open bins' numbers stay in memory."""
-    current, bins = None, None
-    for pieces in batches:
-        sequences, offsets = [], []
-        for shard, length in zip(pieces["shard"].to_pylist(), pieces["length"].to_pylist()):
-            if shard != current:
-                current, bins = shard, OpenBins(capacity)
-            number, offset = bins.place(length)
-            sequences.append(shard << 32 | number)
-            offsets.append(offset)
-        data, bounds = flat_bytes(pieces["ids"])
-        yield pa.record_batch(
-            {
-                **{name: pieces[name] for name in ("doc_id", "piece", "start", "length")},
-                "ids": binary_column(data.view(id_type).astype("<u4"), bounds // id_type.itemsize),
-                "sequence_id": pa.array(sequences, pa.int64()),
-                "offset": pa.array(offsets, pa.int64()),
-            }
-        )
+def _place_pieces(capacity: int, shard: pa.Table) -> pa.Table:
+    """Place a shard's pieces from the longest down. Its sequences get even ids of their own."""
+    ties = [(name, "ascending") for name in ("doc_id", "checksum", "number")]
+    pieces = shard.sort_by([("length", "descending"), *ties])
+    bins, offsets = np.array(list(map(OpenBins(capacity).place, pieces["length"].to_pylist()))).T
+    sequences = 2 * (shard["shard"][0].as_py() << 32 | bins)
+    return pa.table({"number": pieces["number"], "sequence_id": sequences, "offset": offsets})

@@ -71,7 +71,8 @@ def pack_sequences(
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.pack_documents(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+    workspace = Workspace(spark, "packing")
+    pieces = packing.pack_documents(docs, workspace, tokenizer_file, SEQUENCE_TOKENS, END_ID)
     return extend(pieces, ids_crc32="crc32(ids)").select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )

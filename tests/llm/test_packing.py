@@ -22,7 +22,7 @@ BYTE_BPE, WORD_BPE = (
 )
 TOKENIZERS = [Tokenizer.from_file(file) for file in (BYTE_BPE, WORD_BPE)]
 WORDWISE = [WordwiseTokenizer(file) for file in (BYTE_BPE, WORD_BPE)]
-BITS = st.sampled_from([*" \n\t  \x85\x1c'<é1.😀", " ", " ", "s", "the", "<|endoftext|>"])
+BITS = st.sampled_from([*" \n\t\u00a0\u2003\x85\x1c'<é1.😀", " ", " ", "s", "the", "<|endoftext|>"])
 
 
 @settings(deadline=None, max_examples=300)
@@ -47,8 +47,9 @@ def test_the_segment_tree_finds_the_bins_that_a_scan_finds(capacity, draws):
 
 
 @pytest.mark.parametrize("docs", [odd_docs(), []], ids=["odd", "empty"])
-def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(spark, docs):
-    rows = pack_documents(corpus(spark, docs), BYTE_BPE, 64, 70_000, shard_documents=5).collect()
+def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(spark, workspace, docs):
+    pieces = pack_documents(corpus(spark, docs), workspace, BYTE_BPE, 64, 70_000, shard_pieces=5)
+    rows = pieces.collect()
     expected = []
     for doc_id, text in docs:
         encoded = TOKENIZERS[0].encode(text or "", add_special_tokens=False)
@@ -64,7 +65,9 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(spark, docs):
         filled[row.sequence_id] += row.length
 
 
-def test_the_packing_does_not_depend_on_the_partitioning(spark):
+def test_the_packing_does_not_depend_on_the_partitioning(spark, workspace):
     docs = corpus(spark, [(seed, prose(seed, seed % 7)) for seed in range(200)])
-    one, other = (pack_documents(docs.repartition(n), BYTE_BPE, 32, 2, 80) for n in (1, 3))
+    one, other = (
+        pack_documents(docs.repartition(count), workspace, BYTE_BPE, 40, 2, 80) for count in (1, 3)
+    )
     assert_same_rows(one.collect(), other.collect())
