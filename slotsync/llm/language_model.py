@@ -67,16 +67,6 @@ class Store(NamedTuple):
         """The number of shards for the grams of one order."""
         return self.gram_shards if order > 1 else max(self.word_shards, self.gram_shards // 4)
 
-    def write(self, name: str, files: DataFrame) -> None:
-        """Store ``(shard, content)`` rows as one raw file each, under Spark's commit protocol."""
-        path = f"{self.folder}-{name}"
-        with shuffles_released(files.sparkSession):
-            pick(files, "shard", content="string(content)").write.partitionBy("shard").text(
-                path, compression="none"
-            )
-        if not self.is_mounted:
-            files.sparkSession.sparkContext.addFile(path, recursive=True)
-
     def _local(self, name: str) -> Path:
         path = Path(f"{self.folder.removeprefix('file:')}-{name}")
         return path if self.is_mounted else Path(SparkFiles.get(path.name))
@@ -110,7 +100,7 @@ def train(
         tokens = seen["total"] + text_count
         shard_counts = (parts_for(entries, shard_entries) for entries in (seen["rows"], tokens))
         store = Store(workspace.path(), *shard_counts)
-        store.write("words", _word_files(ranked(words, ["-count", "word"], scratch), store))
+        _write(store, "words", _word_files(ranked(words, ["-count", "word"], scratch), store))
 
     discounts = []
     sums = {name: f"coalesce(sum({name}), 0)" for name in SUMMARY}
@@ -125,7 +115,7 @@ def train(
             discounts.insert(0, estimate_discounts(summary))
         for size, blocks in levels.items():
             files = blocks.mapInArrow(partial(_gram_files, size), "shard long, content binary")
-            store.write(f"grams{size}", files)
+            _write(store, f"grams{size}", files)
 
     rare = (summary["once"], summary["twice"])
     empty_context = (summary["total"], *rare, summary["grams"] - sum(rare))
@@ -158,6 +148,15 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return derive(scored, perplexity="pow(10, -score / n_tokens)")
 
 
+def _write(store: Store, name: str, files: DataFrame) -> None:
+    """Store ``(shard, content)`` rows as one raw file each, under Spark's commit protocol."""
+    path, raw = f"{store.folder}-{name}", pick(files, "shard", content="string(content)")
+    with shuffles_released(files.sparkSession):
+        raw.write.partitionBy("shard").text(path, compression="none")
+    if not store.is_mounted:
+        files.sparkSession.sparkContext.addFile(path, recursive=True)
+
+
 def _word_files(words: DataFrame, store: Store) -> DataFrame:
     def written(shard: pa.Table) -> pa.Table:
         numbers = shard["rank"].to_numpy() + FIRST_WORD

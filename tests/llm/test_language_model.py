@@ -1,7 +1,11 @@
 """The Kneser-Ney model and its storage."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from slotsync.llm import language_model
 from slotsync.llm.hash_arrays import MappedTable, shard_file, shard_of
@@ -29,6 +33,12 @@ def test_a_tally_survives_packing():
     assert np.array_equal(unpack(pack(tally)), tally)
 
 
+def test_a_model_loads_where_the_library_is_not_installed():
+    load = "import pickle, sys; sys.modules['slotsync'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([language_model.Store, language_model.LanguageModel])
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
+
+
 def test_the_brute_force_model_is_a_distribution():
     model = plain.KneserNey([prose(seed, 500) for seed in range(20)], order=3)
     for context in [(" start", " start"), ("ka", "lo"), ("never", "ka"), ("never", "seen")]:
