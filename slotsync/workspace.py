@@ -68,8 +68,12 @@ class Workspace:
         observed.write.parquet(path)
         return Saved(self.spark.read.schema(rows.schema).parquet(path), observation.get)
 
+    def remove(self) -> None:
+        """Remove the workspace now, with everything that was saved in it."""
+        self._folder.remove()
+
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._folder.remove()
+        self.remove()
