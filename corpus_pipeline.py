@@ -26,13 +26,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's pieces.
 
     Each stage's documents are written as Parquet to shared storage and read back by the next, so
-    a lost executor never costs more than the stage at hand.
+    a lost executor never costs more than the stage at hand. At most two such copies exist at once.
     """
-    workspace = Workspace(spark, "corpus")
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs, earlier = spark.read.parquet(table_path(sf_dir, "documents")), None
     *filters, (_, last) = STAGES
-    for _, stage in filters:
+    for name, stage in filters:
+        workspace = Workspace(spark, name)
         docs = settle(stage(spark, docs, sf_dir), workspace).rows
+        if earlier:
+            earlier.remove()
+        earlier = workspace
     return last(spark, docs, sf_dir)
 
 
