@@ -50,7 +50,7 @@ def _roots(trees: int, radius: int) -> str:
     """
     bands = radius + 1
     if trees <= bands:
-        return "0L"
+        return "explode(array(0L))"
     width = 64 // bands
     mask = (1 << min((trees - 1).bit_length(), width)) - 1
     roots = (
