@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Subfolders that this process named and filled. No other path is ever removed.
+# The paths that ``Folder.new_path`` has given out in this process.
 _OWN_PATHS: set[str] = set()
 
 
