@@ -5,6 +5,7 @@ sorted keys, so only the keys' low bits need storing. Each key has a code for it
 of which few are distinct.
 """
 
+from collections.abc import Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,9 +17,9 @@ from slotsync.llm.arrays import mix, runs, stable_order
 KEYS_PER_BUCKET = 8
 
 
-def row_keys(columns: np.ndarray) -> np.ndarray:
+def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One hash for each row of equally long integer columns."""
-    keys = np.zeros(columns.shape[1], np.uint64)
+    keys = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
         keys = extended_keys(keys, column)
     return keys
@@ -57,7 +58,7 @@ def shard_file(keys: np.ndarray, values: np.ndarray, key_type: type) -> bytes:
         "directory": directory,
         "keys": stored[order],
         "codes": codes[order].astype(np.min_scalar_type(codes.max())),
-        "values": rows.ravel(),
+        "values": rows.T.ravel(),
     }
     batch = pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
@@ -95,16 +96,17 @@ class MappedTable:
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The keys' values as one array per field; zeros for a key that is absent."""
-        found = np.zeros((self._fields, len(keys)), np.int64)
         numbers = shard_of(keys, self._shard_count)
         order = stable_order(numbers)
-        for number, part in runs(numbers[order]):
-            if shard := self._shard(number):
-                codes = shard.codes_of(keys[order[part]])
-                found[:, part] = shard.values.reshape(self._fields, -1).take(codes, axis=1)
+        parts = [(shard, part) for n, part in runs(numbers[order]) if (shard := self._shard(n))]
+        kind = np.result_type(np.uint8, *{shard.values.dtype for shard, _ in parts})
+        keys, found = keys.take(order), np.zeros((len(keys), self._fields), kind)
+        for shard, part in parts:
+            rows = shard.values.reshape(-1, self._fields)
+            found[part] = rows.take(shard.codes_of(keys[part]), axis=0)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return found.take(places, axis=1)
+        return found.take(places, axis=0).T
 
     def _shard(self, number: int) -> _Shard | None:
         if number not in self._mapped:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from slotsync.llm.arrays import text_slices
+from slotsync.llm.arrays import bounds_of, text_slices
 from slotsync.llm.corpus import TEXT, parts_for, ranked, settle, shuffles_released, spread
 from slotsync.llm.hash_arrays import MappedTable, extended_keys, row_keys, shard_file
 from slotsync.llm.ngram_counts import (
@@ -187,18 +187,18 @@ def _score_batches(
     for docs in text_slices(batches, SLICE_BYTES):
         numbers, counts, bounds = sentences(docs["text"], vocabulary, order)
         counts[numbers == END] = model.texts
-        per_token = {
-            "n_tokens": np.ones_like(counts),
-            "n_known": np.sign(counts),
-            "unigram_score": np.log10((counts + UNIGRAM_PRIOR) / unigram_total),
-            "score": np.log10(_probabilities(model, tables, numbers)),
-        }
-        is_token = numbers != START
-        sums = {
-            name: np.add.reduceat(values * is_token, bounds[:-1])
-            for name, values in per_token.items()
-        }
-        yield pa.record_batch({"doc_id": docs["doc_id"], **sums})
+        is_token, sizes = numbers != START, np.diff(bounds) - (order - 1)
+        probabilities, counts = _probabilities(model, tables, numbers)[is_token], counts[is_token]
+        per_text = partial(np.add.reduceat, indices=bounds_of(sizes)[:-1])
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "n_tokens": sizes,
+                "n_known": per_text(np.sign(counts)),
+                "unigram_score": per_text(np.log10((counts + UNIGRAM_PRIOR) / unigram_total)),
+                "score": per_text(np.log10(probabilities)),
+            }
+        )
 
 
 def _probabilities(

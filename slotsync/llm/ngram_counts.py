@@ -9,7 +9,7 @@ Tallies are summed before they are shuffled, dealt by the hash of the whole gram
 compressed blocks of about five bytes a gram. No frequent word or context gathers in one task.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,7 @@ from slotsync.operators.columns import aggregate
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
 CONTEXT_FIELDS = 4
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 SUMMARY = ("grams", "total", "once", "twice", "thrice", "four_times")
 """What each counted block says about its grams with a positive count."""
@@ -86,7 +86,7 @@ def count_highest_order(
             numbers = sentences(part["text"], vocabulary, order).numbers
             ends = np.flatnonzero(numbers != START)
             columns = [numbers[ends - back] for back in reversed(range(order))]
-            yield _dealt(np.stack([*columns, np.ones_like(ends)]), order, shards)
+            yield _dealt([*columns, np.ones_like(ends, bool)], order, shards)
 
     return _merged(texts.mapInArrow(tallied, _BLOCKS), order)
 
@@ -99,14 +99,9 @@ def count_lower_order(higher: DataFrame, order: int, shards: int) -> DataFrame:
             for block in batch["block"]:
                 tally = unpack(block.as_py())[: order + 2]
                 *gram, count = tally.compress(tally[-1] > 0, axis=1)
-                suffixes, _ = _summed(np.stack([*gram[1:], np.ones_like(count)]), order)
-                followers = [count, count == 1, count == 2, count >= 3]
-                contexts, _ = _summed(np.stack([*gram[:-1], *followers]), order)
-                both = [
-                    np.pad(suffixes, [(0, CONTEXT_FIELDS), (0, 0)]),
-                    np.insert(contexts, order, 0, axis=0),
-                ]
-                yield _dealt(np.concatenate(both, axis=1), order, shards)
+                yield _dealt([*gram[1:], np.ones_like(count, bool)], order, shards)
+                as_context = [np.zeros_like(count, bool), count, count == 1, count == 2, count >= 3]
+                yield _dealt([*gram[:-1], *as_context], order, shards)
 
     return _merged(higher.select("block").mapInArrow(tallied, _BLOCKS), order)
 
@@ -142,17 +137,21 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(data, starts, ends), np.diff(np.searchsorted(starts, bounds))
 
 
-def _summed(tally: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _summed(tally: Sequence[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The tally with one entry per gram in the order of the grams' hashes, and these hashes."""
     keys = row_keys(tally[:order])
     by_key = np.argsort(keys)
     last = run_bounds(keys[by_key])[1:] - 1
-    running = tally[order:].take(by_key, axis=1).cumsum(axis=1).take(last, axis=1)
-    grams = tally[:order].take(by_key[last], axis=1)
-    return np.concatenate([grams, np.diff(running, prepend=0)]), keys[by_key[last]]
+    distinct, summed = by_key.take(last), np.empty((len(tally), len(last)), np.int64)
+    for place, column in enumerate(tally):
+        if place < order:
+            summed[place] = column.take(distinct)
+        else:
+            summed[place] = np.diff(column.take(by_key).cumsum().take(last), prepend=0)
+    return summed, keys.take(distinct)
 
 
-def _dealt(tally: np.ndarray, order: int, shards: int) -> pa.RecordBatch:
+def _dealt(tally: Sequence[np.ndarray], order: int, shards: int) -> pa.RecordBatch:
     tally, keys = _summed(tally, order)
     blocks = {shard: pack(tally[:, part]) for shard, part in runs(shard_of(keys, shards))}
     return pa.record_batch(
@@ -168,9 +167,17 @@ def _merged(blocks: DataFrame, order: int) -> DataFrame:
     return blocks.groupBy("shard").applyInArrow(lambda shard: _merge_shard(order, shard), schema)
 
 
+def _joined(tallies: list[np.ndarray]) -> np.ndarray:
+    """All entries of the tallies, with zeros in the last columns of those that lack them."""
+    bounds = bounds_of([tally.shape[1] for tally in tallies])
+    joined = np.zeros((max(map(len, tallies)), bounds[-1]), np.int64)
+    for tally, start, end in zip(tallies, bounds, bounds[1:]):
+        joined[: len(tally), start:end] = tally
+    return joined
+
+
 def _merge_shard(order: int, blocks: pa.Table) -> pa.Table:
-    tally = np.concatenate([unpack(block.as_py()) for block in blocks["block"]], axis=1)
-    tally, _ = _summed(tally, order)
+    tally, _ = _summed(_joined([unpack(block.as_py()) for block in blocks["block"]]), order)
     count = tally[order]
     summary = [np.count_nonzero(count), count.sum(), *((count == n).sum() for n in (1, 2, 3, 4))]
     row = {"shard": blocks["shard"][0].as_py(), "block": pack(tally)}
