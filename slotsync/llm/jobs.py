@@ -125,8 +125,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a trigram model on nine tenths of the documents, and score all of them."""
-    docs = _read(spark, data_dir)
-    model = language_model.train(docs.where(f"NOT {_HELD_OUT}"), Workspace(spark, "model"), order=3)
+    docs, folder = _read(spark, data_dir), Workspace(spark, "model").path()
+    model = language_model.train(docs.where(f"NOT {_HELD_OUT}"), folder, order=3)
     return pick(
         language_model.score(docs, model),
         "doc_id",

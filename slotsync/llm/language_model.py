@@ -4,16 +4,19 @@ Follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Langua
 (1999). Tokens are words with A to Z lowered, and one end token per text. Nothing is pruned.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from slotsync.files import Folder
 from slotsync.llm.arrays import bounds_of, text_slices
 from slotsync.llm.corpus import TEXT, parts_for, ranked, settle, shuffles_released, spread
 from slotsync.llm.hash_arrays import MappedTable, extended_keys, row_keys, shard_file
@@ -33,6 +36,7 @@ from slotsync.llm.ngram_counts import (
 from slotsync.operators.columns import derive, pick
 from slotsync.workspace import Workspace
 
+MANIFEST = "model.json"
 SHARD_ENTRIES = 600_000
 UNIGRAM_PRIOR = 0.1
 
@@ -43,16 +47,16 @@ SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score
 
 
 class Store(NamedTuple):
-    """Where a model's arrays lie, and how many shards its words and its grams have."""
+    """How the paths of a model's arrays begin, and how many shards its words and grams have."""
 
-    folder: str
+    prefix: str
     word_shards: int
     gram_shards: int
 
     @property
     def is_mounted(self) -> bool:
         """Whether executors can map the files where they lie. Otherwise Spark hands out copies."""
-        return self.folder.startswith("file:")
+        return self.prefix.startswith("file:")
 
     def words(self) -> MappedTable:
         """From a word's hash to its number and count."""
@@ -68,7 +72,7 @@ class Store(NamedTuple):
         return self.gram_shards if order > 1 else max(self.word_shards, self.gram_shards // 4)
 
     def _local(self, name: str) -> Path:
-        path = Path(f"{self.folder.removeprefix('file:')}-{name}")
+        path = Path(f"{self.prefix.removeprefix('file:')}-{name}")
         return path if self.is_mounted else Path(SparkFiles.get(path.name))
 
 
@@ -79,27 +83,30 @@ class LanguageModel(NamedTuple):
     texts: int
     tokens: int
     distinct_tokens: int
-    discounts: tuple[tuple[float, float, float], ...]
-    empty_context: tuple[int, int, int, int]
+    discounts: Sequence[Sequence[float]]
+    empty_context: Sequence[int]
 
 
 def train(
-    docs: DataFrame, workspace: Workspace, order: int = 3, shard_entries: int = SHARD_ENTRIES
+    docs: DataFrame, folder: str, order: int = 3, shard_entries: int = SHARD_ENTRIES
 ) -> LanguageModel:
-    """Count every n-gram of every ``text`` up to ``order``, and store them in the workspace.
+    """Count every n-gram of every ``text`` up to ``order``, and store the model in a new folder.
 
     A null text is empty, repeated rows count again, and other columns are ignored. Without rows
     the model knows only the unknown token, to which it gives probability 1.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
+    home = Folder(docs.sparkSession, folder)
+    if home.has(MANIFEST):
+        raise FileExistsError(f"There is already a model in {folder}")
     texts = spread(pick(docs, text=TEXT))
     text_count = docs.count()
     with Workspace(docs.sparkSession, "words") as scratch:
         words, seen = settle(word_counts(texts), scratch, total="coalesce(sum(count), 0)")
         tokens = seen["total"] + text_count
         shard_counts = (parts_for(entries, shard_entries) for entries in (seen["rows"], tokens))
-        store = Store(workspace.path(), *shard_counts)
+        store = Store(f"{home.path}/{uuid4().hex}", *shard_counts)
         _write(store, "words", _word_files(ranked(words, ["-count", "word"], scratch), store))
 
     discounts = []
@@ -120,7 +127,18 @@ def train(
     rare = (summary["once"], summary["twice"])
     empty_context = (summary["total"], *rare, summary["grams"] - sum(rare))
     distinct = seen["rows"] + (text_count > 0)
-    return LanguageModel(store, text_count, tokens, distinct, tuple(discounts), empty_context)
+    model = LanguageModel(store, text_count, tokens, distinct, discounts, empty_context)
+    home.create_text(MANIFEST, json.dumps(model._asdict()))
+    return model
+
+
+def load(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``train`` stored in a folder."""
+    saved = json.loads(Folder(spark, folder).read_text(MANIFEST))
+    model = LanguageModel(**saved | {"store": Store(*saved["store"])})
+    for name in ["words", *(f"grams{size + 1}" for size in range(len(model.discounts)))]:
+        _hand_out(spark, model.store, name)
+    return model
 
 
 def estimate_discounts(summary: Mapping[str, int]) -> tuple[float, float, float]:
@@ -150,11 +168,15 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _write(store: Store, name: str, files: DataFrame) -> None:
     """Store ``(shard, content)`` rows as one raw file each, under Spark's commit protocol."""
-    path, raw = f"{store.folder}-{name}", pick(files, "shard", content="string(content)")
+    path, raw = f"{store.prefix}-{name}", pick(files, "shard", content="string(content)")
     with shuffles_released(files.sparkSession):
         raw.write.partitionBy("shard").text(path, compression="none")
+    _hand_out(files.sparkSession, store, name)
+
+
+def _hand_out(spark: SparkSession, store: Store, name: str) -> None:
     if not store.is_mounted:
-        files.sparkSession.sparkContext.addFile(path, recursive=True)
+        spark.sparkContext.addFile(f"{store.prefix}-{name}", recursive=True)
 
 
 def _word_files(words: DataFrame, store: Store) -> DataFrame:

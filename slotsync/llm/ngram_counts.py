@@ -10,12 +10,14 @@ compressed blocks of about five bytes a gram. No frequent word or context gather
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from slotsync.llm.arrays import (
@@ -33,10 +35,13 @@ from slotsync.operators.columns import aggregate
 UNKNOWN, START, END, FIRST_WORD = range(4)
 CONTEXT_FIELDS = 4
 SLICE_BYTES = 3 << 20
+MAX_FAN_OUT = 256
 
 SUMMARY = ("grams", "total", "once", "twice", "thrice", "four_times")
 """What each counted block says about its grams with a positive count."""
 
+Tally = Sequence[np.ndarray]
+
 _BLOCKS = "shard long, block binary"
 
 
@@ -80,30 +85,30 @@ def count_highest_order(
 ) -> DataFrame:
     """One row per shard with the ``block`` of its distinct grams, and its summary."""
 
-    def tallied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tallied(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
         vocabulary = open_vocabulary()
         for part in text_slices(batches, SLICE_BYTES):
             numbers = sentences(part["text"], vocabulary, order).numbers
             ends = np.flatnonzero(numbers != START)
             columns = [numbers[ends - back] for back in reversed(range(order))]
-            yield _dealt([*columns, np.ones_like(ends, bool)], order, shards)
+            yield [*columns, np.ones_like(ends, bool)]
 
-    return _merged(texts.mapInArrow(tallied, _BLOCKS), order)
+    return _summed_by_shard(texts, tallied, order, shards)
 
 
 def count_lower_order(higher: DataFrame, order: int, shards: int) -> DataFrame:
     """The counted blocks of one order, from those of the order above."""
 
-    def tallied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tallied(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
         for batch in batches:
             for block in batch["block"]:
                 tally = unpack(block.as_py())[: order + 2]
                 *gram, count = tally.compress(tally[-1] > 0, axis=1)
-                yield _dealt([*gram[1:], np.ones_like(count, bool)], order, shards)
+                yield [*gram[1:], np.ones_like(count, bool)]
                 as_context = [np.zeros_like(count, bool), count, count == 1, count == 2, count >= 3]
-                yield _dealt([*gram[:-1], *as_context], order, shards)
+                yield [*gram[:-1], *as_context]
 
-    return _merged(higher.select("block").mapInArrow(tallied, _BLOCKS), order)
+    return _summed_by_shard(higher.select("block"), tallied, order, shards)
 
 
 def pack(tally: np.ndarray) -> bytes:
@@ -137,7 +142,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(data, starts, ends), np.diff(np.searchsorted(starts, bounds))
 
 
-def _summed(tally: Sequence[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+def _summed(tally: Tally, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The tally with one entry per gram in the order of the grams' hashes, and these hashes."""
     keys = row_keys(tally[:order])
     by_key = np.argsort(keys)
@@ -151,9 +156,43 @@ def _summed(tally: Sequence[np.ndarray], order: int) -> tuple[np.ndarray, np.nda
     return summed, keys.take(distinct)
 
 
-def _dealt(tally: Sequence[np.ndarray], order: int, shards: int) -> pa.RecordBatch:
+def _summed_by_shard(
+    rows: DataFrame,
+    tallied: Callable[[Iterable[pa.RecordBatch]], Iterator[Tally]],
+    order: int,
+    shards: int,
+) -> DataFrame:
+    """Bring the rows' tallies to their shards, and sum them there.
+
+    A tally that is cut for thousands of shards gives blocks too small to compress. It is then
+    dealt in several passes, to ever narrower ranges of shards.
+    """
+    passes = max(1, ceil(log(shards, MAX_FAN_OUT)))
+    widest, *narrower = (ceil(shards ** (1 / passes)) ** left for left in reversed(range(passes)))
+
+    def first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tally in tallied(batches):
+            yield _dealt(tally, order, shards, widest, sender=TaskContext.get().partitionId())
+
+    def next_pass(width: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda group: pa.table(
+            _dealt(_joined(group), order, shards, width, sender=group["shard"][0].as_py())
+        )
+
+    blocks = rows.mapInArrow(first_pass, _BLOCKS)
+    for width in narrower:
+        blocks = blocks.groupBy("shard").applyInArrow(next_pass(width), _BLOCKS)
+    schema = ", ".join([_BLOCKS, *(f"{name} long" for name in SUMMARY)])
+    return blocks.groupBy("shard").applyInArrow(lambda shard: _merge_shard(order, shard), schema)
+
+
+def _dealt(tally: Tally, order: int, shards: int, width: int, sender: int) -> pa.RecordBatch:
+    """One block for each range of ``width`` shards. Senders take turns among a range's shards."""
     tally, keys = _summed(tally, order)
-    blocks = {shard: pack(tally[:, part]) for shard, part in runs(shard_of(keys, shards))}
+    blocks = {
+        number * width + sender % width: pack(tally[:, part])
+        for number, part in runs(shard_of(keys, shards) // width)
+    }
     return pa.record_batch(
         {
             "shard": pa.array(list(blocks), pa.int64()),
@@ -162,13 +201,9 @@ def _dealt(tally: Sequence[np.ndarray], order: int, shards: int) -> pa.RecordBat
     )
 
 
-def _merged(blocks: DataFrame, order: int) -> DataFrame:
-    schema = ", ".join([_BLOCKS, *(f"{name} long" for name in SUMMARY)])
-    return blocks.groupBy("shard").applyInArrow(lambda shard: _merge_shard(order, shard), schema)
-
-
-def _joined(tallies: list[np.ndarray]) -> np.ndarray:
-    """All entries of the tallies, with zeros in the last columns of those that lack them."""
+def _joined(blocks: pa.Table) -> np.ndarray:
+    """All entries of the blocks, with zeros in the last columns of those that lack them."""
+    tallies = [unpack(block.as_py()) for block in blocks["block"]]
     bounds = bounds_of([tally.shape[1] for tally in tallies])
     joined = np.zeros((max(map(len, tallies)), bounds[-1]), np.int64)
     for tally, start, end in zip(tallies, bounds, bounds[1:]):
@@ -177,7 +212,7 @@ def _joined(tallies: list[np.ndarray]) -> np.ndarray:
 
 
 def _merge_shard(order: int, blocks: pa.Table) -> pa.Table:
-    tally, _ = _summed(_joined([unpack(block.as_py()) for block in blocks["block"]]), order)
+    tally, _ = _summed(_joined(blocks), order)
     count = tally[order]
     summary = [np.count_nonzero(count), count.sum(), *((count == n).sum() for n in (1, 2, 3, 4))]
     row = {"shard": blocks["shard"][0].as_py(), "block": pack(tally)}

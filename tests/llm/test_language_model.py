@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from slotsync.llm import language_model
+from slotsync.llm import language_model, ngram_counts
 from slotsync.llm.hash_arrays import MappedTable, shard_file, shard_of
 from slotsync.llm.ngram_counts import pack, unpack
 from tests.comparison import assert_same_rows
@@ -53,7 +53,10 @@ def test_the_brute_force_model_is_a_distribution():
 )
 def test_scores_match_brute_force(spark, workspace, monkeypatch, training, order, mounted):
     monkeypatch.setattr(language_model.Store, "is_mounted", mounted)
-    model = language_model.train(corpus(spark, training), workspace, order, shard_entries=1_000)
+    monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", 4)
+    folder = workspace.path()
+    language_model.train(corpus(spark, training), folder, order, shard_entries=1_000)
+    model = language_model.load(spark, folder)
     expected = plain.KneserNey([text for _, text in training], order)
     docs = [*odd_docs(), (20, "KA Lo never-seen ka"), (21, prose(21, 300))]
     assert_same_rows(
