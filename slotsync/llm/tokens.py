@@ -1,24 +1,31 @@
 """Tokenizing batches of texts, with each distinct word going through the tokenizer only once."""
 
+import json
 import os
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 from slotsync.llm.arrays import binary_column, bounds_of, flat_bytes
 
 CHUNKS_PER_CALL = 500
+LONGEST_PLAIN_CHUNK = 256
 
 # The first UTF-8 byte of every white space character.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
+# How byte-level tokenizers split text, and the bytes that their vocabularies spell as themselves.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 
 class WordwiseTokenizer:
-    """A byte-level tokenizer that gives the ids of whole texts, without added special tokens.
+    """Gives the ids that a ``tokenizers`` file gives whole texts, without added special tokens.
 
-    Such a tokenizer always starts a new token at the space before a word, so texts can be cut into
-    chunks there and equal chunks have equal ids. Any other kind is given the texts uncut.
+    A byte-level tokenizer always starts a new token at the space before a word, so texts can be cut
+    into chunks there and equal chunks have equal ids. Any other kind is given the texts uncut.
     """
 
     def __init__(self, file: str) -> None:
@@ -27,17 +34,14 @@ class WordwiseTokenizer:
         self._tokenizer = Tokenizer.from_file(file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
-        self._is_byte_level = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(t.lstrip or t.rstrip or " " in t.content for t in added.values())
-        )
+        self._merger = _quick_merger(self._tokenizer)
+
+        added = self._tokenizer.get_added_tokens_decoder()
         added = {number: token.content.encode() for number, token in added.items()}
-        leads = [*SPACE_LEADS, *(content[0] for content in added.values())]
-        self._begins_word = ~np.isin(np.arange(256), leads)
+        begins_added = np.isin(np.arange(256), [content[0] for content in added.values()])
+        self._begins_word = ~begins_added & ~np.isin(np.arange(256), SPACE_LEADS)
+        # The two libraries may class characters of three or more bytes by different Unicode tables.
+        self._is_unusual = begins_added | (np.arange(256) >= 0xE0)
 
         # The vocabulary spells each byte as one character.
         spellings = {number: text for text, number in self._tokenizer.get_vocab().items()} | added
@@ -47,8 +51,8 @@ class WordwiseTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds."""
         data, bounds = flat_bytes(texts)
-        if not self._is_byte_level:
-            return self._encode_parts(data, bounds)
+        if not self._merger:
+            return self._encode_parts(data, bounds, is_plain=np.zeros(len(texts), bool))
         is_cut = self._word_starts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -65,17 +69,55 @@ class WordwiseTokenizer:
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """Tokenize chunks in long runs, which is faster, and part the ids again by their bytes."""
         data, bounds = flat_bytes(chunks)
-        continues = self._word_starts(data)[bounds]
-        continues[:-1] &= np.diff(bounds) > 1
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        is_plain = ~np.logical_or.reduceat(self._is_unusual[data], starts)
+        is_plain &= sizes <= LONGEST_PLAIN_CHUNK
+        continues = self._word_starts(data)[starts] & (sizes > 1)
+        continues &= is_plain == np.roll(is_plain, 1)
         continues[::CHUNKS_PER_CALL] = False
-        ids, _ = self._encode_parts(data, bounds[~continues])
+
+        run_bounds = np.append(starts[~continues], len(data))
+        ids, _ = self._encode_parts(data, run_bounds, is_plain[~continues])
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
         return pa.ListArray.from_arrays(id_bounds.astype(np.int32), ids)
 
-    def _encode_parts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for start, end in zip(bounds, bounds[1:]):
+    def _encode_parts(
+        self, data: np.ndarray, bounds: np.ndarray, is_plain: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        parts = []
+        for start, end, plain in zip(bounds, bounds[1:], is_plain):
             text = data[start:end].tobytes().decode()
-            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-        return np.concatenate([np.empty(0, np.uint32), *ids]), bounds_of(list(map(len, ids)))
+            if plain:
+                ids = self._merger.encode_ordinary(text)
+            else:
+                ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            parts.append(np.array(ids, np.uint32))
+        return np.concatenate([np.empty(0, np.uint32), *parts]), bounds_of(list(map(len, parts)))
+
+
+def _quick_merger(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same vocabulary for ``tiktoken``, which is five times faster, if it merges alike.
+
+    That holds for plain byte-level BPE whose ids follow the order of its merges.
+    """
+    splitter, model = tokenizer.pre_tokenizer, json.loads(tokenizer.to_str())["model"]
+    added = tokenizer.get_added_tokens_decoder()
+    if not (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and model["type"] == "BPE"
+        and not any(one.lstrip or one.rstrip or " " in one.content for one in added.values())
+    ):
+        return None
+    merged = [model["vocab"].get(left + right) for left, right in model["merges"]]
+    if None in merged or merged != sorted(set(merged)):
+        return None
+    hidden = dict(enumerate((byte for byte in range(256) if byte not in VISIBLE_BYTES), 256))
+    ranks = {
+        spelling.translate(hidden).encode("latin-1"): number
+        for spelling, number in model["vocab"].items()
+        if number not in added
+    }
+    return tiktoken.Encoding("", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
