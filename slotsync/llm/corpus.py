@@ -7,6 +7,7 @@ document is identified by its id together with ``text_key``, a hash of its text.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +57,12 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     ``findings`` has at most one row per ``doc_id`` and ``text_key``.
     """
     added = [name for name in findings.columns if name not in DOCUMENT]
-    same = F.expr("doc.doc_id <=> found.doc_id AND xxhash64(doc.text) = found.text_key")
-    joined = docs.drop(*added).alias("doc").join(findings.alias("found"), same, "left")
-    return joined.select("doc.*", *(f"found.{name}" for name in added))
+    # Hashing before the join keeps the text out of the shuffle unless the caller reads it.
+    key = f"key_{uuid4().hex}"
+    keyed = extend(docs.drop(*added), **{key: TEXT_KEY}).alias("doc")
+    same = F.expr(f"doc.doc_id <=> found.doc_id AND {key} = found.text_key")
+    joined = keyed.join(findings.alias("found"), same, "left")
+    return joined.select("doc.*", *(f"found.{name}" for name in added)).drop(key)
 
 
 def spread(rows: DataFrame) -> DataFrame:
