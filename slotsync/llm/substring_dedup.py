@@ -13,8 +13,9 @@ from slotsync.functions.sql import computed_once
 from slotsync.llm.corpus import extend, let, settle, words
 from slotsync.llm.repeats import BLOCK_BYTES, Windows, with_repeated_spans
 from slotsync.llm.spans import outside
+from slotsync.operators.bloom import BloomFilter
 from slotsync.operators.columns import aggregate, derive, pick
-from slotsync.operators.joins import attach, broadcast_if_small
+from slotsync.operators.joins import attach
 from slotsync.workspace import Workspace
 
 CELL_WORDS = 128
@@ -49,11 +50,9 @@ def _search_paths(k: int, fragments: DataFrame, _size: int, workspace: Workspace
     Nodes are only hashes, so each stretch is read back at its coordinates in the source, and two
     count as the same path only if the words there have the same SHA-256.
     """
-    sources = pick(
-        fragments, "fragment", "first_doc", tokens=computed_once(words("string(content)"))
-    )
-    cuts = settle(junction_places(sources, k, workspace), workspace).rows
-    stretches = sources.join(cuts, "fragment").selectExpr(
+    tokens = computed_once(words("string(content)"))
+    cuts = settle(junction_places(derive(fragments, tokens=tokens), k, workspace), workspace).rows
+    stretches = derive(fragments.join(cuts, "fragment"), tokens=tokens).selectExpr(
         "*",
         """inline(transform(slice(cuts, 2, size(cuts) - 1),
             (cut, i) -> named_struct('first', cuts[i], 'last', cut - 1)))""",
@@ -85,6 +84,9 @@ def junction_places(sources: DataFrame, k: int, workspace: Workspace) -> DataFra
             xxhash64(codes[place - 1], codes[place + {k - 1}]))""",
     )
     nodes = aggregate(visits, ["node"], low="min(passage)", high="max(passage)")
-    junctions = settle(nodes.where("low <> high OR low = 0").select("node"), workspace).rows
-    stops = attach(visits.drop("passage"), broadcast_if_small(junctions), ["node"], "left_semi")
+    junctions, figures = settle(nodes.where("low <> high OR low = 0").select("node"), workspace)
+    # Few nodes are junctions, so a summary of them keeps most visits out of the join. That join is
+    # an inner one, because Spark would move a semi-join ahead of the screening.
+    screened = BloomFilter.of(junctions, "node", figures["rows"]).probe(visits, "node", "likely")
+    stops = attach(screened.where("likely"), junctions, ["node"], "inner")
     return aggregate(stops, ["fragment"], cuts="sort_array(collect_list(place))")
