@@ -81,7 +81,9 @@ def with_repeated_spans(
         spans = pick(traced, *DOCUMENT, spans=merged(copied))
         gathered = aggregate(spans, DOCUMENT, spans="sort_array(flatten(collect_list(spans)))")
         findings = settle(pick(gathered, *DOCUMENT, removed=merged("spans")), workspace).rows
-    return extend(with_findings(docs, findings), removed=f"coalesce(removed, {NO_SPANS})")
+    # Findings grow with the corpus, so they are joined in the same way at every size.
+    marked = with_findings(docs, findings.hint("merge"))
+    return extend(marked, removed=f"coalesce(removed, {NO_SPANS})")
 
 
 def _joined_ranges(ranges: str) -> str:
