@@ -1,13 +1,10 @@
 """Extracting a web page's main text by composite text density.
 
-Follows Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). Elements that
-declare themselves as page furniture are set aside first; density then finds the article among the
-rest. Pages are independent, so this is one pass without a shuffle.
+Follows Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). Page furniture
+that is as dense as an article is set aside first; density then finds the article among the rest.
+Pages are independent, so this is one pass without a shuffle.
 """
 
-import re
-from collections import Counter
-from html import unescape
 from math import e, log
 
 import pyarrow as pa
@@ -15,56 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotsync.llm.corpus import spread
-
-# HTML elements that break the flow of text, that have no end tag, and that hold no article text.
-BLOCK_TAGS = frozenset(
-    """address article aside blockquote br caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
-)
-VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
-)
-
-# Per element whose end tag is optional, the open elements that its start tag ends.
-ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"tr", "td", "th"},
-}
-
-# Words in a class, id or role that name page furniture.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe""".split()
-)
-# Words that make a header the article's own.
-ARTICLE_WORDS = frozenset(["article", "content", "entry", "post", "story"])
+from slotsync.llm.html_furniture import WRAPPER_TAGS, without_furniture
+from slotsync.llm.html_tree import Element, Line, parse
 
 # A further subtree must reach this share of the densest one's sum to count as article text.
 LEAST_SHARE = 0.3
-# An element with several links that hold this share of its characters is a menu.
+# A wrapper or a list whose links hold this share of its characters is a menu or an advert.
 MENU_LINK_SHARE = 0.75
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s>])(?![^<>]*/>)
-        .*?(?:</(?P=raw)\s*>|\Z)
-      | <[!?][^>]*>?
-      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
-      | (?P<text><?[^<]*)""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 def with_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
     """Every row with the article's text: its blocks in page order, one per line.
@@ -83,45 +38,12 @@ def with_main_text(pages: DataFrame, html: str = "html", into: str = "text") ->
     return spread(pages).withColumn(into, extracted(F.col(html).cast("binary")))
 
 
-class Element:
-    """A node of the page. Its counts cover its whole subtree, without furniture."""
-
-    def __init__(self, tag: str, attributes: str, parent: "Element | None", number: int) -> None:
-        self.tag, self.parent = tag, parent
-        self.attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        self.first = self.last = number
-        self.block = self if parent is None or tag in BLOCK_TAGS else parent.block
-        self.in_link = tag == "a" or parent is not None and parent.in_link
-        self.article = self if tag == "article" else parent and parent.article
-        self.is_furniture = self.is_content = False
-        self.has_title = tag in ("h1", "main")
-        self.all_chars = self.chars = self.link_chars = self.tags = self.links = 0
-        self.density = self.density_sum = 0.0
-        self.densest = self
-
-    def holds(self, other: "Element") -> bool:
-        """Whether ``other`` is this element or lies inside it."""
-        return self.first <= other.first <= self.last
-
-    def resembles(self, other: "Element") -> bool:
-        """Whether both have the same tag and class."""
-        same_class = self.attributes.get("class") == other.attributes.get("class")
-        return self.tag == other.tag and same_class
-
-
-Line = list[tuple[Element, str]]
-"""The pieces of text between two block boundaries, each with the element that holds it."""
-
-
 def main_text(html: str) -> str:
     """The main text of one page."""
-    elements, lines = _parse(html)
-    _settle_furniture(elements)
-    lines = [[piece for piece in line if not piece[0].is_furniture] for line in lines]
-    elements = [element for element in elements if not element.is_furniture]
+    elements, lines = without_furniture(*parse(html))
     _measure(elements, lines)
     _mark_content(elements)
-    content = (line for line in lines if line and line[0][0].block.is_content)
+    content = (line for line in lines if line[0][0].block.is_content)
     texts = (" ".join("".join(text for _, text in line).split()) for line in content)
     return "\n".join(filter(None, texts))
 
@@ -138,80 +60,13 @@ def composite_density(
     return chars / tags * log(chars / link_chars * tags / links, base)
 
 
-def _parse(html: str) -> tuple[list[Element], list[Line]]:
-    """The elements in page order, the body first, and the lines of text."""
-    current = Element("body", "", None, 0)
-    elements, lines, open_tags = [current], [[]], Counter()
-
-    def close(element: Element) -> None:
-        nonlocal current
-        if element.first <= current.block.first:
-            lines.append([])
-        while current is not element.parent:
-            open_tags[current.tag] -= 1
-            current = current.parent
-
-    for _, end, tag, attributes, text in _MARKUP.findall(html.removeprefix("\ufeff")):
-        tag = tag.lower()
-        if text:
-            lines[-1].append((current, unescape(text)))
-            current.all_chars += len(text.strip())
-        elif tag in ("", "html", "head", "body"):
-            continue
-        elif end and open_tags[tag]:
-            ended = current
-            while ended.tag != tag:
-                ended = ended.parent
-            close(ended)
-        elif tag in BLOCK_TAGS:
-            lines.append([])
-            while current.block.tag == "p" or not end and current.block.tag in ENDS.get(tag, ()):
-                close(current.block)
-        if tag and not end and tag not in VOID_TAGS and not _closes_itself(attributes):
-            current = Element(tag, attributes, current, len(elements))
-            current.is_furniture = _declares_furniture(current)
-            elements.append(current)
-            open_tags[tag] += 1
-    return elements, list(filter(None, lines))
-
-
-def _closes_itself(attributes: str) -> bool:
-    return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
-
-
-def _declares_furniture(element: Element) -> bool:
-    is_headline = element.article is not None or element.parent.tag == "main"
-    if element.tag in FURNITURE_TAGS:
-        return not (element.tag == "header" and is_headline)
-    if not (values := element.attributes):
-        return False
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return True
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    named = {word.lower() for word in _NAME_WORD.findall(labels)}
-    is_page_header = "header" in named and not is_headline and named.isdisjoint(ARTICLE_WORDS)
-    return is_page_header or not named.isdisjoint(FURNITURE_WORDS)
-
-
-def _settle_furniture(elements: list[Element]) -> None:
-    """Extend furniture to all that it holds, but spare a wrapper of the title and most text."""
-    for element in reversed(elements[1:]):
-        element.parent.all_chars += element.all_chars
-        element.parent.has_title |= element.has_title
-        element.parent.last = max(element.parent.last, element.last)
-    for element in elements[1:]:
-        wraps_page = element.has_title and 2 * element.all_chars > elements[0].all_chars
-        own = element.is_furniture and not wraps_page
-        element.is_furniture = own or element.parent.is_furniture
-
-
 def _measure(elements: list[Element], lines: list[Line]) -> None:
     """Give each element its density and the sum of its children's, its own lines among them.
 
     Formatting tags are not counted, so that emphasis does not thin out a paragraph.
     """
     sized = []
-    for line in filter(None, lines):
+    for line in lines:
         chars = sum(len(text.strip()) for _, text in line)
         link_chars = sum(len(text.strip()) for holder, text in line if holder.in_link)
         sized.append((line[0][0].block, chars, link_chars))
@@ -243,7 +98,7 @@ def _dense_subtrees(elements: list[Element]) -> list[Element]:
     """The maximum-sum subtree under each element that is reached without dropping too low.
 
     The threshold is the lowest density on the path from the page's densest subtree to the body.
-    Readers' comments can be as dense as the article, so what follows that subtree must resemble it.
+    A sidebar can be as dense as the article, so what follows that subtree must share its path.
     """
     body = elements[0]
     core = ancestor = body.densest
@@ -258,7 +113,7 @@ def _dense_subtrees(elements: list[Element]) -> list[Element]:
         part
         for part in {element.densest for element in reached}
         if part.density_sum >= LEAST_SHARE * core.density_sum
-        and (part.first < core.first or part.resembles(core))
+        and (part.first < core.first or part.path == core.path)
     ]
 
 
@@ -281,7 +136,12 @@ def _mark_content(elements: list[Element]) -> None:
 
     menus = set()
     for element in elements:
-        linked = element.links > 1 and element.link_chars > MENU_LINK_SHARE * element.chars
-        if element.parent in menus or linked and element.tag != "p" and not element.holds(core):
+        if element.parent in menus or _is_menu(element) and not element.holds(core):
             menus.add(element)
         element.is_content = first <= element.first <= last and element not in menus
+
+
+def _is_menu(element: Element) -> bool:
+    if element.tag == "p" or element.link_chars <= MENU_LINK_SHARE * element.chars:
+        return False
+    return element.links > 1 or element.tag in WRAPPER_TAGS and not element.has_title

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from slotsync.llm.html_text import composite_density, main_text, with_main_text
 from tests.llm.corpora import corpus, prose
+from tests.llm.pages import STYLES, random_page
 from tests.rows import values
 
 BLOCKS = ["A title", prose(1, 80), "Short.", "A heading", prose(2, 60), prose(3, 50), "End."]
@@ -31,6 +32,11 @@ LAYOUTS = {
         <div class=c4><p>{prose(6, 60)}<p>{prose(7, 60)}</div></div>""",
     "sections": f"<div>{LINKS}</div><div><div>{TITLE}{START}</div><div>{REST}</div></div>{LINKS}",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{START}{REST}<tr><td>{ASIDE}</table>",
+    "site title": f"""<div><h1>Site</h1><p>{prose(5, 20)}</div><div>{TITLE}{START}{REST}</div>
+        <div><div>About</div><p>{ASIDE}</div>""",
+    "site header": f"""<div><header><h1>Site</h1>{ASIDE}</header><nav>{LINKS}</nav>
+        <div class="tag-social hasComments"><header>{TITLE}</header>{START}{REST}</div>
+        <div class=comments><p>{prose(5, 900)}</div></div>""",
     "one form": f"<form>{LINKS}<div>{TITLE}{START}{REST}<form><label>Search</form></div></form>",
 }
 
@@ -41,6 +47,28 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(f"{head}<BODY>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_varied_pages_lose_no_block_and_rarely_gain_one(style):
+    pages = [random_page(seed, style) for seed in range(200)]
+    results = [(main_text(html).split("\n"), blocks) for html, blocks in pages]
+    assert all(set(blocks) <= set(found) for found, blocks in results)
+    assert sum(found == blocks for found, blocks in results) >= 0.98 * len(pages)
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div>{TITLE}<p>{prose(5, 20)}</div><div><div>By someone</div>{START}</div>",
+        f"<div><h2>Title</h2>{START}{REST}</div><div><h1>About</h1><p>{prose(5, 20)}</div>",
+        f"""<div><h1>Site</h1><p>{prose(5, 20)}</div><div>May 1<h2>Title</h2>{START}</div>
+            <div>About<p>{ASIDE}</div>""",
+    ],
+    ids=["signed body", "late title", "dated post"],
+)
+def test_an_article_is_not_mistaken_for_a_comment_or_a_notice(html):
+    assert BLOCKS[1] in main_text(html).split("\n")
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
