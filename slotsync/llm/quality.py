@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slotsync.functions.sql import computed_once
 from slotsync.llm.corpus import TEXT, WORD, extend, let, spread, words
-from slotsync.operators.columns import aggregate, pick
+from slotsync.operators.columns import aggregate, derive, pick
 
 BUCKETS = 1 << 14
 MAX_TRUSTED = 200_000
@@ -26,8 +26,19 @@ THRESHOLD = -0.35
 # Weights are whole numbers of this fraction of a nat, so that their sums are exact.
 WEIGHT_SCALE = 10_000
 
-# Runs of letters and digits, and runs of punctuation.
-_TOKENS = rf"regexp_extract_all({TEXT}, r'[\p{{L}}\p{{N}}]+|[^\s\p{{L}}\p{{N}}]+', 0)"
+# Runs of letters and digits, and runs of punctuation. The space and the first alternative change no
+# token, but spare most characters the slow look-up of their Unicode class.
+_TOKEN = r" ?([a-z]+[\p{L}\p{N}]*|[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+)"
+_TOKENS = f"regexp_extract_all({TEXT}, r'{_TOKEN}', 1)"
+
+# For each three-word window of the words ``w``, its hash in the high half and its place in the low.
+_WINDOW_KEYS = """transform(slice(w, 3, size(w)),
+    (word, i) -> shiftleft(xxhash64(w[i], w[i + 1], word), 32) | i)"""
+
+# Of the sorted ``keys``, those that share their hash with a neighbour.
+_SUSPECTS = """array_distinct(flatten(zip_with(
+    slice(keys, 1, size(keys)), slice(keys, 2, size(keys)),
+    (key, later) -> if(shiftright(key ^ later, 32) = 0, array(key, later), array()))))"""
 
 
 def fit_weights(
@@ -46,7 +57,8 @@ def fit_weights(
     )
     tokens = pick(marked, "trusted", tokens=computed_once(_TOKENS))
     placed = tokens.selectExpr("*", "posexplode(tokens) AS (i, token)")
-    features = pick(placed, "trusted", bucket=f"explode(array({', '.join(_features(buckets))}))")
+    paired = derive(placed, previous="get(tokens, i - 1)")
+    features = pick(paired, "trusted", bucket=f"explode(array({', '.join(_features(buckets))}))")
     counted = aggregate(features, ["bucket"], raw="count(1)", target="count(trusted)").collect()
 
     counts = {row.bucket: (row.raw, row.target) for row in counted}
@@ -71,20 +83,23 @@ def judge(docs: DataFrame, weights: Sequence[int], threshold: float = THRESHOLD)
     A null or empty text has zero counts and ratio, and fails. Each row is judged alone, so ids
     may be null or repeated. Columns that have one of these names are replaced.
     """
-    figures = f"""named_struct(
-        'words', {_word_counts()},
-        'n_symbols', bigint(regexp_count({TEXT}, '[#*$%&|<>]')),
-        'n_dup_lines', bigint({_repeated_lines()}),
-        'log_ratio', {_log_ratio(weights)})"""
-    measured = pick(spread(docs), doc="struct(*)", figures=computed_once(figures))
-    failed = f"""figures.words.n < {MIN_WORDS}
-        OR 100 * figures.words.repeated > {MAX_REPEAT_PERCENT} * figures.words.n"""
+    figures = {
+        "n_words": "bigint(size(w))",
+        "word_chars": "bigint(length(concat_ws('', w)))",
+        "n_symbols": f"bigint(regexp_count({TEXT}, '[#*$%&|<>]'))",
+        "n_dup_lines": f"bigint({_repeated_lines()})",
+        "n_repeat_words": f"bigint({_repeated_words()})",
+        "log_ratio": _log_ratio(weights),
+    }
+    split = pick(spread(docs), "text", doc="struct(*)", w=words())
+    # Spark interprets all that is inside a lambda, but compiles the steps that are columns.
+    keyed = derive(derive(split, keys=f"sort_array({_WINDOW_KEYS})"), suspects=_SUSPECTS)
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in figures.items())
+    measured = pick(keyed, "doc", figures=computed_once(f"struct({fields})"))
+    failed = f"""figures.n_words < {MIN_WORDS}
+        OR 100 * figures.n_repeat_words > {MAX_REPEAT_PERCENT} * figures.n_words"""
     results = {
-        "n_words": "figures.words.n",
-        "word_chars": "figures.words.chars",
-        "n_symbols": "figures.n_symbols",
-        "n_dup_lines": "figures.n_dup_lines",
-        "n_repeat_words": "figures.words.repeated",
+        **{name: f"figures.{name}" for name in figures if name != "log_ratio"},
         "base_failed": failed,
         "kept": f"NOT ({failed}) AND figures.log_ratio >= double('{threshold}')",
         "log_ratio": "figures.log_ratio",
@@ -100,16 +115,18 @@ def keep_good(docs: DataFrame, weights: Sequence[int], threshold: float = THRESH
 
 
 def _features(buckets: int) -> list[str]:
-    """The buckets of the unigram and the bigram that end at ``token``, number ``i`` of tokens."""
-    return [f"pmod(hash({gram}), {buckets})" for gram in ("token", "2, get(tokens, i - 1), token")]
+    """The buckets of the unigram ``token``, and of the bigram that it forms with ``previous``."""
+    return [f"pmod(hash({gram}), {buckets})" for gram in ("token", "2, previous, token")]
 
 
 def _log_ratio(weights: Sequence[int]) -> str:
     weight = " + ".join(f"weights[{bucket}]" for bucket in _features(len(weights)))
-    total = f"aggregate(transform(tokens, (token, i) -> {weight}), 0L, (sum, one) -> sum + one)"
+    shifted = "slice(concat(array(string(NULL)), tokens), 1, size(tokens))"
+    weighed = f"zip_with(tokens, {shifted}, (token, previous) -> {weight})"
     return let(
-        f"{total} / (2L * {WEIGHT_SCALE} * greatest(size(tokens), 1))",
-        weights=f"cast(split('{','.join(map(str, weights))}', ',') AS array<int>)",
+        f"""aggregate({weighed}, 0L, (sum, one) -> sum + one)
+            / (2L * {WEIGHT_SCALE} * greatest(size(tokens), 1))""",
+        weights=f"cast(split('{','.join(map(str, weights))}', ',') AS array<bigint>)",
         tokens=_TOKENS,
     )
 
@@ -121,29 +138,12 @@ def _repeated_lines() -> str:
     )
 
 
-def _word_counts() -> str:
-    # Sorting each window's hash, with its place in the low half, finds the few that may repeat.
-    # Only those are then compared word by word.
-    repeated = let(
+def _repeated_words() -> str:
+    """Only the few windows among ``suspects`` are compared word by word."""
+    return let(
         "size(array_distinct(flatten(transform(twice.at, at -> array(at, at + 1, at + 2)))))",
-        keys="""sort_array(transform(sequence(0, size(w) - 3),
-            i -> shiftleft(bigint(hash(w[i], w[i + 1], w[i + 2])), 32) | i))""",
-        suspects=f"""transform({_beside_an_equal("keys", "shiftright({}, 32)")},
-            key -> int(key & 4294967295L))""",
-        windows="""sort_array(transform(suspects,
+        windows="""sort_array(transform(transform(suspects, key -> int(key & 4294967295L)),
             i -> named_struct('gram', concat_ws(' ', w[i], w[i + 1], w[i + 2]), 'at', i)))""",
-        twice=_beside_an_equal("windows", "{}.gram"),
+        twice="""filter(windows,
+            (one, j) -> one.gram IN (get(windows, j - 1).gram, get(windows, j + 1).gram))""",
     )
-    return let(
-        f"""named_struct(
-            'n', bigint(size(w)),
-            'chars', bigint(length(concat_ws('', w))),
-            'repeated', bigint(if(size(w) < 4, 0, {repeated})))""",
-        w=words(),
-    )
-
-
-def _beside_an_equal(items: str, key: str) -> str:
-    """The items of a sorted array that share their key, a format string, with a neighbour."""
-    own, before, after = map(key.format, ("item", f"get({items}, j - 1)", f"get({items}, j + 1)"))
-    return f"filter({items}, (item, j) -> {own} = {before} OR {own} = {after})"
