@@ -1,7 +1,8 @@
 """Mixing sources to target weights, without repeating any source beyond a number of epochs.
 
 Sizes are numbers of words. Everything here is a native Spark expression. The plan is one row per
-source, so applying it shuffles no text while the sources fit in a broadcast.
+source and one per exception to its order, so applying it shuffles no text while those fit in a
+broadcast.
 """
 
 from typing import NamedTuple
@@ -14,17 +15,25 @@ from slotsync.operators.joins import attach, broadcast_if_small
 from slotsync.workspace import Workspace
 
 STRATUM_BITS = 12
-RESERVE = 256
 
 # Joins on this also match the null source.
 _SOURCE_KEY = "coalesce(concat('=', source), '')"
 
+# A unit is the rows that share a draw. Moving it takes it if its source's ``gap`` is positive, and
+# gives it back if the gap is negative.
+_MOVABLE = "drawn = (gap < 0)"
+
 
 class Mix(NamedTuple):
-    """A planned mix: every document's size and draw, and every source's quota."""
+    """A planned mix: every document's size and draw, and every source's quota.
+
+    The draws below a quota's ``drawn_below`` are taken once more, and ``exceptions`` lists the
+    draws for which the opposite holds.
+    """
 
     sizes: DataFrame
     quotas: DataFrame
+    exceptions: DataFrame
     seed: int
 
     def report(self) -> DataFrame:
@@ -41,8 +50,9 @@ class Mix(NamedTuple):
         return copies.select("whole.*")
 
     def _with_repeats(self, rows: DataFrame) -> DataFrame:
-        drawn = "draw < drawn_below OR array_contains(extra_draws, draw)"
-        return derive(_per_source(rows, self.quotas), repeats=f"int(epochs) + if({drawn}, 1, 0)")
+        planned = _per_source(_per_source(rows, self.quotas), self.exceptions, "draw", how="left")
+        drawn = "coalesce(drawn, draw < drawn_below)"
+        return derive(planned, repeats=f"int(epochs) + if({drawn}, 1, 0)")
 
 
 def plan_mix(
@@ -56,7 +66,8 @@ def plan_mix(
     """Plan a mix of ``share`` times the corpus's words, given ``(source, weight)`` rows.
 
     Every document of a source is taken for the whole epochs in its target. The remaining fraction
-    is filled with whole documents in a seeded random order, so reruns agree. If the caps allow
+    is filled with whole documents in a seeded random order, so reruns agree. In the end no
+    document, taken or given back, would bring its source nearer to the target. If the caps allow
     less than the budget, every source with a weight stops at its cap.
 
     A null source is a source of its own. One without a positive weight or without words gets
@@ -80,7 +91,7 @@ def plan_mix(
     )
     sources = settle(derive(weighted, weight="greatest(weight, 0D)"), workspace).rows
     targets = fill_to_caps(sources, share * total["size"], max_epochs)
-    return Mix(sizes, settle(_quotas(sizes, targets, workspace), workspace).rows, seed)
+    return Mix(sizes, *_quotas(sizes, targets, workspace), seed)
 
 
 def fill_to_caps(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -110,73 +121,98 @@ def _draw(seed: int) -> str:
     return f"xxhash64({seed}L, doc_id, text)"
 
 
-def _per_source(rows: DataFrame, facts: DataFrame, *more_keys: str) -> DataFrame:
-    return attach(rows, broadcast_if_small(facts), ["source_key", *more_keys], "inner")
+def _per_source(
+    rows: DataFrame, facts: DataFrame, *more_keys: str, how: str = "inner"
+) -> DataFrame:
+    return attach(rows, broadcast_if_small(facts), ["source_key", *more_keys], how)
 
 
-def _quotas(sizes: DataFrame, targets: DataFrame, workspace: Workspace) -> DataFrame:
-    """Per source its whole ``epochs``, and the draws that make up the remaining fraction.
+def _quotas(
+    sizes: DataFrame, targets: DataFrame, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Per source its whole ``epochs`` and ``drawn_below``, and the draws that are exceptions.
 
-    Those are all below ``drawn_below``, and ``extra_draws`` from around the draw at which the
-    fraction is full. That draw is found first among strata and then inside one stratum, so no task
-    orders a whole source.
+    Each pass over all units moves a run of them and then a single one, until no move helps. Every
+    run leaves a smaller gap than the run before it, so the passes end.
     """
     goal, whole = "bigint(round(target))", "greatest(source_size, 1)"
-    split = derive(targets, epochs=f"{goal} div {whole}", room=f"{goal} % {whole}")
-    fractions = split.where("room > 0").select("source_key", "room")
+    split = derive(targets, epochs=f"{goal} div {whole}", gap=f"{goal} % {whole}")
+    fractions = pick(split.where("gap > 0"), "source_key", "gap", largest="gap", drawn="false")
+    grouped = aggregate(sizes.where("size > 0"), ["source_key", "draw"], size="sum(size)")
+    units = settle(_per_source(grouped, fractions), workspace).rows
+
+    units, cuts = _move_run(units, workspace)
+    units = _move_best(units, workspace)
+    while not _best_moves(units).isEmpty():
+        units, _ = _move_run(units, workspace)
+        units = _move_best(units, workspace)
+
+    bounds = pick(cuts, "source_key", drawn_below="cut")
+    quotas = _per_source(split.drop("weight", "gap"), bounds, how="left")
+    bounded = _per_source(units, bounds, how="left")
+    exceptions = bounded.where("drawn <> coalesce(draw < drawn_below, false)")
+    return (
+        settle(quotas, workspace).rows,
+        settle(exceptions.select("source_key", "draw", "drawn"), workspace).rows,
+    )
 
-    layered = derive(sizes, stratum=f"shiftright(draw, {64 - STRATUM_BITS})")
-    strata = _first_overflow(_per_source(layered, fractions), "stratum")
+
+def _move_run(units: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Move the units that fit the gap, in order, up to the ``cut`` that fills it; list the cuts.
+
+    The unit at the cut moves if half of it has room. The cut is found first among strata and then
+    inside one stratum, so no task orders a whole source.
+    """
+    fits = f"{_MOVABLE} AND size <= least(abs(gap), largest)"
+    placed = derive(units, position="if(gap < 0, ~draw, draw)", fits=fits)
+    layered = derive(placed.where("fits"), stratum=f"shiftright(position, {64 - STRATUM_BITS})")
+    strata = _first_overflow(derive(layered, room="abs(gap)"), "stratum").drop("size")
     edge = _per_source(layered, settle(strata, workspace).rows, "stratum")
-    cuts = _first_overflow(edge, "draw").withColumnRenamed("draw", "cut")
-    reserves = _reserves(_per_source(sizes.where("size > 0"), settle(cuts, workspace).rows))
-    quotas = split.select("source_key", "source_size", "target", "epochs")
-    return attach(quotas, _fill_room(reserves), ["source_key"])
+    ends = derive(_first_overflow(edge, "position"), cut_moves="2 * room >= size")
+    rest = "room - if(cut_moves, size, 0)"
+    cuts = settle(pick(ends, "source_key", "cut_moves", cut="position", rest=rest), workspace).rows
+    moved = derive(
+        _per_source(placed, cuts, how="left"),
+        drawn="drawn <> (fits AND (position < cut OR position = cut AND cut_moves))",
+        gap="coalesce(if(gap < 0, -rest, rest), gap)",
+    )
+    return moved.select(*units.columns), cuts
 
 
 def _first_overflow(rows: DataFrame, position: str) -> DataFrame:
-    """Per source, the first position at which the sizes exceed ``room``, and the room before it."""
+    """Per source, the first position at which the sizes exceed ``room``, and the room before it.
+
+    If they never do, it is the last position.
+    """
     cells = aggregate(rows, ["source_key", "room", position], size="sum(size)")
-    so_far = f"sum(size) OVER (PARTITION BY source_key ORDER BY {position})"
-    running = derive(cells, room=f"room + size - {so_far}")
-    return running.where("room >= 0 AND room < size").drop("size")
+    in_order = f"OVER (PARTITION BY source_key ORDER BY {position})"
+    running = derive(
+        cells, room=f"room + size - sum(size) {in_order}", following=f"lead(size) {in_order}"
+    )
+    return running.where("room >= 0 AND (room < size OR following IS NULL)").drop("following")
 
 
-def _reserves(rows: DataFrame) -> DataFrame:
-    """Per source, the draws on both sides of the ``cut`` in order, and the room that they share.
+def _best_moves(units: DataFrame) -> DataFrame:
+    """Per source, the movable unit whose size is nearest to the gap, if moving it helps.
 
-    The draw at the cut goes first if half of it would have fitted, or if the later ones are too
-    few to fill its place.
+    It may overshoot by as much more as the ``spare`` units, those on the other side that are no
+    larger than the gap, can undo in the next run.
     """
-    nearness = """dense_rank() OVER (
-        PARTITION BY source_key, draw < cut ORDER BY if(draw < cut, ~draw, draw))"""
-    near = derive(rows, nearness=nearness).where(f"nearness <= {RESERVE}")
-    source = ["source_key", "cut", "room"]
-    reserves = aggregate(
-        aggregate(near, [*source, "draw"], size="sum(size)"),
-        source,
-        units="sort_array(collect_list(struct(draw, size)))",
-        shared_room="room + sum(if(draw < cut, size, 0))",
-        leads="2 * room >= sum(if(draw = cut, size, 0)) OR sum(if(draw > cut, size, 0)) < room",
-    )
-    return pick(
-        reserves,
-        "source_key",
-        drawn_below="units[0].draw",
-        room="shared_room",
-        reserve="""concat(filter(units, unit -> leads AND unit.draw = cut),
-            filter(units, unit -> NOT leads OR unit.draw <> cut))""",
+    nearest = aggregate(
+        units.where("gap <> 0"),
+        ["source_key", "gap"],
+        best=f"min(if({_MOVABLE}, struct(abs(size - abs(gap)) AS miss, draw, size), NULL))",
+        spare=f"sum(if({_MOVABLE} OR size > abs(gap), 0, size))",
     )
+    return nearest.where("best.size < 2 * abs(gap) + spare").select("source_key", "best")
 
 
-def _fill_room(reserves: DataFrame) -> DataFrame:
-    """Take each draw of the reserve that still fits, then the smallest other one if it helps."""
-    extra_draws = """aggregate(
-        reserve,
-        named_struct('gap', room, 'draws', cast(array() AS array<long>)),
-        (taken, unit) -> if(unit.size > taken.gap, taken, named_struct(
-            'gap', taken.gap - unit.size, 'draws', array_append(taken.draws, unit.draw))),
-        taken -> array_compact(array_append(taken.draws, array_min(transform(reserve, unit -> if(
-            unit.size < 2 * taken.gap AND NOT array_contains(taken.draws, unit.draw),
-            named_struct('size', unit.size, 'draw', unit.draw), NULL))).draw)))"""
-    return pick(reserves, "source_key", "drawn_below", extra_draws=extra_draws)
+def _move_best(units: DataFrame, workspace: Workspace) -> DataFrame:
+    """Make each source's best move. The gap before it is the ``largest`` unit of the next run."""
+    moved = derive(
+        _per_source(units, settle(_best_moves(units), workspace).rows, how="left"),
+        drawn="drawn <> (draw <=> best.draw)",
+        gap="gap - coalesce(if(gap < 0, -best.size, best.size), 0)",
+        largest="abs(gap)",
+    )
+    return settle(moved.select(*units.columns), workspace).rows

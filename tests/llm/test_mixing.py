@@ -46,6 +46,28 @@ def test_whole_documents_come_near_each_target_and_only_the_seed_changes_them(sp
     assert set(plan_mix(docs, weights, workspace, seed=1).report().collect()) != set(report)
 
 
+@pytest.mark.parametrize(
+    "large",
+    [[(-1, 15_000)], [(-1, 10)] * 1_500, [(-1, 30_000), (-2, 45_000)]],
+    ids=["long document", "equal rows", "two long documents"],
+)
+def test_targets_are_met_although_one_draw_holds_a_third_of_a_source(spark, workspace, large):
+    sources = "abcdefghijklmnop"
+    lengths = [*((n, 1 + n % 19) for n in range(3_000)), *large]
+    rows = [(n, f"{source} " * length, source) for source in sources for n, length in lengths]
+    docs = frame(spark, COLUMNS, rows)
+    weights = frame(spark, "source string, weight int", [(source, 1) for source in sources])
+    mix = plan_mix(docs, weights, workspace, share=0.5)
+    report = mix.report().collect()
+
+    misses = {row.source: round(row.target) for row in report}
+    for row in report:
+        misses[row.source] -= row.taken
+    assert max(map(abs, misses.values())) == 0
+    planned = [(row.source, row.doc_id) for row in report for _ in range(row.repeats)]
+    assert Counter(values(mix.apply(docs), "source", "doc_id")) == Counter(planned)
+
+
 @pytest.mark.parametrize("docs", [odd_docs(), []], ids=["odd", "empty"])
 def test_sources_weigh_by_code_point_and_every_odd_row_is_planned(spark, docs):
     names = ["", "B", "a", "\uffff", "😀", None]
