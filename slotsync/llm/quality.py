@@ -2,7 +2,7 @@
 
 The resemblance is the importance weight of Xie et al., "Data Selection for Language Models via
 Importance Resampling" (2023), divided by the document's length. Everything here is a native Spark
-expression, and no text is shuffled.
+expression, and little text is shuffled besides that which has copies.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotsync.functions.sql import computed_once
-from slotsync.llm.corpus import TEXT, WORD, extend, let, spread, words
+from slotsync.llm.corpus import TEXT, TEXT_KEY, WORD, extend, let, settle, spread, words
+from slotsync.operators.bloom import BloomFilter
 from slotsync.operators.columns import aggregate, derive, pick
+from slotsync.workspace import Workspace
 
 BUCKETS = 1 << 14
 MAX_TRUSTED = 200_000
@@ -46,20 +48,18 @@ def fit_weights(
 ) -> list[int]:
     """Per bucket of hashed unigrams and bigrams, the log ratio of its trusted to its raw share.
 
-    The raw multinomial counts every row of ``docs``. The target counts those whose ``doc_id`` is
-    among ``trusted_ids``, of which the ``max_trusted`` with the smallest hashes are used. It is
-    smoothed towards the raw one, so without any trusted text all weights are zero.
+    The raw multinomial counts every distinct text of ``docs`` once, so that copies do not mark a
+    text down. The target counts, also once, those that have a ``doc_id`` among ``trusted_ids``, of
+    which the ``max_trusted`` with the smallest hashes are used. It is smoothed towards the raw
+    one, so without any trusted text all weights are zero.
     """
     ids = trusted_ids.select("doc_id").dropna().distinct()
     sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     marked = spread(docs.select("doc_id", "text")).join(
         F.broadcast(pick(sample, "doc_id", trusted="true")), "doc_id", "left"
     )
-    tokens = pick(marked, "trusted", tokens=computed_once(_TOKENS))
-    placed = tokens.selectExpr("*", "posexplode(tokens) AS (i, token)")
-    paired = derive(placed, previous="get(tokens, i - 1)")
-    features = pick(paired, "trusted", bucket=f"explode(array({', '.join(_features(buckets))}))")
-    counted = aggregate(features, ["bucket"], raw="count(1)", target="count(trusted)").collect()
+    with Workspace(docs.sparkSession, "quality") as workspace:
+        counted = _bucket_counts(_distinct_texts(marked, workspace), buckets).collect()
 
     counts = {row.bucket: (row.raw, row.target) for row in counted}
     raw_total, target_total = sum(row.raw for row in counted), sum(row.target for row in counted)
@@ -114,6 +114,28 @@ def keep_good(docs: DataFrame, weights: Sequence[int], threshold: float = THRESH
     return judged.where("kept").select("whole.*")
 
 
+def _distinct_texts(marked: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each ``text`` once, ``trusted`` if any of its rows is.
+
+    Only the rows whose hash may be a repeated one are shuffled, and those are compared by text.
+    """
+    keyed = pick(marked, "text", "trusted", text_key=TEXT_KEY)
+    copies = aggregate(keyed, ["text_key"], copies="count(1)")
+    repeated, figures = settle(copies.where("copies > 1"), workspace)
+    screen = BloomFilter.of(repeated, "text_key", figures["rows"])
+    screened = screen.probe(keyed, "text_key", "may_repeat")
+    merged = aggregate(screened.where("may_repeat"), ["text"], trusted="max(trusted)")
+    return screened.where("NOT may_repeat").select("text", "trusted").union(merged)
+
+
+def _bucket_counts(texts: DataFrame, buckets: int) -> DataFrame:
+    tokens = pick(texts, "trusted", tokens=computed_once(_TOKENS))
+    placed = tokens.selectExpr("*", "posexplode(tokens) AS (i, token)")
+    paired = derive(placed, previous="get(tokens, i - 1)")
+    features = pick(paired, "trusted", bucket=f"explode(array({', '.join(_features(buckets))}))")
+    return aggregate(features, ["bucket"], raw="count(1)", target="count(trusted)")
+
+
 def _features(buckets: int) -> list[str]:
     """The buckets of the unigram ``token``, and of the bigram that it forms with ``previous``."""
     return [f"pmod(hash({gram}), {buckets})" for gram in ("token", "2, previous, token")]

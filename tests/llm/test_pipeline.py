@@ -42,6 +42,15 @@ def test_every_stage_leaves_its_mark_on_the_sequences(spark, tmp_path):
     assert all(text == prose(doc_id, 150) for doc_id, text in texts.items())
 
 
+def test_one_document_stays_of_unlabelled_copies_that_are_a_third_of_the_rows(spark, tmp_path):
+    rows = [(n, prose(min(n, 200), 150), "a") for n in range(300)]
+    folder = data_folder(spark, tmp_path, rows, trusted=range(150))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, folder)
+    assert values(docs, "doc_id") == list(range(201))
+
+
 @pytest.mark.parametrize("rows", [odd_docs(), []], ids=["odd", "empty"])
 def test_each_stage_accepts_odd_input_and_keeps_its_columns(spark, tmp_path, rows):
     folder = data_folder(spark, tmp_path, rows, trusted=[])

@@ -67,6 +67,14 @@ def test_unlabelled_prose_stays_and_junk_goes(spark):
     assert values(kept, "doc_id") == list(range(100))
 
 
+def test_copies_of_a_text_do_not_change_the_weights(spark):
+    rows = [(seed, prose(seed, 200)) for seed in range(20)]
+    copies = [rows[0], rows[19], (None, rows[19][1]), (-1, rows[1][1]), (2, rows[3][1])] * 30
+    trusted = ids(spark, range(10))
+    weights = fit_weights(corpus(spark, rows), trusted)
+    assert fit_weights(corpus(spark, copies + rows), trusted) == weights
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     docs = corpus(spark, [])
     assert judge(docs, fit_weights(docs, ids(spark, []))).collect() == []
