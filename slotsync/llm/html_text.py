@@ -94,11 +94,23 @@ def _measure(elements: list[Element], lines: list[Line]) -> None:
                 parent.densest = element.densest
 
 
-def _dense_subtrees(elements: list[Element]) -> list[Element]:
+def _headed_element(titles: list[Element], core: Element) -> Element | None:
+    """The element around ``core`` that has a title as its own child, or in its own header."""
+    for title in reversed(titles):
+        holder = title.parent
+        while holder.tag in ("header", "hgroup"):
+            holder = holder.parent
+        if title.first <= core.last and holder.holds(core):
+            return holder
+    return None
+
+
+def _dense_subtrees(elements: list[Element], titles: list[Element]) -> list[Element]:
     """The maximum-sum subtree under each element that is reached without dropping too low.
 
     The threshold is the lowest density on the path from the page's densest subtree to the body.
-    A sidebar can be as dense as the article, so what follows that subtree must share its path.
+    What follows that subtree in the element that the title heads needs no more. Outside it, a
+    sidebar can be as dense as the article, so what follows must be large and share its path.
     """
     body = elements[0]
     core = ancestor = body.densest
@@ -109,11 +121,15 @@ def _dense_subtrees(elements: list[Element]) -> list[Element]:
     for element in elements[1:]:
         if element.parent in reached and element.density >= threshold:
             reached.add(element)
+    headed = _headed_element(titles, core)
     return [
         part
         for part in {element.densest for element in reached}
-        if part.density_sum >= LEAST_SHARE * core.density_sum
-        and (part.first < core.first or part.path == core.path)
+        if (headed and core.first <= part.first <= headed.last)
+        or (
+            part.density_sum >= LEAST_SHARE * core.density_sum
+            and (part.first < core.first or part.path == core.path)
+        )
     ]
 
 
@@ -122,10 +138,10 @@ def _mark_content(elements: list[Element]) -> None:
 
     Dense subtrees inside an ``article`` element stand for all of it, so that its short parts stay.
     """
-    subtrees = _dense_subtrees(elements)
     core = elements[0].densest
     # A heading that is all link is a logo or a teaser.
     titles = [one for one in elements if one.tag == "h1" and one.link_chars < one.chars]
+    subtrees = _dense_subtrees(elements, titles)
     titled = (title.article for title in titles if title.article)
     if article := next(titled, core.article):
         kept = [part.article for part in subtrees if part.article and part.article.has_title]

@@ -47,6 +47,22 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(f"{head}<BODY>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    ("opening", "name", "length"),
+    [
+        (f"<div>{TITLE}", "more", 19),
+        (f"<div><header>{TITLE}</header>", "more", 19),
+        (TITLE, "body", 12),
+    ],
+    ids=["other class", "title in a header", "short tail"],
+)
+def test_an_article_that_is_split_over_two_wrappers_keeps_its_tail(opening, name, length):
+    texts = [prose(seed, 60) for seed in range(length)]
+    start, tail = "<p>".join(texts[:10]), "<p>".join(texts[10:])
+    html = f"{LINKS}{opening}<div class=body><p>{start}</div><div class={name}><p>{tail}</div>"
+    assert main_text(html).split("\n") == [BLOCKS[0], *texts]
+
+
 @pytest.mark.parametrize("style", STYLES)
 def test_varied_pages_lose_no_block_and_rarely_gain_one(style):
     pages = [random_page(seed, style) for seed in range(200)]
