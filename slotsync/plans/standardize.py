@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from slotsync.plans.quality import applicable_rules
 from slotsync.plans.records import TEXT_RULES, cleaned
 from slotsync.schema import KEY, RECORD, SOURCE_FIELDS, TIME_COLUMNS
 from slotsync.settings import SyncSettings
-from slotsync.workspace import Workspace
+from slotsync.workspace import Workspace, measured
 
 log = logging.getLogger(__name__)
 
@@ -87,9 +88,17 @@ class ExtractFindings:
 
 
 def standardize_checked(
-    extract: DataFrame, lookups: Lookups, settings: SyncSettings, workspace: Workspace
+    extract: DataFrame,
+    lookups: Lookups,
+    settings: SyncSettings,
+    workspace: Workspace,
+    reports: str | None = None,
 ) -> tuple[DataFrame, ExtractFindings]:
-    """Standardize and save the extract, and log the faults counted during that same pass."""
+    """Standardize and save the extract, and log the faults counted during that same pass.
+
+    Statuses that the catalog lacks are written as a new Parquet table, whose path is logged. It
+    lies in the folder ``reports``, or without one in the workspace.
+    """
     rules = applicable_rules(STANDARD_COLUMNS)
     unmapped = "if(status_known, NULL, confirmation_status)"
     rows, figures = workspace.save(
@@ -111,6 +120,9 @@ def standardize_checked(
     for warning in findings.warnings():
         log.warning("Extract: %s", warning)
     if findings.unmapped_status_rows:
-        for status, row_count in findings.unmapped_statuses.toLocalIterator():
-            log.warning("Extract: the catalog lacks the status %r of %d rows", status, row_count)
+        path = f"{reports or workspace.path('reports')}/unmapped_statuses-{uuid4().hex}"
+        listed, observation = measured(findings.unmapped_statuses)
+        listed.write.parquet(path)
+        count = observation.get["rows"]
+        log.warning("Extract: the catalog lacks %d statuses, listed in %s", count, path)
     return pick(rows, "fetch_seq", *STANDARD_COLUMNS), findings

@@ -34,15 +34,20 @@ _COUNT_CHANGES = {change: f"count_if(change_type = '{change}')" for change in CH
 
 @dataclass(frozen=True)
 class Destinations:
-    """Where a sync publishes. Without a warehouse, only the mirror is kept current."""
+    """Where a sync publishes. Without a warehouse, only the mirror is kept current.
+
+    ``reports`` is a folder for the tables of unmapped statuses, where they outlast the run.
+    """
 
     mirror: Mirror
     warehouse: Warehouse | None = None
+    reports: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Destinations":
-        """The destinations in the subfolders ``mirror`` and ``warehouse``."""
-        return cls(Mirror(spark, f"{folder}/mirror"), Warehouse(spark, f"{folder}/warehouse"))
+        """The destinations in the subfolders ``mirror``, ``warehouse`` and ``reports``."""
+        warehouse = Warehouse(spark, f"{folder}/warehouse")
+        return cls(Mirror(spark, f"{folder}/mirror"), warehouse, f"{folder}/reports")
 
     @classmethod
     def copy_of(cls, workspace: Workspace, data_dir: str) -> "Destinations":
@@ -127,7 +132,9 @@ def run_sync(
         stop_requested: Asked between the two destinations, to end the run there.
     """
     destinations.check()
-    standardized, findings = standardize_checked(extract, lookups, settings, workspace)
+    standardized, findings = standardize_checked(
+        extract, lookups, settings, workspace, destinations.reports
+    )
     if not findings.rows and not settings.allow_empty_extract:
         log.warning("The extract has no appointments; nothing is published")
         return SyncResult(Outcome.EMPTY_EXTRACT, findings, constant_rows(workspace.spark, DELTA))
