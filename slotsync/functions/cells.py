@@ -4,6 +4,7 @@ A cell that cannot be read gives null, never an error.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from slotsync.functions.sql import literal
 from slotsync.functions.text import PADDING, UP_TO_PADDING, blank_to_null, trimmed
@@ -19,6 +20,7 @@ _SHEET_TIME = rf"(\d\d?)/(\d\d?)/{_YEAR}(?:{_SHEET_CLOCK})?"
 _TIME_OR_JUNK = rf"(?s)\A(?:{PADDING}(?:{_ISO_TIME}|{_SHEET_TIME}){PADDING}|.*+)\z"
 # Year, month, day and clock from whichever spelling matched; the other one's groups are empty.
 _TIME_PARTS = "$1$8-$2$6-$3$7 $4$5$9$10"
+_OWN_TIME = rf"\A\d\d/\d\d/{_YEAR}(?: \d\d:\d\d:\d\d)?\z"
 
 _ID = rf"\A{PADDING}(-?\d++(?=(?:\.0++)?{PADDING}\z)|{UP_TO_PADDING})"
 _NUMBER = rf"\A{PADDING}([+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?){PADDING}\z"
@@ -46,7 +48,11 @@ def read_time(text: str, extra_formats: Sequence[str] = ()) -> str:
     Fractions and zone offsets are dropped, not applied. ``extra_formats`` are Spark datetime
     patterns to try on text that fits neither spelling.
     """
-    parts = f"regexp_replace({text}, r'{_TIME_OR_JUNK}', '{_TIME_PARTS}')"
+    # What ``cell_text`` wrote has its parts at fixed places, which is much cheaper to take apart.
+    parts = f"""if(
+        octet_length({text}) IN (10, 19) AND {text} RLIKE r'{_OWN_TIME}',
+        concat(substr({text}, 7, 4), '-', replace(left({text}, 5), '/', '-'), substr({text}, 11)),
+        regexp_replace({text}, r'{_TIME_OR_JUNK}', '{_TIME_PARTS}'))"""
     half_day = f"""CASE
         WHEN contains({text}, ' PM') AND NOT contains({text}, ' 12:') THEN INTERVAL '12' HOUR
         WHEN contains({text}, ' AM') AND contains({text}, ' 12:') THEN INTERVAL '-12' HOUR
@@ -62,6 +68,22 @@ def _read_as(text: str, pattern: str) -> str:
     return f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ'1970-01-01')"
 
 
+def may_lie_between(text: str, first: date, last: date) -> str:
+    """A cheap test that is true for all ISO or month-first text from ``first`` through ``last``.
+
+    It looks only for the digits of the months, and so lets everything pass for more than a year.
+    """
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    if not 0 < len(months) <= 12:
+        return "true"
+    spellings = (
+        f"contains({text}, '{year:04}-{month + 1:02}') OR (contains({text}, '/{year:04}')"
+        f" AND endswith(substring_index({text}, '/', 1), '{month + 1}'))"
+        for year, month in (divmod(number, 12) for number in months)
+    )
+    return f"({' OR '.join(spellings)})"
+
+
 def read_date(text: str, extra_formats: Sequence[str] = ()) -> str:
     """The date of a cell that ``read_time`` can read."""
     return f"cast({read_time(text, extra_formats)} AS date)"

@@ -28,7 +28,7 @@ class BloomFilter:
     def of(cls, rows: DataFrame, key: str, capacity: int) -> "BloomFilter":
         """Summarize a column. With ``capacity`` keys, about 1 in 250 others looks present."""
         placed = derive(rows, **_place(key, capacity))
-        words = aggregate(placed, ["_page", "_slot"], bits=f"bit_or({_bits(key)})")
+        words = aggregate(placed, ["_page", "_slot"], bits="bit_or(_mask)")
         pages = aggregate(
             words, ["_page"], used="map_from_entries(collect_list(struct(_slot, bits)))"
         )
@@ -42,15 +42,29 @@ class BloomFilter:
             probed = placed.join(F.broadcast(self.pages), "_page", "left")
         else:
             probed = attach(placed, self.pages, ["_page"])
-        found = f"_words IS NOT NULL AND ~_words[_slot] & ({_bits(key)}) = 0"
-        return derive(probed, **{into: found}).drop("_page", "_slot", "_words")
+        found = "_words IS NOT NULL AND ~_words[_slot] & _mask = 0"
+        return derive(probed, **{into: found}).drop("_page", "_slot", "_mask", "_words")
+
+    def screen(self, rows: DataFrame, key: str) -> DataFrame:
+        """All rows whose key, a column or an expression, is in the set, and very few others.
+
+        A filter that is too large to broadcast would cost the shuffle that it is meant to save,
+        and lets all rows pass.
+        """
+        if self.capacity > BROADCAST_KEYS:
+            return rows
+        # Without a generator on the way, the other columns are decoded only for rows that pass.
+        probed = self.probe(derive(rows, _sought=key), "_sought", "_found")
+        return probed.where("_found").drop("_sought", "_found")
 
 
 def _place(key: str, capacity: int) -> dict[str, str]:
     pages = capacity // (_KEYS_PER_WORD * _PAGE_WORDS) + 1
+    # If Spark took these for nullable, it would compute the key again in a filter before the join.
     return {
-        "_page": f"pmod(xxhash64(1, {quoted(key)}), {pages})",
-        "_slot": f"int(pmod(xxhash64(3, {quoted(key)}), {_PAGE_WORDS}))",
+        "_page": f"coalesce(pmod(xxhash64(1, {quoted(key)}), {pages}), 0)",
+        "_slot": f"coalesce(int(pmod(xxhash64(3, {quoted(key)}), {_PAGE_WORDS})), 0)",
+        "_mask": f"coalesce({_bits(key)}, 0)",
     }
 
 

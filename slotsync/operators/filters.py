@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from slotsync.functions.cells import read_time
+from slotsync.functions.cells import may_lie_between, read_time
 from slotsync.functions.sql import computed_once, quoted
 from slotsync.operators.columns import derive, require_columns
 from slotsync.settings import Period, SyncSettings
@@ -24,6 +24,8 @@ def within(
         return rows.limit(0)
     if kind != "string":
         return rows.where(period.holds(quoted(column)))
+    if not time_formats:
+        rows = rows.where(may_lie_between(quoted(column), period.start, period.end))
     timed = derive(rows, _time=computed_once(read_time(quoted(column), time_formats)))
     return timed.where(period.holds("_time")).drop("_time")
 

@@ -79,11 +79,10 @@ def screened_mirror(
     Those are all copies of the ids that were fetched or start inside the window. A Bloom filter of
     these ids, built from two narrow columns, drops the rest of the history before it is shuffled.
     """
-    keyed = derive(conform(mirror, MIRROR), id=computed_once(plain_id(KEY)))
-    expected = within(keyed, "start_date", settings.window, settings.time_formats)
-    impacted = pick(fetched, id=cleaned(KEY)[KEY]).union(pick(expected, "id"))
-    probed = BloomFilter.of(impacted, "id", fetched_rows).probe(keyed, "id", "impacted")
-    return pick(probed.where("impacted"), *MIRROR)
+    rows = conform(mirror, {**MIRROR, **dict(mirror.dtypes)})
+    expected = within(rows, "start_date", settings.window, settings.time_formats)
+    impacted = pick(fetched, id=cleaned(KEY)[KEY]).union(pick(expected, id=plain_id(KEY)))
+    return BloomFilter.of(impacted, "id", fetched_rows).screen(rows, plain_id(KEY))
 
 
 def reconcile_folder(spark: SparkSession, data_dir: str, settings: SyncSettings) -> DataFrame:

@@ -139,7 +139,9 @@ def run_sync(
         log.warning("The extract has no appointments; nothing is published")
         return SyncResult(Outcome.EMPTY_EXTRACT, findings, constant_rows(workspace.spark, DELTA))
 
-    screened = screened_mirror(destinations.mirror.read(), standardized, findings.rows, settings)
+    screened = destinations.mirror.read(
+        screen=lambda rows: screened_mirror(rows, standardized, findings.rows, settings)
+    )
     reconciled = reconcile(standardized, screened, lookups, settings)
     delta, figures = workspace.save(delta_of(reconciled), **_COUNT_CHANGES)
     changes = Counter({change: figures[change] for change in CHANGE_TYPES})

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 
 from slotsync.functions.cells import plain_id
+from slotsync.operators.bloom import BloomFilter
 from slotsync.operators.columns import (
     as_text,
     conform,
@@ -20,7 +21,7 @@ from slotsync.operators.joins import attach
 from slotsync.operators.merge import split_upsert
 from slotsync.operators.numbering import number_rows
 from slotsync.schema import KEY, MIRROR, RECORD, VALUES, text_columns
-from slotsync.sinks.table import Table
+from slotsync.sinks.table import Screen, Table
 from slotsync.sources.sheets import FIRST_DATA_ROW
 from slotsync.workspace import Workspace
 
@@ -38,11 +39,14 @@ class Mirror:
         self.spark = spark
         self.table = Table(spark, path)
 
-    def read(self) -> DataFrame:
-        """All rows, with at least the record columns. A mirror that is missing has no rows."""
+    def read(self, screen: Screen | None = None) -> DataFrame:
+        """All rows, or those that pass ``screen``, with at least the record columns.
+
+        A mirror that is missing has no rows.
+        """
         if not self.table.exists():
             return constant_rows(self.spark, MIRROR)
-        return conform(self.table.read(), {**MIRROR, **self.table.columns})
+        return conform(self.table.read(screen=screen), {**MIRROR, **self.table.columns})
 
     def split(self, records: DataFrame, order: str) -> DataFrame:
         """Each appointment's last record, with the ``action`` ``updated`` or ``inserted``."""
@@ -64,8 +68,11 @@ class Mirror:
         """Upsert saved records, one per appointment, that already tell whether they are new."""
         self.table.widen(MIRROR)
         extras = [name for name in self.table.columns if name not in MIRROR]
-        places = pick(self.table.read(), "row_num", *extras, appt_id=plain_id(KEY))
-        updated = attach(places, _record_cells(records.where(f"NOT ({is_new})")), [KEY], "inner")
+        known = _record_cells(records.where(f"NOT ({is_new})"))
+        ids = BloomFilter.of(known, KEY, known.count())
+        stored = self.table.read(screen=lambda rows: ids.screen(rows, plain_id(KEY)))
+        places = pick(stored, "row_num", *extras, appt_id=plain_id(KEY))
+        updated = attach(places, known, [KEY], "inner")
         appended = self._numbered(records.where(is_new), order)
         rows = derive(updated, action="'updated'").unionByName(appended, allowMissingColumns=True)
         counts = self.table.upsert(rows, "row_num")
@@ -91,7 +98,7 @@ class Mirror:
         return pick(numbered, "row_num", "old_row_num", "copies")
 
     def _numbered(self, records: DataFrame, order: str) -> DataFrame:
-        last_row = self.table.read().selectExpr("max(row_num)").first()[0]
+        last_row = self.table.greatest("row_num")
         start = FIRST_DATA_ROW if last_row is None else last_row + 1
         numbered = number_rows(records, order, "row_num", start)
         return derive(_record_cells(numbered, "row_num"), action="'appended'")

@@ -1,10 +1,10 @@
 """A Parquet table that can be replaced, appended to and upserted while it is being read."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ ACTIONS = ("inserted", "updated", "appended")
 # Stored with each row: the version that wrote it, how, and whether it hides older rows of its key.
 _BOOKKEEPING = {"_written": "int", "action": "string", "_hides": "boolean"}
 
+Screen = Callable[[DataFrame], DataFrame]
+"""Drops the rows that a reader has no use for, and leaves all columns as they are."""
+
 
 class Batch(NamedTuple):
     """Names one write of a repeating writer, so that a replay of it can be recognized."""
@@ -95,15 +98,24 @@ class Table:
         """Whether this batch, or a later one of the same writer, has been published."""
         return batch.number <= self._state().batches.get(batch.writer, -1)
 
-    def read(self, since: int | None = None) -> DataFrame:
+    def read(self, since: int | None = None, screen: Screen | None = None) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame, until ``expire``.
 
         Given an earlier version as ``since``, an ``action`` column holds the action with which
         each row was written after that version, or ``kept``.
+
+        ``screen`` gets the stored rows, hidden ones too, so that what it drops is never shuffled.
         """
         state = self._existing_state()
         labels = {} if since is None else {"action": f"if(_written > {since}, action, 'kept')"}
-        return pick(self._visible(state, state.parts), *state.columns, **labels)
+        return pick(self._visible(state, state.parts, screen), *state.columns, **labels)
+
+    def greatest(self, column: str) -> Any:
+        """The greatest value of a column in the current rows, if there is one."""
+        state = self._existing_state()
+        # A hidden row shares its key with the row that hides it.
+        rows_of = self._scan if column == state.key else self._visible
+        return rows_of(state, state.parts).selectExpr(f"max({quoted(column)})").first()[0]
 
     def create(self, columns: Columns, files: str | None = None) -> "Table":
         """Start the table, empty or from Parquet ``files`` that are neither copied nor changed."""
@@ -198,9 +210,13 @@ class Table:
         layout = (columns, state.key, state.buckets)
         return reduce(DataFrame.union, (read_bucketed(self.spark, path, *layout) for path in paths))
 
-    def _visible(self, state: _State, parts: Sequence[_Part]) -> DataFrame:
+    def _visible(
+        self, state: _State, parts: Sequence[_Part], screen: Screen | None = None
+    ) -> DataFrame:
         """The rows of consecutive parts that no later row among them hides."""
         rows, patches = self._scan(state, parts), [p for p in parts[1:] if p.hiding_key_bytes]
+        if screen:
+            rows = screen(rows)
         if not patches:
             return rows
         key = quoted(state.key)

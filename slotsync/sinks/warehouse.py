@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotsync.operators.bloom import BloomFilter
 from slotsync.operators.columns import derive, pick
 from slotsync.operators.dedup import last_per_key
 from slotsync.operators.filters import recently_modified
@@ -17,7 +18,7 @@ from slotsync.plans.enrich import with_deletions
 from slotsync.plans.records import typed_cells
 from slotsync.schema import DELETED, KEY, MERGE_GUARD, RECORD, VALUES, VERSION_ORDER
 from slotsync.settings import SyncSettings
-from slotsync.sinks.table import Table
+from slotsync.sinks.table import Screen, Table
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,8 @@ class Warehouse:
         """
         staged = pick(self.staging.read(), tie_break, *RECORD)
         newest = last_per_key(staged, [KEY], [*VERSION_ORDER, tie_break])
-        return self._write_changes(newest, compare)
+        ids = BloomFilter.of(staged, KEY, staged.count())
+        return self._write_changes(newest, compare, lambda rows: ids.screen(rows, KEY))
 
     def publish(self, records: DataFrame, settings: SyncSettings, tie_break: str) -> Counter:
         """Stage the recently modified records and merge them. With none, nothing is written.
@@ -126,9 +128,11 @@ class Warehouse:
         listed = rows_with_keys(target.read().where(f"NOT ({settled})"), ids, KEY)
         return target.upsert(derive(with_deletions(listed, "true"), action="'updated'"), KEY)
 
-    def _write_changes(self, records: DataFrame, compare: Sequence[str]) -> Counter:
+    def _write_changes(
+        self, records: DataFrame, compare: Sequence[str], screen: Screen | None = None
+    ) -> Counter:
         target = self.target
-        changes = changed_rows(target.read(), pick(records, *RECORD), KEY, compare)
+        changes = changed_rows(target.read(screen=screen), pick(records, *RECORD), KEY, compare)
         counts = target.upsert(changes, KEY)
         log.info("Warehouse: %d inserted, %d updated", counts["inserted"], counts["updated"])
         return counts

@@ -99,9 +99,11 @@ class IncrementalSync:
         if newest is not None and manifest.run_at <= newest:
             return "overtaken"
         self.destinations.expire()
+        fetched = self.read_snapshots().where(f"run_at = {literal(manifest.run_at)}")
         with Workspace(self.run_log.spark, "run") as workspace:
             result = run_sync(
-                self.read_snapshots().where(f"run_at = {literal(manifest.run_at)}"),
+                # A run fills few of the files, and cleaning a row costs far more than moving it.
+                fetched.repartition("fetch_seq"),
                 self.read_lookups(),
                 self.destinations,
                 replace(self.settings, clock=manifest.run_at),
