@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotsync.operators.columns import aggregate, as_text, constant_rows, derive, pick
-from slotsync.operators.joins import attach
 from slotsync.workspace import Workspace
 
 FIRST_DATA_ROW = 2
@@ -40,7 +40,7 @@ def read_positioned_sheet(
 
     Cells may hold line breaks, so each file is read by one task, from top to bottom. Rising ids
     taken during that read are saved once and then shifted by the sizes of the earlier files.
-    Only the list of files is sorted; the rows are not.
+    Only the list of files is sorted and broadcast; the rows are never shuffled.
     """
     cells = _scan(workspace.spark, path)
     if not cells.columns:
@@ -50,7 +50,7 @@ def read_positioned_sheet(
     files = aggregate(rows, ["_file"], size="count(1)", first_id="min(_id)")
     rows_before = "sum(size) OVER (ORDER BY url_decode(replace(_file, '+', '%2B'))) - size"
     shifts = pick(files, "_file", _shift=f"{FIRST_DATA_ROW} + {rows_before} - first_id")
-    placed = derive(attach(rows, shifts, ["_file"]), **{position: "_id + _shift"})
+    placed = derive(rows.join(F.broadcast(shifts), "_file", "left"), **{position: "_id + _shift"})
     texts = as_text(pick(placed, position, *cells.columns), keep=[position])
     return texts.withColumnsRenamed(dict(rename or {}))
 

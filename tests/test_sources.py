@@ -186,6 +186,19 @@ def test_positions_run_across_files_in_name_order(workspace, tmp_path):
     ]
 
 
+def test_sheet_rows_get_their_positions_without_being_shuffled(
+    workspace, configure, capsys, tmp_path
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text(f"ID\n{number}\n")
+    sheet = read_positioned_sheet(workspace, str(tmp_path))
+    sheet.explain()
+    above_the_cells, scan_of_cells = capsys.readouterr().out.split("FileScan")[:2]
+    assert "[ID#" in scan_of_cells and "Exchange" not in above_the_cells
+    assert values(sheet) == [(2, "0"), (3, "1"), (4, "2")]
+
+
 @pytest.mark.parametrize("content", ["", "ID,Note\n"])
 def test_empty_and_header_only_sheets_have_no_rows(spark, workspace, tmp_path, content):
     (tmp_path / "sheet.csv").write_text(content)
