@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from slotsync.functions.sql import literal
+from slotsync.operators.bloom import BROADCAST_KEYS
 from slotsync.operators.columns import aggregate, constant_rows, derive, pick
 from slotsync.plans.lookups import Lookups, distinct_catalog
 from slotsync.plans.reconcile import delta_of, reconcile, screened_mirror
@@ -139,9 +140,13 @@ def run_sync(
         log.warning("The extract has no appointments; nothing is published")
         return SyncResult(Outcome.EMPTY_EXTRACT, findings, constant_rows(workspace.spark, DELTA))
 
-    screened = destinations.mirror.read(
-        screen=lambda rows: screened_mirror(rows, standardized, findings.rows, settings)
-    )
+    def screen(rows: DataFrame) -> DataFrame:
+        return screened_mirror(rows, standardized, findings.rows, settings)
+
+    mirror = destinations.mirror
+    # For a larger extract the screen lets all rows pass, and an excerpt would copy the mirror.
+    excerpt = mirror.excerpt(screen, workspace) if findings.rows <= BROADCAST_KEYS else None
+    screened = excerpt.rows if excerpt else mirror.read(screen)
     reconciled = reconcile(standardized, screened, lookups, settings)
     delta, figures = workspace.save(delta_of(reconciled), **_COUNT_CHANGES)
     changes = Counter({change: figures[change] for change in CHANGE_TYPES})
@@ -156,7 +161,13 @@ def run_sync(
     if stop_requested():
         log.warning("Stopped before the mirror was written; the next run completes it")
         return SyncResult(Outcome.STOPPED, findings, delta, changes, merged)
-    mirrored = destinations.mirror.apply(delta, is_new="change_type = 'new'", order="fetch_seq")
+    mirrored = mirror.apply(
+        delta,
+        is_new="change_type = 'new'",
+        order="fetch_seq",
+        known_rows=changes.total() - changes["new"],
+        excerpt=excerpt,
+    )
     return SyncResult(Outcome.PUBLISHED, findings, delta, changes, merged, mirrored)
 
 

@@ -2,6 +2,8 @@
 
 import logging
 from collections import Counter
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,14 @@ from slotsync.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
+class Excerpt(NamedTuple):
+    """Saved rows of one version of a mirror, and the greatest ``row_num`` among them."""
+
+    rows: DataFrame
+    version: int
+    last_row: int | None
+
+
 class Mirror:
     """A table of text cells, ordered by ``row_num``, in which people also edit by hand.
 
@@ -48,6 +58,12 @@ class Mirror:
             return constant_rows(self.spark, MIRROR)
         return conform(self.table.read(screen=screen), {**MIRROR, **self.table.columns})
 
+    def excerpt(self, screen: Screen, workspace: Workspace) -> Excerpt:
+        """Save the rows that pass ``screen``, for a job that compares and then updates them."""
+        version = self.table.version
+        rows, figures = workspace.save(self.read(screen), last_row="max(row_num)")
+        return Excerpt(rows, version, figures["last_row"])
+
     def split(self, records: DataFrame, order: str) -> DataFrame:
         """Each appointment's last record, with the ``action`` ``updated`` or ``inserted``."""
         require_columns(records, [KEY, order], "The batch for the mirror")
@@ -64,16 +80,31 @@ class Mirror:
             split = workspace.save(self.split(records, order)).rows
             return self.apply(split, "action = 'inserted'", order)
 
-    def apply(self, records: DataFrame, is_new: str, order: str) -> Counter:
-        """Upsert saved records, one per appointment, that already tell whether they are new."""
+    def apply(
+        self,
+        records: DataFrame,
+        is_new: str,
+        order: str,
+        known_rows: int | None = None,
+        excerpt: Excerpt | None = None,
+    ) -> Counter:
+        """Upsert saved records, one per appointment, that already tell whether they are new.
+
+        ``known_rows`` spares counting the records that are not new. An ``excerpt`` that holds every
+        row of their appointments spares scanning the mirror, unless that has been written since.
+        """
+        if excerpt and excerpt.version != self.table.version:
+            excerpt = None
         self.table.widen(MIRROR)
         extras = [name for name in self.table.columns if name not in MIRROR]
         known = _record_cells(records.where(f"NOT ({is_new})"))
-        ids = BloomFilter.of(known, KEY, known.count())
-        stored = self.table.read(screen=lambda rows: ids.screen(rows, plain_id(KEY)))
+        ids = BloomFilter.of(known, KEY, known.count() if known_rows is None else known_rows)
+        screen = partial(ids.screen, key=plain_id(KEY))
+        stored = screen(excerpt.rows) if excerpt else self.table.read(screen=screen)
         places = pick(stored, "row_num", *extras, appt_id=plain_id(KEY))
         updated = attach(places, known, [KEY], "inner")
-        appended = self._numbered(records.where(is_new), order)
+        seen_row = excerpt.last_row if excerpt else None
+        appended = self._numbered(records.where(is_new), order, seen_row)
         rows = derive(updated, action="'updated'").unionByName(appended, allowMissingColumns=True)
         counts = self.table.upsert(rows, "row_num")
         log.info("Mirror: %d updated, %d appended", counts["updated"], counts["appended"])
@@ -97,8 +128,8 @@ class Mirror:
         self.table.replace(as_text(pick(numbered, *MIRROR), keep=["row_num"]))
         return pick(numbered, "row_num", "old_row_num", "copies")
 
-    def _numbered(self, records: DataFrame, order: str) -> DataFrame:
-        last_row = self.table.greatest("row_num")
+    def _numbered(self, records: DataFrame, order: str, seen_row: int | None = None) -> DataFrame:
+        last_row = self.table.greatest("row_num", at_least=seen_row)
         start = FIRST_DATA_ROW if last_row is None else last_row + 1
         numbered = number_rows(records, order, "row_num", start)
         return derive(_record_cells(numbered, "row_num"), action="'appended'")

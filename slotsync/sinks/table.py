@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotsync.files import Folder
-from slotsync.functions.sql import quoted
+from slotsync.functions.sql import Value, literal, quoted
 from slotsync.operators.columns import constant_rows, derive, pick
 from slotsync.schema import Columns, ddl
 from slotsync.sinks.buckets import read_bucketed, write_bucketed
@@ -110,12 +110,20 @@ class Table:
         labels = {} if since is None else {"action": f"if(_written > {since}, action, 'kept')"}
         return pick(self._visible(state, state.parts, screen), *state.columns, **labels)
 
-    def greatest(self, column: str) -> Any:
-        """The greatest value of a column in the current rows, if there is one."""
+    def greatest(self, column: str, at_least: Value = None) -> Any:
+        """The greatest value of a column in the current rows, if there is one.
+
+        ``at_least`` is a value that a current row is known to have. With it, Parquet's statistics
+        skip every row group that holds nothing greater.
+        """
         state = self._existing_state()
         # A hidden row shares its key with the row that hides it.
         rows_of = self._scan if column == state.key else self._visible
-        return rows_of(state, state.parts).selectExpr(f"max({quoted(column)})").first()[0]
+        rows = rows_of(state, state.parts)
+        if at_least is not None:
+            rows = rows.where(f"{quoted(column)} > {literal(at_least)}")
+        found = rows.selectExpr(f"max({quoted(column)})").first()[0]
+        return at_least if found is None else found
 
     def create(self, columns: Columns, files: str | None = None) -> "Table":
         """Start the table, empty or from Parquet ``files`` that are neither copied nor changed."""

@@ -87,16 +87,22 @@ class Warehouse:
             raise FileExistsError(f"The table {self.dataset}.{name} already exists")
         return table.append(rows) if mode == "append" else table.replace(rows)
 
-    def merge(self, tie_break: str, compare: Sequence[str] = tuple(MERGE_GUARD)) -> Counter:
+    def merge(
+        self,
+        tie_break: str,
+        compare: Sequence[str] = tuple(MERGE_GUARD),
+        staged_rows: int | None = None,
+    ) -> Counter:
         """Merge each staged appointment's newest version into the target.
 
         Unknown appointments are ``inserted``. Known ones are ``updated`` whole if a compared
         column differs, even by an older version. Nothing is deleted. Between equally new
-        versions, the greatest value in the staging column ``tie_break`` wins.
+        versions, the greatest value in the staging column ``tie_break`` wins. ``staged_rows``
+        spares counting the staging table.
         """
         staged = pick(self.staging.read(), tie_break, *RECORD)
         newest = last_per_key(staged, [KEY], [*VERSION_ORDER, tie_break])
-        ids = BloomFilter.of(staged, KEY, staged.count())
+        ids = BloomFilter.of(staged, KEY, staged.count() if staged_rows is None else staged_rows)
         return self._write_changes(newest, compare, lambda rows: ids.screen(rows, KEY))
 
     def publish(self, records: DataFrame, settings: SyncSettings, tie_break: str) -> Counter:
@@ -115,7 +121,7 @@ class Warehouse:
             return Counter()
         staged = self.load(self.staging_name, pick(recent, tie_break, *RECORD), "replace")
         self.staging.expire()
-        return Counter(staged=staged, **self.merge(tie_break))
+        return Counter(staged=staged, **self.merge(tie_break, staged_rows=staged))
 
     def backfill(self, records: DataFrame) -> Counter:
         """Merge records, one per appointment, however old they are and whichever column differs."""

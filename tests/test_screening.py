@@ -7,11 +7,13 @@ import pytest
 from slotsync.functions.cells import may_lie_between, read_time
 from slotsync.operators.bloom import BloomFilter
 from slotsync.operators.columns import conform, derive
-from slotsync.plans.sync import Destinations, Outcome
+from slotsync.plans.lookups import Lookups
+from slotsync.plans.sync import Destinations, Outcome, run_sync
 from slotsync.schema import MIRROR, RECORD
 from slotsync.settings import EXTRACT_RUN
 from slotsync.sinks import mirror, warehouse
 from slotsync.sinks.table import Table
+from slotsync.sources.tables import read_table
 from slotsync.streaming import runs
 from tests.rows import at, evaluate, frame, values, write_tables
 
@@ -72,6 +74,79 @@ def test_a_mirror_update_joins_only_the_rows_of_its_appointments(spark, first_ar
     assert joined[0].count() < 50
 
 
+@pytest.fixture
+def sync_odd_mirror(spark, workspace, tmp_path):
+    """Syncs a mirror with repeated and missing ids, whose last row the run does not touch."""
+    inside, outside = {"start_date": "2024-12-17"}, {"start_date": "2020-01-01"}
+    fresh = {"confirmation_status": "Confirmed", "last_modified_date": "2024-12-15", **inside}
+    data_dir = write_tables(
+        tmp_path / "data",
+        appt_extract=[{"appt_id": appt_id, **fresh} for appt_id in ("7", "7", None, "new")],
+        appt_mirror=[
+            {"appt_id": "7.0", "stray": "call back", **outside},
+            {"appt_id": "gone", **inside},
+            {"appt_id": None, **inside},
+            {"appt_id": " 7 ", **inside},
+            {"appt_id": "gone", **outside},
+            {"row_num": 40, "appt_id": "old", **outside},
+        ],
+    )
+    destinations = Destinations.copy_of(workspace, data_dir)
+    inputs = read_table(spark, data_dir, "appt_extract"), Lookups.read(spark, data_dir)
+
+    def run(meanwhile=lambda sheet: None):
+        sheet = destinations.mirror
+        run_sync(*inputs, destinations, EXTRACT_RUN, workspace, lambda _: meanwhile(sheet))
+        return sheet.read()
+
+    return run
+
+
+def test_publishing_does_not_scan_or_count_what_the_sync_has_read(
+    spark, sync_odd_mirror, first_arguments
+):
+    joined = first_arguments(mirror, "attach")
+    counted = first_arguments(type(spark.range(0)), "count")
+    sync_odd_mirror()
+    assert not [path for path in joined[0].inputFiles() if "appt_mirror" in path]
+    assert not counted
+
+
+@pytest.mark.parametrize("large_extract", [False, True])
+def test_a_sync_updates_every_copy_and_appends_after_untouched_rows(
+    sync_odd_mirror, first_arguments, monkeypatch, large_extract
+):
+    excerpts = first_arguments(mirror.Mirror, "excerpt")
+    if large_extract:
+        monkeypatch.setattr("slotsync.plans.sync.BROADCAST_KEYS", 0)
+    assert values(sync_odd_mirror(), "row_num", "appt_id", "confirmation_status", "stray") == [
+        (2, "7", "Confirmed", "call back"),
+        (3, "gone", "Deleted", None),
+        (4, None, None, None),
+        (5, "7", "Confirmed", None),
+        (6, "gone", "Deleted", None),
+        (40, "old", None, None),
+        (41, "new", "Confirmed", None),
+    ]
+    assert len(excerpts) == (0 if large_extract else 1)
+
+
+def test_rows_that_move_during_a_sync_are_updated_in_their_new_places(sync_odd_mirror, workspace):
+    rows = sync_odd_mirror(meanwhile=lambda sheet: sheet.compact(workspace))
+    assert values(rows, "row_num", "appt_id", "confirmation_status") == [
+        (2, "7", "Confirmed"),
+        (3, "gone", "Deleted"),
+        (4, "old", ""),
+        (5, "new", "Confirmed"),
+    ]
+
+
+def test_a_known_value_does_not_change_the_greatest(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(frame(spark, "id bigint", [(-4,), (0,), (None,)]))
+    assert [table.greatest("id", at_least) for at_least in (None, -4, 0)] == [0, 0, 0]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_a_screen_does_not_bring_hidden_rows_back(spark, tmp_path, broadcast_bytes):
     table = Table(spark, tmp_path, broadcast_bytes=broadcast_bytes)
