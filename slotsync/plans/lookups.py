@@ -17,6 +17,7 @@ from slotsync.operators.dedup import first_copies, last_per_key
 from slotsync.operators.filters import with_key
 from slotsync.schema import TABLES
 from slotsync.sources.tables import read_table
+from slotsync.workspace import Workspace
 
 # Statuses that count as completed unless the catalog says otherwise.
 BUILT_IN_DONE = {"Check-Out": 1, "Check-out": 1}
@@ -102,6 +103,10 @@ class Lookups:
         names = ("master_catalog", "patients", "insurers")
         return cls.from_sheets(*(read_table(spark, data_dir, name) for name in names))
 
+    def saved(self, workspace: Workspace) -> "Lookups":
+        """The same lookups, built once, for several syncs to read."""
+        return Lookups(*(workspace.save(getattr(self, field.name)).rows for field in fields(self)))
+
     def as_table(self) -> DataFrame:
         """All entries in one table, with the name of their ``lookup`` and values as text."""
         tables = (

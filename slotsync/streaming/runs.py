@@ -5,17 +5,18 @@ therefore carries the manifests that announce finished runs, not the fetched row
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
-from slotsync.functions.sql import literal
+from slotsync.functions.sql import literal, literals
 from slotsync.history.sightings import COMPLETE
-from slotsync.operators.columns import constant_rows, derive, pick
+from slotsync.operators.columns import aggregate, constant_rows, derive, pick
 from slotsync.plans.lookups import Lookups
 from slotsync.plans.sync import Destinations, Outcome, run_sync
 from slotsync.schema import RECORD
@@ -32,6 +33,13 @@ RUN_LOG = {"run_at": "timestamp_ntz", "landed_at": "timestamp_ntz", "decision":
 FEED = {"run_at": "timestamp_ntz", "change_type": "string", **RECORD}
 
 
+class _SharedInputs(NamedTuple):
+    """What is worked out once for all runs that arrive together."""
+
+    fetch_ranges: dict[datetime, str]
+    lookups: Lookups
+
+
 @dataclass(frozen=True)
 class IncrementalSync:
     """Keeps the destinations current while snapshots keep arriving.
@@ -39,7 +47,7 @@ class IncrementalSync:
     Attributes:
         read_snapshots: Reads the fetched rows of all runs. It is called for each run, so that it
             sees new files.
-        read_lookups: Reads the lookups, likewise for each run.
+        read_lookups: Reads the lookups, once for all runs whose manifests arrive together.
         destinations: Where each run publishes.
         settings: The window and look-back days. Each run's ``run_at`` replaces the clock.
         run_log: Gets each manifest's ``decision``: ``applied``, or the reason for skipping it,
@@ -85,26 +93,30 @@ class IncrementalSync:
         logged = self.run_log.read()
         newest = logged.where(f"decision = '{APPLIED}'").selectExpr("max(run_at)").first()[0]
         waiting = manifests.join(logged, "run_at", "left_anti").collect()
-        for manifest in sorted(waiting, key=lambda row: (row.landed_at, row.run_at)):
-            decision = self._decide(manifest, newest)
-            log.info("Run of %s: %s", manifest.run_at, decision)
-            entry = (manifest.run_at, manifest.landed_at, decision)
-            self.run_log.append(constant_rows(self.run_log.spark, RUN_LOG, [entry]))
-            if decision == APPLIED:
-                newest = manifest.run_at
-
-    def _decide(self, manifest: Row, newest: datetime | None) -> str:
-        if manifest.outcome != COMPLETE:
-            return "failed"
-        if newest is not None and manifest.run_at <= newest:
-            return "overtaken"
+        due = [manifest.run_at for manifest in waiting if not _reason_to_skip(manifest, newest)]
+        with Workspace(self.run_log.spark, "batch") as workspace:
+            shared = self._shared_inputs(due, workspace) if due else None
+            for manifest in sorted(waiting, key=lambda row: (row.landed_at, row.run_at)):
+                decision = _reason_to_skip(manifest, newest) or self._decide(manifest, shared)
+                log.info("Run of %s: %s", manifest.run_at, decision)
+                entry = (manifest.run_at, manifest.landed_at, decision)
+                self.run_log.append(constant_rows(self.run_log.spark, RUN_LOG, [entry]))
+                if decision == APPLIED:
+                    newest = manifest.run_at
+
+    def _shared_inputs(self, runs: Sequence[datetime], workspace: Workspace) -> _SharedInputs:
+        ranges, lookups = _fetch_ranges(self.read_snapshots(), runs), self.read_lookups()
+        return _SharedInputs(ranges, lookups.saved(workspace) if len(ranges) > 1 else lookups)
+
+    def _decide(self, manifest: Row, shared: _SharedInputs) -> str:
         self.destinations.expire()
         fetched = self.read_snapshots().where(f"run_at = {literal(manifest.run_at)}")
+        fetched = fetched.where(shared.fetch_ranges.get(manifest.run_at, "false"))
         with Workspace(self.run_log.spark, "run") as workspace:
             result = run_sync(
                 # A run fills few of the files, and cleaning a row costs far more than moving it.
                 fetched.repartition("fetch_seq"),
-                self.read_lookups(),
+                shared.lookups,
                 self.destinations,
                 replace(self.settings, clock=manifest.run_at),
                 workspace,
@@ -116,3 +128,26 @@ class IncrementalSync:
         if self.feed:
             run = Batch("runs", (run_at - datetime.min) // timedelta(microseconds=1))
             self.feed.append(pick(derive(delta, run_at=literal(run_at)), *FEED), run)
+
+
+def _reason_to_skip(manifest: Row, newest: datetime | None) -> str | None:
+    if manifest.outcome != COMPLETE:
+        return "failed"
+    if newest is not None and manifest.run_at <= newest:
+        return "overtaken"
+    return None
+
+
+def _fetch_ranges(snapshots: DataFrame, runs: Sequence[datetime]) -> dict[datetime, str]:
+    """For each of the finished runs that has rows, a condition on ``fetch_seq`` that they all meet.
+
+    Spark cannot skip Parquet row groups by a time without a zone, so ``run_at`` alone would decode
+    every stored run for each new one. It can by a number, and runs are stored as they arrive.
+    """
+    listed = snapshots.where(f"run_at IN ({literals(runs)})")
+    rows = pick(listed, "fetch_seq", run_at="cast(run_at AS timestamp_ntz)")
+    ranges = aggregate(rows, ["run_at"], first="min(fetch_seq)", last="max(fetch_seq)")
+    return {
+        run_at: f"fetch_seq BETWEEN {literal(first)} AND {literal(last)} OR fetch_seq IS NULL"
+        for run_at, first, last in ranges.collect()
+    }

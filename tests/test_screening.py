@@ -15,7 +15,9 @@ from slotsync.sinks import mirror, warehouse
 from slotsync.sinks.table import Table
 from slotsync.sources.tables import read_table
 from slotsync.streaming import runs
-from tests.rows import at, evaluate, frame, values, write_tables
+from tests.rows import add_file, at, evaluate, frame, values, write_tables
+
+DAYS = [at(f"2024-12-{day}") for day in range(16, 20)]
 
 
 @pytest.fixture
@@ -52,6 +54,62 @@ def test_a_run_that_lies_in_one_file_is_cleaned_by_many_tasks(
     assert sum(sizes) == 1000 and max(sizes) < 250
 
 
+@pytest.fixture
+def apply_runs(spark, monkeypatch, tmp_path):
+    """Applies the runs of some days as one batch, and lists what ``inspect`` sees in each sync."""
+    run_log = Table(spark, tmp_path / "log").create(runs.RUN_LOG)
+    destinations = Destinations.at(spark, str(tmp_path))
+    sync = runs.IncrementalSync.over_folder(str(tmp_path), destinations, EXTRACT_RUN, run_log)
+
+    def apply(days, inspect, outcome="complete"):
+        seen = []
+
+        def inspect_only(extract, lookups, *_, **__):
+            seen.append(inspect(extract, lookups))
+            return SimpleNamespace(outcome=Outcome.UNCHANGED)
+
+        monkeypatch.setattr(runs, "run_sync", inspect_only)
+        sync.apply(frame(spark, "sync_runs", [(day, day, outcome) for day in days]))
+        return seen
+
+    return apply
+
+
+def test_a_run_is_read_with_bounds_that_reach_parquet(apply_runs, configure, capsys, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    write_tables(tmp_path, appt_snapshots=[(1, DAYS[0]), (5, DAYS[1]), (9, DAYS[1])])
+
+    def scan(extract, _):
+        extract.explain()
+        return capsys.readouterr().out.partition("FileScan")[2]
+
+    with_rows, without_rows = apply_runs(DAYS[1:3], scan)
+    assert "GreaterThanOrEqual(fetch_seq,5),LessThanOrEqual(fetch_seq,9)" in with_rows
+    assert not without_rows
+
+
+def test_a_run_keeps_its_rows_however_they_are_numbered(apply_runs, tmp_path):
+    numbers = [[None, -1, 4, 4, 90], [2, 4, 7], [None], []]
+    rows = [(number, day) for day, listed in zip(DAYS, numbers) for number in listed]
+    write_tables(tmp_path, appt_snapshots=[*rows, (3, None)])
+    assert apply_runs(DAYS, lambda extract, _: values(extract, "fetch_seq")) == numbers
+
+
+def test_the_sheets_are_read_once_for_each_batch(apply_runs, first_arguments, tmp_path):
+    def payer_codes(_, lookups):
+        from_sheet = any("insurers.parquet" in path for path in lookups.insurer.inputFiles())
+        return values(lookups.insurer), from_sheet
+
+    reads = first_arguments(Lookups, "from_sheets")
+    sheet = [(2, "Acme", "1"), (3, "Acme", None), (4, None, "2")]
+    write_tables(tmp_path, appt_snapshots=enumerate(DAYS), insurers=sheet)
+    assert apply_runs(DAYS[:2], payer_codes) == [([("Acme", None)], False)] * 2
+    add_file(tmp_path, "insurers", [(5, "Acme", "3")])
+    assert apply_runs(DAYS[:3], payer_codes) == [([("Acme", "3")], True)]
+    assert apply_runs(DAYS[3:], payer_codes, outcome="failed") == []
+    assert len(reads) == 2
+
+
 def test_a_merge_compares_only_the_staged_appointments(spark, first_arguments, tmp_path):
     compared = first_arguments(warehouse, "changed_rows")
     dataset = warehouse.Warehouse(spark, str(tmp_path)).create()
