mirror_compaction: shuffle the cells once instead of three times

Symptom: Compacting a mirror of 25 MB wrote and read 456 MB of shuffle.
Evidence: All cells crossed three shuffles: 153 MB to keep each id's last row, 149 MB to number the rows, and 145 MB to join the stored rows with their old numbers.
Fix: The ids are numbered without their cells, and the numbers join the cells where those already lie grouped by id. The old number and the count of copies are stored beside each row, outside the mirror's columns, so reading back needs no join. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 639 -> 469 s, shuffle 4.72 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.79 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2305 -> 1746 s, shuffle 28.42 -> 10.71 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 5.08 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 560 -> 504 s, shuffle 4.74 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.79 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -150,8 +150,8 @@ def mirror_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the mirror with one row per appointment, keeping the last copy and the order."""
     workspace = Workspace(spark, "compaction")
     mirror = copy_of_mirror(workspace, data_dir)
-    origins = mirror.compact(workspace)
-    stored = mirror.read().join(origins, "row_num").withColumnRenamed("row_num", "new_row_num")
+    placed = mirror.compact(workspace, cells=RECORD).where("row_num IS NOT NULL")
+    stored = placed.withColumnRenamed("row_num", "new_row_num")
     return pick(stored, KEY, "old_row_num", "new_row_num", "copies", *VALUES)
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +30,9 @@ from slotsync.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# Stored beside the cells of a compacted row, so that reading both back needs no join.
+_ORIGIN = ("_old_row_num", "_copies")
+
 
 class Excerpt(NamedTuple):
     """Saved rows of one version of a mirror, and the greatest ``row_num`` among them."""
@@ -115,18 +119,23 @@ class Mirror:
         self.table.widen(MIRROR)
         return self.table.append(self._numbered(records, order))
 
-    def compact(self, workspace: Workspace) -> DataFrame:
+    def compact(self, workspace: Workspace, cells: Iterable[str] = ()) -> DataFrame:
         """Keep only the last row of each appointment, and close the gaps.
 
         Rows without an id and extra columns are dropped. Returns, per new ``row_num``, the row's
-        ``old_row_num`` and how many ``copies`` there were.
+        ``old_row_num``, how many ``copies`` there were and the named ``cells``, all as read back.
         """
         keyed = with_key(pick(self.read(), "row_num", *VALUES, appt_id=plain_id(KEY)), KEY)
-        last = last_per_key(keyed, [KEY], ["row_num"], copies="count(1)")
-        kept = workspace.save(last.withColumnRenamed("row_num", "old_row_num")).rows
-        numbered = number_rows(kept, "old_row_num", "row_num", FIRST_DATA_ROW)
-        self.table.replace(as_text(pick(numbered, *MIRROR), keep=["row_num"]))
-        return pick(numbered, "row_num", "old_row_num", "copies")
+        keyed = keyed.withColumnRenamed("row_num", "_old_row_num")
+        # The ids are numbered without their cells, which are thus shuffled only once, by id.
+        places = last_per_key(pick(keyed, KEY, "_old_row_num"), [KEY], ["_old_row_num"])
+        kept = workspace.save(places).rows
+        numbers = pick(number_rows(kept, "_old_row_num", "row_num", FIRST_DATA_ROW), KEY, "row_num")
+        last = last_per_key(keyed, [KEY], ["_old_row_num"], _copies="count(1)")
+        numbered = pick(last.join(numbers.hint("merge"), KEY), *MIRROR, *_ORIGIN)
+        self.table.replace(as_text(numbered, keep=["row_num", *_ORIGIN]), notes=_ORIGIN)
+        stored = self.table.read(notes=dict(pick(numbered, *_ORIGIN).dtypes))
+        return pick(stored, "row_num", *cells, old_row_num="_old_row_num", copies="_copies")
 
     def _numbered(self, records: DataFrame, order: str, seen_row: int | None = None) -> DataFrame:
         last_row = self.table.greatest("row_num", at_least=seen_row)

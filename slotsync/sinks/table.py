@@ -1,7 +1,7 @@
 """A Parquet table that can be replaced, appended to and upserted while it is being read."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any, NamedTuple
@@ -98,15 +98,19 @@ class Table:
         """Whether this batch, or a later one of the same writer, has been published."""
         return batch.number <= self._state().batches.get(batch.writer, -1)
 
-    def read(self, since: int | None = None, screen: Screen | None = None) -> DataFrame:
+    def read(
+        self, since: int | None = None, screen: Screen | None = None, notes: Columns | None = None
+    ) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame, until ``expire``.
 
         Given an earlier version as ``since``, an ``action`` column holds the action with which
         each row was written after that version, or ``kept``.
 
         ``screen`` gets the stored rows, hidden ones too, so that what it drops is never shuffled.
+        ``notes`` adds what ``replace`` stored beside the columns; other rows read null there.
         """
         state = self._existing_state()
+        state = replace(state, columns={**state.columns, **(notes or {})})
         labels = {} if since is None else {"action": f"if(_written > {since}, action, 'kept')"}
         return pick(self._visible(state, state.parts, screen), *state.columns, **labels)
 
@@ -140,12 +144,13 @@ class Table:
         if list(widened) != list(state.columns):
             self._publish(state, columns=widened)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, notes: Iterable[str] = ()) -> int:
         """Make ``rows``, which may be read from this table, its whole content. Count them.
 
-        A bucketed table stays so if the rows still have its key.
+        A bucketed table stays so if the rows still have its key. The columns named in ``notes``
+        are stored with these rows until they are rewritten, but are not columns of the table.
         """
-        state = replace(self._state(), columns=_unreserved(dict(rows.dtypes)))
+        state = replace(self._state(), columns=_unreserved(dict(rows.drop(*notes).dtypes)))
         if not state.buckets or state.key not in state.columns:
             state = replace(state, key=None, buckets=None)
         part, counts = self._write_part(state, rows, hides=False)

@@ -14,7 +14,7 @@ from slotsync.sinks.plain_table import PlainTable
 from slotsync.sinks.table import Table
 from slotsync.sinks.warehouse import Warehouse
 from slotsync.sources.sheets import read_positioned_sheet
-from tests.rows import at, frame, stored_rows, values
+from tests.rows import at, frame, stored_rows, values, write_tables
 
 RECENT = {"appt_id": "1", "last_modified_date": at("2024-12-15")}
 AWKWARD_CELLS = [
@@ -213,6 +213,23 @@ def test_a_compacted_mirror_has_only_its_usual_columns(spark, workspace, tmp_pat
     assert mirror.table.columns == MIRROR
 
 
+def test_compaction_of_repeated_and_missing_ids(spark, tmp_path, empty_dir):
+    rows = [(9, " 7 ", None), (3, "7.0", "a"), (5, "007", "b"), (5, "007", "b"), (6, None, "c")]
+    rows += [(7, " ", "d"), (None, "7", "e")]
+    compacted = jobs.mirror_compaction(spark, write_tables(tmp_path, appt_mirror=rows))
+    columns = ("new_row_num", "old_row_num", "copies", "appt_id", "confirmation_status")
+    assert values(compacted, *columns) == [(2, 5, 2, "007", "b"), (3, 9, 3, "7", "")]
+    assert jobs.mirror_compaction(spark, empty_dir).isEmpty()
+
+
+def test_compaction_gives_no_number_to_a_row_without_one(spark, tmp_path, configure):
+    data_dir = write_tables(tmp_path, appt_mirror=[(5, "7"), (None, "unplaced")])
+    with pytest.raises(Exception, match="INVALID_ARRAY_INDEX"):
+        jobs.mirror_compaction(spark, data_dir)
+    configure({"spark.sql.ansi.enabled": "false"})
+    assert values(jobs.mirror_compaction(spark, data_dir), "new_row_num", "appt_id") == [(2, "7")]
+
+
 def test_an_ordered_export_reads_back_in_position(spark, workspace, tmp_path):
     rows = [(7 * place, cell, "x") for place, cell in enumerate(AWKWARD_CELLS)]
     export = TextExport(spark, tmp_path)
